@@ -1,0 +1,80 @@
+"""Groups that nobody labelled: clusters of similar beers, and flavour topics."""
+
+from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from maltlens.functions.vectors import length, unit
+from maltlens.operators.matrix import Matrix
+from maltlens.plans.text.corpus import Corpus
+from maltlens.sources.scratch import materialize
+
+_SEED = 1
+
+
+def cluster_beers(vectors: Matrix, clusters: int = 15) -> DataFrame:
+    """Each beer's k-means `cluster` by direction, and its `distance` to the cluster's mean.
+
+    Clusters are numbered from 0 by their lowest beer id. A beer without a direction has none.
+    """
+    beers = vectors.rows.select(F.col("id").alias("beer_id"), unit(F.col("values")).alias("point"))
+    placed = beers.where(length(F.col("point")) > 0)
+    if placed.isEmpty():
+        unknown = {"cluster": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")}
+        return beers.select("beer_id").withColumns(unknown)
+
+    points = placed.withColumn("features", array_to_vector(F.col("point")))
+    model = KMeans(k=clusters, initSteps=3, maxIter=50, tol=1e-3, seed=_SEED).fit(points)
+    assigned = model.transform(points)
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(vectors.width)))
+    means = assigned.groupBy("prediction").agg(mean.alias("mean"), F.min("beer_id").alias("lowest"))
+    # One row per cluster, so the window and the broadcast are both small.
+    numbered = means.withColumn("cluster", F.row_number().over(Window.orderBy("lowest")) - 1)
+    members = assigned.join(F.broadcast(numbered), "prediction").select(
+        "beer_id",
+        "cluster",
+        length(F.zip_with("point", "mean", lambda a, b: a - b)).alias("distance"),
+    )
+    return beers.select("beer_id").join(members, "beer_id", "left")
+
+
+def flavour_topics(corpus: Corpus, topics: int = 20, terms_per_topic: int = 8) -> DataFrame:
+    """Each beer's `share` of each `topic`, with the `topic_terms` that name it.
+
+    Topics come from online latent Dirichlet allocation (Hoffman, Blei and Bach 2010) on term counts
+    weighted by idf, which silences the words that every review uses. A beer without weighted terms
+    has no rows.
+    """
+    known = corpus.counts.join(F.broadcast(corpus.vocabulary.where(F.col("idf") > 0)), "term")
+    cells = known.select("beer_id", "term_id", F.col("n") * F.col("idf"))
+    bags = Matrix.from_cells(cells.toDF("id", "index", "value"), corpus.vocabulary.count())
+    documents = materialize(_as_ml_vectors(bags))
+    allocation = LDA(k=topics, maxIter=20, subsamplingRate=1.0, learningOffset=1.0, seed=_SEED)
+    model = allocation.fit(documents)
+
+    leading = model.describeTopics(terms_per_topic).select(
+        "topic", F.posexplode("termIndices").alias("place", "term_id")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    names = (
+        leading.join(F.broadcast(corpus.vocabulary), "term_id")
+        .groupBy("topic")
+        .agg(F.array_join(in_order, " ").alias("topic_terms"))
+    )
+    shares = model.transform(documents).select(
+        F.col("id").alias("beer_id"),
+        F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share"),
+    )
+    described = shares.join(F.broadcast(names), "topic").join(corpus.beers, "beer_id")
+    return described.select("beer_id", "beer.*", "topic", "topic_terms", "share")
+
+
+def _as_ml_vectors(matrix: Matrix) -> DataFrame:
+    """Sparse rows as `id` and `features`, an MLlib vector."""
+    size = F.lit(matrix.width).alias("size")
+    vector = F.struct(F.lit(0).cast("byte").alias("type"), size, "indices", "values")
+    schema = StructType([matrix.rows.schema["id"]]).add("features", VectorUDT())
+    return matrix.rows.select("id", vector.alias("features")).mapInArrow(lambda b: b, schema)
