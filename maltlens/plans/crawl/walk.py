@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from maltlens.operators.graphs import follow_chains
 from maltlens.operators.joins import lookup
 from maltlens.plans.crawl import listings, review_blocks, site
-from maltlens.plans.crawl.pages import read_pages, recency
+from maltlens.plans.crawl.pages import is_usable, read_pages, recency
 from maltlens.sources.formats import PARQUET, FileFormat
 from maltlens.sources.schemas import REVIEW_FIELDS
 from maltlens.sources.scratch import materialize
@@ -93,10 +93,11 @@ class SiteWalk:
         history = self.captures.groupBy("url").agg(
             F.count("*").alias("attempts"),
             F.max_by("http_status", recency()).alias("last_status"),
+            F.bool_or(is_usable()).alias("has_page"),
         )
         asked = reduce(DataFrame.union, requests).dropna().distinct()
-        missing = asked.join(self.pages, "url", "left_anti")
-        return missing.join(history, "url", "left").fillna(0, "attempts")
+        tried = asked.join(history, "url", "left").fillna({"attempts": 0, "has_page": False})
+        return tried.where(~F.col("has_page")).drop("has_page")
 
 
 def store_crawled_reviews(
