@@ -7,14 +7,21 @@ LOWEST_SCORE = 1.0
 HIGHEST_SCORE = 5.0
 # Values that agree to this many decimal places tie in every ranking.
 RANKING_PLACES = 9
+# Values this close may therefore tie, so a bound that rules one out must leave this much room.
+TIE_MARGIN = 2 * 10.0**-RANKING_PLACES
 
 
-def plain_decimal(text: Column) -> Column:
-    """The number if `text` is ASCII digits with an optional fraction, else null.
+def is_plain_decimal(text: Column) -> Column:
+    """Whether `text` is ASCII digits with an optional fraction.
 
     This is stricter than a cast, which would accept `NaN`, `1e3`, signs and padding.
     """
-    return F.when(text.rlike(r"\A[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
+    return text.rlike(r"\A[0-9]++(?:\.[0-9]++)?\z")
+
+
+def plain_decimal(text: Column) -> Column:
+    """The number if `text` is a plain decimal, else null."""
+    return F.when(is_plain_decimal(text), text.try_cast("double"))
 
 
 def valid_score(score: Column) -> Column:

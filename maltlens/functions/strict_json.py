@@ -59,12 +59,19 @@ def nested_token(token: Column, name: str) -> Column:
     return F.when(token.startswith("{"), field_token(members, name))
 
 
-def parse_entries(line: Column) -> Column:
-    """Every `(field, token)` of the line's object in order, repeats included; else null."""
-    return F.transform(
-        F.map_entries(_parse_object(line, "map<string, string>")),
-        lambda entry: F.struct(string_value(entry.key).alias("field"), entry.value.alias("token")),
-    )
+def parse_members(line: Column) -> Column:
+    """The line's object for `member_names` and `member_tokens`; null for any other line."""
+    return _parse_object(line, "map<string, string>")
+
+
+def member_names(members: Column) -> Column:
+    """The decoded name of every field in order, repeats included."""
+    return F.transform(F.map_keys(members), string_value)
+
+
+def member_tokens(members: Column) -> Column:
+    """The token of every field, in the order of `member_names`."""
+    return F.map_values(members)
 
 
 def token_kind(token: Column) -> Column:
@@ -85,7 +92,7 @@ def string_value(token: Column) -> Column:
 
 def number_value(token: Column) -> Column:
     """The number, or null if the token isn't one. One too large for a double is infinite."""
-    return F.btrim(token, F.lit('"')).try_cast("double")
+    return F.when(token_kind(token) == "number", F.btrim(token, F.lit('"')).try_cast("double"))
 
 
 def text_value(token: Column) -> Column:

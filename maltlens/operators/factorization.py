@@ -93,7 +93,7 @@ def truncated_svd(
         return product - product.mean(axis=0)
 
     # Local products are cheap, and narrow blocks converge within a smaller basis.
-    block = rank + 16 if gram is None else min(rank + 16, 64)
+    block = 24 + (rank // 2 if gram is None else 0)
     squares, vectors = leading_eigenpairs(multiply, tall.width, rank, block, tolerance)
     kept = squares > max(squares[0], 0.0) * cutoff**2
     sigma, vectors = np.sqrt(squares[kept]), vectors[:, kept]

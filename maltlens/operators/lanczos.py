@@ -27,11 +27,11 @@ def leading_eigenpairs(
         tolerance: largest residual of a pair, relative to its eigenvalue.
     """
     random = np.random.default_rng(0)
-    capacity = min(size, 4 * count + 4 * block)
+    capacity = min(size, 5 * count + 3 * block)
     basis = np.empty((size, capacity), order="F")
     projected = np.zeros((capacity, capacity))
     remainder = random.standard_normal((size, block))
-    used = checked = 0
+    used, next_check = 0, 3 * count
     for _ in range(_MOST_PRODUCTS):
         fresh = _orthonormal(remainder[:, : size - used], basis[:, :used], random)
         first, used = used, used + fresh.shape[1]
@@ -41,7 +41,7 @@ def leading_eigenpairs(
         remainder = image - basis[:, :used] @ projected[first:used, :used].T
 
         is_full = used == size or min(used + block, size) > capacity
-        if not is_full and used < max(count, checked + count // 2):
+        if not is_full and used < next_check:
             continue
         values, mix = np.linalg.eigh(projected[:used, :used], UPLO="L")
         values, mix = values[::-1], np.ascontiguousarray(mix[:, ::-1])
@@ -55,17 +55,15 @@ def leading_eigenpairs(
             basis[:, :kept] = basis[:, :used] @ mix[:, :kept]
             projected[:kept, :kept] = np.diag(values[:kept])
             used = kept
-        checked = used
+        next_check = used + count
     raise RuntimeError(f"the factorization did not converge in {_MOST_PRODUCTS} passes")
 
 
 def _orthonormal(columns: np.ndarray, basis: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Orthonormal columns outside `basis`. A trace of noise stands in for dependent columns."""
     noise = 1e-15 * (np.abs(columns).max() or 1.0)
-    columns = columns + noise * random.standard_normal(columns.shape)
-    for _ in range(2):
-        columns, _ = np.linalg.qr(columns - basis @ (basis.T @ columns))
-    return columns
+    columns, _ = np.linalg.qr(columns + noise * random.standard_normal(columns.shape))
+    return np.linalg.qr(columns - basis @ (basis.T @ columns)).Q
 
 
 def _has_repeats(values: np.ndarray, times: int) -> bool:

@@ -40,6 +40,7 @@ class _Page:
         pieces = _MARKUP.split(html)
         self.texts = [unescape(text) if "&" in text else text for text in pieces[::5]]
         self.attributes = ["", *pieces[4::5]]
+        self.classes: dict[str, list[str]] = {}
         self.tags: list[str | None] = [None] * len(self.texts)
         self.ends = [len(self.texts)] * len(self.texts)
         tags, ends, unclosed = self.tags, self.ends, [0]
@@ -48,18 +49,17 @@ class _Page:
                 continue
             tag = tag.lower()
             if slash:
-                depth = len(unclosed) - 1
-                while depth and tags[unclosed[depth]] != tag:
-                    depth -= 1
-                while depth and len(unclosed) > depth:
+                # An end tag also ends what was left open inside its element. A stray one is ignored.
+                if tags[unclosed[-1]] == tag or any(tags[outer] == tag for outer in unclosed):
+                    while tags[unclosed[-1]] != tag:
+                        ends[unclosed.pop()] = at
                     ends[unclosed.pop()] = at
-                continue
-            while tags[unclosed[-1]] in _IMPLIED_ENDS.get(tag, ()):
-                ends[unclosed.pop()] = at
-            tags[at] = tag
-            if tag in _VOID:
-                ends[at] = at
+            elif tag in _VOID:
+                tags[at], ends[at] = tag, at
             else:
+                while tag in _IMPLIED_ENDS and tags[unclosed[-1]] in _IMPLIED_ENDS[tag]:
+                    ends[unclosed.pop()] = at
+                tags[at] = tag
                 unclosed.append(at)
 
     def attribute(self, element: int, name: str) -> str | None:
@@ -72,18 +72,25 @@ class _Page:
         """The matching descendants of `element` in document order, each once."""
         step, _, rest = selector.partition(" ")
         tag, _, css_class = step.partition(".")
-        searched_to = 0
-        for at, found in enumerate(self.tags[element + 1 : self.ends[element]], element + 1):
-            if found != tag or (css_class and not self._has_class(at, css_class)):
+        at, end = element, self.ends[element]
+        while True:
+            try:
+                at = self.tags.index(tag, at + 1, end)
+            except ValueError:
+                return
+            if css_class and css_class not in self._classes(at):
                 continue
-            if not rest:
-                yield at
-            elif at >= searched_to:
-                searched_to = self.ends[at]
+            if rest:
                 yield from self.select(at, rest)
+                at = max(at, self.ends[at] - 1)
+            else:
+                yield at
 
-    def _has_class(self, element: int, css_class: str) -> bool:
-        return css_class in (self.attribute(element, "class") or "").split()
+    def _classes(self, element: int) -> list[str]:
+        spelling = self.attributes[element]
+        if spelling not in self.classes:
+            self.classes[spelling] = (self.attribute(element, "class") or "").split()
+        return self.classes[spelling]
 
     def text_nodes(self, element: int) -> list[str]:
         return [text for text in self.texts[element : self.ends[element]] if text]

@@ -1,8 +1,8 @@
 """Cosine search between the rows of two matrices, without a table of all pairs.
 
-Candidates that are counted to be few enough are broadcast, and the queries are scored where they
-are. Beyond that, candidates are indexed by cell and each query visits only the cells that can
-still improve its result. Both ways give the same rows.
+Candidates that are measured to be few enough are broadcast to the tasks that hold the queries.
+Beyond that, candidates are indexed by cell and each query visits only the cells that can still
+improve its result. Both ways give the same rows.
 """
 
 import math
@@ -21,7 +21,7 @@ from maltlens.operators.cell_index import CellIndex, Scorer
 from maltlens.operators.matrix import Matrix
 from maltlens.operators.ranking import top_k
 from maltlens.operators.scoring import NO_SCORE, best_matches, matches_above
-from maltlens.operators.sizing import spread
+from maltlens.operators.sizing import parallelism
 from maltlens.sources.scratch import materialize
 
 _RECALL_SAMPLE = 512
@@ -64,11 +64,11 @@ def nearest(
     schema = _match_schema(queries, candidates)
     count, size = _measure(candidates)
     if size <= limits.broadcast_bytes:
-        asking = spread(queries.rows)
+        asking = _across_all_cores(queries)
         if barred is not None:
             lists = barred.groupBy("id").agg(F.collect_set("neighbour_id").alias("barred"))
             asking = asking.join(lists, "id", "left")
-        return _score_in_place(asking, candidates, score, schema)
+        return _score_against_all(asking, candidates, score, schema)
 
     if barred is None:
         candidates = _without_surplus_copies(candidates, k + 1)
@@ -119,7 +119,7 @@ def pairs_above(
     schema = StructType([f for f in _match_schema(vectors, vectors) if f.name != "rank"])
     count, size = _measure(vectors)
     if size <= limits.broadcast_bytes:
-        return _score_in_place(spread(vectors.rows), vectors, score, schema)
+        return _score_against_all(_across_all_cores(vectors), vectors, score, schema)
     index = CellIndex.build(vectors, math.ceil(2 * count / limits.group_rows), limits.group_rows)
     routed = index.route_within_reach(vectors.rows.withColumn("floor", F.lit(float(threshold))))
     return index.visit(routed, score, schema)
@@ -132,7 +132,12 @@ def _measure(matrix: Matrix) -> tuple[int, int]:
     return count, size or 0
 
 
-def _score_in_place(
+def _across_all_cores(queries: Matrix) -> DataFrame:
+    """A query costs far more to score than to move, so its bytes are no guide to partitioning."""
+    return queries.rows.repartition(parallelism(queries.rows.sparkSession), "id")
+
+
+def _score_against_all(
     queries: DataFrame, candidates: Matrix, score: Scorer, schema: StructType
 ) -> DataFrame:
     tile = single_batch(candidates.rows.toArrow().sort_by("id"))

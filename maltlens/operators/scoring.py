@@ -9,13 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from maltlens.functions.numbers import RANKING_PLACES
+from maltlens.functions.numbers import RANKING_PLACES, TIE_MARGIN
 from maltlens.operators.blocks import dense_chunks, unit_rows
 
 # Below every cosine.
 NO_SCORE = -2.0
-# Cosines this close may tie after rounding, so bounds must leave this much room.
-TIE_MARGIN = 2 * 10.0**-RANKING_PLACES
 
 
 def best_matches(

@@ -2,19 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Below about this many stored bytes per core, a scan has too few splits to occupy every core.
-_BYTES_PER_CORE = 8 << 20
+# Spark cuts files into splits of at least this size.
+_SMALLEST_SPLIT = 4 << 20
 
 
-def planned_bytes(rows: DataFrame) -> int:
-    """The optimizer's size for `rows`: file sizes for a stored table, pessimistic after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _optimized_plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`.
+
+    The size is the optimizer's: that of the files for a stored table, pessimistic after a join.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return planned_bytes(rows) <= limit
+    return int(_optimized_plan(rows).stats().sizeInBytes()) <= limit
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -24,6 +26,8 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly per-row work. Large inputs stay put."""
+    """Before costly per-row work, deal rows out to all cores if their files are too small to."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if planned_bytes(rows) < cores * _BYTES_PER_CORE else rows
+    scans = _optimized_plan(rows).collectLeaves()
+    scanned = sum(int(scans.apply(scan).stats().sizeInBytes()) for scan in range(scans.size()))
+    return rows.repartition(cores) if scanned < cores * _SMALLEST_SPLIT else rows

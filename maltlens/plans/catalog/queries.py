@@ -37,6 +37,12 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.exposure(*read_tables(spark, data_dir, "beer_catalog", "result_requests"))
 
 
+def demand_beside_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served beers by requests and by showings, paired position by position."""
+    catalog, asked = read_tables(spark, data_dir, "beer_catalog", "result_requests")
+    return requests.demand_beside_exposure(catalog, asked)
+
+
 def catalog_link_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendation links that are empty, circular, dangling or redundant."""
     return links.link_faults(read_table(spark, data_dir, "beer_catalog"))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from maltlens.functions.keys import beer_key
 from maltlens.operators.joins import lookup
-from maltlens.operators.ordered import max_before
+from maltlens.operators.ordered import max_before, zip_by_position
 from maltlens.plans.catalog.links import sound_links
 from maltlens.plans.catalog.store import as_never_updated
 from maltlens.sources.schemas import SIMILAR_IDS, TOP_TERMS
+from maltlens.sources.scratch import materialize
 
 PAGE_FIELDS = ("beer_name", "brewery_name", "beer_style", *TOP_TERMS)
 
@@ -45,6 +46,21 @@ def exposure(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     return counted.select("beer_id", "listed_by", "requested", "shown").fillna(0)
 
 
+def demand_beside_exposure(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+    """Two league tables side by side: the nth most requested record and the nth most shown.
+
+    Comparing the counts down the rows tells whether recommendations spread attention more evenly
+    than the visitors' own searches do.
+    """
+    counts = materialize(exposure(catalog, requests))
+    return zip_by_position(
+        counts.select(F.col("beer_id").alias("requested_id"), "requested"),
+        [F.desc("requested"), "requested_id"],
+        counts.select(F.col("beer_id").alias("shown_id"), "shown"),
+        [F.desc("shown"), "shown_id"],
+    )
+
+
 def as_served(requests: DataFrame, catalog: DataFrame, updates: DataFrame) -> DataFrame:
     """The record that each request saw, and whether its id has since gone to another beer.
 

@@ -59,6 +59,16 @@ SELECT beer_id,
 FROM beer_catalog c
 """
 
+DEMAND_BESIDE_EXPOSURE = f"""
+WITH placed AS (
+    SELECT *, row_number() OVER (ORDER BY requested DESC, beer_id) - 1 AS by_demand,
+              row_number() OVER (ORDER BY shown DESC, beer_id) - 1 AS by_exposure
+    FROM ({RECOMMENDATION_EXPOSURE})
+)
+SELECT a.by_demand AS pos, a.beer_id AS requested_id, a.requested, b.beer_id AS shown_id, b.shown
+FROM placed a JOIN placed b ON a.by_demand = b.by_exposure
+"""
+
 CATALOG_LINK_FAULTS = f"""
 WITH slots AS (
     SELECT *, unnest([1, 2, 3, 4, 5]) AS slot, unnest({_TARGETS}) AS target_id FROM beer_catalog

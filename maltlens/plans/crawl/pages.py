@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from maltlens.operators.markup import read_markup
 from maltlens.operators.ranking import top_k
+from maltlens.operators.sizing import spread
 from maltlens.plans.crawl import site
 
 
@@ -43,4 +44,5 @@ def read_pages(captures: DataFrame, *parts: str, versions: int = 1) -> DataFrame
     usable = captures.where(is_usable() & reduce(or_, (site.has_kind(url, k) for k in kinds)))
     newest = top_k(usable, ["url"], [F.desc("fetched_at"), F.desc("capture_id")], versions, "age")
     kind = site.page_kind(url).alias("kind")
-    return read_markup(newest.select(url, kind, "age", "fetched_at", "capture_id", "html"), wanted)
+    current = newest.select(url, kind, "age", "fetched_at", "capture_id", "html")
+    return read_markup(spread(current), wanted)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from maltlens.operators.blocks import to_lists
 from maltlens.operators.factorization import Factors, truncated_svd
 from maltlens.operators.matrix import Matrix
-from maltlens.plans.text.corpus import Corpus, positive_cells, weigh
+from maltlens.plans.text.corpus import Corpus, weight_rows
 from maltlens.plans.text.tokens import Tokenizer
 from maltlens.settings import PRODUCTION, ModelSettings
 from maltlens.sources.scratch import materialize
@@ -47,6 +47,13 @@ def _read_factors(stages: Stages) -> Factors:
     return Factors(spectrum["sigma"].to_numpy(), loadings)
 
 
+def read_beer_vector(spark: SparkSession, folder: str, beer_id: int) -> DataFrame:
+    """One beer's coordinates in the model stored in `folder`: `component` and `value`."""
+    vectors = Stages.last_to_finish(spark, folder, "beer_factors").read("beer_factors")
+    chosen = vectors.where(F.col("id") == beer_id)
+    return chosen.select(F.posexplode("values").alias("component", "value"))
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """All it takes to place new text among the beers: the vocabulary with its idf, S and Q."""
@@ -66,8 +73,8 @@ class LatentSpace:
         Args:
             counts: the column `document`, `term` and its number of occurrences `n`.
         """
-        cells = positive_cells(weigh(counts, self.vocabulary, document), document)
-        return self.factors.project(Matrix.from_cells(cells, len(self.factors.right)))
+        rows = weight_rows(counts, self.vocabulary, document).where(F.size("indices") > 0)
+        return self.factors.project(Matrix(rows, len(self.factors.right)))
 
     def fold_in_texts(self, texts: DataFrame, document: str, tokenizer: Tokenizer) -> Matrix:
         """`fold_in` for the column `text` of free texts, which have no footer to cut."""

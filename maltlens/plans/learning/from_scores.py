@@ -1,5 +1,8 @@
 """Learn from the scores themselves: how sub-scores add up, and who would score what."""
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,12 +28,16 @@ def subscore_weights(reviews: DataFrame) -> DataFrame:
     One aggregation gives the normal equations. Their minimum-norm solution exists even when
     sub-scores are constant or copies of each other.
     """
-    subscores = (valid_score(plain_decimal(F.trim(name))).alias(name) for name in SUBSCORES)
-    score = valid_score(F.col("ba_score")).alias("score")
-    usable = reviews.select(F.lit(1.0).alias("intercept"), *subscores, score).dropna()
-    features = usable.columns[:-1]
-    sums = usable.agg(*(F.sum(F.col(a) * F.col(b)) for a in features for b in usable.columns))
-    moments = np.array([total or 0.0 for total in sums.first()]).reshape(len(features), -1)
+    numbers = reviews.withColumns({name: plain_decimal(F.trim(name)) for name in SUBSCORES})
+    scores = [*SUBSCORES, "ba_score"]
+    is_usable = reduce(and_, (valid_score(F.col(name)).isNotNull() for name in scores))
+    # A null intercept takes a review out of every sum. A filter would parse each number again.
+    design = numbers.select(F.when(is_usable, 1.0).alias("intercept"), *scores)
+    features = design.columns[:-1]
+    sums = design.selectExpr(
+        *(f"coalesce(sum(intercept * {a} * {b}), 0)" for a in features for b in design.columns)
+    )
+    moments = np.array(sums.first()).reshape(len(features), -1)
     count = int(moments[0, 0])
     weights = np.linalg.lstsq(moments[:, :-1], moments[:, -1], rcond=1e-13)[0]
     report = {

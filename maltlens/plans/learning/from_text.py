@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltlens.functions.numbers import clamp_score, valid_score
+from maltlens.operators.sizing import spread
 from maltlens.plans.learning.holdout import held_out
 from maltlens.plans.text.tokens import Tokenizer
 from maltlens.sources.scratch import materialize
@@ -18,11 +19,13 @@ _FEATURES = 1 << 15
 # The style model has a weight per style and feature. With very many styles, features give way.
 _MOST_STYLE_WEIGHTS = 1 << 24
 _LEAST_FEATURES = 1 << 8
+# Added to every count. Most features are unused, so more than a trace would drown the rare styles.
+_SMOOTHING = 0.02
 
 
 def _examples(reviews: DataFrame, tokenizer: Tokenizer, target: Column) -> DataFrame:
     texts = reviews.select("review_id", held_out(), target.alias("target"), "text")
-    return materialize(tokenizer.term_lists(texts))
+    return materialize(tokenizer.term_lists(spread(texts)))
 
 
 def _training(examples: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def predict_styles(reviews: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     examples = _with_features(examples, min(_FEATURES, _MOST_STYLE_WEIGHTS // styles))
     indexer = StringIndexer(inputCol="target", outputCol="label").fit(_training(examples))
-    model = NaiveBayes(smoothing=0.1).fit(indexer.transform(_training(examples)))
+    model = NaiveBayes(smoothing=_SMOOTHING).fit(indexer.transform(_training(examples)))
     predicted = model.setProbabilityCol("").setRawPredictionCol("").transform(examples)
     naming = IndexToString(inputCol="prediction", outputCol="style", labels=indexer.labelsArray[0])
     return _report(naming.transform(predicted), F.col("style"), *names)

@@ -1,4 +1,4 @@
-"""The review store in the shapes that other tools take: CSV, or pages of texts per beer."""
+"""The review store in the shapes that other tools take: CSV, JSON lines, or pages of texts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from maltlens.functions.keys import KEY_WITHOUT_STYLE, beer_key
 from maltlens.operators.ordered import number_rows, number_within
 from maltlens.sources.formats import lossless_csv
+from maltlens.sources.schemas import REVIEW_FIELDS
 from maltlens.sources.snapshots import SnapshotTable
+from maltlens.sources.tables import REVIEW_FORMATS
 
 
 def export_csv(reviews: DataFrame, output: str) -> DataFrame:
@@ -19,6 +21,12 @@ def export_csv(reviews: DataFrame, output: str) -> DataFrame:
     return table.publish(indexed)
 
 
+def export_json_lines(reviews: DataFrame, output: str) -> DataFrame:
+    """Replace the JSON-lines table at `output` with the scraped fields; returns it as read back."""
+    table = SnapshotTable(reviews.sparkSession, output, REVIEW_FORMATS["json"])
+    return table.publish(reviews.select(*REVIEW_FIELDS))
+
+
 def bundle_texts(reviews: DataFrame, bundle_size: int = 25) -> DataFrame:
     """Each beer's non-null texts, across styles, in order of `review_id` and cut into bundles.
 

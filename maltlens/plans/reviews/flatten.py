@@ -18,8 +18,8 @@ def _discover_fields(documents: DataFrame) -> dict[str, bool]:
     """
     limit = int(documents.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     is_numeric = strict_json.token_kind(F.col("token")).isin("number", "null")
-    fields = documents.select(F.inline("entries")).groupBy("field").agg(F.bool_and(is_numeric))
-    found = fields.orderBy("field").take(limit + 1)
+    members = documents.select(F.inline(F.arrays_zip("fields", "tokens"))).toDF("field", "token")
+    found = members.groupBy("field").agg(F.bool_and(is_numeric)).orderBy("field").take(limit + 1)
     if len(found) > limit:
         raise ValueError(f"the documents have more fields than spark.sql.pivotMaxValues ({limit})")
     return dict(found)
@@ -38,9 +38,8 @@ def _column_names(fields: list[str]) -> dict[str, str]:
     return names
 
 
-def _last_place(field: Column) -> Column:
-    """Where a document's last entry for `field` is, counted back from its end; null if absent."""
-    return -F.nullif(F.array_position(F.reverse("entries.field"), field), F.lit(0)).cast("int")
+def _token_of(field: Column) -> Column:
+    return F.get("tokens", (F.array_position("fields", field) - 1).cast("int"))
 
 
 def flatten_documents(lines: DataFrame, output: str) -> DataFrame:
@@ -49,28 +48,34 @@ def flatten_documents(lines: DataFrame, output: str) -> DataFrame:
     In the table, a field with only numbers is a double column and any other is text; the field's
     exact name is in the column's metadata. In the cells, `kind` tells an absent field from a null.
     """
-    entries = strict_json.parse_entries(F.col("line")).alias("entries")
-    documents = materialize(spread(lines).select("line_id", entries)).dropna(subset="entries")
+    members = F.col("members")
+    parsed = spread(lines).withColumn("members", strict_json.parse_members(F.col("line")))
+    # Reversed, so that a search finds the last of a repeated name.
+    documents = materialize(
+        parsed.select(
+            "line_id",
+            F.reverse(strict_json.member_names(members)).alias("fields"),
+            F.reverse(strict_json.member_tokens(members)).alias("tokens"),
+        )
+    ).dropna(subset="fields")
     is_numeric = _discover_fields(documents)
     names = _column_names(list(is_numeric))
 
-    def column(field: str) -> Column:
-        token = F.try_element_at("entries.token", _last_place(F.lit(field)))
+    def typed(field: str) -> Column:
         read = strict_json.number_value if is_numeric[field] else strict_json.text_value
-        return read(token).alias(names[field], metadata={"field": field})
+        return read(F.col(names[field])).alias(names[field], metadata={"field": field})
 
-    publish(documents.select("line_id", *map(column, is_numeric)), output)
+    tokens = (_token_of(F.lit(field)).alias(names[field]) for field in is_numeric)
+    publish(documents.select("line_id", *tokens).select("line_id", *map(typed, is_numeric)), output)
 
+    field, token = F.col("field"), F.col("token")
     every_field = F.explode(F.lit(list(is_numeric)).cast("array<string>"))
-    cells = documents.withColumn("field", every_field).withColumn(
-        "entry", F.try_element_at("entries", _last_place(F.col("field")))
-    )
-    token = F.col("entry.token")
-    kind = F.when(F.col("entry").isNull(), "absent").otherwise(strict_json.token_kind(token))
+    cells = documents.withColumn("field", every_field).withColumn("token", _token_of(field))
+    kind = F.when(F.array_contains("fields", field), strict_json.token_kind(token))
     return cells.select(
         "line_id",
-        "field",
-        kind.alias("kind"),
+        field,
+        kind.otherwise("absent").alias("kind"),
         strict_json.string_value(token).alias("text_value"),
         strict_json.number_value(token).alias("number_value"),
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from maltlens.functions.keys import digest
 from maltlens.operators.joins import lookup
 from maltlens.operators.ranking import keep_last
-from maltlens.operators.sizing import spread
 from maltlens.plans.reviews.dump import accepted_lines, parse_dump, rejected_lines
 from maltlens.sources.schemas import BEER_KEY
 from maltlens.sources.scratch import materialize
@@ -21,10 +20,10 @@ def merge_reviews(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     The site gives reviews no id, so reviews of the same beer with the same text are the same. Of
     several incoming ones, the highest `line_id` counts. They are matched by digest, so while the
-    changes fit a broadcast no stored text is shuffled for the join.
+    changes fit a broadcast no stored text is shuffled.
     """
     identity = digest(*BEER_KEY, "text")
-    stored = spread(stored.drop("line_id", "action")).withColumn("identity", identity)
+    stored = stored.drop("line_id", "action").withColumn("identity", identity)
     incoming = incoming.drop("doc_id").withColumn("identity", identity)
     latest = materialize(keep_last(incoming, ["identity"], ["line_id"]))
 

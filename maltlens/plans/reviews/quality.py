@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltlens.functions.keys import beer_key
-from maltlens.functions.numbers import plain_decimal
+from maltlens.functions.numbers import is_plain_decimal, plain_decimal
 from maltlens.settings import PRODUCTION, ModelSettings
 from maltlens.sources.schemas import BEER_FIGURES, SUBSCORES
 from maltlens.sources.snapshots import publish
@@ -14,25 +14,24 @@ NUMERIC_FIELDS = (*BEER_FIGURES, *SUBSCORES)
 MISSING_MARKS = ("", "-", "?")
 
 
-def _cleaned(name: str) -> Column:
-    """The field without outer spaces; a count also loses its thousands separators."""
-    return F.replace(F.trim(name), F.lit(",")) if name == "num_ratings" else F.trim(name)
+def _cleaned(field: Column, value: Column) -> Column:
+    """The value without outer spaces; a count also loses its thousands separators."""
+    trimmed = F.trim(value)
+    return F.when(field == "num_ratings", F.replace(trimmed, F.lit(","))).otherwise(trimmed)
 
 
 def with_typed_numbers(reviews: DataFrame) -> DataFrame:
     """The reviews with each numeric field as a double, null unless it is a plain decimal."""
-    return reviews.withColumns({name: plain_decimal(_cleaned(name)) for name in NUMERIC_FIELDS})
+    return reviews.withColumns(
+        {name: plain_decimal(_cleaned(F.lit(name), F.col(name))) for name in NUMERIC_FIELDS}
+    )
 
 
 def invalid_values(reviews: DataFrame) -> DataFrame:
     """`review_id`, `field` and raw `value` of all that is neither a number nor marked missing."""
-
-    def if_invalid(name: str) -> Column:
-        is_invalid = ~_cleaned(name).isin(*MISSING_MARKS) & plain_decimal(_cleaned(name)).isNull()
-        return F.when(is_invalid, F.col(name)).alias(name)
-
-    flagged = reviews.select("review_id", *map(if_invalid, NUMERIC_FIELDS))
-    return flagged.unpivot("review_id", None, "field", "value").dropna(subset="value")
+    cleaned = _cleaned(F.col("field"), F.col("value"))
+    cells = reviews.unpivot("review_id", list(NUMERIC_FIELDS), "field", "value")
+    return cells.where(~is_plain_decimal(cleaned) & ~cleaned.isin(*MISSING_MARKS))
 
 
 def validate_fields(reviews: DataFrame, output: str) -> DataFrame:

@@ -36,6 +36,12 @@ def export_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_csv(read_table(spark, data_dir, "beer_reviews"), scratch_folder(spark))
 
 
+def export_reviews_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scraped fields after a trip through the JSON-lines files that the model jobs accept."""
+    reviews = read_table(spark, data_dir, "beer_reviews")
+    return export.export_json_lines(reviews, scratch_folder(spark))
+
+
 def collect_beer_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each beer's raw texts in bundles of one site page."""
     return export.bundle_texts(read_table(spark, data_dir, "beer_reviews"))
@@ -69,6 +75,12 @@ def eligible_beers(spark: SparkSession, data_dir: str) -> DataFrame:
     return beers.number_eligible(stats).select("beer_id", "beer.*", "review_count", "mean_rating")
 
 
+def ids_by_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reviewed beer with its statistics, numbered so that each style is one range of ids."""
+    stats = beers.beer_stats(read_table(spark, data_dir, "beer_reviews"))
+    return beers.number_by_style(stats).select("beer_id", "beer.*", "review_count", "mean_rating")
+
+
 def best_beers_by_style(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten well-reviewed beers of each style with the highest mean review score."""
     return beers.best_by_style(read_table(spark, data_dir, "beer_reviews"))

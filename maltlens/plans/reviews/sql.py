@@ -27,6 +27,13 @@ SELECT row_number() OVER (ORDER BY brewery_name NULLS FIRST, beer_name NULLS FIR
 FROM ({BEER_STATS}) WHERE eligible
 """
 
+IDS_BY_STYLE = f"""
+SELECT row_number() OVER (ORDER BY beer_style NULLS FIRST, brewery_name NULLS FIRST,
+                                   beer_name NULLS FIRST, state NULLS FIRST) - 1 AS beer_id,
+       {KEY}, review_count, mean_rating
+FROM ({BEER_STATS})
+"""
+
 BEST_BEERS_BY_STYLE = f"""
 WITH scored AS (
     SELECT b.beer_style, b.beer_id, b.beer_name, b.brewery_name,
@@ -45,6 +52,8 @@ EXPORT_REVIEWS_CSV = """
 SELECT row_number() OVER (ORDER BY review_id) - 1 AS row_no, * FROM beer_reviews
 """
 
+EXPORT_REVIEWS_JSON = "SELECT * EXCLUDE (review_id, scraped_at) FROM beer_reviews"
+
 COLLECT_BEER_REVIEWS = """
 WITH placed AS (
     SELECT *, (row_number() OVER (PARTITION BY brewery_name, beer_name, state

@@ -20,6 +20,11 @@ def name_index(catalog: DataFrame) -> DataFrame:
     return placed.select("beer_id", "pos", "beer_name", "brewery_name", display_label(), upper)
 
 
+def take_page(index: DataFrame, first: int, count: int = 1) -> DataFrame:
+    """`count` records of a stored `name_index` from position `first`; other files are skipped."""
+    return index.where(F.col("pos").between(first, first + count - 1))
+
+
 def labels_with_gaps(catalog: DataFrame) -> DataFrame:
     """The ids from 0 to the highest: a row per record, and one per run of ids without a record."""
     beer_id = F.col("beer_id")

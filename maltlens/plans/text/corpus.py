@@ -45,10 +45,24 @@ def weigh(counts: DataFrame, vocabulary: DataFrame, document: str) -> DataFrame:
     return scaled.select(document, "term_id", "term", F.col("n").alias("tf"), "tf_norm", weight)
 
 
-def positive_cells(weights: DataFrame, document: str) -> DataFrame:
-    """The weights above 0 as the cells of a documents-by-terms `Matrix`."""
-    positive = weights.where(F.col("weight") > 0)
-    return positive.select(document, "term_id", "weight").toDF("id", "index", "value")
+def weight_rows(
+    counts: DataFrame, vocabulary: DataFrame, document: str, everyone: DataFrame | None = None
+) -> DataFrame:
+    """The positive weights of `weigh` as the sparse rows of a `Matrix`, in a single aggregation.
+
+    Args:
+        everyone: documents that get a row, if need be an empty one, whatever their terms.
+    """
+    cells = counts.join(F.broadcast(vocabulary), "term").select(document, "term_id", "n", "idf")
+    if everyone is not None:
+        cells = cells.unionByName(everyone.select(document), allowMissingColumns=True)
+    tf = F.col("n").cast("double")
+    positive = F.when(F.col("idf") > 0, F.struct("term_id", "n", "idf"))
+    grouped = cells.groupBy(F.col(document).alias("id")).agg(
+        F.sort_array(F.collect_list(positive)).alias("cells"), F.sqrt(F.sum(tf * tf)).alias("norm")
+    )
+    weights = F.transform("cells", lambda cell: cell.n / F.col("norm") * cell.idf)
+    return grouped.select("id", F.col("cells.term_id").alias("indices"), weights.alias("values"))
 
 
 @dataclass(frozen=True)
@@ -110,12 +124,7 @@ class Corpus:
     @cached_property
     def matrix(self) -> Matrix:
         """The positive weights as one sparse row per beer; empty for a beer without any."""
-        width = self.vocabulary.count()
-
-        def build() -> DataFrame:
-            rows = Matrix.from_cells(positive_cells(self.weights, "beer_id"), width).rows
-            everyone = self.beers.select(F.col("beer_id").alias("id")).join(rows, "id", "left")
-            lists = {name: F.coalesce(name, F.array()) for name in ("indices", "values")}
-            return everyone.withColumns(lists)
-
-        return Matrix(self.stages.table("weight_rows", build), width)
+        rows = self.stages.table(
+            "weight_rows", lambda: weight_rows(self.counts, self.vocabulary, "beer_id", self.beers)
+        )
+        return Matrix(rows, self.vocabulary.count())

@@ -4,17 +4,19 @@ No beer's words are ever gathered into a single row, so a beer may have any numb
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltlens.functions.keys import KEY_WITHOUT_STYLE, beer_key
-from maltlens.operators.joins import salted_join
+from maltlens.operators.joins import lookup, salted_join
 from maltlens.operators.sizing import spread
 from maltlens.plans.reviews.beers import beer_stats, number_eligible
 from maltlens.plans.text.tokens import Tokenizer
 from maltlens.settings import PRODUCTION, ModelSettings
 from maltlens.sources.schemas import BEER_KEY, require_columns
+from maltlens.sources.scratch import materialize
 from maltlens.sources.snapshots import publish
 
 log = logging.getLogger(__name__)
@@ -22,21 +24,36 @@ log = logging.getLogger(__name__)
 MODEL_INPUT = (*BEER_KEY, "avg_rating", "text")
 
 
-def count_terms(reviews: DataFrame, beers: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """`beer_id`, `term` and its number of occurrences `n`, for the reviews of `beers`.
+def list_beers(reviews: DataFrame, key: Sequence[str] = BEER_KEY) -> DataFrame:
+    """Each `beer` with its `review_count` and a `beer_id` that holds for this stored table only.
+
+    Words are counted much faster under such a number than under a key of several names.
+    """
+    beers = reviews.groupBy(beer_key(key)).agg(F.count("*").alias("review_count"))
+    return materialize(beers.withColumn("beer_id", F.monotonically_increasing_id()))
+
 
-    Texts are brought together by beer before they are split. A text is several times smaller than
-    its rows of words, and each task can then count nearly all repeats before the next shuffle.
+def gather_texts(reviews: DataFrame, beers: DataFrame) -> DataFrame:
+    """`beer_id`, `text` and any `review_id` of the reviews of `beers`, partitioned by beer.
+
+    A text is several times smaller than its rows of words. Moving it first lets each task count
+    nearly all repeats before the next shuffle. A much-reviewed beer is split between tasks.
 
     Args:
         beers: stored rows of `beer`, `beer_id` and `review_count`.
     """
-    # Where reviews have ids, they also tell apart the copies of one text when a beer is split up.
+    key = beer_key(beers.schema["beer"].dataType.names)
+    # Where reviews have ids, even the copies of a single text can be split between tasks.
     identity = [name for name in ("review_id",) if name in reviews.columns]
-    texts = reviews.where(F.col("text") != "").select(beer_key(), "text", *identity)
+    texts = reviews.where(F.col("text") != "").select(key, "text", *identity)
     sizes = beers.select("beer", F.col("review_count").alias("count"))
     placed = salted_join(texts, beers.select("beer", "beer_id"), ["beer"], "inner", sizes)
-    terms = tokenizer.occurrences(placed.select("beer_id", "text"))
+    return placed.drop("beer")
+
+
+def count_terms(reviews: DataFrame, beers: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`beer_id`, `term` and its number of occurrences `n`, over `gather_texts`."""
+    terms = tokenizer.occurrences(gather_texts(reviews, beers))
     return terms.groupBy("beer_id", "term").agg(F.count("*").alias("n"))
 
 
@@ -57,8 +74,9 @@ def build_documents(
 
 def pool_across_styles(reviews: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """`term` and `n` per brewery, beer name and state, whatever the style or review count."""
-    terms = tokenizer.occurrences(spread(reviews.select(*KEY_WITHOUT_STYLE, "text")))
-    return terms.groupBy(*KEY_WITHOUT_STYLE, "term").agg(F.count("*").alias("n"))
+    beers = list_beers(reviews, KEY_WITHOUT_STYLE)
+    counts = materialize(count_terms(reviews, beers, tokenizer))
+    return lookup(counts, beers, "beer_id").select("beer.*", "term", "n")
 
 
 def word_frequencies(reviews: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maltlens.operators.sizing import spread
 from maltlens.plans.text import documents, reports
 from maltlens.plans.text.corpus import Corpus
 from maltlens.plans.text.preview import estimate_vocabulary
@@ -12,7 +13,7 @@ from maltlens.sources.tables import Tables
 
 
 def _joined_terms(tables: Tables, tokenizer: Tokenizer, name: str) -> DataFrame:
-    lists = tokenizer.term_lists(tables.read("beer_reviews").select("review_id", "text"))
+    lists = tokenizer.term_lists(spread(tables.read("beer_reviews").select("review_id", "text")))
     joined, count = F.array_join("terms", " "), F.size("terms")
     return lists.select("review_id", joined.alias(name), count.alias(f"n_{name}"))
 

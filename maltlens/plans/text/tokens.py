@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from maltlens.functions.text import FOOTER_WORDS, ascii_lower, drop_last, split_words
 from maltlens.operators.blocks import single_batch, to_lists
 from maltlens.operators.joins import lookup
-from maltlens.operators.sizing import fits_broadcast, spread
+from maltlens.operators.sizing import fits_broadcast
 from maltlens.sources.tables import Tables
 
 # English plural endings, each with what takes its place in the singular.
@@ -108,17 +108,22 @@ class Tokenizer:
         """The same rules for texts that aren't reviews and so keep their last words."""
         return replace(self, footer_words=0)
 
-    def _words(self) -> Column:
-        return drop_last(split_words(ascii_lower(F.col("text"))), self.footer_words)
+    def _split(self, texts: DataFrame) -> DataFrame:
+        """Replace `text` by `words`. Two projections, so that the pattern is matched only once."""
+        pieces = texts.withColumn("words", split_words(ascii_lower(F.col("text")))).drop("text")
+        return pieces.withColumn("words", drop_last(F.col("words"), self.footer_words))
 
     def _apply_rules(self, words: DataFrame) -> DataFrame:
-        rules = self.rules.withColumn("_is_dropped", F.col("term").isNull())
-        kept = lookup(words, rules, "word").where(~F.col("_is_dropped").eqNullSafe(True))
-        return kept.select(*words.columns, F.coalesce("term", "word").alias("term"))
+        """Add each `word`'s `term`, which is null if the word is dropped."""
+        ruled = lookup(words, self.rules.withColumn("_has_rule", F.lit(True)), "word")
+        term = F.when(F.col("_has_rule"), F.col("term")).otherwise(F.col("word"))
+        return ruled.select(*words.columns, term.alias("term"))
 
     def occurrences(self, texts: DataFrame) -> DataFrame:
         """One row per kept `word`, with its `term` and the columns of `texts` other than `text`."""
-        return self._apply_rules(texts.withColumn("word", F.explode(self._words())).drop("text"))
+        # A plain explode would make Spark add a test for empty arrays, and split again for it.
+        words = self._split(texts).withColumn("word", F.explode_outer("words")).drop("words")
+        return self._apply_rules(words).dropna(subset="term")
 
     def term_lists(self, texts: DataFrame) -> DataFrame:
         """Replace `text` by `terms`, an array in the text's order. The rows must be distinct.
@@ -128,11 +133,11 @@ class Tokenizer:
         the rules and put back in order.
         """
         others = texts.drop("text").columns
-        words = spread(texts).select(*others, self._words().alias("terms"))
+        words = self._split(texts)
         if fits_broadcast(self.rules):
-            return self._rewrite_in_place(words)
-        placed = words.select(*others, F.posexplode("terms").alias("_place", "word"))
-        terms = self._apply_rules(placed).unionByName(texts.drop("text"), allowMissingColumns=True)
+            return self._rewrite_in_place(words.withColumnRenamed("words", "terms"))
+        placed = words.select(*others, F.posexplode_outer("words").alias("_place", "word"))
+        terms = self._apply_rules(placed)
         found = F.collect_list(F.when(F.col("term").isNotNull(), F.struct("_place", "term")))
         return terms.groupBy(others).agg(F.sort_array(found)["term"].alias("terms"))
 

@@ -16,11 +16,19 @@ class Tables:
     """Where the input tables are: `<folder>/<name>.parquet`, unless `paths` names another place.
 
     A place is a Parquet file, a folder of them, or a table that one of our jobs published.
+    `files_per_batch` limits how many files a stream takes at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **paths: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        files_per_batch: int | None = None,
+        **paths: str,
+    ):
         self.spark = spark
         self.folder = folder
+        self.files_per_batch = files_per_batch
         self.paths = paths
 
     def path(self, name: str) -> str:
@@ -36,7 +44,7 @@ class Tables:
         """The whole table, under its declared schema if it has one."""
         return PARQUET.read(self.spark, self.path(name), schema=TABLES.get(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The table's files as they arrive, under its declared schema."""
         path = self.path(name)
         if is_file(self.spark, path):
@@ -44,8 +52,8 @@ class Tables:
             folder, slash, file_name = path.rpartition("/")
             path = f"{folder}{slash}{{{file_name}}}"
         reader = self.spark.readStream.schema(TABLES[name])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(path)
 
     def read_reviews(self, file_format: str = "parquet") -> DataFrame:

@@ -132,7 +132,7 @@ class LiveModel:
             changes.toDF("beer", "review_count", "rating_sum", "rating_count"), batch_id
         )
         counts = term_count_table(self.spark, self.output)
-        counts.apply(term_count_changes(batch, self.tokenizer), batch_id)
+        counts.apply(term_count_changes(batch, self.tokenizer), batch_id, is_merged=True)
 
     def _term_counts(self, beers: DataFrame) -> DataFrame:
         counts = term_count_table(self.spark, self.output).read()

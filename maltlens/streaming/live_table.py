@@ -63,8 +63,12 @@ class LiveTable:
         if not self._pieces():
             self._table.publish(rows, "-1_to_-1")
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Publish a batch's changes, unless an attempt before a restart already did."""
+    def apply(self, changes: DataFrame, batch_id: int, is_merged: bool = False) -> None:
+        """Publish a batch's changes, unless an attempt before a restart already did.
+
+        Args:
+            is_merged: the changes already have one row per key.
+        """
         pieces = self._pieces()
         if pieces and pieces[0].last_batch >= batch_id:
             # Stateful operators only commit their state if the batch is computed.
@@ -74,9 +78,12 @@ class LiveTable:
         while (batch_id + 1) % (span * _PIECES_PER_MERGE) == 0:
             span *= _PIECES_PER_MERGE
         absorbed = [piece for piece in pieces if piece.first_batch > batch_id - span]
-        rows = changes.unionByName(self._read(absorbed)) if absorbed else changes
+        if absorbed:
+            changes = self._merge(changes.unionByName(self._read(absorbed)))
+        elif not is_merged:
+            changes = self._merge(changes)
         first_batch = absorbed[-1].first_batch if absorbed else batch_id
-        self._table.publish(self._merge(rows), f"{first_batch}_to_{batch_id}")
+        self._table.publish(changes, f"{first_batch}_to_{batch_id}")
 
 
 @dataclass(frozen=True)

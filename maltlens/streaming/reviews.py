@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maltlens.functions.keys import beer_key
+from maltlens.operators.joins import lookup
 from maltlens.operators.ranking import keep_last
 from maltlens.plans.crawl import review_blocks
 from maltlens.plans.crawl.pages import read_pages
 from maltlens.plans.reviews.beers import beer_stats, is_eligible
 from maltlens.plans.reviews.dump import accepted_lines, parse_dump, rejected_lines
+from maltlens.plans.text.documents import gather_texts, list_beers
 from maltlens.plans.text.tokens import Tokenizer
 from maltlens.settings import PRODUCTION, ModelSettings
 from maltlens.sources.schemas import BEER_KEY
@@ -50,7 +52,7 @@ def extract_reviews(captures: DataFrame, output: str) -> StreamJob:
         review = F.struct(*reviews.drop("page_url", "other_subscores").columns)
         lists = reviews.groupBy("page_url").agg(F.collect_list(review).alias("reviews"))
         captured = pages.select(F.col("url").alias("page_url"), "fetched_at", "capture_id")
-        table.apply(captured.join(lists, "page_url", "left"), batch_id)
+        table.apply(captured.join(lists, "page_url", "left"), batch_id, is_merged=True)
 
     def result() -> DataFrame:
         return table.read().select("page_url", F.inline("reviews"))
@@ -86,13 +88,18 @@ def term_count_table(spark: SparkSession, output: str) -> LiveTable:
 
 
 def term_count_changes(reviews: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """What a batch of reviews adds to `term_count_table`: a row per occurrence."""
-    lists = tokenizer.term_lists(reviews.select("review_id", beer_key(), "text"))
+    """What a batch of reviews adds to `term_count_table`."""
+    beers = list_beers(reviews)
+    lists = tokenizer.term_lists(gather_texts(reviews, beers))
     # Sorted, a review's repeats of a term are adjacent, and the first of them counts the review.
-    ordered = lists.select("beer", F.sort_array("terms").alias("terms"))
-    terms = ordered.select("*", F.posexplode("terms").alias("place", "term"))
+    ordered = lists.select("beer_id", F.sort_array("terms").alias("terms"))
+    terms = ordered.select("*", F.posexplode_outer("terms").alias("place", "term"))
     is_first = ~F.get("terms", F.col("place") - 1).eqNullSafe(F.col("term"))
-    return terms.select("beer", "term", F.lit(1).alias("n"), is_first.cast("long").alias("reviews"))
+    counts = terms.groupBy("beer_id", "term").agg(
+        F.count("*").alias("n"), F.count_if(is_first).alias("reviews")
+    )
+    named = lookup(materialize(counts.dropna(subset="term")), beers, "beer_id")
+    return named.select("beer", "term", "n", "reviews")
 
 
 def track_term_counts(reviews: DataFrame, tokenizer: Tokenizer, output: str) -> StreamJob:
@@ -103,7 +110,7 @@ def track_term_counts(reviews: DataFrame, tokenizer: Tokenizer, output: str) ->
     table = term_count_table(reviews.sparkSession, output)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.apply(term_count_changes(batch, tokenizer), batch_id)
+        table.apply(term_count_changes(batch, tokenizer), batch_id, is_merged=True)
 
     def result() -> DataFrame:
         return table.read().select("beer.*", "term", "n", "reviews")
