@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltlens.operators.sizing import fits_broadcast, parallelism
-from maltlens.sources.scratch import materialize
 
 _ROWS_PER_SPLIT = 500
 # Splitting the 4p busiest keys leaves no other key above a quarter of one of p tasks' share.
@@ -33,8 +32,12 @@ def lookup(
     if facts.isStreaming:
         splits = {"_splits": F.lit(_STREAM_SPLITS)}
         return _join_in_splits(facts.withColumns(splits), dimension.withColumns(splits), keys, how)
-    key_counts = materialize(_busiest(facts.groupBy(keys).count(), keys))
-    return salted_join(facts, dimension, keys, how, key_counts)
+    busiest = _busiest(facts.groupBy(keys).count(), keys)
+    key_counts = busiest.toArrow()
+    if len(key_counts) == 0:
+        return facts.join(dimension, keys, how)
+    known = facts.sparkSession.createDataFrame(key_counts, busiest.schema)
+    return salted_join(facts, dimension, keys, how, known)
 
 
 def salted_join(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from maltlens.plans.latent.model import LatentModel
-from maltlens.plans.learning import from_scores, from_text, groups
+from maltlens.plans.learning import clusters, from_scores, from_text, topics
 from maltlens.plans.text.corpus import Corpus
 from maltlens.plans.text.tokens import Tokenizer
 from maltlens.settings import OVERVIEW
@@ -35,9 +35,9 @@ def predict_reviewer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_beers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-reviewed beers in up to 15 taste groups."""
     model = LatentModel.from_tables(Tables(spark, data_dir), OVERVIEW)
-    return groups.cluster_beers(model.scaled_vectors)
+    return clusters.cluster_beers(model.scaled_vectors)
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flavour topics named by their terms, and each well-reviewed beer's mix of them."""
-    return groups.flavour_topics(Corpus.from_tables(Tables(spark, data_dir)))
+    return topics.flavour_topics(Corpus.from_tables(Tables(spark, data_dir)))

@@ -61,10 +61,10 @@ def crawl_to_recommendations(
 ) -> DataFrame:
     """`build_recommendations` on the reviews of `site_pages`, kept as JSON lines in `reviews`."""
     run = _start_run(tables, "site_pages", output, settings)
-    store = SnapshotTable(tables.spark, f"{output}/reviews", REVIEW_FORMATS["json"])
     if not run.is_finished("reviews"):
-        store_crawled_reviews(tables.read("site_pages"), output, store.file_format, run.run_key)
-    return _fit_and_publish(store.read(), tables, run, settings)
+        store_crawled_reviews(tables.read("site_pages"), output, REVIEW_FORMATS["json"], run.run_key)
+    reviews = Tables(tables.spark, beer_reviews=f"{output}/reviews").read_reviews("json")
+    return _fit_and_publish(reviews, tables, run, settings)
 
 
 def refresh_recommendations(

@@ -22,14 +22,19 @@ def summarize_reviews(reviews: DataFrame) -> DataFrame:
         "beer_style",
         footers.reviewer(F.col("text")).alias("reviewer"),
         valid_score(F.col("ba_score")).alias("score"),
+        F.lit(1).alias("one"),
     )
+    # A rollup of no rows has no total either. This blank row counts for nothing but prevents that.
+    blank = reviews.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("one"))
+    facts = facts.unionByName(blank, allowMissingColumns=True)
     quantiles = F.percentile_approx("score", [0.5, 0.9], _QUANTILE_ACCURACY)
     level = F.when(F.grouping("state") == 1, "all").when(F.grouping("beer_style") == 1, "state")
     summary = facts.rollup("state", "beer_style").agg(
         level.otherwise("style").alias("level"),
-        F.count("*").alias("reviews"),
+        F.sum("one").alias("reviews"),
         F.hll_sketch_estimate(F.hll_sketch_agg("reviewer", _REGISTER_BITS)).alias("reviewers"),
         quantiles[0].alias("median_score"),
         quantiles[1].alias("p90_score"),
     )
-    return summary.select("level", *summary.drop("level").columns)
+    present = summary.where((F.col("reviews") > 0) | (F.col("level") == "all"))
+    return present.select("level", *summary.drop("level").columns)

@@ -32,5 +32,7 @@ def estimate_vocabulary(
         .agg(F.call_function("approx_top_k_accumulate", F.col("term"), counters).alias("sketch"))
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
-    frequent = sketches.agg(F.call_function("approx_top_k_estimate", merged, size).alias("terms"))
+    estimates = F.call_function("approx_top_k_estimate", merged, size).alias("terms")
+    # Grouped by a constant, so that no sketches at all give no row rather than an empty merge.
+    frequent = sketches.groupBy(F.lit(True)).agg(estimates)
     return frequent.select(F.inline("terms")).toDF("term", "estimated_count")

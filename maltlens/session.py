@@ -6,6 +6,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Iterative jobs repeat plans, and one job has more stages than the default 100 cached classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -46,6 +46,8 @@ def lossless_csv(schema: Schema, rows_per_file: int = 500_000) -> FileFormat:
         "header": True,
         "encoding": "UTF-8",
         "escape": '"',
+        # Left unset, this is the NUL character, and the parser would swallow those in texts.
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,

@@ -1,11 +1,15 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from maltlens.sources.files import create_temporary_folder
+from maltlens.sources.files import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -20,10 +24,22 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/maltlens-{uuid.uuid4().hex}"
-    create_temporary_folder(spark, folder)
-    return folder
+    """A new folder under `spark.checkpoint.dir`.
+
+    It lasts until the enclosing `scratch_scope` ends or, outside of one, until the application does.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside the block at its end, for applications that run on."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -57,8 +57,15 @@ class Tables:
         return reader.parquet(path)
 
     def read_reviews(self, file_format: str = "parquet") -> DataFrame:
-        """Reviews from a table with whatever columns it has, or from JSON lines (`"json"`)."""
-        return REVIEW_FORMATS[file_format].read(self.spark, self.path("beer_reviews"))
+        """Reviews from a table with whatever columns it has, or from JSON lines (`"json"`).
+
+        Without a `review_id` they get one from their place in the files, which a retried task
+        repeats. It lets even identical reviews be told apart and so be split between tasks.
+        """
+        reviews = REVIEW_FORMATS[file_format].read(self.spark, self.path("beer_reviews"))
+        if "review_id" in reviews.columns:
+            return reviews
+        return reviews.withColumn("review_id", F.monotonically_increasing_id())
 
     def read_dump(self, file_format: str = "parquet") -> DataFrame:
         """Unparsed dump lines from their table, or from the exported files (`"json"`).

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from maltlens.sources.formats import PARQUET
+from maltlens.sources.scratch import scratch_scope
 from maltlens.sources.snapshots import SnapshotTable
 
 _PIECES_PER_MERGE = 8
@@ -101,9 +102,16 @@ class StreamJob:
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the job, for example with `processingTime="1 minute"`."""
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+
+        def apply_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.apply(batch, batch_id)
+
+        writer = self.stream.writeStream.foreachBatch(apply_and_tidy_up)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
+        return writer.start(
+            outputMode=self.output_mode, checkpointLocation=f"{self.output}/checkpoint"
+        )
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the result."""

@@ -11,6 +11,8 @@ from tests.support import awkward
 from tests.support.plain_model import PlainModel, PlainTokenizer
 from tests.support.tables import Dataset, write_tables
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,7 +21,10 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            # Thousands of tiny jobs: starting fast matters more than running fast.
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.artifact.isolation.enabled": "false",
             # Not UTC, so that a job that mixes up local and zoneless times fails.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.log.level": "ERROR",

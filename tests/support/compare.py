@@ -3,9 +3,12 @@
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Mapping
+from contextlib import redirect_stdout
+from io import StringIO
 from types import ModuleType
 
 import pytest
+from pyspark.sql import DataFrame
 
 
 def _order(value: object) -> tuple:
@@ -65,3 +68,9 @@ def queries_with_sql(queries: ModuleType, sql: ModuleType) -> list:
     """A test case for each query function that has a statement of the same name in upper case."""
     names = [name for name in vars(sql) if name.isupper() and hasattr(queries, name.lower())]
     return [pytest.param(getattr(queries, n.lower()), getattr(sql, n), id=n.lower()) for n in names]
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

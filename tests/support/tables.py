@@ -4,12 +4,14 @@ from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from maltlens.operators.matrix import Matrix
 from maltlens.sources.schemas import TABLES
 from maltlens.sources.tables import Tables
 
@@ -29,6 +31,17 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def sparse_matrix(spark: SparkSession, dense: np.ndarray) -> Matrix:
+    rows = [(number, np.flatnonzero(row), row[row != 0]) for number, row in enumerate(dense)]
+    schema = "id bigint, indices array<int>, values array<double>"
+    return Matrix(frame(spark, schema, rows), dense.shape[1])
+
+
+def dense_matrix(spark: SparkSession, dense: np.ndarray) -> Matrix:
+    rows = frame(spark, "id bigint, values array<double>", list(enumerate(dense)))
+    return Matrix(rows, dense.shape[1])
+
+
 def write_tables(folder: Path, **tables: list) -> str:
     """Write every input table into `folder`; those not given are empty."""
     folder.mkdir(exist_ok=True)
