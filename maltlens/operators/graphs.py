@@ -16,6 +16,7 @@ from maltlens.sources.scratch import materialize
 _LEAPS_PER_STEP = 4
 _NODES_PER_BLOCK = 250_000
 _MOST_STEPS = 500
+_FLOW_SCHEMA = "node bigint, score double, supply double, inflow double"
 
 
 def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -34,25 +35,30 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     reached = starts.select("origin", "node", F.lit(0).cast("long").alias("depth"))
     stride = 1
     while True:
-        leaps = links.select("node", F.array("node").alias("stops"), "next")
-        onward = links.toDF("next", "after")
-        for _ in range(_LEAPS_PER_STEP - 1):
-            stops = F.array_append("stops", F.col("next")).alias("stops")
-            leaps = lookup(leaps, onward, "next").select("node", stops, F.col("after").alias("next"))
-        leaps = materialize(leaps)
-
+        leaps = _leaps(links)
         stops = F.posexplode(F.coalesce("stops", F.array("node"))).alias("leaps", "node")
         further = lookup(reached, leaps, "node").select("origin", "depth", stops)
         depth = F.min(F.col("depth") + F.col("leaps").cast("long") * stride).alias("depth")
         reached = materialize(further.dropna(subset="node").groupBy("origin", "node").agg(depth))
         stride *= _LEAPS_PER_STEP
+        # All depths below the stride are final, and depths have no gaps.
         if reached.where(F.col("depth") == stride - 1).isEmpty():
             return reached
         links = leaps.select("node", "next").dropna()
 
 
+def _leaps(links: DataFrame) -> DataFrame:
+    """Per `node`: the `stops` along several links, itself first, and the `next` after them."""
+    leaps = links.select("node", F.array("node").alias("stops"), "next")
+    for _ in range(_LEAPS_PER_STEP - 1):
+        onward = lookup(leaps, links.toDF("next", "after"), "next")
+        stops = F.array_append("stops", F.col("next"))
+        leaps = onward.select("node", stops.alias("stops"), F.col("after").alias("next"))
+    return materialize(leaps)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """`node` and a `component` that is equal exactly for connected nodes; any one of them.
+    """Each `node` that has an edge, with its `component`: some one node that it is connected to.
 
     Each task joins up the edges that it holds. Nodes then collapse into their local roots, and the
     remaining edges between roots go into the next step. Roots are chosen by a hash that changes
@@ -75,7 +81,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             moved = lookup(labels, merged.toDF("component", "into"), "component")
             component = F.coalesce("into", "component").alias("component")
             labels = materialize(moved.select("node", component))
-        ends = lookup(lookup(roots, merged.toDF("node", "a"), "node"), merged.toDF("root", "b"), "root")
+        ends = lookup(roots, merged.toDF("node", "a"), "node")
+        ends = lookup(ends, merged.toDF("root", "b"), "root")
         edges = materialize(ends.select("a", "b").where(F.col("a") != F.col("b")).distinct())
         if edges.isEmpty():
             return labels
@@ -125,12 +132,14 @@ def pagerank(
 
     supplies = nodes.select(F.col("node").alias("node"), F.lit(1.0).alias("supply"))
     for _ in range(_MOST_STEPS):
-        sides = (rows.select("*", block).groupBy("block") for rows in (nodes, supplies))
-        flows = next(sides).cogroup(next(sides)).applyInArrow(settle, _FLOW_SCHEMA)
+        members = nodes.select("*", block).groupBy("block")
+        supplied = supplies.select("*", block).groupBy("block")
+        flows = members.cogroup(supplied).applyInArrow(settle, _FLOW_SCHEMA)
         sums = (F.sum(name).alias(name) for name in ("score", "supply", "inflow"))
         state = materialize(flows.groupBy("node").agg(*sums))
 
-        # Whatever doesn't flow along a link is dealt out evenly, which keeps the mean supply at 1.
+        # A node's next supply is its inflow plus an even share that keeps the mean supply at 1.
+        # The scores are final once every node was already supplied with about that share.
         even_share, slack = F.col("supply") - F.col("inflow"), tolerance * F.col("score")
         total, needed, at_least, at_most = state.agg(
             F.sum("score"), F.avg(even_share), F.max(even_share - slack), F.min(even_share + slack)
@@ -141,9 +150,6 @@ def pagerank(
     raise RuntimeError(f"PageRank did not converge in {_MOST_STEPS} steps")
 
 
-_FLOW_SCHEMA = "node bigint, score double, supply double, inflow double"
-
-
 def _settle_block(
     members: pa.RecordBatch, supply: np.ndarray, damping: float, tolerance: float
 ) -> pa.Table:

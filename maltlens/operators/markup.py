@@ -49,7 +49,7 @@ class _Page:
                 continue
             tag = tag.lower()
             if slash:
-                # An end tag also ends what was left open inside its element. A stray one is ignored.
+                # An end tag also ends whatever is still open inside. A stray one is ignored.
                 if tags[unclosed[-1]] == tag or any(tags[outer] == tag for outer in unclosed):
                     while tags[unclosed[-1]] != tag:
                         ends[unclosed.pop()] = at

@@ -99,7 +99,8 @@ class Matrix:
 
         tasks = parallelism(self.rows.sparkSession)
         schema = "start bigint, piece binary"
-        pieces = self.rows.select(self.vector_columns).coalesce(tasks).mapInArrow(task_total, schema)
+        vectors = self.rows.select(self.vector_columns)
+        pieces = vectors.coalesce(tasks).mapInArrow(task_total, schema)
         if tasks * size > _DIRECT_CELLS:
             pieces = pieces.repartition("start").mapInArrow(merge, schema)
         total = np.zeros(size)

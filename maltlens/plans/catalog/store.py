@@ -25,5 +25,5 @@ def newest_records(records: DataFrame) -> DataFrame:
 def publish_updates(initial: DataFrame, updates: DataFrame, output: str) -> DataFrame:
     """Upsert into the table at `output`, which starts as `initial`; returns it as read back."""
     store = SnapshotTable(initial.sparkSession, output)
-    current = store.read(default=as_never_updated(initial))
+    current = store.read() if store.current() else store.publish(as_never_updated(initial))
     return store.publish(newest_records(current.unionByName(updates, allowMissingColumns=True)))

@@ -62,7 +62,8 @@ def crawl_to_recommendations(
     """`build_recommendations` on the reviews of `site_pages`, kept as JSON lines in `reviews`."""
     run = _start_run(tables, "site_pages", output, settings)
     if not run.is_finished("reviews"):
-        store_crawled_reviews(tables.read("site_pages"), output, REVIEW_FORMATS["json"], run.run_key)
+        captures = tables.read("site_pages")
+        store_crawled_reviews(captures, output, REVIEW_FORMATS["json"], run.run_key)
     reviews = Tables(tables.spark, beer_reviews=f"{output}/reviews").read_reviews("json")
     return _fit_and_publish(reviews, tables, run, settings)
 

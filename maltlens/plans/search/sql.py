@@ -48,7 +48,8 @@ FROM found
 
 SUGGEST_BEERS = rf"""
 SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY {_TIER}, pos)::INT AS rank,
-       {_TIER} AS tier, first(c.beer_id) OVER (PARTITION BY query_id, label ORDER BY pos) AS beer_id,
+       {_TIER} AS tier,
+       first(c.beer_id) OVER (PARTITION BY query_id, label ORDER BY pos) AS beer_id,
        label, regexp_replace(label, regexp_escape(q), '<strong>\0</strong>', 'gi') AS highlighted
 FROM ({SEARCH_CANDIDATES}) c JOIN ({_SEARCHES}) USING (query_id)
 WHERE {_MATCHES} QUALIFY rank <= 10

@@ -124,7 +124,10 @@ class Corpus:
     @cached_property
     def matrix(self) -> Matrix:
         """The positive weights as one sparse row per beer; empty for a beer without any."""
-        rows = self.stages.table(
-            "weight_rows", lambda: weight_rows(self.counts, self.vocabulary, "beer_id", self.beers)
-        )
-        return Matrix(rows, self.vocabulary.count())
+
+        def build() -> DataFrame:
+            rows = weight_rows(self.counts, self.vocabulary, "beer_id", self.beers)
+            # The factors inherit this order, which lets a lookup by id skip most of their pages.
+            return rows.sortWithinPartitions("id")
+
+        return Matrix(self.stages.table("weight_rows", build), self.vocabulary.count())

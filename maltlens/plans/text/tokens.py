@@ -81,7 +81,7 @@ class Tokenizer:
 
     @classmethod
     def from_lists(cls, ignored: DataFrame, base_forms: DataFrame | None = None) -> "Tokenizer":
-        """Drop each `word` of `ignored`; replace each other `word` of `base_forms` by its `term`."""
+        """Drop each `word` of `ignored`, and replace any other of `base_forms` by its `term`."""
         rules = ignored.select("word", F.lit(None).cast("string").alias("term")).distinct()
         if base_forms is not None:
             rules = rules.unionByName(base_forms.join(ignored, "word", "left_anti"))

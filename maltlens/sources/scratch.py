@@ -26,7 +26,7 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under `spark.checkpoint.dir`.
 
-    It lasts until the enclosing `scratch_scope` ends or, outside of one, until the application does.
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
     folder = TemporaryFolder(spark, _shared_folder(spark))
     if scope := _scope.get():

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maltlens.functions.keys import beer_key
 from maltlens.operators.joins import lookup
 from maltlens.operators.ranking import keep_last
 from maltlens.plans.crawl import review_blocks

@@ -225,9 +225,8 @@ RESULT_REQUESTS = [
     *((100 + n, n % 4 or None, at(9 * n), 2) for n in range(600)),
 ]
 
-TASTE_QUERIES = list(
-    enumerate([None, "", "the and", "unheard", "flavour3", "FLAVOUR3 flavour3", "Berries, flavour50"])
-)
+_TASTES = [None, "", "the and", "unheard", "flavour3", "FLAVOUR3 flavour3", "Berries, flavour50"]
+TASTE_QUERIES = list(enumerate(_TASTES))
 
 
 def _embeddings() -> list[tuple]:

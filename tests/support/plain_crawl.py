@@ -153,7 +153,8 @@ class PlainSite:
         for url, page in self._pages("list").items():
             rows, found = [*page.first("table").all("tr")[:-1], Element()], {}
             for number in range(3, len(rows) - 1, 2):
-                anchor, cell = rows[number].first("a"), rows[number + 1].first("td", "hr_bottom_dark")
+                anchor = rows[number].first("a")
+                cell = rows[number + 1].first("td", "hr_bottom_dark")
                 found[anchor.url()] = (number, anchor.text(), cell.text(" "))
             yield from ((url, to, *details) for to, details in found.items() if to)
 

@@ -13,7 +13,8 @@ from tests.support.compare import values
 
 def test_vocabulary_preview(dataset):
     totals = f"{TEXT_STEPS} SELECT term, sum(n)::BIGINT FROM counts GROUP BY term"
-    exact, estimated = dict(values(dataset.sql(totals))), dict(values(dataset.run(approx_vocabulary)))
+    exact = dict(values(dataset.sql(totals)))
+    estimated = dict(values(dataset.run(approx_vocabulary)))
     error = math.ceil(sum(exact.values()) / 100_000)
     assert len(estimated) == min(7500, len(exact))
     assert all(count > 0 and abs(count - exact[term]) <= error for term, count in estimated.items())

@@ -15,7 +15,8 @@ def solved_pagerank(targets):
     places = {node: place for place, node in enumerate(targets)}
     moves = np.zeros((len(places), len(places)))
     for node, linked in targets.items():
-        moves[[places[other] for other in linked or places], places[node]] = 1 / len(linked or places)
+        receivers = [places[other] for other in linked or places]
+        moves[receivers, places[node]] = 1 / len(receivers)
     scores = np.linalg.solve(np.eye(len(places)) - 0.85 * moves, np.full(len(places), 0.15))
     return dict(zip(places, scores / len(places)))
 

@@ -37,13 +37,12 @@ def test_a_stopped_refresh_keeps_the_catalog_and_resumes(spark, handmade, tmp_pa
         jobs.refresh_recommendations(tables, output)
     assert_same_rows(records(published(spark, tmp_path / "catalog")), handmade.rows("beer_catalog"))
 
-    for module, finished in ((jobs, "merge_dump"), (corpus, "count_terms"), (model, "truncated_svd")):
-        monkeypatch.setattr(module, finished, stop)
+    monkeypatch.setattr(jobs, "merge_dump", stop)
+    monkeypatch.setattr(corpus, "count_terms", stop)
+    monkeypatch.setattr(model, "truncated_svd", stop)
     resumed = records(jobs.refresh_recommendations(tables, output))
-    assert {r["beer_id"]: r["beer_name"] for r in resumed if not r["is_new"]} == {
-        10: None,
-        12: "Ale 0",
-    }
+    kept = {row["beer_id"]: row["beer_name"] for row in resumed if not row["is_new"]}
+    assert kept == {10: None, 12: "Ale 0"}
     assert {row["similar5"] for row in resumed} <= {row["beer_id"] for row in resumed}
 
     monkeypatch.setattr(jobs, "latent_neighbours", stop)

@@ -14,7 +14,8 @@ FRAGMENTS = [
 
 
 def read(spark, part, pages):
-    rows = frame(spark, "n int, kind string, html string", [(n, "k", h) for n, h in enumerate(pages)])
+    numbered = [(number, "k", html) for number, html in enumerate(pages)]
+    rows = frame(spark, "n int, kind string, html string", numbered)
     return [row["part"] for row in records(read_markup(rows, {"part": ("k", part)}).orderBy("n"))]
 
 

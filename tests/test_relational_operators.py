@@ -85,7 +85,8 @@ def test_running_values_are_carried_over_slices_without_any(unsorted):
 
     earlier = ([value for *_, value in rows[:n] if value is not None] for n in range(len(rows)))
     expected = [(*row, max(seen, default=None)) for row, seen in zip(rows, earlier)]
-    assert_same_rows(records(ordered.max_before(shuffled, ["place"], F.col("value"), "m")), expected)
+    highest = ordered.max_before(shuffled, ["place"], F.col("value"), "max")
+    assert_same_rows(records(highest), expected)
 
 
 def test_zipping_stops_at_the_shorter_table(spark):
@@ -98,7 +99,7 @@ def test_substring_search_finds_each_containing_text_once(spark):
     chance = random.Random(2)
 
     def texts(count, longest):
-        return {"".join(chance.choices("ab é🍺", k=chance.randint(1, longest))) for _ in range(count)}
+        return {"".join(chance.choices("ab é🍺", k=1 + n % longest)) for n in range(count)}
 
     needles, haystacks = texts(300, 6), texts(60, 25) | {""}
     found = substring_search(
