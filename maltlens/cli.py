@@ -191,6 +191,7 @@ def _job_options() -> argparse.ArgumentParser:
     streams = options.add_argument_group("streams")
     streams.add_argument("--every", help='keep running, with a batch every so often: "1 minute"')
     streams.add_argument("--files-per-batch", type=int, help="most input files in one batch")
+    streams.add_argument("--snapshot", help="after catching up, publish the result as a table here")
     return options
 
 
@@ -222,6 +223,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     tables = Tables(spark, options.data, options.files_per_batch, **dict(options.table))
     settings = ModelSettings(*(getattr(options, setting.name) for setting in fields(ModelSettings)))
     outcome = options.job(Jobs(tables, options.output, settings, options.format))
-    if isinstance(outcome, StreamJob):
-        trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-        outcome.start(**trigger).awaitTermination()
+    if isinstance(outcome, StreamJob) and options.every:
+        outcome.start(processingTime=options.every).awaitTermination()
+    elif isinstance(outcome, StreamJob):
+        outcome.start(availableNow=True).awaitTermination()
+        if options.snapshot:
+            publish(outcome.result(), options.snapshot)

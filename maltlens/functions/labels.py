@@ -9,15 +9,17 @@ def display_label() -> Column:
     return F.concat_ws(" - ", "beer_name", "brewery_name").alias("label")
 
 
-def match_tier(label: Column, typed: Column) -> Column:
-    """How well `label` matches: 1 is best, and null is no match.
+def find_ignoring_case(label: Column, typed: Column) -> Column:
+    """Where `typed` first occurs in `label` in any case, from 1, or 0. No character is special."""
+    return F.position(F.lower(typed), F.lower(label))
 
-    1 if it starts with `typed` in any case, 2 if it contains it in the same case, and 3 if it
-    contains it in another case. No character is special.
+
+def match_tier(label: Column, typed: Column, found_at: Column) -> Column:
+    """How good a match of `find_ignoring_case` is.
+
+    1 if it is at the label's start, else 2 if the label contains `typed` in the same case, else 3.
     """
-    folded_label, folded_typed = F.lower(label), F.lower(typed)
-    tier = F.when(folded_label.startswith(folded_typed), 1).when(label.contains(typed), 2)
-    return F.when(folded_label.contains(folded_typed), tier.otherwise(3))
+    return F.when(found_at == 1, 1).when(label.contains(typed), 2).otherwise(3)
 
 
 def highlight(label: Column, typed: Column) -> Column:

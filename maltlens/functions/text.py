@@ -25,6 +25,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def is_ascii(text: Column) -> Column:
+    """Whether every character takes a single byte."""
+    return F.octet_length(text) == F.length(text)
+
+
 def split_words(text: Column) -> Column:
     """The non-empty pieces between separators, in order. Null text has none."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)

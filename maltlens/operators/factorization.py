@@ -6,6 +6,7 @@ broadcast, so the cost outside the executors doesn't grow with the number of row
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from maltlens.sources.scratch import materialize
 RESOLUTION = 1e-13**0.5
 
 _WIDEST_GRAM = 8_192
-_GRAM_PANEL_ROWS = 256
+_GRAM_PANEL_ROWS = 16
 
 
 @dataclass(frozen=True)
@@ -117,25 +118,28 @@ def _column_sums(matrix: Matrix) -> np.ndarray:
 
 
 def _gram(matrix: Matrix) -> np.ndarray:
-    """A'A. It is symmetric, so tasks sum and send only row panels from the diagonal rightwards."""
+    """A'A. It is symmetric, so tasks sum and send only panels of rows up to the diagonal.
+
+    The panels are narrow, so that most sparse rows have nothing in a given one and are skipped.
+    """
     width = matrix.width
-    tops = range(0, width, _GRAM_PANEL_ROWS)
-    shapes = [(min(_GRAM_PANEL_ROWS, width - top), width - top) for top in tops]
-    ends = np.cumsum([rows * columns for rows, columns in shapes])
+    spans = list(pairwise([*range(0, width, _GRAM_PANEL_ROWS), width]))
+    cuts = np.cumsum([(end - start) * end for start, end in spans])
 
-    def panels(packed: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        for top, shape, cells in zip(tops, shapes, np.split(packed, ends[:-1])):
-            yield top, cells.reshape(shape)
+    def panels(packed: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        for (start, end), cells in zip(spans, np.split(packed, cuts[:-1])):
+            yield start, end, cells.reshape(end - start, end)
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
         for _, chunk in dense_chunks(batch, width):
-            for top, panel in panels(total):
-                panel += chunk[:, top : top + len(panel)].T @ chunk[:, top:]
+            for start, end, panel in panels(total):
+                involved = chunk[chunk[:, start:end].any(axis=1), :end]
+                panel += involved[:, start:].T @ involved
 
     gram = np.empty((width, width))
-    for top, panel in panels(matrix.accumulate(add, int(ends[-1]))):
-        gram[top : top + len(panel), top:] = panel
-        gram[top:, top : top + len(panel)] = panel.T
+    for start, end, panel in panels(matrix.accumulate(add, int(cuts[-1]))):
+        gram[start:end, :end] = panel
+        gram[:end, start:end] = panel.T
     return gram
 
 

@@ -14,7 +14,7 @@ from maltlens.operators.joins import lookup
 from maltlens.sources.scratch import materialize
 
 _LEAPS_PER_STEP = 4
-_NODES_PER_BLOCK = 250_000
+_NODES_PER_BLOCK = 25_000
 _MOST_STEPS = 500
 _FLOW_SCHEMA = "node bigint, score double, supply double, inflow double"
 

@@ -10,13 +10,15 @@ def _optimized_plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`.
+def planned_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for `rows`: that of a stored table's files, pessimistic after a join."""
+    return int(_optimized_plan(rows).stats().sizeInBytes())
+
 
-    The size is the optimizer's: that of the files for a stored table, pessimistic after a join.
-    """
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(_optimized_plan(rows).stats().sizeInBytes()) <= limit
+    return planned_bytes(rows) <= limit
 
 
 def parallelism(spark: SparkSession) -> int:

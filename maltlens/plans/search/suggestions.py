@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from maltlens.functions.labels import display_label, highlight, match_tier
+from maltlens.functions.labels import display_label, find_ignoring_case, highlight, match_tier
 from maltlens.operators.joins import lookup
 from maltlens.operators.ranking import top_k
 from maltlens.operators.text_search import range_search, substring_search
@@ -48,40 +48,46 @@ def range_candidates(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     return named.toDF("q", "pos", "branch", "beer_id", "label")
 
 
+def _matching_candidates(searches: DataFrame, catalog: DataFrame) -> DataFrame:
+    label, typed = F.col("label"), F.col("q")
+    found_at = find_ignoring_case(label, typed)
+    matching = range_candidates(searches, catalog).where(found_at > 0)
+    return matching.withColumn("tier", match_tier(label, typed, found_at))
+
+
 def site_suggestions(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per `q`, what the site shows: the candidates that contain it, ranked and highlighted.
 
     Picking a label submits the id of its first candidate, so that is each suggestion's `beer_id`.
     """
-    label, typed = F.col("label"), F.col("q")
     submitted = F.min_by("beer_id", "pos").over(Window.partitionBy("q", "label"))
-    candidates = range_candidates(searches, catalog).withColumn("tier", match_tier(label, typed))
-    matching = candidates.dropna(subset="tier").withColumn("beer_id", submitted)
-    return top_k(matching, ["q"], ["tier", "pos"], SUGGESTIONS).select(
-        "q", "rank", "tier", "beer_id", label, highlight(label, typed).alias("highlighted")
-    )
+    matching = _matching_candidates(searches, catalog).withColumn("beer_id", submitted)
+    best = top_k(matching, ["q"], ["tier", "pos"], SUGGESTIONS)
+    highlighted = highlight(F.col("label"), F.col("q")).alias("highlighted")
+    return best.select("q", "rank", "tier", "beer_id", "label", highlighted)
 
 
 def _label_matches(searches: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every `q` with every record whose `label` contains it in any case, and the match's `tier`."""
+    """Every `q` with each `beer_id` whose label contains it in any case, and the match's `tier`."""
     needles = searches.where(F.col("q") != "").select("q", F.lower("q").alias("needle")).distinct()
     labels = catalog.select("beer_id", display_label(), F.lower(display_label()).alias("haystack"))
-    tier = match_tier(F.col("label"), F.col("q")).alias("tier")
-    return substring_search(needles, labels).select("q", tier, "beer_id", "label")
+    tier = match_tier(F.col("label"), F.col("q"), F.col("found_at"))
+    return substring_search(needles, labels).select("q", tier.alias("tier"), "beer_id")
 
 
 def full_list_suggestions(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per `q`, however short, the best matches among all labels."""
     best = top_k(_label_matches(searches, catalog), ["q"], ["tier", "beer_id"], SUGGESTIONS)
-    return best.select("q", "rank", "tier", "beer_id", "label")
+    # Short texts match most labels. Sorting those matches is cheaper without the labels in tow.
+    labelled = lookup(materialize(best), catalog.select("beer_id", display_label()), "beer_id")
+    return labelled.select("q", "rank", "tier", "beer_id", "label")
 
 
 def missed_searches(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     """The texts for which the site shows nothing although some label contains them."""
     searched = searches.where(F.length("q") >= LEAST_CHARACTERS)
     texts = searched.groupBy("q").agg(F.count_distinct("query_id").alias("searches"))
-    is_shown = match_tier(F.col("label"), F.col("q")).isNotNull()
-    answered = range_candidates(searched, catalog).where(is_shown)
+    answered = _matching_candidates(searched, catalog)
     unanswered = materialize(texts.join(answered, "q", "left_anti"))
     findable = (
         _label_matches(unanswered, catalog)

@@ -5,7 +5,7 @@ table of rules, `(word, term)`, where a null term drops the word and an unlisted
 is. That table doesn't grow with the text, and applying it takes a single lookup per word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,10 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maltlens.functions.text import FOOTER_WORDS, ascii_lower, drop_last, split_words
+from maltlens.functions.text import FOOTER_WORDS, ascii_lower, drop_last, is_ascii, split_words
 from maltlens.operators.blocks import single_batch, to_lists
 from maltlens.operators.joins import lookup
-from maltlens.operators.sizing import fits_broadcast
+from maltlens.operators.sizing import planned_bytes
+from maltlens.sources.scratch import materialize
 from maltlens.sources.tables import Tables
 
 # English plural endings, each with what takes its place in the singular.
@@ -74,10 +75,19 @@ def noun_lemmas(lexicon: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """Turns the column `text` into terms by a table of word rules."""
+    """Turns the column `text` into terms by a table of word rules.
+
+    Attributes:
+        footer_words: how many words to cut from the end of each text.
+        ascii_only: also drop every word with a character outside ASCII.
+        broadcast_bytes: largest stored size of word lists that are broadcast. It doesn't follow the
+            session's threshold, because the alternative shuffles every word of every text.
+    """
 
     rules: DataFrame
     footer_words: int = FOOTER_WORDS
+    ascii_only: bool = False
+    broadcast_bytes: int = 16 << 20
 
     @classmethod
     def from_lists(cls, ignored: DataFrame, base_forms: DataFrame | None = None) -> "Tokenizer":
@@ -108,14 +118,29 @@ class Tokenizer:
         """The same rules for texts that aren't reviews and so keep their last words."""
         return replace(self, footer_words=0)
 
+    def with_stemmer(self, stem: Callable[[str], str], texts: DataFrame) -> "Tokenizer":
+        """Rules for `texts` that pass each term through `stem`, called once per distinct word."""
+        kept = self.occurrences(texts.select("text")).distinct()
+        stems = materialize(kept.withColumn("term", F.udf(stem, "string", useArrow=True)("term")))
+        return replace(self, rules=self.rules.where(F.isnull("term")).unionByName(stems))
+
+    @property
+    def _can_broadcast(self) -> bool:
+        return planned_bytes(self.rules) <= self.broadcast_bytes
+
     def _split(self, texts: DataFrame) -> DataFrame:
         """Replace `text` by `words`. Two projections, so that the pattern is matched only once."""
         pieces = texts.withColumn("words", split_words(ascii_lower(F.col("text")))).drop("text")
-        return pieces.withColumn("words", drop_last(F.col("words"), self.footer_words))
+        words = drop_last(F.col("words"), self.footer_words)
+        return pieces.withColumn("words", F.filter(words, is_ascii) if self.ascii_only else words)
 
     def _apply_rules(self, words: DataFrame) -> DataFrame:
         """Add each `word`'s `term`, which is null if the word is dropped."""
-        ruled = lookup(words, self.rules.withColumn("_has_rule", F.lit(True)), "word")
+        rules = self.rules.withColumn("_has_rule", F.lit(True))
+        if self._can_broadcast:
+            ruled = words.join(F.broadcast(rules), "word", "left")
+        else:
+            ruled = lookup(words, rules, "word")
         term = F.when(F.col("_has_rule"), F.col("term")).otherwise(F.col("word"))
         return ruled.select(*words.columns, term.alias("term"))
 
@@ -134,7 +159,7 @@ class Tokenizer:
         """
         others = texts.drop("text").columns
         words = self._split(texts)
-        if fits_broadcast(self.rules):
+        if self._can_broadcast:
             return self._rewrite_in_place(words.withColumnRenamed("words", "terms"))
         placed = words.select(*others, F.posexplode_outer("words").alias("_place", "word"))
         terms = self._apply_rules(placed)

@@ -11,11 +11,12 @@ def _locate(spark: SparkSession, path: str):
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries of a folder; none if it doesn't exist."""
+    """Names of the entries of a folder, hidden ones aside; none if it doesn't exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in system.listStatus(location)]
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    return [name for name in names if not name.startswith(".")]
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

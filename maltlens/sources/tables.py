@@ -34,8 +34,11 @@ class Tables:
     def path(self, name: str) -> str:
         """The file or folder that holds the table's current rows."""
         if name in self.paths:
-            version = SnapshotTable(self.spark, self.paths[name]).current()
-            return version.path if version else self.paths[name]
+            place = self.paths[name]
+            if SnapshotTable(self.spark, f"{place}/pieces").current():
+                raise ValueError(f"a stream keeps {place} in pieces; read a snapshot of it instead")
+            version = SnapshotTable(self.spark, place).current()
+            return version.path if version else place
         if self.folder is None:
             raise ValueError(f"no location was given for the table {name}")
         return f"{self.folder}/{name}.parquet"

@@ -162,7 +162,7 @@ def update_latent_model(
     settings: ModelSettings = PRODUCTION,
     growth: float = 2.0,
 ) -> StreamJob:
-    """Keep the eligible beers' vectors and neighbours current.
+    """Keep current the vectors and neighbours of the eligible beers that have weighted terms.
 
     Args:
         growth: estimate the space anew once the eligible beers have this many times the reviews

@@ -37,7 +37,7 @@ class LiveTable:
         path: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        self._table = SnapshotTable(spark, path)
+        self._table = SnapshotTable(spark, f"{path}/pieces")
         self._merge = merge
 
     def _pieces(self) -> list[_Piece]:

@@ -1,5 +1,5 @@
 import os
-from functools import cache
+from threading import Lock
 
 import pytest
 
@@ -65,21 +65,36 @@ def plain_model(dataset):
     return PlainModel(dataset.rows("beer_reviews"), PlainTokenizer(dataset))
 
 
-@cache
-def _remembering(fit):
-    fits = {}
+@pytest.fixture(scope="module")
+def selected(request):
+    """The values of a parameter among those tests of the module that are going to run."""
+
+    def values_of(parameter):
+        tests = [item for item in request.session.items if item.module is request.module]
+        cases = [test.callspec.params for test in tests if hasattr(test, "callspec")]
+        return list(dict.fromkeys(case[parameter] for case in cases if parameter in case))
+
+    return values_of
+
+
+def _remembering(fit, last_part):
+    fits, lock = {}, Lock()
 
     def fit_once(tables, settings=PRODUCTION):
         key = (tables.folder, settings)
-        if key not in fits:
-            fits[key] = fit(tables, settings)
+        with lock:
+            if key not in fits:
+                fits[key] = fit(tables, settings)
+                getattr(fits[key], last_part)
         return fits[key]
 
     return fit_once
 
 
-@pytest.fixture
-def shared_fits(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def shared_fits():
     """Let the queries over one folder share its corpus and model instead of each fitting them."""
-    for fitted in (Corpus, LatentModel):
-        monkeypatch.setattr(fitted, "from_tables", _remembering(fitted.from_tables))
+    with pytest.MonkeyPatch.context() as patch:
+        for fitted, last_part in ((Corpus, "matrix"), (LatentModel, "beer_vectors")):
+            patch.setattr(fitted, "from_tables", _remembering(fitted.from_tables, last_part))
+        yield

@@ -70,7 +70,7 @@ def queries_with_sql(queries: ModuleType, sql: ModuleType) -> list:
     return [pytest.param(getattr(queries, n.lower()), getattr(sql, n), id=n.lower()) for n in names]
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode=mode)
     return printed.getvalue()

@@ -1,6 +1,7 @@
 """Folders of input tables, seen through Spark, DuckDB and plain Python."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -17,6 +18,8 @@ from maltlens.sources.tables import Tables
 
 SCHEMAS = {**TABLES, "embeddings": "vec_id bigint, embedding array<float>, label int"}
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 
 def arrow_table(schema: str, rows: list) -> pa.Table:
     """Rows given as tuples, or as dictionaries that may leave columns out."""
@@ -59,11 +62,24 @@ class Dataset:
         self.spark = spark
         self.folder = folder
         self.tables = Tables(spark, folder)
+        self._finished: dict[Query, Future] = {}
         self._duckdb = duckdb.connect()
         for name in SCHEMAS:
             self._duckdb.read_parquet(f"{folder}/{name}.parquet").create_view(name)
 
-    def run(self, query: Callable[[SparkSession, str], DataFrame]) -> list[dict]:
+    def run_ahead(self, queries: Iterable[Query]) -> None:
+        """Run queries side by side and keep each outcome, rows or error, for its `run`.
+
+        On tables this small, a query alone spends most of its time planning on a single core.
+        """
+        with ThreadPoolExecutor(4) as pool:
+            self._finished |= {query: pool.submit(self._execute, query) for query in queries}
+
+    def run(self, query: Query) -> list[dict]:
+        finished = self._finished.pop(query, None)
+        return finished.result() if finished else self._execute(query)
+
+    def _execute(self, query: Query) -> list[dict]:
         return records(query(self.spark, self.folder))
 
     def sql(self, statement: str) -> list[dict]:

@@ -10,7 +10,8 @@ from tests.support.tables import frame, records
 
 
 @pytest.fixture(scope="module")
-def plain_site(dataset):
+def plain_site(dataset, selected):
+    dataset.run_ahead(getattr(queries, name) for name in reversed(selected("name")))
     return PlainSite(dataset.rows("site_pages"))
 
 
@@ -21,12 +22,14 @@ def test_query_matches_a_page_by_page_reading(dataset, plain_site, name):
     assert_same_rows(dataset.run(getattr(queries, name)), expected)
 
 
-def test_crawl_replaces_the_store_keeps_unknown_subscores_and_quarantines(spark, tmp_path):
+def test_crawl_replaces_the_store_keeps_unknown_subscores_and_quarantines(
+    spark, handmade, tmp_path
+):
     publish(spark.range(3), f"{tmp_path}/reviews")
     store_crawled_reviews(frame(spark, "site_pages", CAPTURES), str(tmp_path))
 
     stored = records(SnapshotTable(spark, f"{tmp_path}/reviews").read())
-    assert len(stored) == len(list(PlainSite(_as_dicts(CAPTURES)).crawl_to_review_store()))
+    assert len(stored) == len(list(PlainSite(handmade.rows("site_pages")).crawl_to_review_store()))
     others = [dict(row["other_subscores"]) for row in stored if row["other_subscores"]]
     assert others == [{"Look": "1", "": "x", "other": "2"}]
 
@@ -34,8 +37,3 @@ def test_crawl_replaces_the_store_keeps_unknown_subscores_and_quarantines(spark,
     flawed = [row for row in quarantine if row["page_url"] == f"{BASE}/beer/1/{LATER}25"]
     reasons = [row["reason"] for row in sorted(flawed, key=lambda row: row["block_no"])]
     assert reasons == ["bad_score"] * 4 + ["bad_subscores"] * 4 + ["bad_score", "no_body"]
-
-
-def _as_dicts(captures):
-    names = ("capture_id", "url", "fetched_at", "http_status", "html")
-    return [dict(zip(names, capture)) for capture in captures]

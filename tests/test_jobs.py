@@ -73,9 +73,12 @@ def test_the_command_line_publishes_a_query_that_can_be_paged(spark, handmade, t
 
 
 def test_the_command_line_runs_a_stream_until_it_has_caught_up(spark, handmade, tmp_path):
-    main(["stream-beer-stats", "--data", handmade.folder, "--output", str(tmp_path)])
-    counts = values(records(published(spark, tmp_path / "beer_stats")), "review_count")
+    places = ["--output", str(tmp_path), "--snapshot", f"{tmp_path}/now"]
+    main(["stream-beer-stats", "--data", handmade.folder, *places])
+    counts = values(records(published(spark, tmp_path / "now")), "review_count")
     assert sum(count for (count,) in counts) == len(handmade.rows("beer_reviews"))
+    with pytest.raises(ValueError, match="read a snapshot"):
+        Tables(spark, stats=f"{tmp_path}/beer_stats").read("stats")
 
 
 def test_missing_columns_and_senseless_settings_are_named(handmade, tmp_path):

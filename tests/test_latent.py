@@ -7,7 +7,6 @@ from maltlens.plans.latent import queries
 from tests.support.compare import assert_best, assert_same_rows, values
 from tests.support.plain_model import cells, right_factors, unit
 
-pytestmark = pytest.mark.usefixtures("shared_fits")
 TOLERANCE = 1e-7
 
 

@@ -79,7 +79,6 @@ def test_subscore_weights_match_least_squares(dataset):
     assert_same_rows(dataset.run(queries.subscore_weights), expected, 1e-8)
 
 
-@pytest.mark.usefixtures("shared_fits")
 def test_clusters_are_tight_and_numbered_by_their_first_beer(dataset, plain_model):
     points = unit((plain_model.p * plain_model.sigma)[:, :15])
     rows = sorted(values(dataset.run(queries.cluster_beers)))

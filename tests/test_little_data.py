@@ -4,10 +4,10 @@ import pytest
 
 from maltlens.cli import all_queries
 from tests.support import awkward
-from tests.support.compare import plan_of, values
-from tests.support.tables import Dataset, records, write_tables
+from tests.support.compare import values
+from tests.support.tables import Dataset, write_tables
 
-pytestmark = pytest.mark.usefixtures("shared_fits")
+QUERIES = all_queries()
 
 # The reports that have a fixed number of rows.
 FIXED_ROWS = {
@@ -20,8 +20,10 @@ FIXED_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory):
-    return Dataset(spark, write_tables(tmp_path_factory.mktemp("empty")))
+def empty(spark, tmp_path_factory, selected):
+    dataset = Dataset(spark, write_tables(tmp_path_factory.mktemp("empty")))
+    dataset.run_ahead(selected("query"))
+    return dataset
 
 
 @pytest.fixture(scope="module")
@@ -32,11 +34,9 @@ def twins(spark, tmp_path_factory):
     return Dataset(spark, write_tables(tmp_path_factory.mktemp("twins"), **tables))
 
 
-@pytest.mark.parametrize("name", all_queries())
-def test_empty_tables(empty, name):
-    result = all_queries()[name](empty.spark, empty.folder)
-    assert not any(join in plan_of(result) for join in ("CartesianProduct", "NestedLoopJoin"))
-    assert len(records(result)) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("query", QUERIES.values())
+def test_empty_tables(empty, query):
+    assert len(empty.run(query)) == FIXED_ROWS.get(query.__name__, 0)
 
 
 @pytest.mark.parametrize(
@@ -50,15 +50,24 @@ def test_empty_tables(empty, name):
     ],
 )
 def test_without_components_there_is_nothing_to_report(twins, name):
-    assert twins.run(all_queries()[name]) == []
+    assert twins.run(QUERIES[name]) == []
 
 
 @pytest.mark.parametrize("name", ["lsa_neighbours", "approx_lsa_neighbours", "tfidf_neighbours"])
 def test_without_components_beers_still_list_each_other(twins, name):
-    assert sorted(values(twins.run(all_queries()[name]))) == [(0, 1, 1, 0.0), (1, 1, 0, 0.0)]
+    assert sorted(values(twins.run(QUERIES[name]))) == [(0, 1, 1, 0.0), (1, 1, 0, 0.0)]
 
 
 def test_without_components_serving_records_are_padded(twins):
-    rows = twins.run(all_queries()["build_recommendations"])
+    rows = twins.run(QUERIES["build_recommendations"])
     slots = values(rows, "beer_id", "top1", "top7", "similar1", "similar2")
     assert sorted(slots) == [(0, "", "", 1, None), (1, "", "", 0, None)]
+
+
+def test_a_single_training_review_is_enough_to_predict(spark, tmp_path):
+    review = awkward.BEER_REVIEWS[0] | {"ba_score": 4.0}
+    reviews = [review | {"review_id": 1}, review | {"review_id": 5, "state": None}]
+    dataset = Dataset(spark, write_tables(tmp_path, beer_reviews=reviews))
+    answers = {"predict_style": "Porter", "predict_score": 4.0, "predict_reviewer_scores": 4.0}
+    for name, answer in answers.items():
+        assert [row[-1] for row in values(dataset.run(QUERIES[name]))] == [answer, answer]

@@ -14,8 +14,6 @@ from tests.support.compare import assert_best, assert_same_rows, values
 from tests.support.plain_crawl import PlainSite
 from tests.support.plain_model import PlainModel, cosines_among, nulls_first, unit
 
-pytestmark = pytest.mark.usefixtures("shared_fits")
-
 
 def five_best(vectors):
     return {

@@ -19,7 +19,11 @@ CASES = [
 ]
 
 
-@pytest.mark.usefixtures("shared_fits")
+@pytest.fixture(scope="module", autouse=True)
+def run_ahead(dataset, selected):
+    dataset.run_ahead(selected("query"))
+
+
 @pytest.mark.parametrize("query, statement", CASES)
 def test_query_matches_sql(dataset, query, statement):
     expected = dataset.sql(statement)
