@@ -14,6 +14,7 @@ from maltlens.operators.blocks import dense_chunks, unit_rows
 
 # Below every cosine.
 NO_SCORE = -2.0
+_TILE_CHUNK_ROWS = 256
 
 
 def best_matches(
@@ -26,23 +27,12 @@ def best_matches(
         tile: candidates in order of id.
     """
     for first, vectors in dense_chunks(queries, width):
-        chunk, directions = queries.slice(first, len(vectors)), unit_rows(vectors)
-        barred_rows, barred_positions = _barred_cells(chunk, tile)
-        cosines, positions = [], []
-        for offset, candidates in dense_chunks(tile, width):
-            scores = directions @ unit_rows(candidates).T
-            inside = (barred_positions >= offset) & (barred_positions < offset + len(candidates))
-            scores[barred_rows[inside], barred_positions[inside] - offset] = NO_SCORE
-            leading = _leading_columns(scores, k)
-            cosines.append(np.take_along_axis(scores, leading, axis=1))
-            positions.append(leading + offset)
-
-        leading = _leading_columns(np.hstack(cosines), k)
-        cosine = np.take_along_axis(np.hstack(cosines), leading, axis=1)
-        position = np.take_along_axis(np.hstack(positions), leading, axis=1)
-        wanted = cosine > NO_SCORE
-        if "floor" in chunk.schema.names:
-            wanted &= cosine >= chunk["floor"].to_numpy()[:, None] - TIE_MARGIN
+        chunk = queries.slice(first, len(vectors))
+        has_floor = "floor" in chunk.schema.names
+        floor = chunk["floor"].to_numpy() if has_floor else np.full(len(chunk), NO_SCORE)
+        barred = _barred_cells(chunk, tile)
+        cosine, position = _scan_tile(unit_rows(vectors), floor, barred, tile, k)
+        wanted = (cosine > NO_SCORE) & (cosine >= floor[:, None] - TIE_MARGIN)
         rows, places = np.nonzero(wanted)
         yield pa.record_batch(
             {
@@ -73,6 +63,31 @@ def matches_above(
             yield pairs.filter(pc.less(pairs["id"], pairs["neighbour_id"]))
 
 
+def _scan_tile(
+    directions: np.ndarray,
+    floor: np.ndarray,
+    barred: tuple[np.ndarray, np.ndarray],
+    tile: pa.RecordBatch,
+    k: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per direction, the `k` best cosines and their positions in the tile."""
+    barred_rows, barred_positions = barred
+    cosine, position = np.full((len(directions), k), NO_SCORE), np.zeros((len(directions), k), int)
+    for offset, candidates in dense_chunks(tile, directions.shape[1], _TILE_CHUNK_ROWS):
+        scores = directions @ unit_rows(candidates).T
+        inside = (barred_positions >= offset) & (barred_positions < offset + len(candidates))
+        scores[barred_rows[inside], barred_positions[inside] - offset] = NO_SCORE
+
+        # Ever fewer queries find anything in a chunk that beats what they have.
+        rows = np.flatnonzero(scores.max(axis=1) >= np.maximum(cosine[:, -1], floor - TIE_MARGIN))
+        pool = np.hstack([cosine[rows], scores[rows]])
+        leading = _leading_columns(pool, k)
+        earlier = np.take_along_axis(position[rows], leading.clip(max=k - 1), axis=1)
+        position[rows] = np.where(leading < k, earlier, offset + leading - k)
+        cosine[rows] = np.take_along_axis(pool, leading, axis=1)
+    return cosine, position
+
+
 def _barred_cells(queries: pa.RecordBatch, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Query rows and tile positions of the barred pairs; -1 where an id isn't in the tile."""
     if "barred" not in queries.schema.names:
@@ -86,8 +101,8 @@ def _leading_columns(scores: np.ndarray, k: int) -> np.ndarray:
     """Per row, the columns of the `k` highest rounded scores; ties go to the leftmost."""
     keys = scores * 10.0**RANKING_PLACES
     np.rint(keys, out=keys)
-    leading = np.empty((len(keys), min(k, keys.shape[1])), int)
-    for place in range(leading.shape[1]):
+    leading = np.empty((len(keys), k), int)
+    for place in range(k):
         leading[:, place] = keys.argmax(axis=1)
         keys[np.arange(len(keys)), leading[:, place]] = -np.inf
     return leading

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from maltlens.functions.numbers import plain_decimal
 from maltlens.functions.text import drop_last, trim_white_space
 from maltlens.operators.ranking import keep_last
-from maltlens.plans.crawl.site import HEADER_ROWS, link_url
+from maltlens.plans.crawl.site import HEADER_ROWS, is_first_page, link_url
 
 # The cells of a row in a brewery's table of beers.
 BEER_CELLS = ("beer_name", "beer_style", "abv", "avg_rating", "num_ratings", "bros")
@@ -130,7 +130,7 @@ def beer_scores(pages: DataFrame) -> DataFrame:
     The last two spans of a box aren't statistics of the beer.
     """
     stats = F.flatten(F.transform("score_boxes", lambda spans: _numbers(drop_last(spans, 2))))
-    return pages.where((F.col("kind") == "beer") & ~F.col("url").contains("?")).select(
+    return pages.where(is_first_page(F.col("url"))).select(
         F.col("url").alias("beer_url"),
         F.get(F.get("score_boxes", 0), 0).alias("weighted_ba_score"),
         stats.alias("stats"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maltlens.plans.crawl import listings, pages, review_blocks, walk
+from maltlens.plans.crawl import listings, pages, review_blocks, site, walk
 from maltlens.sources.scratch import materialize, scratch_folder
 from maltlens.sources.tables import read_table
 
@@ -60,7 +60,8 @@ def beer_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_beer_page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site score and each numeric statistic on every beer's first page."""
-    scores = listings.beer_scores(_pages(spark, data_dir, "score_boxes"))
+    captures = read_table(spark, data_dir, "site_pages").where(site.is_first_page(F.col("url")))
+    scores = listings.beer_scores(pages.read_pages(captures, "score_boxes"))
     stats = F.posexplode_outer("stats").alias("stat_no", "value")
     return scores.select("beer_url", stats, "weighted_ba_score")
 

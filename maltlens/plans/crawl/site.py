@@ -44,6 +44,11 @@ def page_kind(url: Column) -> Column:
     return F.coalesce(*(F.when(has_kind(url, kind), kind) for kind in PAGE_KINDS), F.lit("other"))
 
 
+def is_first_page(url: Column) -> Column:
+    """Whether the URL is a beer's own, rather than that of one of its later pages."""
+    return has_kind(url, "beer") & ~url.contains("?")
+
+
 def link_url(href: Column) -> Column:
     """The URL that a link leads to. The site's hrefs are all paths."""
     return F.concat(F.lit(BASE_URL), href)

@@ -94,7 +94,9 @@ class Corpus:
         stages = stages or Stages.temporary(reviews.sparkSession)
         beers = stages.table("beers", lambda: number_eligible(beer_stats(reviews), settings))
         counts = stages.table("term_counts", lambda: count_terms(reviews, beers, tokenizer))
-        return cls(beers, counts, settings, stages)
+        corpus = cls(beers, counts, settings, stages)
+        log.info("%d beers are eligible", corpus.beer_count)
+        return corpus
 
     @classmethod
     def from_tables(cls, tables: Tables, settings: ModelSettings = PRODUCTION) -> "Corpus":
@@ -104,9 +106,7 @@ class Corpus:
     @cached_property
     def beer_count(self) -> int:
         """The number of beers, those without any term included."""
-        count = self.beers.count()
-        log.info("%d beers are eligible", count)
-        return count
+        return self.beers.count()
 
     @cached_property
     def vocabulary(self) -> DataFrame:

@@ -11,9 +11,9 @@ from maltlens.plans.text.tokens import Tokenizer
 from maltlens.settings import PRODUCTION, ModelSettings
 from maltlens.sources.scratch import materialize
 
-# This many counters make a sketch of 2^19 slots, whose error is at most 3.5 / 2^19 of all tokens:
-# less than one in 100,000.
-_COUNTERS = 390_000
+# This many counters make a sketch of 2^20 slots, whose error is at most 3.5 / 2^20 of all tokens.
+# Even a term that it leaves out as uncertain then has less than one token in 100,000.
+_COUNTERS = 780_000
 # Sketches are merged in this many groups first, so the last merge is small on any cluster.
 _MERGE_GROUPS = 64
 
@@ -23,7 +23,8 @@ def estimate_vocabulary(
 ) -> DataFrame:
     """The eligible beers' most frequent terms with an `estimated_count`, by frequency sketches."""
     beers = materialize(beer_stats(reviews).where(is_eligible(settings)).select("beer"))
-    texts = lookup(spread(reviews.select(beer_key(), "text")), beers, "beer", "left_semi")
+    keyed = spread(reviews.select("review_id", beer_key(), "text"))
+    texts = lookup(keyed, beers, "beer", "left_semi")
     grouped = texts.select("text", F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("group"))
     counters, size = F.lit(_COUNTERS), F.lit(settings.vocabulary_size)
     sketches = (

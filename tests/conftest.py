@@ -11,25 +11,32 @@ from tests.support import awkward
 from tests.support.plain_model import PlainModel, PlainTokenizer
 from tests.support.tables import Dataset, write_tables
 
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+SESSION = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "3g",
+    # Not UTC, so that a job that mixes up local and zoneless times fails.
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.log.level": "ERROR",
+}
+# The tests run thousands of tiny jobs. These options save compiling and checksum files for each.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = start_session(
-        "maltlens-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
-            # Thousands of tiny jobs: starting fast matters more than running fast.
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
-            "spark.sql.artifact.isolation.enabled": "false",
-            # Not UTC, so that a job that mixes up local and zoneless times fails.
-            "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.log.level": "ERROR",
-        },
-    )
+    session = start_session("maltlens-tests", SESSION | QUICK_START)
     yield session
     session.stop()
 

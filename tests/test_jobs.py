@@ -1,10 +1,12 @@
 """Reruns, restarts and the command line."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from maltlens.cli import main
 from maltlens.plans.catalog import queries as catalog_queries
 from maltlens.plans.catalog.ids import assign_stable_ids
+from maltlens.plans.catalog.requests import results_pages
 from maltlens.plans.catalog.sql import NEWEST_RECORDS
 from maltlens.plans.catalog.store import publish_updates
 from maltlens.plans.latent import model
@@ -116,3 +118,13 @@ def test_given_ids_outlast_changes_to_the_reviews_and_the_catalog(spark, tmp_pat
     assert assign("mxy", {"m": 4}) == {"m": 4, "x": 5, "y": 6}
     assert assign("amx", {"m": 4}) == {"a": 7, "m": 4, "x": 5}
     assert assign("amxy", {"m": 4, "other": 5}) == {"a": 7, "m": 4, "x": 8, "y": 6}
+
+
+def test_results_pages_hold_only_valid_text(spark):
+    # A made-up name with a byte that is deliberately not UTF-8.
+    broken = F.lit(b"Ale\xff").cast("string")
+    catalog = frame(spark, "beer_catalog", [{"beer_id": 1}]).withColumn("beer_name", broken)
+    requests = frame(spark, "result_requests", [{"request_id": 1, "beer_id": 1}])
+    assert values(records(results_pages(requests, catalog)), "beer_name") == [
+        ("Ale\N{REPLACEMENT CHARACTER}",)
+    ]
