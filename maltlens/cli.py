@@ -38,6 +38,7 @@ class Jobs:
     output: str
     settings: ModelSettings
     file_format: str
+    horizon: str | None
 
     def crawl_to_store(self) -> DataFrame:
         """Replace the review store with the reviews on site_pages."""
@@ -132,16 +133,18 @@ class Jobs:
     def stream_hourly_recommendations(self) -> StreamJob:
         """Count per hour how often each beer is shown as result_requests grows."""
         requests, catalog = self.tables.stream("result_requests"), self.tables.read("beer_catalog")
-        return site.count_hourly_recommendations(requests, catalog, self.output)
+        return site.count_hourly_recommendations(requests, catalog, self.output, self.horizon)
 
     def stream_pick_requests(self) -> StreamJob:
         """Match the picks in search_queries to result_requests as both grow."""
         searches, requests = map(self.tables.stream, ("search_queries", "result_requests"))
-        return site.match_picks(searches, requests, self.tables.read("beer_catalog"), self.output)
+        catalog = self.tables.read("beer_catalog")
+        return site.match_picks(searches, requests, catalog, self.output, self.horizon)
 
     def stream_search_attempts(self) -> StreamJob:
         """Fold keystrokes into attempts as search_queries grows."""
-        return site.fold_search_attempts(self.tables.stream("search_queries"), self.output)
+        searches = self.tables.stream("search_queries")
+        return site.fold_search_attempts(searches, self.output, self.horizon)
 
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.for_lemmas(self.tables)
@@ -191,6 +194,7 @@ def _job_options() -> argparse.ArgumentParser:
     streams = options.add_argument_group("streams")
     streams.add_argument("--every", help='keep running, with a batch every so often: "1 minute"')
     streams.add_argument("--files-per-batch", type=int, help="most input files in one batch")
+    streams.add_argument("--horizon", help='forget searches and requests after so long: "7 days"')
     streams.add_argument("--snapshot", help="after catching up, publish the result as a table here")
     return options
 
@@ -222,7 +226,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     tables = Tables(spark, options.data, options.files_per_batch, **dict(options.table))
     settings = ModelSettings(*(getattr(options, setting.name) for setting in fields(ModelSettings)))
-    outcome = options.job(Jobs(tables, options.output, settings, options.format))
+    outcome = options.job(Jobs(tables, options.output, settings, options.format, options.horizon))
     if isinstance(outcome, StreamJob) and options.every:
         outcome.start(processingTime=options.every).awaitTermination()
     elif isinstance(outcome, StreamJob):

@@ -86,7 +86,7 @@ def nearest_others(vectors: Matrix, k: int, limits: SearchLimits = DEFAULT_LIMIT
 
 
 def approximate_nearest_others(
-    vectors: Matrix, k: int, recall: float = 0.85, limits: SearchLimits = DEFAULT_LIMITS
+    vectors: Matrix, k: int, recall: float, limits: SearchLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Like `nearest_others`, but each row searches only its closest cells. Cosines are exact.
 

@@ -15,6 +15,7 @@ from maltlens.operators.blocks import dense_chunks, unit_rows
 # Below every cosine.
 NO_SCORE = -2.0
 _TILE_CHUNK_ROWS = 256
+_SINGLE_EPSILON = float(np.finfo(np.float32).eps)
 
 
 def best_matches(
@@ -70,16 +71,23 @@ def _scan_tile(
     tile: pa.RecordBatch,
     k: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per direction, the `k` best cosines and their positions in the tile."""
-    barred_rows, barred_positions = barred
-    cosine, position = np.full((len(directions), k), NO_SCORE), np.zeros((len(directions), k), int)
-    for offset, candidates in dense_chunks(tile, directions.shape[1], _TILE_CHUNK_ROWS):
-        scores = directions @ unit_rows(candidates).T
-        inside = (barred_positions >= offset) & (barred_positions < offset + len(candidates))
-        scores[barred_rows[inside], barred_positions[inside] - offset] = NO_SCORE
+    """Per direction, the `k` best cosines and their positions in the tile.
 
-        # Ever fewer queries find anything in a chunk that beats what they have.
-        rows = np.flatnonzero(scores.max(axis=1) >= np.maximum(cosine[:, -1], floor - TIE_MARGIN))
+    Ever fewer queries find anything in a chunk that beats what they have. Single precision, at
+    twice the speed, tells which ones might, and only those are scored exactly.
+    """
+    (count, width), (barred_rows, barred_positions) = directions.shape, barred
+    rough_directions, rough_error = directions.astype(np.float32), (width + 2) * _SINGLE_EPSILON
+    cosine, position = np.full((count, k), NO_SCORE), np.zeros((count, k), int)
+    for offset, vectors in dense_chunks(tile, width, _TILE_CHUNK_ROWS):
+        candidates = unit_rows(vectors).T
+        at_most = (rough_directions @ candidates.astype(np.float32)).max(axis=1) + rough_error
+        rows = np.flatnonzero(at_most >= np.maximum(cosine[:, -1], floor))
+
+        scores = np.empty((count, len(vectors)))
+        scores[rows] = directions[rows] @ candidates
+        inside = (barred_positions >= offset) & (barred_positions < offset + len(vectors))
+        scores[barred_rows[inside], barred_positions[inside] - offset] = NO_SCORE
         pool = np.hstack([cosine[rows], scores[rows]])
         leading = _leading_columns(pool, k)
         earlier = np.take_along_axis(position[rows], leading.clip(max=k - 1), axis=1)

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from maltlens.operators.neighbours import approximate_nearest_others, nearest_others
+from maltlens.operators.neighbours import nearest_others
 from maltlens.plans.latent.model import LatentModel
 from maltlens.plans.recommend import jobs, newcomers, records, similarity
 from maltlens.plans.text.corpus import Corpus
 from maltlens.plans.text.tokens import Tokenizer
-from maltlens.settings import OVERVIEW, PRODUCTION
+from maltlens.settings import OVERVIEW, PRODUCTION, ModelSettings
 from maltlens.sources.scratch import scratch_folder
 from maltlens.sources.tables import Tables, read_table
 
@@ -40,9 +40,8 @@ def lsa_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_lsa_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-best latent neighbours from a search of only the closest cells."""
-    vectors = LatentModel.from_tables(Tables(spark, data_dir)).beer_vectors
-    found = approximate_nearest_others(vectors, PRODUCTION.neighbours)
-    return found.withColumnRenamed("id", "beer_id")
+    model = LatentModel.from_tables(Tables(spark, data_dir), ModelSettings(recall=0.85))
+    return similarity.latent_neighbours(model)
 
 
 def tfidf_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

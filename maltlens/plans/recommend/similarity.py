@@ -11,7 +11,7 @@ from maltlens.functions.numbers import highest_first
 from maltlens.functions.vectors import dot, is_complete, unit
 from maltlens.operators.joins import lookup
 from maltlens.operators.matrix import Matrix
-from maltlens.operators.neighbours import nearest_others, pairs_above
+from maltlens.operators.neighbours import approximate_nearest_others, nearest_others, pairs_above
 from maltlens.operators.ordered import number_rows
 from maltlens.operators.ranking import top_k
 from maltlens.plans.latent.model import LatentModel
@@ -20,7 +20,11 @@ from maltlens.sources.scratch import materialize
 
 def latent_neighbours(model: LatentModel) -> DataFrame:
     """Each beer's most similar beers: `beer_id`, `rank`, `neighbour_id` and `cosine`."""
-    found = nearest_others(model.beer_vectors, model.corpus.settings.neighbours)
+    settings = model.corpus.settings
+    if settings.recall < 1:
+        found = approximate_nearest_others(model.beer_vectors, settings.neighbours, settings.recall)
+    else:
+        found = nearest_others(model.beer_vectors, settings.neighbours)
     return found.withColumnRenamed("id", "beer_id")
 
 

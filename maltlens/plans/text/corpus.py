@@ -24,12 +24,13 @@ def choose_vocabulary(counts: DataFrame, beer_count: int, size: int) -> DataFram
     totals = counts.groupBy("term").agg(
         F.sum("n").alias("total_count"), F.count("*").alias("doc_count")
     )
-    order = [F.desc("total_count"), "term"]
-    # The window has no partitions, but only sees the rows that the limit has left.
-    term_id = F.row_number().over(Window.orderBy(*order)) - 1
+    chosen = totals.orderBy(F.desc("total_count"), "term").limit(size)
+    # The limit bounds this list, and a term's place in it is its id.
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("total_count"), *totals.columns)))
+    placed = chosen.agg(in_order.alias("terms")).select(F.posexplode("terms"))
     idf = F.log((beer_count + 1) / (F.col("doc_count") + 1))
-    chosen = totals.orderBy(*order).limit(size)
-    return chosen.select(term_id.alias("term_id"), *totals.columns, idf.alias("idf"))
+    numbered = placed.select(F.col("pos").alias("term_id"), "col.*")
+    return numbered.select("term_id", *totals.columns, idf.alias("idf"))
 
 
 def weigh(counts: DataFrame, vocabulary: DataFrame, document: str) -> DataFrame:

@@ -14,6 +14,8 @@ class ModelSettings:
         components: most latent components kept.
         top_terms: descriptive terms listed per beer.
         neighbours: similar beers listed per beer.
+        recall: share of the true neighbours to aim for. 1 searches exactly; less is far cheaper
+            for millions of beers.
     """
 
     min_reviews: int = 21
@@ -22,11 +24,14 @@ class ModelSettings:
     components: int = 500
     top_terms: int = 7
     neighbours: int = 5
+    recall: float = 1.0
 
     def __post_init__(self) -> None:
         for name in ("vocabulary_size", "components", "top_terms", "neighbours"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1, not {getattr(self, name)}")
+        if not 0 < self.recall <= 1:
+            raise ValueError(f"recall must be above 0 and at most 1, not {self.recall}")
 
 
 PRODUCTION = ModelSettings()

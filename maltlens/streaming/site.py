@@ -1,7 +1,8 @@
 """The search site as it runs: catalog updates, keystrokes, picks and results requests.
 
-An event may be delivered again at any time, so the ids seen are state without a time limit. On a
-cluster, use the RocksDB state store for these jobs.
+An event may come late or again at any time, so by default these jobs remember every event that they
+have seen. Given a `horizon`, such as "7 days", they forget events that much older than the newest,
+which bounds their state, and ignore any that arrive later still.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,10 +21,16 @@ PICK_SECONDS = 300
 PAUSE_SECONDS = 30
 
 
-def _time_slot(name: str, seconds: int) -> Column:
-    """The number of the fixed stretch of time that holds a timestamp; no time zone is involved."""
-    elapsed = F.col(name) - F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.floor(elapsed.cast("decimal(20, 6)") / seconds).cast("long")
+def _time_slot(time: Column, seconds: int) -> Column:
+    """The start of the fixed stretch of time that holds `time`, whatever the session's zone."""
+    elapsed = (time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(20, 6)")
+    return F.timestamp_seconds(F.floor(elapsed / seconds).cast("long") * seconds)
+
+
+def _in_slots(events: DataFrame, slot: Column, horizon: str | None) -> DataFrame:
+    """Add `slot`. State that is keyed by it is dropped once it lies beyond the horizon."""
+    slotted = events.withColumn("slot", slot)
+    return slotted.withWatermark("slot", horizon) if horizon else slotted
 
 
 def _later(time: Column, seconds: int) -> Column:
@@ -38,7 +45,9 @@ def publish_catalog(initial: DataFrame, updates: DataFrame, output: str) -> Stre
     return StreamJob(updates.select(records.columns), output, store.apply, store.read)
 
 
-def count_hourly_recommendations(requests: DataFrame, catalog: DataFrame, output: str) -> StreamJob:
+def count_hourly_recommendations(
+    requests: DataFrame, catalog: DataFrame, output: str, horizon: str | None = None
+) -> StreamJob:
     """Keep, per hour and beer, how many requests and how many sessions were shown it.
 
     The stream passes on each request once and each session's first sight of a beer in an hour
@@ -51,10 +60,11 @@ def count_hourly_recommendations(requests: DataFrame, catalog: DataFrame, output
 
     def showings(asked: DataFrame) -> DataFrame:
         shown = lookup(asked, links, "beer_id", "inner")
-        return shown.select(start_of_hour.alias("hour_start"), "target_id", "session_id")
+        return shown.select("slot", start_of_hour.alias("hour_start"), "target_id", "session_id")
 
-    by_request = showings(requests.dropDuplicates(["request_id"]))
-    by_session = showings(requests.dropna(subset="session_id")).dropDuplicates()
+    hourly = _in_slots(requests, _time_slot(F.col("requested_at"), 3600), horizon)
+    by_request = showings(hourly.dropDuplicates(["request_id", "slot"]))
+    by_session = showings(hourly.dropna(subset="session_id")).dropDuplicates()
     names = ("hour_start", "beer_id", "shown", "sessions")
     changes = (
         by_request.select("hour_start", "target_id", F.lit(1), F.lit(0))
@@ -70,7 +80,11 @@ def count_hourly_recommendations(requests: DataFrame, catalog: DataFrame, output
 
 
 def match_picks(
-    searches: DataFrame, requests: DataFrame, catalog: DataFrame, output: str
+    searches: DataFrame,
+    requests: DataFrame,
+    catalog: DataFrame,
+    output: str,
+    horizon: str | None = None,
 ) -> StreamJob:
     """Keep each pick with the requests that follow it in its session, or alone while there is none.
 
@@ -78,17 +92,14 @@ def match_picks(
     session and time slot, so a pick meets only the requests near it, however busy its session is.
     """
     picks = searches.dropna(subset="picked_label")
-    own_slot = _time_slot("typed_at", PICK_SECONDS)
-    waiting = picks.dropDuplicates(["query_id"]).withColumn(
-        "slot", F.explode(F.array(own_slot, own_slot + 1))
-    )
-    arriving = requests.dropDuplicates(["request_id"]).withColumn(
-        "slot", _time_slot("requested_at", PICK_SECONDS)
-    )
-    typed_at = F.col("typed_at")
+    typed_at, requested_at = F.col("typed_at"), F.col("requested_at")
+    deadline = _later(typed_at, PICK_SECONDS)
+    both_slots = F.explode(F.array(*(_time_slot(t, PICK_SECONDS) for t in (typed_at, deadline))))
+    waiting = _in_slots(picks, both_slots, horizon).dropDuplicates(["query_id", "slot"])
+    arriving = _in_slots(requests, _time_slot(requested_at, PICK_SECONDS), horizon)
     matches = (
-        waiting.join(arriving, ["session_id", "slot"])
-        .where(F.col("requested_at").between(typed_at, _later(typed_at, PICK_SECONDS)))
+        waiting.join(arriving.dropDuplicates(["request_id", "slot"]), ["session_id", "slot"])
+        .where(requested_at.between(typed_at, deadline))
         .select("query_id", "request_id", "beer_id", "picked_label")
     )
 
@@ -128,7 +139,7 @@ def _join_up_attempts(parts: DataFrame) -> DataFrame:
     Stretches that start in the same slot always belong together and are combined before the
     shuffle. A session's window thus sees at most two rows per minute, however much was typed.
     """
-    slots = _combine_keystrokes(parts, _time_slot("started_at", PAUSE_SECONDS))
+    slots = _combine_keystrokes(parts, _time_slot(F.col("started_at"), PAUSE_SECONDS))
     in_time = Window.partitionBy("session_id").orderBy("started_at")
     busy_until = F.max("last.typed_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     marked = slots.withColumn("is_new", F.col("started_at") > _later(busy_until, PAUSE_SECONDS))
@@ -136,9 +147,10 @@ def _join_up_attempts(parts: DataFrame) -> DataFrame:
     return _combine_keystrokes(numbered, "attempt")
 
 
-def fold_search_attempts(searches: DataFrame, output: str) -> StreamJob:
+def fold_search_attempts(searches: DataFrame, output: str, horizon: str | None = None) -> StreamJob:
     """Keep each session's search attempts. A late keystroke may join two of them into one."""
-    keystrokes = searches.dropna(subset="session_id").dropDuplicates(["query_id"])
+    slotted = _in_slots(searches, _time_slot(F.col("typed_at"), PAUSE_SECONDS), horizon)
+    keystrokes = slotted.dropna(subset="session_id").dropDuplicates(["query_id", "slot"])
     parts = keystrokes.select(
         "session_id",
         F.col("typed_at").alias("started_at"),

@@ -112,6 +112,26 @@ def test_search_attempts(handmade, feed):
     assert_same_rows(feed.run(job), handmade.sql(sql.STREAM_SEARCH_ATTEMPTS))
 
 
+def test_a_horizon_frees_old_state_and_changes_nothing_within_it(handmade, feed):
+    searches, requests = feed.stream("search_queries"), feed.stream("result_requests")
+    catalog, much_later = feed.static.read("beer_catalog"), awkward.at(10 * 86_400)
+    feed.deliver("search_queries", 0, [*awkward.SEARCH_QUERIES, (-1, 1, much_later, "q", "pick")])
+    feed.deliver("result_requests", 0, [*awkward.RESULT_REQUESTS, (-1, 1, much_later, 12)])
+    jobs = {
+        sql.STREAM_HOURLY_RECOMMENDATIONS: (site.count_hourly_recommendations, requests, catalog),
+        sql.STREAM_PICK_REQUESTS: (site.match_picks, searches, requests, catalog),
+        sql.STREAM_SEARCH_ATTEMPTS: (site.fold_search_attempts, searches),
+    }
+    for statement, (define, *inputs) in jobs.items():
+        job = define(*inputs, f"{feed.output}/{define.__name__}", horizon="1 day")
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+        assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) <= 3
+        expected, rows = set(values(handmade.sql(statement))), values(records(job.result()))
+        assert expected < set(rows)
+        assert len(rows) == len(expected) + 1
+
+
 def test_live_table_absorbs_pieces_and_ignores_a_repeated_batch(spark, tmp_path):
     table = LiveTable(spark, str(tmp_path), lambda rows: rows.groupBy().sum("n").toDF("n"))
     for batch_id in (0, 1, 2, 3, 4, 5, 6, 7, 7, 8):
