@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from maltlens.operators.sizing import fits_broadcast, parallelism
 
 _ROWS_PER_SPLIT = 500
-# Splitting the 4p busiest keys leaves no other key above a quarter of one of p tasks' share.
-_KEYS_PER_TASK = 4
+# A key is busy if its rows alone exceed one part in this many of an average task's.
+_PARTS_PER_TASK = 4
 _STREAM_SPLITS = 16
 
 
@@ -19,9 +19,9 @@ def lookup(
     """Join `facts`, which may be skewed on the keys, to a `dimension` with few rows per key.
 
     A dimension within the session's broadcast threshold is broadcast and the facts don't move.
-    Beyond it the busiest keys are found and salted, which reads the facts' keys once more; a
-    stream can't be read ahead, so all of its keys are salted alike.
-    Materialize a derived dimension first, so that its size is known.
+    Beyond it the busy keys are found and salted, which reads the facts' keys once more; a stream
+    can't be read ahead, so all of its keys are salted alike. Materialize a derived dimension
+    first, so that its size is known.
 
     Args:
         how: "inner", "left", "left_semi" or "left_anti".
@@ -29,52 +29,62 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(dimension, keys, how)
-    if facts.isStreaming:
-        splits = {"_splits": F.lit(_STREAM_SPLITS)}
-        return _join_in_splits(facts.withColumns(splits), dimension.withColumns(splits), keys, how)
-    busiest = _busiest(facts.groupBy(keys).count(), keys)
-    key_counts = busiest.toArrow()
-    if len(key_counts) == 0:
-        return facts.join(dimension, keys, how)
-    known = facts.sparkSession.createDataFrame(key_counts, busiest.schema)
-    return salted_join(facts, dimension, keys, how, known)
-
-
-def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, key_counts: DataFrame
+    busy = None
+    if not facts.isStreaming:
+        counted = _busy_keys(facts.groupBy(keys).count())
+        found = counted.toArrow()
+        if len(found) == 0:
+            return facts.join(dimension, keys, how)
+        busy = facts.sparkSession.createDataFrame(found, counted.schema)
+    salted, repeated = _salt(facts, dimension, keys, busy)
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def gather_by_key(
+    facts: DataFrame, dimension: DataFrame, key: str, key_counts: DataFrame
 ) -> DataFrame:
-    """Shuffle join that deals the rows of each busy key out over several tasks.
-
-    The facts of a key, or of one split of a busy key, end up in the same partition. The salt is a
-    hash of the row rather than a random number, so a retried task sends every row the same way.
+    """Inner join that leaves the facts of a key, or of one split of a busy key, in one partition.
 
     Args:
+        dimension: narrow rows. Each task hashes its share of them, so the facts are never sorted.
         key_counts: the keys and their `count` of facts. It steers the balance, never the result.
     """
-    most_splits = _KEYS_PER_TASK * parallelism(facts.sparkSession)
-    busy = _busiest(key_counts, keys).select(
-        F.struct(*keys).alias("_busy_key"),
-        F.least(F.ceil(F.col("count") / _ROWS_PER_SPLIT), F.lit(most_splits)).alias("_splits"),
-    )
+    salted, repeated = _salt(facts, dimension, [key], _busy_keys(key_counts))
+    return salted.join(repeated.hint("shuffle_hash"), [key, "_salt"]).drop("_salt")
 
-    def with_splits(rows: DataFrame) -> DataFrame:
-        marked = rows.join(F.broadcast(busy), F.struct(*keys) == F.col("_busy_key"), "left")
-        return marked.drop("_busy_key").fillna(1, "_splits")
 
-    return _join_in_splits(with_splits(facts), with_splits(dimension), keys, how)
+def _parts(rows: DataFrame) -> int:
+    return _PARTS_PER_TASK * parallelism(rows.sparkSession)
 
 
-def _join_in_splits(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Send each fact to one of its key's `_splits`, and each dimension row to all of them."""
-    row_hash = F.xxhash64(*(name for name, sql_type in facts.dtypes if "map<" not in sql_type))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_splits").cast("long") - 1))
-    salted = facts.withColumn("_salt", F.pmod(row_hash, "_splits")).drop("_splits")
-    repeated = dimension.withColumn("_salt", every_salt).drop("_splits")
-    return salted.repartition(*keys, "_salt").join(repeated, [*keys, "_salt"], how).drop("_salt")
+def _busy_keys(key_counts: DataFrame) -> DataFrame:
+    """The keys worth splitting. There can't be more than `_parts`, whatever the data's size."""
+    one_part = key_counts.agg(F.sum("count") / _parts(key_counts)).scalar()
+    return key_counts.where((F.col("count") > _ROWS_PER_SPLIT) & (F.col("count") > one_part))
 
 
-def _busiest(key_counts: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys worth splitting. Their number is bounded by the cluster's size, not the data's."""
-    most_keys = _KEYS_PER_TASK * parallelism(key_counts.sparkSession)
-    large = key_counts.where(F.col("count") > _ROWS_PER_SPLIT)
-    return large.orderBy(F.desc("count"), *keys).limit(most_keys)
+def _with_splits(rows: DataFrame, keys: list[str], busy: DataFrame | None) -> DataFrame:
+    if busy is None:
+        return rows.withColumn("_splits", F.lit(_STREAM_SPLITS))
+    needed = F.least(F.ceil(F.col("count") / _ROWS_PER_SPLIT), F.lit(_parts(rows)))
+    splits = busy.select(F.struct(*keys).alias("_busy_key"), needed.alias("_splits"))
+    # Compared as structs, so that a busy null key is split too.
+    marked = rows.join(F.broadcast(splits), F.struct(*keys) == F.col("_busy_key"), "left")
+    return marked.drop("_busy_key").fillna(1, "_splits")
+
+
+def _salt(
+    facts: DataFrame, dimension: DataFrame, keys: list[str], busy: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """Add `_salt`: each fact goes to one of its key's splits, and each dimension row to all.
+
+    The salt is a hash of the row, not a random number, so a retried task sends rows the same way.
+    """
+    row_hash = F.xxhash64(*(name for name, sql_type in facts.dtypes if "map<" not in sql_type))
+    # Declared non-null, or the join would hash every row a second time just to test for null.
+    own_salt = F.coalesce(F.pmod(row_hash, "_splits"), F.lit(0))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_splits").cast("long") - 1))
+    return (
+        _with_splits(facts, keys, busy).withColumn("_salt", own_salt).drop("_splits"),
+        _with_splits(dimension, keys, busy).withColumn("_salt", every_salt).drop("_splits"),
+    )

@@ -33,3 +33,8 @@ def spread(rows: DataFrame) -> DataFrame:
     scans = _optimized_plan(rows).collectLeaves()
     scanned = sum(int(scans.apply(scan).stats().sizeInBytes()) for scan in range(scans.size()))
     return rows.repartition(cores) if scanned < cores * _SMALLEST_SPLIT else rows
+
+
+def with_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """Before an aggregate with a large state per task, tie the number of tasks to the cluster."""
+    return rows.coalesce(4 * parallelism(rows.sparkSession))

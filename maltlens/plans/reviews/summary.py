@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from maltlens.functions import footers
 from maltlens.functions.numbers import valid_score
+from maltlens.operators.sizing import with_bounded_tasks
 
 # 2^14 registers give a standard error of 0.8%, and small counts are all but exact.
 _REGISTER_BITS = 14
@@ -17,7 +18,7 @@ def summarize_reviews(reviews: DataFrame) -> DataFrame:
 
     `reviews` is exact. The number of distinct handles and the score quantiles are estimates.
     """
-    facts = reviews.select(
+    facts = with_bounded_tasks(reviews).select(
         "state",
         "beer_style",
         footers.reviewer(F.col("text")).alias("reviewer"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltlens.functions.keys import KEY_WITHOUT_STYLE, beer_key
-from maltlens.operators.joins import lookup, salted_join
+from maltlens.operators.joins import gather_by_key, lookup
 from maltlens.operators.sizing import spread
 from maltlens.plans.reviews.beers import beer_stats, number_eligible
 from maltlens.plans.text.tokens import Tokenizer
@@ -47,8 +47,7 @@ def gather_texts(reviews: DataFrame, beers: DataFrame) -> DataFrame:
     identity = [name for name in ("review_id",) if name in reviews.columns]
     texts = reviews.where(F.col("text") != "").select(key, "text", *identity)
     sizes = beers.select("beer", F.col("review_count").alias("count"))
-    placed = salted_join(texts, beers.select("beer", "beer_id"), ["beer"], "inner", sizes)
-    return placed.drop("beer")
+    return gather_by_key(texts, beers.select("beer", "beer_id"), "beer", sizes).drop("beer")
 
 
 def count_terms(reviews: DataFrame, beers: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from maltlens.functions.keys import beer_key
 from maltlens.operators.joins import lookup
-from maltlens.operators.sizing import spread
+from maltlens.operators.sizing import spread, with_bounded_tasks
 from maltlens.plans.reviews.beers import beer_stats, is_eligible
 from maltlens.plans.text.tokens import Tokenizer
 from maltlens.settings import PRODUCTION, ModelSettings
@@ -24,7 +24,7 @@ def estimate_vocabulary(
     """The eligible beers' most frequent terms with an `estimated_count`, by frequency sketches."""
     beers = materialize(beer_stats(reviews).where(is_eligible(settings)).select("beer"))
     keyed = spread(reviews.select("review_id", beer_key(), "text"))
-    texts = lookup(keyed, beers, "beer", "left_semi")
+    texts = with_bounded_tasks(lookup(keyed, beers, "beer", "left_semi"))
     grouped = texts.select("text", F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("group"))
     counters, size = F.lit(_COUNTERS), F.lit(settings.vocabulary_size)
     sketches = (

@@ -1,8 +1,13 @@
 """Every query runs on empty tables, and the model's on corpora too small to have components."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
-from maltlens.cli import all_queries
+from maltlens.cli import Jobs, all_queries
+from maltlens.settings import PRODUCTION
+from maltlens.streaming.live_table import StreamJob
 from tests.support import awkward
 from tests.support.compare import values
 from tests.support.tables import Dataset, write_tables
@@ -71,3 +76,14 @@ def test_a_single_training_review_is_enough_to_predict(spark, tmp_path):
     answers = {"predict_style": "Porter", "predict_score": 4.0, "predict_reviewer_scores": 4.0}
     for name, answer in answers.items():
         assert [row[-1] for row in values(dataset.run(QUERIES[name]))] == [answer, answer]
+
+
+def test_every_subcommand_is_wired_to_its_tables(twins, tmp_path):
+    def outcome(name):
+        jobs = Jobs(twins.tables, f"{tmp_path}/{name}", PRODUCTION, "parquet", horizon=None)
+        return getattr(jobs, name)()
+
+    names = [name for name in vars(Jobs) if not name.startswith("_")]
+    with ThreadPoolExecutor(4) as pool:
+        for name, result in zip(names, pool.map(outcome, names)):
+            assert isinstance(result, StreamJob if name.startswith("stream") else DataFrame)

@@ -1,11 +1,14 @@
 """Cosine search by broadcast and by cell index, compared with sorting all cosines."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from maltlens.operators.blocks import to_lists
 from maltlens.operators.cell_index import CellIndex
 from maltlens.operators.neighbours import SearchLimits, nearest, nearest_others, pairs_above
+from maltlens.operators.scoring import best_matches
 from tests.support.compare import assert_same_rows
 from tests.support.plain_model import unit
 from tests.support.tables import dense_matrix, frame, records, sparse_matrix
@@ -39,10 +42,12 @@ def test_nearest_others(spark, limits, as_matrix):
     assert_same_rows(records(nearest_others(as_matrix(spark, vectors), 3, limits)), expected)
 
 
-def test_ties_hold_across_the_chunks_of_a_large_tile(spark):
-    vectors = clumps(2500)
-    expected = sorted_matches(vectors, vectors, {(n, n) for n in range(2500)})
-    assert_same_rows(records(nearest_others(dense_matrix(spark, vectors), 3)), expected)
+def test_ties_and_bars_hold_across_the_chunks_of_one_task():
+    vectors, ids = clumps(2500), np.arange(2500)
+    tile = pa.record_batch({"id": ids, "values": to_lists(vectors)})
+    queries = tile.append_column("barred", to_lists(ids[:, None]))
+    found = pa.Table.from_batches(best_matches(queries, tile, width=6, k=3)).to_pylist()
+    assert_same_rows(found, sorted_matches(vectors, vectors, {(n, n) for n in range(2500)}))
 
 
 @both_ways

@@ -2,10 +2,13 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from maltlens.plans.crawl.queries import extract_beers
 from maltlens.plans.reviews.beers import beer_stats
-from maltlens.plans.text.documents import count_terms, list_beers
+from maltlens.plans.text.documents import count_terms, gather_texts, list_beers
 from maltlens.plans.text.tokens import Tokenizer
+from maltlens.sources.schemas import BEER_KEY
 from tests.support.compare import plan_of
 
 
@@ -34,3 +37,15 @@ def test_pages_are_filtered_at_the_scan_and_parsed_once(sample):
     assert "EqualTo(http_status,200)" in pushed
     assert "StringStartsWith(url,https://reviews.example/brewery/)" in pushed
     assert plan_of(beers).count("MapInArrow") == 1
+
+
+def test_the_copies_of_one_review_are_split_between_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    name = F.when(F.col("id") % 2 == 0, "busy").otherwise((F.col("id") % 500).cast("string"))
+    key = (name.alias(column) for column in BEER_KEY)
+    reviews = session.range(40_000).select(F.col("id").alias("review_id"), *key, name.alias("text"))
+    tasks = gather_texts(reviews, list_beers(reviews)).groupBy(F.spark_partition_id()).count()
+    largest, total = tasks.agg(F.max("count"), F.sum("count")).first()
+    assert total == 40_000
+    assert largest < total / 4
