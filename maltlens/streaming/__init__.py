@@ -1,5 +1,5 @@
 """Tables that Structured Streaming keeps current.
 
-No job here drops a row for being late, and each resumes from its checkpoint without losing or
-repeating input.
+Unless it is given a horizon, no job here drops a row for being late. Each resumes from its
+checkpoint without losing or repeating input.
 """
