@@ -1,5 +1,8 @@
 """A Spark session for the command line. The library itself works with any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -17,3 +20,16 @@ def start_session(name: str = "maltlens", options: dict[str, str] | None = None)
     """Start or join a session. Master, memory and folders come from Spark's own configuration."""
     builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(options or {})})
     return builder.getOrCreate()
+
+
+@contextmanager
+def setting_unless_chosen(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a SQL setting this value inside the block, unless the session has set it itself."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

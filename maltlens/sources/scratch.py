@@ -7,8 +7,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from maltlens.session import setting_unless_chosen
 from maltlens.sources.files import TemporaryFolder
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -19,8 +22,14 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="maltlens-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
+
+
+def _new_folder(spark: SparkSession, scope: ExitStack | None) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if scope:
+        scope.callback(folder.remove)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -28,10 +37,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
-    folder = TemporaryFolder(spark, _shared_folder(spark))
-    if scope := _scope.get():
-        scope.callback(folder.remove)
-    return folder.path
+    return _new_folder(spark, _scope.get()).path
 
 
 @contextmanager
@@ -42,13 +48,39 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    # Once the table is written, nothing reads the shuffles that led to it.
+    with setting_unless_chosen(spark, _FREE_SHUFFLE_FILES, "true"):
+        rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and continue from a scratch table.
 
     This cuts the lineage like a reliable checkpoint. Unlike one, the table can be read column by
     column and tells the optimizer its real size, on which every later broadcast decision rests.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+class Steps:
+    """The scratch tables of an iteration, of which only the latest is kept.
+
+    They belong to the `scratch_scope` in which the iteration began.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._scope = _scope.get()
+        self._latest: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows`, which may read the step before, and then free that step."""
+        folder = _new_folder(self._spark, self._scope)
+        stored = _store(rows, folder.path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
