@@ -101,8 +101,8 @@ def _without_furniture(elements: list[Element]) -> list[Element]:
         if element.tag not in _NOT_TEXT:
             chars[element] += element.own_chars
             chars[element.parent] += chars[element]
-        for tags, around in ((("article", "h1"), around_headline), (("main",), around_main)):
-            if element.tag in tags or element in around:
+        for tag, around in (("h1", around_headline), ("main", around_main)):
+            if element.tag == tag or element in around:
                 around.update((element, element.parent))
 
     kept, in_article = {body: None}, set()

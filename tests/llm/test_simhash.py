@@ -53,7 +53,7 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_same_rows(records(kept.select("doc_id", "text")), firsts)
 
 
-@pytest.mark.parametrize(("distance", "longest_list"), [(3, 1024), (3, 40), (6, 150)])
+@pytest.mark.parametrize(("distance", "longest_list"), [(3, 1024), (3, 200), (7, 60)])
 def test_splitting_long_lists_loses_no_pair(spark, distance, longest_list):
     draw = random.Random(distance)
     centre = draw.getrandbits(64)
