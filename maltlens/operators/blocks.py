@@ -15,6 +15,8 @@ from maltlens.functions.vectors import ZERO_LENGTH
 _CHUNK_CELLS = 1 << 22
 # Gathered rows are read right after being written, so they should fit the processor's cache.
 _GATHER_CELLS = 1 << 16
+# From this share of filled cells on, multiplying a column densely is faster than listing it.
+_COMMON_SHARE = 1 / 24
 
 
 class SparseBlock(NamedTuple):
@@ -26,15 +28,22 @@ class SparseBlock(NamedTuple):
 
     @classmethod
     def from_batch(cls, batch: pa.RecordBatch) -> "SparseBlock":
-        """View the batch's rows without copying them."""
-        indices, values = batch["indices"], batch["values"]
-        parts = (indices.value_lengths(), indices.flatten(), values.flatten())
-        return cls(*(part.to_numpy() for part in parts))
+        """View the batch's rows without copying them. Without `values`, all of them are 1."""
+        lengths, indices = batch["indices"].value_lengths(), batch["indices"].flatten()
+        has_values = "values" in batch.schema.names
+        values = batch["values"].flatten().to_numpy() if has_values else np.ones(len(indices))
+        return cls(lengths.to_numpy(), indices.to_numpy(), values)
 
     def row_numbers(self) -> np.ndarray:
         """The row of each stored value."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
+    def to_unit_length(self) -> "SparseBlock":
+        """Rows scaled to length 1; rows without a direction become zeros."""
+        rows = self.row_numbers()
+        lengths = np.sqrt(np.bincount(rows, self.values**2))[rows]
+        return self._replace(values=self.values / np.where(lengths < ZERO_LENGTH, np.inf, lengths))
+
     def transposed(self, width: int) -> "SparseBlock":
         """The block's `width` columns as rows."""
         order = np.argsort(self.indices, kind="stable")
@@ -55,6 +64,46 @@ class SparseBlock(NamedTuple):
         return product
 
 
+class Postings:
+    """Sparse rows listed by column, so that a dot product costs only the columns that rows share.
+
+    The few columns that many rows have are held as a dense matrix instead.
+    """
+
+    def __init__(self, rows: SparseBlock, width: int):
+        self._count = len(rows.lengths)
+        self._lists = lists = rows.transposed(width)
+        self._starts = np.cumsum(lists.lengths) - lists.lengths
+        self._is_common = lists.lengths > _COMMON_SHARE * self._count
+        self._slots = np.cumsum(self._is_common) - 1
+        columns = lists.row_numbers()
+        common = self._is_common[columns]
+        self._dense = np.zeros((self._is_common.sum(), self._count))
+        self._dense[self._slots[columns[common]], lists.indices[common]] = lists.values[common]
+
+    def dot(self, others: SparseBlock) -> np.ndarray:
+        """The products of each of `others` with each of the listed rows."""
+        rows, common = others.row_numbers(), self._is_common[others.indices]
+        dense = np.zeros((len(others.lengths), len(self._dense)))
+        dense[rows[common], self._slots[others.indices[common]]] = others.values[common]
+        products = dense @ self._dense
+
+        columns = others.indices[~common]
+        sizes = self._lists.lengths[columns]
+        shifts = self._starts[columns] - (np.cumsum(sizes) - sizes)
+        entries = shifts.repeat(sizes) + np.arange(sizes.sum())
+        cells = (rows[~common] * self._count).repeat(sizes) + self._lists.indices[entries]
+        terms = others.values[~common].repeat(sizes) * self._lists.values[entries]
+        np.add.at(products.reshape(-1), cells, terms)
+        return products
+
+
+def sparse_chunks(batch: pa.RecordBatch, rows: int) -> Iterator[tuple[int, SparseBlock]]:
+    """The batch's sparse rows, so many at a time, each chunk with the number of its first row."""
+    for first in range(0, len(batch), rows):
+        yield first, SparseBlock.from_batch(batch.slice(first, rows))
+
+
 def to_dense(batch: pa.RecordBatch, width: int) -> np.ndarray:
     """All of the batch's rows as one matrix."""
     if "indices" not in batch.schema.names:

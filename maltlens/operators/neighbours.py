@@ -1,8 +1,9 @@
 """Cosine search between the rows of two matrices, without a table of all pairs.
 
 Candidates that are measured to be few enough are broadcast to the tasks that hold the queries.
-Beyond that, candidates are indexed by cell and each query visits only the cells that can still
-improve its result. Both ways give the same rows.
+Beyond that, both sides are cut into large blocks that meet in pairs. Both ways give the same rows.
+With hundreds of components no index can rule out many candidates, so only the approximate search
+uses one.
 """
 
 import math
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from maltlens.functions.numbers import highest_first
+from maltlens.operators.block_pairs import Scorer, score_between, score_within
 from maltlens.operators.blocks import single_batch
-from maltlens.operators.cell_index import CellIndex, Scorer
+from maltlens.operators.cell_index import CellIndex
 from maltlens.operators.matrix import Matrix
 from maltlens.operators.ranking import top_k
-from maltlens.operators.scoring import NO_SCORE, best_matches, matches_above
+from maltlens.operators.scoring import best_matches, matches_above
 from maltlens.operators.sizing import parallelism
 from maltlens.sources.scratch import materialize
 
@@ -35,10 +37,12 @@ class SearchLimits:
 
     Attributes:
         broadcast_bytes: largest set of candidates that is sent to every task.
-        group_rows: about the most queries, and the most candidates, that meet in one group.
+        block_bytes: about the largest block of an exact search; a task holds two.
+        group_rows: about the most rows on either side of a group in an approximate search.
     """
 
     broadcast_bytes: int = 128 << 20
+    block_bytes: int = 128 << 20
     group_rows: int = 8_192
 
 
@@ -62,7 +66,7 @@ def nearest(
     """
     score = partial(best_matches, width=candidates.width, k=k)
     schema = _match_schema(queries, candidates)
-    count, size = _measure(candidates)
+    size = _measure(candidates)
     if size <= limits.broadcast_bytes:
         asking = _across_all_cores(queries)
         if barred is not None:
@@ -70,19 +74,21 @@ def nearest(
             asking = asking.join(lists, "id", "left")
         return _score_against_all(asking, candidates, score, schema)
 
-    if barred is None:
-        candidates = _without_surplus_copies(candidates, k + 1)
-    index = CellIndex.build(candidates, math.ceil(2 * count / limits.group_rows), limits.group_rows)
-    at_home = index.route_to_closest(queries.rows, probes=1, least_members=k + 1)
-    first_guess = materialize(_best(index.visit(at_home, score, schema, barred), k))
-    floors = first_guess.where(F.col("rank") == k).select("id", F.col("cosine").alias("floor"))
-    abroad = index.route_within_reach(at_home.join(floors, "id", "left").fillna(NO_SCORE, "floor"))
-    return _best(first_guess.unionByName(index.visit(abroad, score, schema, barred)), k)
+    tiles = math.ceil(size / limits.block_bytes)
+    cores = queries.rows.sparkSession.sparkContext.defaultParallelism
+    lanes = math.ceil(max(_measure(queries) / limits.block_bytes, cores / tiles))
+    found = score_between(queries.rows, candidates.rows, (lanes, tiles), score, schema, barred)
+    return _best(found, k)
 
 
 def nearest_others(vectors: Matrix, k: int, limits: SearchLimits = DEFAULT_LIMITS) -> DataFrame:
     """`nearest` within one stored matrix. A row skips itself by id, so copies list each other."""
-    return nearest(_barring_self(vectors), vectors, k, limits=limits)
+    score = partial(best_matches, width=vectors.width, k=k)
+    schema = _match_schema(vectors, vectors)
+    size, queries = _measure(vectors), _barring_self(vectors)
+    if size <= limits.broadcast_bytes:
+        return _score_against_all(_across_all_cores(queries), vectors, score, schema)
+    return _best(score_within(queries.rows, _block_count(vectors, size, limits), score, schema), k)
 
 
 def approximate_nearest_others(
@@ -117,19 +123,22 @@ def pairs_above(
     """Each pair whose cosine reaches `threshold`: `id` below `neighbour_id`, and `cosine`."""
     score = partial(matches_above, width=vectors.width, threshold=threshold)
     schema = StructType([f for f in _match_schema(vectors, vectors) if f.name != "rank"])
-    count, size = _measure(vectors)
+    size = _measure(vectors)
     if size <= limits.broadcast_bytes:
         return _score_against_all(_across_all_cores(vectors), vectors, score, schema)
-    index = CellIndex.build(vectors, math.ceil(2 * count / limits.group_rows), limits.group_rows)
-    routed = index.route_within_reach(vectors.rows.withColumn("floor", F.lit(float(threshold))))
-    return index.visit(routed, score, schema)
+    return score_within(vectors.rows, _block_count(vectors, size, limits), score, schema)
 
 
-def _measure(matrix: Matrix) -> tuple[int, int]:
-    """The number of rows, and the bytes they take in memory."""
+def _measure(matrix: Matrix) -> int:
+    """The bytes that the rows take in memory."""
     vector_bytes = 12 * F.size("indices") if matrix.is_sparse else F.lit(8 * matrix.width)
-    count, size = matrix.rows.agg(F.count("*"), F.sum(vector_bytes + _ROW_BYTES)).first()
-    return count, size or 0
+    return matrix.rows.agg(F.sum(vector_bytes + _ROW_BYTES)).first()[0] or 0
+
+
+def _block_count(vectors: Matrix, size: int, limits: SearchLimits) -> int:
+    """As few blocks as fit in memory, but enough for their pairs to occupy every core."""
+    cores = vectors.rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(size / limits.block_bytes), math.isqrt(2 * cores))
 
 
 def _across_all_cores(queries: Matrix) -> DataFrame:

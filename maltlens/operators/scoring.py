@@ -9,91 +9,106 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from maltlens.functions.numbers import RANKING_PLACES, TIE_MARGIN
-from maltlens.operators.blocks import dense_chunks, unit_rows
+from maltlens.functions.numbers import RANKING_PLACES
+from maltlens.operators.blocks import Postings, dense_chunks, sparse_chunks, unit_rows
 
 # Below every cosine.
-NO_SCORE = -2.0
-_TILE_CHUNK_ROWS = 256
-_SINGLE_EPSILON = float(np.finfo(np.float32).eps)
+_NO_SCORE = -2.0
+_TILE_CHUNK_ROWS = 512
 
 
 def best_matches(
-    queries: pa.RecordBatch, tile: pa.RecordBatch, width: int, k: int
+    queries: pa.RecordBatch, tile: pa.RecordBatch, width: int, k: int, both_ways: bool = False
 ) -> Iterator[pa.RecordBatch]:
     """Each query's `k` best candidates, by rounded cosine and then by id.
 
     Args:
-        queries: may have `barred`, a list of ids to skip, and `floor`, a cosine to reach.
+        queries: may have `barred`, a list of ids to skip.
         tile: candidates in order of id.
+        both_ways: also give each candidate's best queries, which must then be in order of id.
     """
-    for first, vectors in dense_chunks(queries, width):
-        chunk = queries.slice(first, len(vectors))
-        has_floor = "floor" in chunk.schema.names
-        floor = chunk["floor"].to_numpy() if has_floor else np.full(len(chunk), NO_SCORE)
-        barred = _barred_cells(chunk, tile)
-        cosine, position = _scan_tile(unit_rows(vectors), floor, barred, tile, k)
-        wanted = (cosine > NO_SCORE) & (cosine >= floor[:, None] - TIE_MARGIN)
-        rows, places = np.nonzero(wanted)
-        yield pa.record_batch(
-            {
-                "id": chunk["id"].take(rows),
-                "rank": pa.array(places + 1, pa.int32()),
-                "neighbour_id": tile["id"].take(position[wanted]),
-                "cosine": cosine[wanted],
-            }
-        )
+    barred_rows, barred_positions = _barred_cells(queries, tile)
+    ahead, back = _Leaders(len(queries), k), _Leaders(len(tile), k)
+    for first, offset, scores in _cosines(queries, tile, width):
+        own = slice(*np.searchsorted(barred_rows, [first, first + len(scores)]))
+        rows, columns = barred_rows[own] - first, barred_positions[own] - offset
+        inside = (columns >= 0) & (columns < scores.shape[1])
+        scores[rows[inside], columns[inside]] = _NO_SCORE
+        ahead.offer(first, offset, scores)
+        if both_ways:
+            back.offer(offset, first, scores.T)
+    yield ahead.matches(queries["id"], tile["id"])
+    if both_ways:
+        yield back.matches(tile["id"], queries["id"])
 
 
 def matches_above(
-    queries: pa.RecordBatch, tile: pa.RecordBatch, width: int, threshold: float
-) -> Iterator[pa.RecordBatch]:
-    """The pairs whose cosine reaches `threshold` and whose query has the lower id."""
-    for first, vectors in dense_chunks(queries, width):
-        directions = unit_rows(vectors)
-        for offset, candidates in dense_chunks(tile, width):
-            scores = directions @ unit_rows(candidates).T
-            rows, columns = np.nonzero(scores >= threshold)
-            pairs = pa.record_batch(
-                {
-                    "id": queries["id"].take(rows + first),
-                    "neighbour_id": tile["id"].take(columns + offset),
-                    "cosine": scores[rows, columns],
-                }
-            )
-            yield pairs.filter(pc.less(pairs["id"], pairs["neighbour_id"]))
-
-
-def _scan_tile(
-    directions: np.ndarray,
-    floor: np.ndarray,
-    barred: tuple[np.ndarray, np.ndarray],
+    queries: pa.RecordBatch,
     tile: pa.RecordBatch,
-    k: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per direction, the `k` best cosines and their positions in the tile.
+    width: int,
+    threshold: float,
+    both_ways: bool = False,
+) -> Iterator[pa.RecordBatch]:
+    """The pairs whose cosine reaches `threshold` and whose query has the lower id.
+
+    Args:
+        both_ways: also give those whose candidate has the lower id, turned around.
+    """
+    for first, offset, scores in _cosines(queries, tile, width):
+        rows, columns = np.nonzero(scores >= threshold)
+        ids = queries["id"].take(rows + first), tile["id"].take(columns + offset)
+        for own, other in (ids, ids[::-1]) if both_ways else (ids,):
+            pairs = {"id": own, "neighbour_id": other, "cosine": scores[rows, columns]}
+            yield pa.record_batch(pairs).filter(pc.less(own, other))
+
 
-    Ever fewer queries find anything in a chunk that beats what they have. Single precision, at
-    twice the speed, tells which ones might, and only those are scored exactly.
+def _cosines(
+    queries: pa.RecordBatch, tile: pa.RecordBatch, width: int
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Chunks of the table of cosines, each with its first query and its first candidate.
+
+    Every row is scaled to unit length once, and sparse rows stay sparse.
     """
-    (count, width), (barred_rows, barred_positions) = directions.shape, barred
-    rough_directions, rough_error = directions.astype(np.float32), (width + 2) * _SINGLE_EPSILON
-    cosine, position = np.full((count, k), NO_SCORE), np.zeros((count, k), int)
-    for offset, vectors in dense_chunks(tile, width, _TILE_CHUNK_ROWS):
-        candidates = unit_rows(vectors).T
-        at_most = (rough_directions @ candidates.astype(np.float32)).max(axis=1) + rough_error
-        rows = np.flatnonzero(at_most >= np.maximum(cosine[:, -1], floor))
-
-        scores = np.empty((count, len(vectors)))
-        scores[rows] = directions[rows] @ candidates
-        inside = (barred_positions >= offset) & (barred_positions < offset + len(vectors))
-        scores[barred_rows[inside], barred_positions[inside] - offset] = NO_SCORE
-        pool = np.hstack([cosine[rows], scores[rows]])
+    if "indices" in tile.schema.names:
+        asking = [(first, rows.to_unit_length()) for first, rows in sparse_chunks(queries, 256)]
+        for offset, rows in sparse_chunks(tile, 4 * _TILE_CHUNK_ROWS):
+            postings = Postings(rows.to_unit_length(), width)
+            yield from ((first, offset, postings.dot(chunk)) for first, chunk in asking)
+    else:
+        asking = [(first, unit_rows(vectors)) for first, vectors in dense_chunks(queries, width)]
+        for offset, vectors in dense_chunks(tile, width, _TILE_CHUNK_ROWS):
+            candidates = unit_rows(vectors).T
+            yield from ((first, offset, chunk @ candidates) for first, chunk in asking)
+
+
+class _Leaders:
+    """For each of some rows, its `k` best cosines so far and the positions of their candidates."""
+
+    def __init__(self, count: int, k: int):
+        self._k = k
+        self._cosines, self._positions = np.full((count, k), _NO_SCORE), np.zeros((count, k), int)
+
+    def offer(self, first: int, offset: int, scores: np.ndarray) -> None:
+        """Take in a chunk of later candidates. Only rows that it can improve are ranked."""
+        k = self._k
+        improved = scores.max(axis=1) > self._cosines[first : first + len(scores), -1]
+        rows = first + np.flatnonzero(improved)
+        pool = np.hstack([self._cosines[rows], scores[improved]])
         leading = _leading_columns(pool, k)
-        earlier = np.take_along_axis(position[rows], leading.clip(max=k - 1), axis=1)
-        position[rows] = np.where(leading < k, earlier, offset + leading - k)
-        cosine[rows] = np.take_along_axis(pool, leading, axis=1)
-    return cosine, position
+        earlier = np.take_along_axis(self._positions[rows], leading.clip(max=k - 1), axis=1)
+        self._positions[rows] = np.where(leading < k, earlier, offset + leading - k)
+        self._cosines[rows] = np.take_along_axis(pool, leading, axis=1)
+
+    def matches(self, own_ids: pa.Array, candidate_ids: pa.Array) -> pa.RecordBatch:
+        rows, places = np.nonzero(self._cosines > _NO_SCORE)
+        return pa.record_batch(
+            {
+                "id": own_ids.take(rows),
+                "rank": pa.array(places + 1, pa.int32()),
+                "neighbour_id": candidate_ids.take(self._positions[rows, places]),
+                "cosine": self._cosines[rows, places],
+            }
+        )
 
 
 def _barred_cells(queries: pa.RecordBatch, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -1,20 +1,19 @@
-"""Cosine search by broadcast and by cell index, compared with sorting all cosines."""
+"""Cosine search by broadcast and by pairs of blocks, compared with sorting all cosines."""
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from maltlens.operators.blocks import to_lists
-from maltlens.operators.cell_index import CellIndex
+from maltlens.operators.matrix import Matrix
 from maltlens.operators.neighbours import SearchLimits, nearest, nearest_others, pairs_above
 from maltlens.operators.scoring import best_matches
 from tests.support.compare import assert_same_rows
 from tests.support.plain_model import unit
 from tests.support.tables import dense_matrix, frame, records, sparse_matrix
 
-INDEXED = SearchLimits(broadcast_bytes=0, group_rows=16)
-both_ways = pytest.mark.parametrize("limits", [SearchLimits(), INDEXED], ids=["broadcast", "cells"])
+BLOCKED = SearchLimits(broadcast_bytes=0, block_bytes=3000)
+both_ways = pytest.mark.parametrize("limits", [SearchLimits(), BLOCKED], ids=["sent", "blocks"])
 
 
 def clumps(count):
@@ -67,8 +66,18 @@ def test_pairs_above_a_threshold(spark, limits):
     assert_same_rows(records(pairs_above(dense_matrix(spark, vectors), 0.5, limits)), expected)
 
 
-def test_a_high_floor_rules_out_most_cells(spark):
-    vectors = dense_matrix(spark, np.unique(clumps(300), axis=0))
-    index = CellIndex.build(vectors, cells=24, group_rows=16)
-    routed = index.route_within_reach(vectors.rows.withColumn("floor", F.lit(0.99)))
-    assert routed.agg(F.avg(F.size("cells"))).first()[0] < 24 / 3
+@pytest.mark.parametrize("as_matrix", [dense_matrix, sparse_matrix])
+def test_blocks_are_exact_with_500_components(spark, as_matrix):
+    random = np.random.default_rng(1)
+    is_filled = random.random((700, 500)) < 8 / np.arange(1, 501)
+    vectors = random.standard_normal((700, 500)) * (is_filled | (as_matrix is dense_matrix))
+    found = nearest_others(as_matrix(spark, vectors), 3, SearchLimits(0, block_bytes=500_000))
+    expected = sorted_matches(vectors, vectors, {(n, n) for n in range(700)})
+    assert_same_rows(records(found), expected)
+
+
+def test_one_table_can_be_on_both_sides_of_the_blocks(spark):
+    vectors = clumps(60)
+    candidates = dense_matrix(spark, vectors)
+    found = nearest(Matrix(candidates.rows.where("id < 9"), 6), candidates, 3, limits=BLOCKED)
+    assert_same_rows(records(found), sorted_matches(vectors[:9], vectors, set()))
