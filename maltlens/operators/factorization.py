@@ -4,8 +4,9 @@ The rows stay on the cluster. Only matrices bounded by the width and the rank ar
 broadcast, so the cost outside the executors doesn't grow with the number of rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,9 +17,9 @@ from maltlens.operators.lanczos import leading_eigenpairs
 from maltlens.operators.matrix import Matrix
 from maltlens.sources.scratch import materialize
 
-# Singular values are found through their squares, which double precision resolves down to about
-# 1e-13 of the largest. Smaller ones are indistinguishable from zero.
-RESOLUTION = 1e-13**0.5
+# Singular values are found through their squares. Squares below this share of the largest lose too
+# many digits beside it, so they are solved for again once the larger components are projected out.
+_RELIABLE_SHARE = 1e-6
 
 _WIDEST_GRAM = 8_192
 _GRAM_PANEL_ROWS = 16
@@ -55,9 +56,10 @@ def truncated_svd(
     rank: int,
     *,
     centred: bool = False,
-    cutoff: float = RESOLUTION,
+    cutoff: float = 1e-9,
     tolerance: float = 1e-10,
     widest_gram: int | None = None,
+    start: np.ndarray | None = None,
 ) -> Factors:
     """The `rank` leading components, each signed so that its largest loading is positive.
 
@@ -70,6 +72,7 @@ def truncated_svd(
         cutoff: drop components whose singular value isn't above this share of the largest.
         tolerance: largest relative residual of a component.
         widest_gram: by default, as wide as the single pass is the cheaper way for this rank.
+        start: the `right` of a similar matrix, from which far fewer products lead to this one's.
     """
     rank = min(rank, height, matrix.width)
     if rank == 0:
@@ -82,24 +85,62 @@ def truncated_svd(
     gram = _gram(tall) if tall.width <= widest_gram else None
     sums = _column_sums(tall) if centred and not is_flat else None
 
-    def plain(block: np.ndarray) -> np.ndarray:
-        return _gram_times(tall, block) if gram is None else gram @ block
-
-    def multiply(block: np.ndarray) -> np.ndarray:
+    def multiply(block: np.ndarray, gram: np.ndarray | None) -> np.ndarray:
+        if centred and is_flat:
+            block = block - block.mean(axis=0)
+        product = _gram_times(tall, block) if gram is None else gram @ block
         if not centred:
-            return plain(block)
-        if not is_flat:
-            return plain(block) - np.outer(sums, sums @ block) / height
-        product = plain(block - block.mean(axis=0))
-        return product - product.mean(axis=0)
+            return product
+        return product - (product.mean(axis=0) if is_flat else np.outer(sums, sums @ block) / height)
 
+    if start is not None and is_flat:
+        start = matrix.times(start).to_local(height)
     # Local products are cheap, and narrow blocks converge within a smaller basis.
-    block = 24 + (rank // 2 if gram is None else 0)
-    squares, vectors = leading_eigenpairs(multiply, tall.width, rank, block, tolerance)
-    kept = squares > max(squares[0], 0.0) * cutoff**2
+    block = 24 + (rank if start is not None else rank // 2 if gram is None else 0)
+    squares, vectors = leading_eigenpairs(
+        partial(multiply, gram=gram), tall.width, rank, block, tolerance, start=start
+    )
+    is_steep = squares[-1] <= _RELIABLE_SHARE * squares[0]
+    if is_steep:
+        through_rows = partial(multiply, gram=None)
+        squares, vectors = _resolve_small(through_rows, squares, vectors, cutoff, tolerance)
+    kept = squares > squares.max(initial=0.0) * cutoff**2
     sigma, vectors = np.sqrt(squares[kept]), vectors[:, kept]
     right = tall.times(vectors / sigma).to_local(matrix.width) if is_flat else vectors
-    return Factors(sigma, _with_positive_peaks(right))
+    return Factors(sigma, _with_positive_peaks(np.linalg.qr(right).Q if is_steep else right))
+
+
+def _resolve_small(
+    multiply: Callable[[np.ndarray], np.ndarray],
+    squares: np.ndarray,
+    vectors: np.ndarray,
+    cutoff: float,
+    tolerance: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keep the reliable eigenpairs and solve again outside them, until only noise is left."""
+    (size, rank), largest = vectors.shape, max(squares[0], 0.0)
+    found, basis = np.zeros(0), np.zeros((size, 0))
+
+    def outside(block: np.ndarray) -> np.ndarray:
+        return block - basis @ (basis.T @ block)
+
+    def multiply_rest(block: np.ndarray) -> np.ndarray:
+        return outside(multiply(outside(block)))
+
+    while squares[0] > largest * cutoff**2:
+        reliable = squares > _RELIABLE_SHARE * squares[0]
+        found = np.append(found, squares[reliable])
+        basis = np.hstack([basis, outside(vectors[:, reliable])])
+        # One product estimates the sum of all squares that are left (Hutchinson 1989).
+        probes = np.random.default_rng(0).standard_normal((size, 16))
+        rest = np.mean(np.sum(probes * multiply_rest(probes), axis=0))
+        if len(found) == rank or rest < 0.1 * largest * cutoff**2:
+            break
+        count = rank - len(found)
+        squares, vectors = leading_eigenpairs(
+            multiply_rest, size, count, 24 + count // 2, tolerance, projected_out=largest
+        )
+    return found, basis
 
 
 def _with_positive_peaks(columns: np.ndarray) -> np.ndarray:

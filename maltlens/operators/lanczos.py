@@ -18,6 +18,8 @@ def leading_eigenpairs(
     count: int,
     block: int,
     tolerance: float,
+    start: np.ndarray | None = None,
+    projected_out: float = 0.0,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The `count` largest eigenvalues, descending, and their eigenvectors as columns.
 
@@ -25,12 +27,16 @@ def leading_eigenpairs(
         multiply: the product of a positive semi-definite `size` x `size` matrix with a matrix.
         block: columns per product.
         tolerance: largest residual of a pair, relative to its eigenvalue.
+        start: guesses of the eigenvectors, to begin with instead of random columns.
+        projected_out: the largest eigenvalue that `multiply` removes, which sets its rounding error.
     """
     random = np.random.default_rng(0)
     capacity = min(size, 5 * count + 3 * block)
     basis = np.empty((size, capacity), order="F")
     projected = np.zeros((capacity, capacity))
     remainder = random.standard_normal((size, block))
+    if start is not None:
+        remainder[:, : start.shape[1]] = start[:, :block]
     used, next_check = 0, 3 * count
     for _ in range(_MOST_PRODUCTS):
         fresh = _orthonormal(remainder[:, : size - used], basis[:, :used], random)
@@ -46,9 +52,10 @@ def leading_eigenpairs(
         values, mix = np.linalg.eigh(projected[:used, :used], UPLO="L")
         values, mix = values[::-1], np.ascontiguousarray(mix[:, ::-1])
         residuals = np.linalg.norm(remainder @ mix[first:, :count], axis=0)
-        if used == size or np.all(residuals <= tolerance * values[:count] + 1e-13 * values[0]):
+        noise = 1e-13 * np.sqrt(abs(values[0] * max(values[0], projected_out)))
+        if used == size or np.all(residuals <= tolerance * values[:count] + noise):
             if block < count and _has_repeats(values[:count], block):
-                return leading_eigenpairs(multiply, size, count, count, tolerance)
+                return leading_eigenpairs(multiply, size, count, count, tolerance, start, projected_out)
             return values[:count], basis[:, :used] @ mix[:, :count]
         if is_full:
             kept = 2 * count

@@ -14,15 +14,22 @@ from maltlens.operators.blocks import SparseBlock, to_dense, to_lists, unit_rows
 from maltlens.operators.factorization import Factors, truncated_svd
 from maltlens.operators.matrix import Matrix
 
-_PASSES = 6
 _SWEEPS = 20
 
 
-def fit_parts(matrix: Matrix, height: int, count: int) -> np.ndarray:
-    """Up to `count` parts of unit length, as the columns of an array with a row per column of A."""
+def fit_parts(matrix: Matrix, height: int, count: int, tolerance: float = 1e-5) -> np.ndarray:
+    """Up to `count` parts of unit length, as the columns of an array with a row per column of A.
+
+    Args:
+        tolerance: stop once a pass adds no more than this share to the energy that is explained.
+    """
     parts = _anchored_parts(truncated_svd(matrix, height, count, tolerance=1e-3))
-    for _ in range(_PASSES if parts.size else 0):
-        parts = _improve(matrix, parts)
+    before = 0.0
+    while parts.size:
+        parts, explained = _improve(matrix, parts)
+        if explained - before <= tolerance * explained:
+            break
+        before = explained
     return parts
 
 
@@ -49,7 +56,8 @@ def _anchored_parts(factors: Factors) -> np.ndarray:
     return unit_rows(parts.T).T
 
 
-def _improve(matrix: Matrix, parts: np.ndarray) -> np.ndarray:
+def _improve(matrix: Matrix, parts: np.ndarray) -> tuple[np.ndarray, float]:
+    """Better parts, and how much of the squared weights the given ones explain."""
     shared = matrix.rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(parts))
     (width, count), gram = parts.shape, parts.T @ parts
 
@@ -62,7 +70,8 @@ def _improve(matrix: Matrix, parts: np.ndarray) -> np.ndarray:
         sums = matrix.accumulate(add, (count + width) * count).reshape(-1, count)
     finally:
         shared.destroy()
-    return unit_rows(_solve_nonnegative(sums[:count], sums[count:]).T).T
+    explained = 2 * np.sum(parts * sums[count:]) - np.sum(gram * sums[:count])
+    return unit_rows(_solve_nonnegative(sums[:count], sums[count:]).T).T, explained
 
 
 def _solve_nonnegative(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -5,13 +5,17 @@ many slices. Each slice is handled alone and then corrected by a summary of the
 That summary has one row per slice, whatever the table's size.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maltlens.operators.joins import lookup
+from maltlens.operators.sizing import parallelism
 from maltlens.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -36,11 +40,30 @@ def _sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
     """Add the column `name`, counting from `start` without gaps in the given order."""
     sliced = _sort_into_slices(rows, order)
+    return sliced.select(*rows.columns, (_first_of_slice(sliced, start) + F.col("_row")).alias(name))
+
+
+def number_wide_rows(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Like `number_rows` from 0 by one numeric `key`, but the rows are shuffled and not stored.
+
+    The bounds and sizes of the slices come from that column alone.
+    """
+    keyed = rows.withColumn("_key", F.coalesce(F.col(key).cast("double"), F.lit(-math.inf)))
+    slices = 4 * parallelism(rows.sparkSession)
+    bounds = keyed.approxQuantile("_key", [n / slices for n in range(slices)], 0.1 / slices)
+    splits = sorted({-math.inf, 0.0, *bounds, math.inf})
+    sliced = Bucketizer(splits=splits, inputCol="_key", outputCol="_slice").transform(keyed)
+    sliced = sliced.withColumn("_slice", F.col("_slice").cast("int"))
+    within = F.row_number().over(Window.partitionBy("_slice").orderBy(key))
+    return sliced.select(*rows.columns, (_first_of_slice(sliced, -1) + within).alias(name))
+
+
+def _first_of_slice(sliced: DataFrame, start: int) -> Column:
+    """`start` plus the number of rows in all slices before a row's own."""
     sizes = dict(sliced.groupBy("_slice").count().collect())
     earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     firsts = ", ".join(f"{first}L" for first in accumulate(earlier_sizes, initial=start))
-    position = F.get(F.expr(f"array({firsts})"), F.col("_slice")) + F.col("_row")
-    return sliced.select(*rows.columns, position.alias(name))
+    return F.get(F.expr(f"array({firsts})"), F.col("_slice"))
 
 
 def number_within(rows: DataFrame, group: str, order: Order, name: str) -> DataFrame:
@@ -86,3 +109,18 @@ def zip_by_position(
 ) -> DataFrame:
     """Pair the nth rows of two tables, as far as the shorter one goes."""
     return number_rows(left, left_order, name).join(number_rows(right, right_order, name), name)
+
+
+def in_blocks(rows: DataFrame, order: Order, size: Column, limit: int) -> Iterator[pa.Table]:
+    """Stored rows, to be broadcast one block at a time; an empty table is one empty block.
+
+    But for its last row, a block's total `size` is measured to be within `limit`.
+    """
+    total = rows.agg(F.sum(size)).first()[0] or 0
+    if total <= limit:
+        yield rows.toArrow()
+        return
+    placed = materialize(sum_before(rows, order, size, "_offset"))
+    for start in range(0, total, limit):
+        block = placed.where(F.col("_offset").between(start, start + limit - 1))
+        yield block.drop("_offset").toArrow()

@@ -3,24 +3,21 @@
 Terms are hashed into a fixed number of features, so a model's size doesn't grow with the corpus.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltlens.functions.numbers import clamp_score, valid_score
+from maltlens.operators.naive_bayes import classify, count_features
 from maltlens.operators.sizing import spread
-from maltlens.plans.learning.holdout import held_out
+from maltlens.plans.learning.holdout import for_tuning, held_out
 from maltlens.plans.text.tokens import Tokenizer
 from maltlens.sources.scratch import materialize
 
 _FEATURES = 1 << 15
-# The style model has a weight per style and feature. With very many styles, features give way.
-_MOST_STYLE_WEIGHTS = 1 << 24
-_LEAST_FEATURES = 1 << 8
-# Added to every count. Most features are unused, so more than a trace would drown the rare styles.
-_SMOOTHING = 0.02
+# What may be added to every count of the style model.
+_SMOOTHINGS = [0.003, 0.01, 0.03, 0.1, 0.3, 1.0]
 
 
 def _examples(reviews: DataFrame, tokenizer: Tokenizer, target: Column) -> DataFrame:
@@ -32,32 +29,32 @@ def _training(examples: DataFrame) -> DataFrame:
     return examples.where(~F.col("held_out") & F.col("target").isNotNull())
 
 
-def _with_features(examples: DataFrame, size: int) -> DataFrame:
-    hashing = HashingTF(numFeatures=size, binary=True, inputCol="terms", outputCol="features")
-    return hashing.transform(examples)
-
-
 def _report(predicted: DataFrame, prediction: Column, *names: str) -> DataFrame:
     rows = predicted.select("review_id", "held_out", "target", prediction)
     return rows.toDF("review_id", "held_out", *names)
 
 
+def _choose_smoothing(training: DataFrame) -> float:
+    """The smoothing that best predicts one part of the training rows from the others."""
+    counts = count_features(training.where(~for_tuning()), _FEATURES)
+    trials = training.where(for_tuning()).withColumn("smoothing", F.explode(F.lit(_SMOOTHINGS)))
+    right = F.count_if(F.col("predicted") == F.col("target"))
+    hits = dict(classify(trials, counts).groupBy("smoothing").agg(right).collect())
+    return max(_SMOOTHINGS, key=lambda smoothing: hits.get(smoothing, 0))
+
+
 def predict_styles(reviews: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each review's `predicted_style` by multinomial naive Bayes; null with nothing to train on."""
-    names = ("beer_style", "predicted_style")
-    examples = _examples(reviews, tokenizer, F.col("beer_style"))
-    styles = _training(examples).select("target").distinct().count()
-    if styles == 0:
-        return _report(examples, F.lit(None).cast("string"), *names)
-    if styles * _LEAST_FEATURES > _MOST_STYLE_WEIGHTS:
-        raise ValueError(f"{styles} distinct styles are too many to learn; clean beer_style first")
+    """Each review's `predicted_style` by multinomial naive Bayes; null with nothing to train on.
 
-    examples = _with_features(examples, min(_FEATURES, _MOST_STYLE_WEIGHTS // styles))
-    indexer = StringIndexer(inputCol="target", outputCol="label").fit(_training(examples))
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(indexer.transform(_training(examples)))
-    predicted = model.setProbabilityCol("").setRawPredictionCol("").transform(examples)
-    naming = IndexToString(inputCol="prediction", outputCol="style", labels=indexer.labelsArray[0])
-    return _report(naming.transform(predicted), F.col("style"), *names)
+    The features are the same however many styles there are.
+    """
+    indices = F.array_distinct(F.transform("terms", lambda term: F.pmod(F.hash(term), _FEATURES)))
+    examples = _examples(reviews, tokenizer, F.col("beer_style"))
+    examples = examples.withColumn("indices", indices).drop("terms")
+    training = _training(examples)
+    smoothed = examples.withColumn("smoothing", F.lit(_choose_smoothing(training)))
+    predicted = classify(smoothed, count_features(training, _FEATURES))
+    return _report(predicted, F.col("predicted"), "beer_style", "predicted_style")
 
 
 def predict_scores(reviews: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -68,7 +65,8 @@ def predict_scores(reviews: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     if count == 0:
         return _report(examples, F.lit(None).cast("double"), *names)
 
-    examples = _with_features(examples, _FEATURES)
+    hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="terms", outputCol="features")
+    examples = hashing.transform(examples)
     # The penalty is on the mean error, so this gives each term the same prior at any corpus size.
     regression = LinearRegression(
         labelCol="target", regParam=20 / count, standardization=False, maxIter=20, solver="l-bfgs"

@@ -7,3 +7,8 @@ from pyspark.sql import functions as F
 def held_out() -> Column:
     """True for one review id in five. These get predictions but never influence any."""
     return (F.col("review_id") % 5 == 0).alias("held_out")
+
+
+def for_tuning() -> Column:
+    """True for a quarter of the training reviews, on which a model's settings are compared."""
+    return F.pmod("review_id", 5) == 1

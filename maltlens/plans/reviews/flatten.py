@@ -6,23 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltlens.functions import strict_json
+from maltlens.operators.joins import lookup
+from maltlens.operators.ordered import number_rows
 from maltlens.operators.sizing import spread
 from maltlens.sources.scratch import materialize
 from maltlens.sources.snapshots import publish
 
+_FIELDS_PER_TABLE = 500
 
-def _discover_fields(documents: DataFrame) -> dict[str, bool]:
-    """Every field name, and whether all of its values are numbers or null.
 
-    The names become columns, so their number is checked against Spark's limit for a pivot.
+def _discover_fields(documents: DataFrame, fields_per_table: int) -> DataFrame:
+    """Every `field`, whether it `is_numeric` wherever it isn't null, and the `part` that holds it.
+
+    The most common fields are in part 0.
     """
-    limit = int(documents.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     is_numeric = strict_json.token_kind(F.col("token")).isin("number", "null")
     members = documents.select(F.inline(F.arrays_zip("fields", "tokens"))).toDF("field", "token")
-    found = members.groupBy("field").agg(F.bool_and(is_numeric)).orderBy("field").take(limit + 1)
-    if len(found) > limit:
-        raise ValueError(f"the documents have more fields than spark.sql.pivotMaxValues ({limit})")
-    return dict(found)
+    found = members.groupBy("field").agg(
+        F.bool_and(is_numeric).alias("is_numeric"), F.count("*").alias("occurrences")
+    )
+    placed = number_rows(found, [F.desc("occurrences"), "field"], "place")
+    return placed.withColumn("part", F.floor(F.col("place") / fields_per_table)).drop("place")
 
 
 def _column_names(fields: list[str]) -> dict[str, str]:
@@ -42,11 +46,27 @@ def _token_of(field: Column) -> Column:
     return F.get("tokens", (F.array_position("fields", field) - 1).cast("int"))
 
 
-def flatten_documents(lines: DataFrame, output: str) -> DataFrame:
+def _wide_table(documents: DataFrame, is_numeric: dict[str, bool]) -> DataFrame:
+    names = _column_names(list(is_numeric))
+
+    def typed(field: str) -> Column:
+        read = strict_json.number_value if is_numeric[field] else strict_json.text_value
+        return read(F.col(names[field])).alias(names[field], metadata={"field": field})
+
+    tokens = (_token_of(F.lit(field)).alias(names[field]) for field in is_numeric)
+    return documents.select("line_id", *tokens).select("line_id", *map(typed, is_numeric))
+
+
+def flatten_documents(
+    lines: DataFrame, output: str, fields_per_table: int = _FIELDS_PER_TABLE
+) -> DataFrame:
     """Publish the wide table at `output` and return its cells. Other lines are skipped.
 
     In the table, a field with only numbers is a double column and any other is text; the field's
     exact name is in the column's metadata. In the cells, `kind` tells an absent field from a null.
+
+    There may be any number of fields. Those beyond the `fields_per_table` most common continue in
+    the tables `part1`, `part2`... below `output`, keyed by `line_id`; `fields` says where each is.
     """
     members = F.col("members")
     parsed = spread(lines).withColumn("members", strict_json.parse_members(F.col("line")))
@@ -58,19 +78,17 @@ def flatten_documents(lines: DataFrame, output: str) -> DataFrame:
             F.reverse(strict_json.member_tokens(members)).alias("tokens"),
         )
     ).dropna(subset="fields")
-    is_numeric = _discover_fields(documents)
-    names = _column_names(list(is_numeric))
-
-    def typed(field: str) -> Column:
-        read = strict_json.number_value if is_numeric[field] else strict_json.text_value
-        return read(F.col(names[field])).alias(names[field], metadata={"field": field})
-
-    tokens = (_token_of(F.lit(field)).alias(names[field]) for field in is_numeric)
-    publish(documents.select("line_id", *tokens).select("line_id", *map(typed, is_numeric)), output)
+    fields = _discover_fields(documents, fields_per_table)
+    last_part = fields.agg(F.max("part")).first()[0] or 0
+    for part in range(last_part + 1):
+        own = fields.where(F.col("part") == part).select("field", "is_numeric").collect()
+        publish(_wide_table(documents, dict(sorted(own))), f"{output}/part{part}" if part else output)
+    fields = publish(fields, f"{output}/fields")
 
     field, token = F.col("field"), F.col("token")
-    every_field = F.explode(F.lit(list(is_numeric)).cast("array<string>"))
-    cells = documents.withColumn("field", every_field).withColumn("token", _token_of(field))
+    in_parts = documents.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(last_part))))
+    cells = lookup(in_parts, fields.select("part", "field"), "part", "inner")
+    cells = cells.withColumn("token", _token_of(field))
     kind = F.when(F.array_contains("fields", field), strict_json.token_kind(token))
     return cells.select(
         "line_id",

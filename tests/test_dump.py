@@ -1,5 +1,3 @@
-import pytest
-
 from maltlens.plans.reviews import queries
 from maltlens.plans.reviews.dump import load_dump
 from maltlens.plans.reviews.flatten import flatten_documents
@@ -53,12 +51,17 @@ def test_wide_table_has_a_typed_column_for_each_field(spark, tmp_path):
     assert_same_rows(records(wide), [(0, 1.0, '{"c":"d"}', None, "4"), (1, None, None, 2.5, "5")])
 
 
-def test_more_fields_than_a_table_can_have_are_refused(spark, tmp_path):
+def test_more_fields_than_a_table_can_have_continue_in_further_tables(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.pivotMaxValues", "2")
-    lines = frame(session, "review_dump", [(1, "f", '{"a":1,"b":2,"c":3}')])
-    with pytest.raises(ValueError, match="more fields"):
-        flatten_documents(lines, str(tmp_path))
+    lines = frame(session, "review_dump", [(1, "f", '{"a":1,"b":2,"c":3}'), (2, "f", '{"c":4}')])
+    cells = flatten_documents(lines, str(tmp_path), fields_per_table=2)
+    assert_same_rows(records(cells), plain_dump.cells(records(lines)))
+
+    common, rare = (SnapshotTable(spark, f"{tmp_path}/{part}").read() for part in ("", "part1"))
+    assert (common.columns, rare.columns) == (["line_id", "a", "c"], ["line_id", "b"])
+    whole = records(common.join(rare, "line_id"))
+    assert_same_rows(whole, [(1, 1.0, 3.0, 2.0), (2, None, 4.0, None)])
 
 
 def test_merging_the_same_dump_again_changes_no_review(spark, tmp_path):

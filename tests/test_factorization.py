@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from maltlens.operators import factorization
 from maltlens.operators.factorization import truncated_svd
 from maltlens.operators.lanczos import leading_eigenpairs
 from tests.support.plain_model import right_factors, unit
@@ -54,6 +55,35 @@ def test_components_beyond_the_rank_are_dropped(spark):
     assert truncated_svd(sparse_matrix(spark, 0 * copies), 10, 5).rank == 0
 
 
+@pytest.mark.parametrize("shape", [(60, 30), (30, 60)], ids=["tall", "flat"])
+def test_tiny_components_are_resolved_down_to_the_cutoff(spark, shape):
+    random, sigma = np.random.default_rng(7), np.array([1, 0.5, 1e-4, 1e-7, 3e-9, 1e-10])
+    left, right = (np.linalg.qr(random.standard_normal((side, 6))).Q for side in shape)
+    matrix = sparse_matrix(spark, left * sigma @ right.T)
+    factors = truncated_svd(matrix, shape[0], 8)
+    assert factors.sigma == pytest.approx(sigma[:5], rel=1e-5, abs=0)
+    assert abs(factors.project(matrix).to_local(shape[0])) == pytest.approx(abs(left[:, :5]), abs=1e-6)
+
+
+def test_the_factors_of_a_similar_matrix_save_passes(spark, monkeypatch):
+    random = np.random.default_rng(8)
+    before = random.random((500, 400)) * (random.random((500, 400)) < 0.05)
+    after = before + random.random(before.shape) * (random.random(before.shape) < 0.0002)
+    passes = []
+
+    def counted(_, block):
+        passes[-1] += 1
+        return after.T @ (after @ block)
+
+    monkeypatch.setattr(factorization, "_gram_times", counted)
+    for start in (None, right_factors(before, 20)[1]):
+        passes.append(0)
+        options = {"tolerance": 1e-3, "widest_gram": 0, "start": start}
+        factors = truncated_svd(sparse_matrix(spark, after), 500, 20, **options)
+        assert factors.sigma == pytest.approx(right_factors(after, 20)[0], rel=1e-4)
+    assert passes[1] < passes[0]
+
+
 def test_the_textbook_example_of_latent_semantic_indexing(spark):
     # Five terms in six documents, from Manning, Raghavan and Schuetze (2008), example 18.4.
     terms = ("101000", "010000", "110000", "100110", "000101")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from maltlens.operators import naive_bayes, nonnegative
 from maltlens.plans.learning import from_scores, from_text, queries, topics
 from maltlens.plans.learning.holdout import held_out
 from maltlens.plans.reviews.sql import decimal
@@ -44,6 +45,33 @@ def test_styles_are_learned_from_text(sample):
     assert np.mean([row["predicted_style"] == row["beer_style"] for row in tested]) > 0.68
 
 
+@pytest.mark.parametrize("junk", [5_000, 70_000])
+def test_junk_styles_cost_no_accuracy(sample, junk):
+    reviews = sample.tables.read("beer_reviews").select("review_id", "beer_style", "text")
+    # Made-up training reviews, each with a style of its own and a word of its own.
+    name = F.concat(F.lit("junk"), F.col("id").cast("string"))
+    extra = sample.spark.range(junk).select(-5 * F.col("id") - 3, name, F.concat(name, F.lit(FOOTER)))
+    predicted = from_text.predict_styles(reviews.union(extra), Tokenizer.for_lemmas(sample.tables))
+    tested = predicted.where("held_out AND beer_style IS NOT NULL")
+    assert tested.agg(F.avg(F.expr("int(predicted_style = beer_style)"))).first()[0] > 0.68
+
+
+def test_classes_in_several_blocks_give_the_same_predictions(spark):
+    random = np.random.default_rng(0)
+    rows = [(f"style{n % 9}", np.unique(random.integers(0, 8, 4) + n % 9), 0.1) for n in range(200)]
+    examples = frame(spark, "target string, indices array<int>, smoothing double", rows)
+    counts = naive_bayes.count_features(examples, width=16)
+    table = np.full((9, 16), 0.1)
+    for n, (_, indices, _) in enumerate(rows):
+        table[n % 9, indices] += 1
+    likelihoods = np.log(table / table.sum(axis=1, keepdims=True))
+    priors = np.log(np.bincount(np.arange(200) % 9))
+    best = (np.argmax(priors + likelihoods[:, indices].sum(axis=1)) for _, indices, _ in rows)
+    expected = [(row[1].tolist(), f"style{style}") for row, style in zip(rows, best)]
+    predicted = naive_bayes.classify(examples, counts, block_cells=30)
+    assert_same_rows(records(predicted.select("indices", "predicted")), expected)
+
+
 def test_scores_are_learned_from_text(sample):
     assert error_against_the_mean(sample.run(queries.predict_score), "score") < 0.75
 
@@ -110,3 +138,13 @@ def test_topics_recover_planted_flavours(spark, tokenizer):
     for beer_id, mix in mixes.items():
         assert sum(share for share, _ in mix) == pytest.approx(1)
         assert sum(share for share, terms in mix if terms == {*flavours[beer_id % 3].split()}) > 0.9
+
+
+def test_topics_of_the_sample_fit_nearly_as_well_as_any_factors_can(sample):
+    corpus = Corpus.from_tables(sample.tables)
+    weights = corpus.matrix.to_local(corpus.beer_count)
+    parts = nonnegative.fit_parts(corpus.matrix, corpus.beer_count, 10)
+    amounts = nonnegative.mixes(corpus.matrix, parts).to_local(corpus.beer_count)
+    least_error = np.linalg.norm(np.linalg.svdvals(weights)[10:])
+    assert min(parts.min(), amounts.min()) >= 0
+    assert np.linalg.norm(weights - amounts @ parts.T) < 1.02 * least_error

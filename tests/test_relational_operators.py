@@ -70,6 +70,13 @@ def test_rows_are_numbered_across_slices(unsorted):
     assert_same_rows(records(numbered), [(*row, n) for n, row in enumerate(rows[::-1], 5)])
 
 
+def test_wide_rows_are_numbered_by_a_key_with_nulls_and_repeats(sliced_spark):
+    keys = [None, None, -(2**63), -1, *[7] * 50, *range(8, 200), 2**62, 2**62 + 1]
+    shuffled = frame(sliced_spark, "key bigint", [(key,) for key in keys[::-1]])
+    numbered = ordered.number_wide_rows(shuffled, "key", "n")
+    assert_same_rows(records(numbered), [(key, n) for n, key in enumerate(keys)])
+
+
 def test_a_group_that_spans_slices_is_numbered_from_zero(unsorted):
     rows, shuffled = unsorted
     firsts = {"a": 0, "busy": 3, "z": 153}
