@@ -1,22 +1,18 @@
 """Iterative graph jobs. Each step ends in a scratch table, so plans and lineage stay short."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maltlens.operators.blocks import single_batch
 from maltlens.operators.joins import lookup
-from maltlens.sources.scratch import materialize
+from maltlens.sources.scratch import Steps, materialize
 
 _LEAPS_PER_STEP = 4
-_NODES_PER_BLOCK = 25_000
+_HOPS_PER_STEP = 6
 _MOST_STEPS = 500
-_FLOW_SCHEMA = "node bigint, score double, supply double, inflow double"
 
 
 def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -106,74 +102,44 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes, "root": nodes[root], "priority": priorities[root]})
 
 
-def pagerank(
-    nodes: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-5,
-    nodes_per_block: int = _NODES_PER_BLOCK,
-) -> DataFrame:
+def pagerank(nodes: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """`node` and its PageRank `score`. Nodes without targets share their score with all nodes.
 
-    Nodes are dealt into blocks of bounded size. In each step a block settles its inner links
-    against what flows in from other blocks (block Jacobi iteration) and sends on one sum per
-    outside target, so a hub receives one row per block rather than one per link.
+    A step joins the scores to the links, which are partitioned once, and sums the flow by target.
+    Those sums start in each task, so a hub receives one row per task rather than one per link.
 
     Args:
-        nodes: each integer `node` once, with a short array of distinct `targets` that are nodes.
-        tolerance: stop when no node's inflow changes by more than this share of its score.
+        nodes: each `node` once, with a short array of distinct `targets` that are nodes.
+        tolerance: the largest relative error of any score.
     """
-    nodes = materialize(nodes)
-    count = nodes.count()
-    block = F.pmod(F.xxhash64("node"), max(1, math.ceil(count / nodes_per_block))).alias("block")
-
-    def settle(members: pa.Table, supplies: pa.Table) -> pa.Table:
-        supply = supplies.sort_by("node")["supply"].to_numpy()
-        return _settle_block(single_batch(members.sort_by("node")), supply, damping, tolerance)
-
-    supplies = nodes.select(F.col("node").alias("node"), F.lit(1.0).alias("supply"))
-    for _ in range(_MOST_STEPS):
-        members = nodes.select("*", block).groupBy("block")
-        supplied = supplies.select("*", block).groupBy("block")
-        flows = members.cogroup(supplied).applyInArrow(settle, _FLOW_SCHEMA)
-        sums = (F.sum(name).alias(name) for name in ("score", "supply", "inflow"))
-        state = materialize(flows.groupBy("node").agg(*sums))
-
-        # A node's next supply is its inflow plus an even share that keeps the mean supply at 1.
-        # The scores are final once every node was already supplied with about that share.
-        even_share, slack = F.col("supply") - F.col("inflow"), tolerance * F.col("score")
-        total, needed, at_least, at_most = state.agg(
-            F.sum("score"), F.avg(even_share), F.max(even_share - slack), F.min(even_share + slack)
-        ).first()
-        if count == 0 or at_least <= needed <= at_most:
-            return state.select("node", (F.col("score") / F.lit(total)).alias("score"))
-        supplies = state.select("node", (F.col("inflow") + needed).alias("supply"))
+    links = materialize(nodes).repartition("node").sortWithinPartitions("node").persist()
+    steps = Steps(nodes.sparkSession)
+    scores, supply = links.select("node", F.lit(1.0).alias("score")), 1 - damping
+    try:
+        for _ in range(_MOST_STEPS):
+            for _ in range(_HOPS_PER_STEP):
+                scores = _flow(scores, links, damping, supply)
+            scores = steps.store(scores)
+            # The scores before the last hop are exact for these supplies. More supply never lowers
+            # a score, so the spread of the supplies bounds the error of every score.
+            implied = supply + F.col("previous") - F.col("score")
+            total, supply, lowest, highest = scores.agg(
+                F.sum("score"), F.avg(implied), F.min(implied), F.max(implied)
+            ).first()
+            if total is None or highest - lowest <= tolerance * lowest:
+                return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
+    finally:
+        links.unpersist()
     raise RuntimeError(f"PageRank did not converge in {_MOST_STEPS} steps")
 
 
-def _settle_block(
-    members: pa.RecordBatch, supply: np.ndarray, damping: float, tolerance: float
-) -> pa.Table:
-    """Solve score = supply + damping * (inner links) score, and sum the flow that leaves."""
-    nodes, lists = members["node"].to_numpy(), members["targets"]
-    sources, targets = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    share = damping / lists.value_lengths().to_numpy()[sources]
-    slots = np.searchsorted(nodes, targets).clip(max=len(nodes) - 1)
-    inner = nodes[slots] == targets
-    inner_sources, inner_slots, inner_share = sources[inner], slots[inner], share[inner]
-
-    score, arriving = np.zeros(len(nodes)), supply
-    while np.any(arriving > 0.01 * tolerance * score):
-        score = score + arriving
-        arriving = np.bincount(inner_slots, arriving[inner_sources] * inner_share, len(nodes))
-
-    outside, which = np.unique(targets[~inner], return_inverse=True)
-    leaving = np.bincount(which, (score[sources] * share)[~inner], len(outside))
-    nothing = np.zeros(len(outside))
-    return pa.table(
-        {
-            "node": np.concatenate([nodes, outside]),
-            "score": np.concatenate([score, nothing]),
-            "supply": np.concatenate([supply, nothing]),
-            "inflow": np.concatenate([np.zeros(len(nodes)), leaving]),
-        }
+def _flow(scores: DataFrame, links: DataFrame, damping: float, supply: float) -> DataFrame:
+    """Each node's next `score`, its inflow plus the `supply` that all get, and its `previous`."""
+    receivers = F.posexplode(F.array_prepend("targets", F.col("node"))).alias("slot", "receiver")
+    share = F.try_divide(damping * F.col("score"), F.size("targets")).alias("share")
+    flows = scores.join(links, "node").select("score", share, receivers)
+    is_own = F.col("slot") == 0
+    return flows.groupBy(F.col("receiver").alias("node")).agg(
+        F.sum(F.when(is_own, supply).otherwise(F.col("share"))).alias("score"),
+        F.max(F.when(is_own, F.col("score"))).alias("previous"),
     )

@@ -1,12 +1,16 @@
 import random
+import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
+from maltlens.operators import graphs
 from maltlens.operators.graphs import connected_components, follow_chains, pagerank
 from maltlens.plans.catalog import queries
 from maltlens.plans.catalog.sql import SOUND_LINKS
-from tests.support.compare import assert_same_rows, values
+from tests.support.compare import assert_same_rows, plan_of, values
 from tests.support.tables import frame, records
 
 
@@ -17,7 +21,7 @@ def solved_pagerank(targets):
     for node, linked in targets.items():
         receivers = [places[other] for other in linked or places]
         moves[receivers, places[node]] = 1 / len(receivers)
-    scores = np.linalg.solve(np.eye(len(places)) - 0.85 * moves, np.full(len(places), 0.15))
+    scores = np.linalg.lstsq(np.eye(len(places)) - 0.85 * moves, np.full(len(places), 0.15))[0]
     return dict(zip(places, scores / len(places)))
 
 
@@ -48,12 +52,23 @@ def test_components_that_span_tasks_are_joined_up(spark):
     assert sorted(map(sorted, found.values())) == [list(group) for group in groups]
 
 
-def test_pagerank_converges_across_blocks(spark):
+def test_pagerank_around_a_hub_runs_no_python_and_keeps_one_step(spark, monkeypatch):
+    plans, stored, store = [], [], graphs.Steps.store
+
+    def watched(steps, rows):
+        plans.append(plan_of(rows))
+        rows = store(steps, rows)
+        stored.append(Path(urlparse(rows.inputFiles()[0]).path))
+        return rows
+
+    monkeypatch.setattr(graphs.Steps, "store", watched)
     chance = random.Random(4)
     targets = {n: sorted({0, *chance.sample(range(60), 4)} - {n}) for n in range(60)} | {7: []}
     nodes = frame(spark, "node bigint, targets array<bigint>", list(targets.items()))
-    scores = dict(values(records(pagerank(nodes, nodes_per_block=20))))
+    scores = dict(values(records(pagerank(nodes))))
     assert scores == pytest.approx(solved_pagerank(targets), rel=1e-4)
+    assert not re.search("Python|Arrow|Pandas|SinglePartition", "".join(plans))
+    assert [path for path in stored if path.exists()] == stored[-1:] != stored
 
 
 def test_centrality_is_the_fixed_point(dataset):
