@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltlens.functions.keys import KEY_WITHOUT_STYLE, beer_key
-from maltlens.operators.ordered import number_rows, number_within
+from maltlens.operators.ordered import number_wide_rows, number_within
 from maltlens.sources.formats import lossless_csv
 from maltlens.sources.schemas import REVIEW_FIELDS
 from maltlens.sources.snapshots import SnapshotTable
@@ -14,17 +14,18 @@ from maltlens.sources.tables import REVIEW_FORMATS
 def export_csv(reviews: DataFrame, output: str) -> DataFrame:
     """Replace the CSV table at `output` and return it as read back.
 
-    A leading `row_no` counts the rows from 0 in the order of `review_id`.
+    A leading `row_no` counts the rows from 0 in the order of `review_id`. Any CSV reader that is
+    pointed at the folder sees each review once, also after a rerun or a failed run.
     """
-    indexed = number_rows(reviews, ["review_id"], "row_no").select("row_no", *reviews.columns)
+    indexed = number_wide_rows(reviews, "review_id", "row_no").select("row_no", *reviews.columns)
     table = SnapshotTable(reviews.sparkSession, output, lossless_csv(indexed.schema))
-    return table.publish(indexed)
+    return table.export(indexed)
 
 
 def export_json_lines(reviews: DataFrame, output: str) -> DataFrame:
     """Replace the JSON-lines table at `output` with the scraped fields; returns it as read back."""
     table = SnapshotTable(reviews.sparkSession, output, REVIEW_FORMATS["json"])
-    return table.publish(reviews.select(*REVIEW_FIELDS))
+    return table.export(reviews.select(*REVIEW_FIELDS))
 
 
 def bundle_texts(reviews: DataFrame, bundle_size: int = 25) -> DataFrame:

@@ -31,6 +31,29 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder a name that is still free."""
+    system, location = _locate(spark, path)
+    target = _locate(spark, to)[1]
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"could not move {path} to {to}")
+
+
+class OwnPath:
+    """A path that was free when this run claimed it, so that what it then holds is the run's own."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _locate(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(path)
+
+    def remove(self) -> None:
+        """Remove what this run has put there, if anything."""
+        self._system.delete(self._location, True)
+
+
 class TemporaryFolder:
     """A new folder with a random name inside `parent`, removed when the application ends."""
 

@@ -18,9 +18,9 @@ class FileFormat:
     write_options: dict[str, object] = field(default_factory=dict)
     read_options: dict[str, object] = field(default_factory=dict)
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write into a folder that doesn't exist yet."""
-        rows.write.format(self.name).options(**self.write_options).save(path)
+    def write(self, rows: DataFrame, path: str, mode: str = "error") -> None:
+        """Write into a folder that doesn't exist yet, or "append" to one that does."""
+        rows.write.format(self.name).options(**self.write_options).save(path, mode=mode)
 
     def read(self, spark: SparkSession, *paths: str, schema: Schema | None = None) -> DataFrame:
         """Read files or folders. `schema` saves inference where the format declares none."""

@@ -3,22 +3,27 @@
     <table>/00000002-<random>-<tag>/part-...      the files of one version
     <table>/_published/00000002-<random>-<tag>    an empty marker, created after the files
 
-A version without its marker is invisible, so a stopped job leaves the earlier one whole. Nothing
-is renamed or deleted, which suits object stores and lets running readers finish. A table has one
-writer at a time.
+A version without its marker is invisible, so a stopped job leaves the earlier one whole. Publishing
+renames and deletes nothing, which suits object stores and lets running readers finish. A job may
+free versions that it published itself, never those of an earlier run. A table has one writer at a
+time.
 """
 
 import logging
+import re
 import uuid
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from maltlens.sources.files import create_marker, list_names
+from maltlens.sources.files import OwnPath, create_marker, list_names, move
 from maltlens.sources.formats import PARQUET, FileFormat
 
 log = logging.getLogger(__name__)
 
+_VERSION_NAME = re.compile(r"[0-9]{8}-[0-9a-f]{8}-.+")
+
 
 class Version(NamedTuple):
     """One published folder. The writer chooses `tag` to recognise its own work later."""
@@ -35,6 +40,7 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.file_format = file_format
+        self._own: dict[str, tuple[OwnPath, OwnPath]] = {}
 
     def versions(self) -> list[Version]:
         """All published versions, oldest first."""
@@ -57,15 +63,64 @@ class SnapshotTable:
             raise FileNotFoundError(f"nothing is published at {self.path}")
         return default
 
-    def publish(self, rows: DataFrame, tag: str = "data") -> DataFrame:
-        """Make `rows` the table's content and return them as read back."""
-        previous = self.current()
-        name = f"{previous.number + 1 if previous else 1:08d}-{uuid.uuid4().hex[:8]}-{tag}"
-        self.file_format.write(rows, f"{self.path}/{name}")
+    def publish(
+        self,
+        rows: DataFrame,
+        tag: str = "data",
+        supplement: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Make `rows` the table's content and return them as read back.
+
+        Args:
+            supplement: gives further rows of the same version, from those that are stored already.
+        """
+        name = self._next_name(tag)
+        folder = OwnPath(self.spark, f"{self.path}/{name}")
+        marker = OwnPath(self.spark, f"{self.path}/_published/{name}")
+        self.file_format.write(rows, folder.path)
+        if supplement:
+            stored = self.file_format.read(self.spark, folder.path, schema=rows.schema)
+            self.file_format.write(supplement(stored), folder.path, mode="append")
+        create_marker(self.spark, marker.path)
+        self._own[folder.path] = marker, folder
+        log.info("published %s", folder.path)
+        return self.file_format.read(self.spark, folder.path, schema=rows.schema)
+
+    def export(self, rows: DataFrame) -> DataFrame:
+        """`publish` for tools that know no markers: they too see the new version alone.
+
+        The files are written out of sight, in `_unfinished`. Earlier versions, and what a killed
+        run left there, are kept in `_superseded` with `.old` after each file name.
+        """
+        name = self._next_name("data")
+        draft = OwnPath(self.spark, f"{self.path}/_unfinished/{name}")
+        try:
+            self.file_format.write(rows, draft.path)
+            move(self.spark, draft.path, f"{self.path}/{name}")
+        finally:
+            draft.remove()
         create_marker(self.spark, f"{self.path}/_published/{name}")
-        log.info("published %s/%s", self.path, name)
+        for parent in (self.path, f"{self.path}/_unfinished"):
+            for other in list_names(self.spark, parent):
+                if other != name and _VERSION_NAME.fullmatch(other):
+                    self._set_aside(f"{parent}/{other}", f"{self.path}/_superseded/{other}")
         return self.file_format.read(self.spark, f"{self.path}/{name}", schema=rows.schema)
 
+    def free(self, superseded: Iterable[Version]) -> None:
+        """Remove those of the versions that this object has published, markers first."""
+        for version in superseded:
+            for own in self._own.pop(version.path, ()):
+                own.remove()
+
+    def _next_name(self, tag: str) -> str:
+        previous = self.current()
+        return f"{previous.number + 1 if previous else 1:08d}-{uuid.uuid4().hex[:8]}-{tag}"
+
+    def _set_aside(self, folder: str, to: str) -> None:
+        move(self.spark, folder, to)
+        for name in list_names(self.spark, to):
+            move(self.spark, f"{to}/{name}", f"{to}/{name}.old")
+
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` with `rows` and return them as read back."""

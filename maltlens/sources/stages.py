@@ -3,11 +3,12 @@
 import hashlib
 import logging
 from collections.abc import Callable, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maltlens.sources.formats import PARQUET, FileFormat
+from maltlens.sources.formats import PARQUET
 from maltlens.sources.scratch import scratch_folder
 from maltlens.sources.snapshots import SnapshotTable
 
@@ -34,36 +35,54 @@ class Stages:
         self.spark = spark
         self.folder = folder
         self.run_key = run_key
+        self._tables: dict[str, SnapshotTable] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Stages":
         """Stages in scratch space, for work that nobody will resume."""
         return cls(spark, scratch_folder(spark), "temporary")
 
-    @classmethod
-    def last_to_finish(cls, spark: SparkSession, folder: str, name: str) -> "Stages":
-        """The stages of the latest run that got as far as the stage `name`."""
-        version = SnapshotTable(spark, f"{folder}/{name}").current()
-        if version is None:
-            raise FileNotFoundError(f"no run has finished {name} in {folder}")
-        return cls(spark, folder, version.tag)
+    def _table(self, name: str) -> SnapshotTable:
+        return self._tables.setdefault(name, SnapshotTable(self.spark, f"{self.folder}/{name}"))
+
+    def under(self, run_key: str) -> "Stages":
+        """The same tables under another key, for a job that builds them again and again."""
+        stages = copy(self)
+        stages.run_key = run_key
+        return stages
+
+    def free_all_but(self, count: int) -> None:
+        """Of what this job has stored, keep only the latest `count` versions of each stage."""
+        for table in self._tables.values():
+            table.free(table.versions()[:-count])
 
     def is_finished(self, name: str) -> bool:
         """Whether the stage's current content is this run's."""
-        version = SnapshotTable(self.spark, f"{self.folder}/{name}").current()
+        version = self._table(name).current()
         return version is not None and version.tag == self.run_key
 
     def read(self, name: str) -> DataFrame:
         """What this run stored for a stage, even if a later run has replaced it since."""
-        versions = SnapshotTable(self.spark, f"{self.folder}/{name}").versions()
+        versions = self._table(name).versions()
         return PARQUET.read(self.spark, max(v for v in versions if v.tag == self.run_key).path)
 
-    def table(
-        self, name: str, build: Callable[[], DataFrame], file_format: FileFormat = PARQUET
-    ) -> DataFrame:
+    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stage's stored rows. `build` is called only if the stage isn't finished."""
-        table = SnapshotTable(self.spark, f"{self.folder}/{name}", file_format)
         if self.is_finished(name):
             log.info("reusing finished stage %s", name)
-            return table.read()
-        return table.publish(build(), self.run_key)
+            return self.read(name)
+        return self._table(name).publish(build(), self.run_key)
+
+
+class SavedStages(Stages):
+    """The stages of the latest run that got as far as the stage `last`. They are only read."""
+
+    def __init__(self, spark: SparkSession, folder: str, last: str):
+        version = SnapshotTable(spark, f"{folder}/{last}").current()
+        if version is None:
+            raise FileNotFoundError(f"no run has finished {last} in {folder}")
+        super().__init__(spark, folder, version.tag)
+
+    def is_finished(self, name: str) -> bool:
+        """Always, so that no stage is ever built."""
+        return True

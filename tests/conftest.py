@@ -35,8 +35,9 @@ QUICK_START = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = start_session("maltlens-tests", SESSION | QUICK_START)
+def spark(tmp_path_factory):
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch"))}
+    session = start_session("maltlens-tests", SESSION | QUICK_START | shared)
     yield session
     session.stop()
 
