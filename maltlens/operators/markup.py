@@ -10,6 +10,7 @@ to lift and knows the Spark type of the result:
 import re
 from collections.abc import Callable, Iterator, Mapping
 from html import unescape
+from html.entities import html5
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,12 +28,19 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_REFERENCE = re.compile(r"&(?:#[0-9A-Za-z]+;?|(?P<name>[0-9A-Za-z]+[;=]?))")
 # Elements that HTML defines as having no content.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Table elements whose end tags are optional, by the start tag that implies them.
 _IMPLIED_ENDS = {"tr": ("td", "th", "tr"), "td": ("td", "th"), "th": ("td", "th")}
 
 
+def _decode_in_attribute(reference: re.Match) -> str:
+    """A name without `;` stays as it is before `=`, a letter or a digit, as in `&region=CA`."""
+    name = reference["name"]
+    return unescape(reference[0]) if name is None else html5.get(name, reference[0])
+
+
 class _Page:
     """A page as parallel lists. Element `i` holds `texts[i:ends[i]]`; 0 is the page itself."""
 
@@ -65,7 +73,7 @@ class _Page:
     def attribute(self, element: int, name: str) -> str | None:
         for found, *spellings in _ATTRIBUTE.findall(self.attributes[element]):
             if found.lower() == name:
-                return unescape("".join(spellings))
+                return _REFERENCE.sub(_decode_in_attribute, "".join(spellings))
         return None
 
     def select(self, element: int, selector: str) -> Iterator[int]:

@@ -3,10 +3,11 @@ import pytest
 from maltlens.plans.crawl import queries
 from maltlens.plans.crawl.walk import store_crawled_reviews
 from maltlens.sources.snapshots import SnapshotTable, publish
+from tests.support import awkward
 from tests.support.awkward_site import BASE, CAPTURES, LATER
 from tests.support.compare import assert_same_rows
 from tests.support.plain_crawl import PlainSite
-from tests.support.tables import frame, records
+from tests.support.tables import frame, records, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +38,18 @@ def test_crawl_replaces_the_store_keeps_unknown_subscores_and_quarantines(
     flawed = [row for row in quarantine if row["page_url"] == f"{BASE}/beer/1/{LATER}25"]
     reasons = [row["reason"] for row in sorted(flawed, key=lambda row: row["block_no"])]
     assert reasons == ["bad_score"] * 4 + ["bad_subscores"] * 4 + ["bad_score", "no_body"]
+
+
+def test_links_with_parameters_named_like_entities_are_followed(spark, tmp_path):
+    # Made-up pages of a site with one state.
+    region, listing = "/directory/?c=US&region=CA&section=2", "/list/?state=CA&copy=1&page=1"
+    pages = {
+        "/home/": f'<div class="break"><a href="{region}">California</a></div>',
+        region: '<table><table><a href="/list/?state=CA&copy=1&amp;page=1">Breweries (1)</a>',
+        listing: "<table><tr><tr><tr><tr></table>",
+    }
+    captures = [
+        (n, BASE + path, awkward.at(n), 200, html) for n, (path, html) in enumerate(pages.items())
+    ]
+    reached = queries.follow_listing_pages(spark, write_tables(tmp_path, site_pages=captures))
+    assert_same_rows(records(reached), [("California", BASE + listing, 0, None)])

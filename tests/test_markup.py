@@ -37,3 +37,9 @@ def test_cells_and_rows_end_without_their_end_tags(spark):
     page = "<table><tr><td>a<td>b<b>c</b><tr><td><table><tr><td>d</table>e<td>cut <a hre"
     cells = [[["a"], ["b", "c"]], [["d", "e"], ["d"], ["cut "]], [["d"]]]
     assert read(spark, every("tr", every("td", TEXT_NODES)), [page, ""]) == [cells, []]
+
+
+def test_query_strings_in_links_are_not_taken_for_references(spark):
+    written = "/d/?c=US&region=CA&section=2&copy=1&amp;a=&#38;&notit;&lt;b&gt &amp"
+    decoded = "/d/?c=US&region=CA&section=2&copy=1&a=&&notit;<b> &"
+    assert read(spark, every("a", attribute("href")), [f'<a href="{written}">']) == [[decoded]]
