@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltlens.operators.sizing import fits_broadcast, parallelism
+from maltlens.sources.scratch import materialize
 
 _ROWS_PER_SPLIT = 500
 # A key is busy if its rows alone exceed one part in this many of an average task's.
@@ -14,7 +15,11 @@ _STREAM_SPLITS = 16
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    costly_facts: bool = False,
 ) -> DataFrame:
     """Join `facts`, which may be skewed on the keys, to a `dimension` with few rows per key.
 
@@ -25,12 +30,14 @@ def lookup(
 
     Args:
         how: "inner", "left", "left_semi" or "left_anti".
+        costly_facts: the facts cost more to compute twice than to store, should they be read ahead.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(dimension, keys, how)
     busy = None
     if not facts.isStreaming:
+        facts = materialize(facts) if costly_facts else facts
         counted = _busy_keys(facts.groupBy(keys).count())
         found = counted.toArrow()
         if len(found) == 0:
@@ -41,15 +48,24 @@ def lookup(
 
 
 def gather_by_key(
-    facts: DataFrame, dimension: DataFrame, key: str, key_counts: DataFrame
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    key_counts: DataFrame,
+    identity: Sequence[str] = (),
 ) -> DataFrame:
     """Inner join that leaves the facts of a key, or of one split of a busy key, in one partition.
 
+    If the dimension fits a broadcast, the facts without a partner are dropped before they move.
+
     Args:
         dimension: narrow rows. Each task hashes its share of them, so the facts are never sorted.
         key_counts: the keys and their `count` of facts. It steers the balance, never the result.
+        identity: columns that tell facts apart, to split them by instead of by the whole row.
     """
-    salted, repeated = _salt(facts, dimension, [key], _busy_keys(key_counts))
+    if fits_broadcast(dimension):
+        facts = facts.join(F.broadcast(dimension), key, "left_semi")
+    salted, repeated = _salt(facts, dimension, [key], _busy_keys(key_counts), identity)
     return salted.join(repeated.hint("shuffle_hash"), [key, "_salt"]).drop("_salt")
 
 
@@ -74,13 +90,18 @@ def _with_splits(rows: DataFrame, keys: list[str], busy: DataFrame | None) -> Da
 
 
 def _salt(
-    facts: DataFrame, dimension: DataFrame, keys: list[str], busy: DataFrame | None
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: list[str],
+    busy: DataFrame | None,
+    identity: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Add `_salt`: each fact goes to one of its key's splits, and each dimension row to all.
 
     The salt is a hash of the row, not a random number, so a retried task sends rows the same way.
     """
-    row_hash = F.xxhash64(*(name for name, sql_type in facts.dtypes if "map<" not in sql_type))
+    hashable = [name for name, sql_type in facts.dtypes if "map<" not in sql_type]
+    row_hash = F.xxhash64(*(identity or hashable))
     # Declared non-null, or the join would hash every row a second time just to test for null.
     own_salt = F.coalesce(F.pmod(row_hash, "_splits"), F.lit(0))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_splits").cast("long") - 1))

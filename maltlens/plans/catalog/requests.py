@@ -23,13 +23,14 @@ def results_pages(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     An id that is null or not in the catalog keeps its slot, with `found` false.
     """
     links = catalog.select("beer_id", *SIMILAR_IDS)
-    asked = lookup(requests.select("request_id", "beer_id").distinct(), links, "beer_id")
+    distinct = requests.select("request_id", "beer_id").distinct()
+    asked = lookup(distinct, links, "beer_id", costly_facts=True)
     slots = asked.select(
         "request_id", F.posexplode(F.array("beer_id", *SIMILAR_IDS)).alias("slot", "beer_id")
     ).where((F.col("slot") == 0) | F.col("beer_id").isNotNull())
     shown = (F.make_valid_utf8(name).alias(name) for name in PAGE_FIELDS)
     details = catalog.select("beer_id", F.lit(True).alias("found"), *shown)
-    pages = lookup(slots, details, "beer_id").fillna(False, "found")
+    pages = lookup(slots, details, "beer_id", costly_facts=True).fillna(False, "found")
     return pages.select("request_id", "slot", "beer_id", "found", *PAGE_FIELDS)
 
 

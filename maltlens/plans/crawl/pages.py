@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from maltlens.operators.markup import read_markup
 from maltlens.operators.ranking import top_k
-from maltlens.operators.sizing import spread
+from maltlens.operators.sizing import fits_broadcast, spread
 from maltlens.plans.crawl import site
 
 
@@ -33,7 +33,9 @@ def latest_pages(captures: DataFrame) -> DataFrame:
 def read_pages(captures: DataFrame, *parts: str, versions: int = 1) -> DataFrame:
     """The named `site.PARTS` of the current pages of the kinds that have them.
 
-    Other kinds are filtered out at the scan, and superseded captures are never parsed.
+    Other kinds are filtered out at the scan, and pages are parsed where they lie. If the list of
+    current captures fits a broadcast, the others are never parsed; otherwise only the lifted parts
+    are shuffled to find the current ones.
 
     Args:
         versions: how many usable captures of each URL to read; `age` is 1 for the newest.
@@ -42,7 +44,12 @@ def read_pages(captures: DataFrame, *parts: str, versions: int = 1) -> DataFrame
     url = F.col("url")
     kinds = sorted({kind for kind, _ in wanted.values()})
     usable = captures.where(is_usable() & reduce(or_, (site.has_kind(url, k) for k in kinds)))
-    newest = top_k(usable, ["url"], [F.desc("fetched_at"), F.desc("capture_id")], versions, "age")
-    kind = site.page_kind(url).alias("kind")
-    current = newest.select(url, kind, "age", "fetched_at", "capture_id", "html")
-    return read_markup(spread(current), wanted)
+    pages = usable.select(url, site.page_kind(url).alias("kind"), "fetched_at", "capture_id", "html")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return top_k(rows, ["url"], [F.desc("fetched_at"), F.desc("capture_id")], versions, "age")
+
+    ages = newest(pages.drop("html")).select("capture_id", "age")
+    if fits_broadcast(ages):
+        return read_markup(spread(pages).join(F.broadcast(ages), "capture_id"), wanted)
+    return newest(read_markup(spread(pages), wanted))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltlens.functions.keys import digest
-from maltlens.operators.joins import lookup
 from maltlens.operators.ranking import keep_last
 from maltlens.plans.reviews.dump import accepted_lines, parse_dump, rejected_lines
 from maltlens.sources.schemas import BEER_KEY
@@ -15,38 +14,43 @@ from maltlens.sources.snapshots import SnapshotTable, publish
 REFRESHED = ("avg_rating", "num_ratings", "ba_score")
 
 
-def merge_reviews(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The store after the merge, with each row's `action`: kept, matched or inserted.
+def _with_identity(reviews: DataFrame) -> DataFrame:
+    """The site gives reviews no id, so reviews of the same beer with the same text are the same."""
+    return reviews.withColumn("identity", digest(*BEER_KEY, "text"))
 
-    The site gives reviews no id, so reviews of the same beer with the same text are the same. Of
-    several incoming ones, the highest `line_id` counts. They are matched by digest, so while the
-    changes fit a broadcast no stored text is shuffled.
-    """
-    identity = digest(*BEER_KEY, "text")
-    stored = stored.drop("line_id", "action").withColumn("identity", identity)
-    incoming = incoming.drop("doc_id").withColumn("identity", identity)
-    latest = materialize(keep_last(incoming, ["identity"], ["line_id"]))
 
+def refresh_reviews(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The stored reviews with what `latest` changes, and each one's `action`: kept or matched.
+
+    Each stored text is hashed once, and while the changes fit a broadcast none is shuffled. Beyond
+    that, adaptive execution splits the partition of a review with very many copies.
+    """
     changes = latest.select("identity", "line_id", F.struct(*REFRESHED).alias("new"))
     is_matched = F.col("line_id").isNotNull()
     refreshed = {
         name: F.when(is_matched, F.col("new")[name]).otherwise(F.col(name)) for name in REFRESHED
     }
-    existing = lookup(stored, changes, "identity").withColumns(
-        {**refreshed, "action": F.when(is_matched, "matched").otherwise("kept")}
-    )
-    unseen = latest.join(stored.select("identity").distinct(), "identity", "left_anti")
-    inserted = unseen.withColumn("action", F.lit("inserted"))
-    return existing.unionByName(inserted, allowMissingColumns=True).drop("identity", "new")
+    matched = _with_identity(stored.drop("line_id", "action")).join(changes, "identity", "left")
+    action = F.when(is_matched, "matched").otherwise("kept")
+    return matched.withColumns({**refreshed, "action": action}).drop("identity", "new")
 
 
 def merge_dump(initial: DataFrame, lines: DataFrame, output: str, tag: str = "merge") -> DataFrame:
     """Merge dump lines into the table `reviews` in `output` and return it as read back.
 
-    The table starts as `initial` if it doesn't exist yet. Lines that are faulty or have no text to
-    match by go to the table `quarantine`.
+    The table starts as `initial` if it doesn't exist yet. Of several lines for one review, the
+    highest `line_id` counts; if no stored review matches, its `action` is inserted. Lines that are
+    faulty or have no text to match by go to the table `quarantine`.
     """
     store = SnapshotTable(initial.sparkSession, f"{output}/reviews")
     parsed = parse_dump(lines, require_text=True)
     publish(rejected_lines(parsed), f"{output}/quarantine")
-    return store.publish(merge_reviews(store.read(default=initial), accepted_lines(parsed)), tag)
+    incoming = _with_identity(accepted_lines(parsed).drop("doc_id"))
+    latest = materialize(keep_last(incoming, ["identity"], ["line_id"]))
+
+    def unmatched(written: DataFrame) -> DataFrame:
+        unseen = latest.join(written.select("line_id").distinct(), "line_id", "left_anti")
+        inserted = unseen.drop("identity").withColumn("action", F.lit("inserted"))
+        return written.limit(0).unionByName(inserted, allowMissingColumns=True)
+
+    return store.publish(refresh_reviews(store.read(default=initial), latest), tag, unmatched)

@@ -47,7 +47,8 @@ def gather_texts(reviews: DataFrame, beers: DataFrame) -> DataFrame:
     identity = [name for name in ("review_id",) if name in reviews.columns]
     texts = reviews.where(F.col("text") != "").select(key, "text", *identity)
     sizes = beers.select("beer", F.col("review_count").alias("count"))
-    return gather_by_key(texts, beers.select("beer", "beer_id"), "beer", sizes).drop("beer")
+    ids = beers.select("beer", "beer_id")
+    return gather_by_key(texts, ids, "beer", sizes, identity).drop("beer")
 
 
 def count_terms(reviews: DataFrame, beers: DataFrame, tokenizer: Tokenizer) -> DataFrame:

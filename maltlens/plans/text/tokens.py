@@ -35,6 +35,7 @@ PLURAL_ENDINGS = (
 )
 # The numerals from 0 up to this one, exclusive, say nothing about taste.
 SMALL_NUMERALS = 100
+_MOST_LITERALS = 2_000
 
 
 def with_small_numerals(stop_words: DataFrame) -> DataFrame:
@@ -82,12 +83,14 @@ class Tokenizer:
         ascii_only: also drop every word with a character outside ASCII.
         broadcast_bytes: largest stored size of word lists that are broadcast. It doesn't follow the
             session's threshold, because the alternative shuffles every word of every text.
+        only_drops: no rule replaces a word by another.
     """
 
     rules: DataFrame
     footer_words: int = FOOTER_WORDS
     ascii_only: bool = False
     broadcast_bytes: int = 16 << 20
+    only_drops: bool = False
 
     @classmethod
     def from_lists(cls, ignored: DataFrame, base_forms: DataFrame | None = None) -> "Tokenizer":
@@ -95,7 +98,7 @@ class Tokenizer:
         rules = ignored.select("word", F.lit(None).cast("string").alias("term")).distinct()
         if base_forms is not None:
             rules = rules.unionByName(base_forms.join(ignored, "word", "left_anti"))
-        return cls(rules)
+        return cls(rules, only_drops=base_forms is None)
 
     @classmethod
     def for_words(cls, tables: Tables) -> "Tokenizer":
@@ -122,7 +125,8 @@ class Tokenizer:
         """Rules for `texts` that pass each term through `stem`, called once per distinct word."""
         kept = self.occurrences(texts.select("text")).distinct()
         stems = materialize(kept.withColumn("term", F.udf(stem, "string", useArrow=True)("term")))
-        return replace(self, rules=self.rules.where(F.isnull("term")).unionByName(stems))
+        rules = self.rules.where(F.isnull("term")).unionByName(stems)
+        return replace(self, rules=rules, only_drops=False)
 
     @property
     def _can_broadcast(self) -> bool:
@@ -153,13 +157,17 @@ class Tokenizer:
     def term_lists(self, texts: DataFrame) -> DataFrame:
         """Replace `text` by `terms`, an array in the text's order. The rows must be distinct.
 
-        Spark has no constant-time lookup inside an array. Rules that fit a broadcast are therefore
-        applied to whole Arrow batches, which needs no shuffle; otherwise the words are joined to
-        the rules and put back in order.
+        A short list of words to drop is a set in the plan. Spark has no constant-time map for use
+        inside an array, so other rules that fit a broadcast are applied to whole Arrow batches,
+        which needs no shuffle; otherwise the words are joined to the rules and put back in order.
         """
         others = texts.drop("text").columns
         words = self._split(texts)
         if self._can_broadcast:
+            dropped = self.rules.take(_MOST_LITERALS) if self.only_drops else []
+            if 0 < len(dropped) < _MOST_LITERALS:
+                terms = F.filter("words", lambda word: ~word.isin([rule.word for rule in dropped]))
+                return words.select(*others, terms.alias("terms"))
             return self._rewrite_in_place(words.withColumnRenamed("words", "terms"))
         placed = words.select(*others, F.posexplode_outer("words").alias("_place", "word"))
         terms = self._apply_rules(placed)

@@ -4,9 +4,12 @@ import re
 
 from pyspark.sql import functions as F
 
+from maltlens.plans.crawl import pages
 from maltlens.plans.crawl.queries import extract_beers
-from maltlens.plans.reviews.beers import beer_stats
+from maltlens.plans.reviews.beers import beer_stats, number_eligible
+from maltlens.plans.reviews.merge import refresh_reviews
 from maltlens.plans.text.documents import count_terms, gather_texts, list_beers
+from maltlens.plans.text.queries import review_words
 from maltlens.plans.text.tokens import Tokenizer
 from maltlens.sources.schemas import BEER_KEY
 from tests.support.compare import plan_of
@@ -39,6 +42,39 @@ def test_pages_are_filtered_at_the_scan_and_parsed_once(sample):
     assert plan_of(beers).count("MapInArrow") == 1
 
 
+def below_the_last_exchange(plan):
+    """The part of a single chain of operators that runs before any row moves."""
+    return plan.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_raw_pages_are_parsed_before_anything_is_shuffled(sample, handmade, monkeypatch):
+    # Only files too small to occupy the cores are dealt out before parsing.
+    monkeypatch.setattr(pages, "spread", lambda rows: rows)
+    large = plan_of(pages.read_pages(handmade.tables.read("site_pages"), "beer_rows"))
+    assert "MapInArrow" in below_the_last_exchange(large)
+    small = plan_of(pages.read_pages(sample.tables.read("site_pages"), "beer_rows"), "formatted")
+    assert not re.search(r"Exchange\nInput .*html", small)
+
+
+def test_the_text_of_other_beers_is_dropped_before_the_shuffle_and_never_hashed(sample):
+    reviews = sample.tables.read("beer_reviews")
+    plan = plan_of(gather_texts(reviews, number_eligible(beer_stats(reviews))))
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi") < plan.index("FileScan")
+    assert not re.search(r"xxhash64\([^)]*text", plan)
+
+
+def test_a_merge_hashes_each_stored_text_once(handmade):
+    stored = handmade.tables.read("beer_reviews")
+    latest = stored.withColumns({"identity": F.unhex("text"), "line_id": F.col("review_id")})
+    assert plan_of(refresh_reviews(stored, latest)).count("sha2(") == 1
+
+
+def test_stop_words_are_dropped_in_the_jvm(sample):
+    plan = plan_of(review_words(sample.spark, sample.folder))
+    assert plan.count("regexp_extract_all") == 1
+    assert not re.search("Python|Arrow", plan)
+
+
 def test_the_copies_of_one_review_are_split_between_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
