@@ -10,24 +10,28 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from maltlens.plans.catalog.ids import assign_stable_ids
+from maltlens.plans.catalog.requests import results_pages
 from maltlens.plans.catalog.store import publish_updates
 from maltlens.plans.crawl.walk import store_crawled_reviews, store_frontier
-from maltlens.plans.recommend import jobs
+from maltlens.plans.latent.model import LatentModel
+from maltlens.plans.recommend import evaluation, jobs, newcomers, similarity
 from maltlens.plans.reviews.dump import load_dump
 from maltlens.plans.reviews.export import export_csv, export_json_lines
 from maltlens.plans.reviews.flatten import flatten_documents
 from maltlens.plans.reviews.merge import merge_dump
 from maltlens.plans.reviews.quality import validate_fields
+from maltlens.plans.search.suggestions import for_each_search, site_suggestions
+from maltlens.plans.serving import from_catalog, from_model
 from maltlens.plans.text.documents import build_documents
 from maltlens.plans.text.tokens import Tokenizer
 from maltlens.session import start_session
-from maltlens.settings import ModelSettings
+from maltlens.settings import OVERVIEW, ModelSettings
 from maltlens.sources.snapshots import publish
 from maltlens.sources.tables import Tables
 from maltlens.streaming import latent_model, reviews, site
 from maltlens.streaming.live_table import StreamJob
 
-_SUBJECTS = ("crawl", "reviews", "text", "latent", "recommend", "catalog", "search", "learning")
+_SUBJECTS = "crawl reviews text latent recommend serving catalog search learning".split()
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,8 @@ class Jobs:
     settings: ModelSettings
     file_format: str
     horizon: str | None
+    beer_id: int | None
+    count: int
 
     def crawl_to_store(self) -> DataFrame:
         """Replace the review store with the reviews on site_pages."""
@@ -92,6 +98,68 @@ class Jobs:
             self.tables, self.output, self.settings, self.file_format
         )
 
+    def documents_to_recommendations(self) -> DataFrame:
+        """Fit the model to the saved beer_documents and publish the serving table."""
+        saved = self.tables.read("beer_documents")
+        return jobs.counts_to_recommendations(saved, saved, self.output, self.settings)
+
+    def counts_to_recommendations(self) -> DataFrame:
+        """Fit the model to term_counts and beer_stats, the outputs of those two streams."""
+        spark, path = self.tables.spark, self.tables.path
+        counts = reviews.term_count_table(spark, path("term_counts")).read().select("*", "beer.*")
+        stats = reviews.beer_stats_table(spark, path("beer_stats")).read()
+        return jobs.counts_to_recommendations(counts, stats, self.output, self.settings)
+
+    def evaluate(self) -> DataFrame:
+        """Measure the model against a popularity list on a held-out fifth of beer_reviews."""
+        stored = self.tables.read("beer_reviews")
+        return evaluation.evaluate(stored, self._tokenizer(), self.output, self.settings)
+
+    def compare_catalogs(self) -> DataFrame:
+        """Show what replacing beer_catalog with new_catalog would change."""
+        served, new = map(self.tables.read, ("beer_catalog", "new_catalog"))
+        return publish(evaluation.catalog_changes(served, new), self.output)
+
+    def suggest(self) -> DataFrame:
+        """Answer search_queries with suggestions from beer_catalog."""
+        searches, catalog = map(self.tables.read, ("search_queries", "beer_catalog"))
+        return publish(for_each_search(site_suggestions, searches, catalog), self.output)
+
+    def results(self) -> DataFrame:
+        """Answer result_requests with results pages from beer_catalog."""
+        requests, catalog = map(self.tables.read, ("result_requests", "beer_catalog"))
+        return publish(results_pages(requests, catalog), self.output)
+
+    def search_to_results(self) -> DataFrame:
+        """Take search_queries through their suggestions to results pages from beer_catalog."""
+        searches, catalog = map(self.tables.read, ("search_queries", "beer_catalog"))
+        return publish(from_catalog.search_to_results(searches, catalog), self.output)
+
+    def taste_search(self) -> DataFrame:
+        """Answer taste_queries from the saved model."""
+        tastes = self.tables.read("taste_queries")
+        return publish(newcomers.for_tastes(self._model(), tastes, self._tokenizer()), self.output)
+
+    def rank_beers(self) -> DataFrame:
+        """Rank the saved model's beers against --beer-id, or else against the most reviewed."""
+        model = self._model()
+        probe = similarity.most_reviewed(model) if self.beer_id is None else self.beer_id
+        ranked = similarity.rank_against(model.overview(OVERVIEW.components), probe)
+        return publish(ranked, self.output)
+
+    def recommend(self) -> DataFrame:
+        """Answer taste_queries, result_requests and the authors of beer_reviews from the model."""
+        asked = *map(self.tables.read, ("taste_queries", "beer_reviews")), self._requested()
+        return publish(from_model.recommend(self._model(), self._tokenizer(), *asked), self.output)
+
+    def inspect_beers(self) -> DataFrame:
+        """Look up --count beers from --beer-id, or else those of result_requests, in the model."""
+        if self.beer_id is None:
+            found = from_model.inspect_requested(self._model(), self._requested())
+        else:
+            found = from_model.inspect_range(self._model(), self.beer_id, self.count)
+        return publish(found, self.output)
+
     def assign_ids(self) -> DataFrame:
         """Give each beer of beer_reviews a lasting id, keeping those of beer_catalog."""
         stored, catalog = self.tables.read("beer_reviews"), self.tables.read("beer_catalog")
@@ -149,6 +217,13 @@ class Jobs:
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.for_lemmas(self.tables)
 
+    def _model(self) -> LatentModel:
+        return LatentModel.load(self.tables.spark, self.tables.path("model"))
+
+    def _requested(self) -> DataFrame:
+        requests, catalog = map(self.tables.read, ("result_requests", "beer_catalog"))
+        return from_model.requested_beers(requests, catalog)
+
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of every `queries` module, by name."""
@@ -178,7 +253,7 @@ def _job_options() -> argparse.ArgumentParser:
         default=[],
         type=_table_location,
         metavar="NAME=PATH",
-        help="another place for one input table; may be repeated",
+        help="another place for one input table, or that of the saved model; may be repeated",
     )
     options.add_argument("--output", required=True, help="folder for the job's tables")
     options.add_argument(
@@ -191,6 +266,9 @@ def _job_options() -> argparse.ArgumentParser:
     for setting in fields(ModelSettings):
         flag = f"--{setting.name.replace('_', '-')}"
         model.add_argument(flag, type=setting.type, default=setting.default, help="%(default)s")
+    lookups = options.add_argument_group("lookups in a saved model")
+    lookups.add_argument("--beer-id", type=int, help="a beer's id, which is its position from 0")
+    lookups.add_argument("--count", type=int, default=1, help="how many beers from that one on")
     streams = options.add_argument_group("streams")
     streams.add_argument("--every", help='keep running, with a batch every so often: "1 minute"')
     streams.add_argument("--files-per-batch", type=int, help="most input files in one batch")
@@ -226,7 +304,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     tables = Tables(spark, options.data, options.files_per_batch, **dict(options.table))
     settings = ModelSettings(*(getattr(options, setting.name) for setting in fields(ModelSettings)))
-    outcome = options.job(Jobs(tables, options.output, settings, options.format, options.horizon))
+    choices = options.format, options.horizon, options.beer_id, options.count
+    outcome = options.job(Jobs(tables, options.output, settings, *choices))
     if isinstance(outcome, StreamJob) and options.every:
         outcome.start(processingTime=options.every).awaitTermination()
     elif isinstance(outcome, StreamJob):

@@ -1,5 +1,8 @@
 """Arithmetic on `array<double>` columns."""
 
+import json
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +10,11 @@ from pyspark.sql import functions as F
 ZERO_LENGTH = 1e-9
 
 
+def constant(values: np.ndarray, sql_type: str = "double") -> Column:
+    """An array literal. Sent as one text, since `lit` would take a call for each element."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), f"array<{sql_type}>")
+
+
 def dot(left: Column, right: Column) -> Column:
     """The dot product of two vectors of the same size."""
     products = F.zip_with(left, right, lambda a, b: a * b)

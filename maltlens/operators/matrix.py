@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from maltlens.functions.vectors import constant
 from maltlens.operators.blocks import SparseBlock, single_batch, to_dense, to_lists
 from maltlens.operators.sizing import parallelism
 
@@ -71,6 +72,12 @@ class Matrix:
         schema = StructType([self.rows.schema["id"]]).add("values", ArrayType(DoubleType()))
         return Matrix(self.rows.mapInArrow(multiply, schema), right.shape[1])
 
+    def scale_columns(self, factors: np.ndarray) -> "Matrix":
+        """The leading columns of dense rows, one for each of the `factors`, times that factor."""
+        leading = F.slice("values", 1, len(factors))
+        scaled = F.zip_with(leading, constant(factors), lambda value, factor: value * factor)
+        return Matrix(self.rows.withColumn("values", scaled), len(factors))
+
     def to_local(self, height: int) -> np.ndarray:
         """The matrix in NumPy. Only for ids from 0 to a `height` that is known to be bounded."""
         batch = single_batch(self.rows.toArrow())

@@ -1,6 +1,6 @@
 """Latent semantic analysis: the weights A factored as P S Q', with a row of P per beer."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from maltlens.operators.blocks import to_lists
 from maltlens.operators.factorization import Factors, truncated_svd
 from maltlens.operators.matrix import Matrix
-from maltlens.plans.text.corpus import Corpus, weight_rows
+from maltlens.plans.text.corpus import Corpus, renumbering, weight_rows
 from maltlens.plans.text.tokens import Tokenizer
 from maltlens.settings import PRODUCTION, ModelSettings
 from maltlens.sources.scratch import materialize
-from maltlens.sources.stages import Stages
+from maltlens.sources.stages import SavedStages, Stages
 from maltlens.sources.tables import Tables
 
+# Refining earlier factors stops at this residual, and sums a Gram matrix only if it is this narrow.
+_REFINING = {"tolerance": 1e-3, "widest_gram": 1024}
+
 
 def usable_rank(requested: int, beer_count: int) -> int:
     """At most half as many components as beers.
@@ -49,7 +52,7 @@ def _read_factors(stages: Stages) -> Factors:
 
 def read_beer_vector(spark: SparkSession, folder: str, beer_id: int) -> DataFrame:
     """One beer's coordinates in the model stored in `folder`: `component` and `value`."""
-    vectors = Stages.last_to_finish(spark, folder, "beer_factors").read("beer_factors")
+    vectors = SavedStages(spark, folder, "beer_factors").read("beer_factors")
     chosen = vectors.where(F.col("id") == beer_id)
     return chosen.select(F.posexplode("values").alias("component", "value"))
 
@@ -64,9 +67,16 @@ class LatentSpace:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LatentSpace":
         """Read the last model that `LatentModel.save` stored completely in `folder`."""
-        stages = Stages.last_to_finish(spark, folder, "term_factors")
+        stages = SavedStages(spark, folder, "term_factors")
         return cls(stages.read("vocabulary"), _read_factors(stages))
 
+    def loadings_over(self, vocabulary: DataFrame) -> np.ndarray:
+        """Q with a row for each term of another vocabulary; zeros for the terms that are new."""
+        places = renumbering(self.vocabulary, vocabulary)
+        loadings = np.zeros((vocabulary.count(), self.factors.rank))
+        loadings[places[places >= 0]] = self.factors.right[places >= 0]
+        return loadings
+
     def fold_in(self, counts: DataFrame, document: str) -> Matrix:
         """Unscaled coordinates of bags of terms; none for a bag without a weighted term.
 
@@ -84,9 +94,21 @@ class LatentSpace:
 
 @dataclass(frozen=True)
 class LatentModel:
-    """The factorization of a corpus. Its parts are computed when they are first asked for."""
+    """The factorization of a corpus. Its parts are computed when they are first asked for.
+
+    Attributes:
+        earlier: the space of a similar corpus, to refine in a few passes instead of starting anew.
+    """
 
     corpus: Corpus
+    earlier: LatentSpace | None = None
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, last: str = "beer_factors") -> "LatentModel":
+        """The latest model in `folder` whose run stored the stage `last`. Using it writes nothing."""
+        stages = SavedStages(spark, folder, last)
+        settings = ModelSettings(**stages.read("spectrum").schema["sigma"].metadata)
+        return cls(Corpus(stages.read("beers"), None, settings, stages))
 
     @classmethod
     def from_tables(cls, tables: Tables, settings: ModelSettings = PRODUCTION) -> "LatentModel":
@@ -100,7 +122,10 @@ class LatentModel:
         if stages.is_finished("term_factors"):
             return _read_factors(stages)
         rank = usable_rank(corpus.settings.components, corpus.beer_count)
-        return truncated_svd(corpus.matrix, corpus.beer_count, rank)
+        if self.earlier is None or self.earlier.factors.rank == 0:
+            return truncated_svd(corpus.matrix, corpus.beer_count, rank)
+        start = self.earlier.loadings_over(corpus.vocabulary)
+        return truncated_svd(corpus.matrix, corpus.beer_count, rank, start=start, **_REFINING)
 
     @property
     def space(self) -> LatentSpace:
@@ -110,10 +135,10 @@ class LatentModel:
     @cached_property
     def beer_vectors(self) -> Matrix:
         """P, stored. Unscaled, so that every component counts equally in a cosine."""
-        rows = self.corpus.stages.table(
-            "beer_factors", lambda: self.factors.project(self.corpus.matrix).rows
-        )
-        return Matrix(rows, self.factors.rank)
+        return Matrix(self.corpus.stages.table("beer_factors", self._project), self.factors.rank)
+
+    def _project(self) -> DataFrame:
+        return self.factors.project(self.corpus.matrix).rows
 
     @cached_property
     def scaled_vectors(self) -> Matrix:
@@ -121,9 +146,20 @@ class LatentModel:
         projected = self.factors.project(self.corpus.matrix, scaled=True)
         return Matrix(materialize(projected.rows), projected.width)
 
+    def overview(self, components: int) -> Matrix:
+        """The `scaled_vectors` of a model with only the leading components, from the stored P."""
+        return self.beer_vectors.scale_columns(self.factors.sigma[:components])
+
+    def as_compared(self, vectors: Matrix) -> Matrix:
+        """Unscaled coordinates under the scaling that the settings ask for in cosines."""
+        is_scaled = self.corpus.settings.scaling == "sigma"
+        return vectors.scale_columns(self.factors.sigma) if is_scaled else vectors
+
     def save(self) -> str:
-        """Store S and Q beside the corpus's stages; returns the folder for `LatentSpace.load`."""
-        stages = self.corpus.stages
-        stages.table("spectrum", lambda: spectrum_table(stages.spark, self.factors.sigma))
+        """Store S, with the settings, Q and P beside the corpus; returns the folder for `load`."""
+        stages, settings = self.corpus.stages, asdict(self.corpus.settings)
+        spectrum = spectrum_table(stages.spark, self.factors.sigma)
+        stages.table("spectrum", lambda: spectrum.withMetadata("sigma", settings))
         stages.table("term_factors", lambda: term_matrix(stages.spark, self.factors.right).rows)
+        stages.table("beer_factors", self._project)
         return stages.folder

@@ -6,6 +6,8 @@ after its last finished stage, and readers see the earlier `catalog` until the n
 """
 
 from collections.abc import Callable
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -28,15 +30,13 @@ def _start_run(tables: Tables, source: str, output: str, settings: ModelSettings
 
 
 def _fit_and_publish(
-    reviews: DataFrame,
-    tables: Tables,
+    corpus_in: Callable[[Stages], Corpus],
     run: Stages,
-    settings: ModelSettings,
     to_records: Callable[[Corpus, DataFrame], DataFrame] = serving_records,
 ) -> DataFrame:
     def build() -> DataFrame:
         stages = Stages(run.spark, f"{run.folder}/model", run.run_key)
-        corpus = Corpus.from_reviews(reviews, Tokenizer.for_lemmas(tables), settings, stages)
+        corpus = corpus_in(stages)
         model = LatentModel(corpus)
         model.save()
         return to_records(corpus, stages.table("neighbours", lambda: latent_neighbours(model)))
@@ -44,6 +44,12 @@ def _fit_and_publish(
     return run.table("catalog", build)
 
 
+def _corpus_of(
+    reviews: DataFrame, tables: Tables, settings: ModelSettings
+) -> Callable[[Stages], Corpus]:
+    return partial(Corpus.from_reviews, reviews, Tokenizer.for_lemmas(tables), settings)
+
+
 def build_recommendations(
     tables: Tables, output: str, settings: ModelSettings = PRODUCTION, file_format: str = "parquet"
 ) -> DataFrame:
@@ -53,7 +59,20 @@ def build_recommendations(
         file_format: "parquet" for a table of reviews, or "json" for JSON-lines files.
     """
     run = _start_run(tables, "beer_reviews", output, settings)
-    return _fit_and_publish(tables.read_reviews(file_format), tables, run, settings)
+    return _fit_and_publish(_corpus_of(tables.read_reviews(file_format), tables, settings), run)
+
+
+def counts_to_recommendations(
+    counts: DataFrame, stats: DataFrame, output: str, settings: ModelSettings = PRODUCTION
+) -> DataFrame:
+    """`build_recommendations` from stored term counts and beer statistics, without any review.
+
+    Saved beer documents are both; the streams of term counts and of beer statistics keep one each.
+    """
+    spark, files = counts.sparkSession, (*counts.inputFiles(), *stats.inputFiles())
+    folders = sorted({file.rpartition("/")[0] for file in files})
+    run = Stages(spark, output, fingerprint(spark, list(map(unquote, folders)), settings))
+    return _fit_and_publish(partial(Corpus.from_counts, counts, stats, settings), run)
 
 
 def crawl_to_recommendations(
@@ -65,7 +84,7 @@ def crawl_to_recommendations(
         captures = tables.read("site_pages")
         store_crawled_reviews(captures, output, REVIEW_FORMATS["json"], run.run_key)
     reviews = Tables(tables.spark, beer_reviews=f"{output}/reviews").read_reviews("json")
-    return _fit_and_publish(reviews, tables, run, settings)
+    return _fit_and_publish(_corpus_of(reviews, tables, settings), run)
 
 
 def refresh_recommendations(
@@ -90,4 +109,4 @@ def refresh_recommendations(
     def to_records(corpus: Corpus, neighbours: DataFrame) -> DataFrame:
         return records_under_served_ids(corpus, neighbours, serving.read())
 
-    return _fit_and_publish(store.read(), tables, run, settings, to_records)
+    return _fit_and_publish(_corpus_of(store.read(), tables, settings), run, to_records)

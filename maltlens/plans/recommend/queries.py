@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from maltlens.operators.neighbours import nearest_others
 from maltlens.plans.latent.model import LatentModel
-from maltlens.plans.recommend import jobs, newcomers, records, similarity
+from maltlens.plans.recommend import evaluation, jobs, newcomers, records, similarity
 from maltlens.plans.text.corpus import Corpus
+from maltlens.plans.text.documents import build_documents
 from maltlens.plans.text.tokens import Tokenizer
 from maltlens.settings import OVERVIEW, PRODUCTION, ModelSettings
 from maltlens.sources.scratch import scratch_folder
@@ -27,6 +28,28 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.refresh_recommendations(Tables(spark, data_dir), scratch_folder(spark))
 
 
+def documents_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table of 15 scaled components, fitted from saved beer documents alone."""
+    tables = Tables(spark, data_dir)
+    reviews, tokenizer = tables.read("beer_reviews"), Tokenizer.for_lemmas(tables)
+    saved = build_documents(reviews, tokenizer, scratch_folder(spark))
+    settings = ModelSettings(components=15, scaling="sigma")
+    return jobs.counts_to_recommendations(saved, saved, scratch_folder(spark), settings)
+
+
+def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the beers liked in held-out reviews rank in the model's lists and by popularity."""
+    tables = Tables(spark, data_dir)
+    reviews, tokenizer = tables.read("beer_reviews"), Tokenizer.for_lemmas(tables)
+    return evaluation.evaluate(reviews, tokenizer, scratch_folder(spark))
+
+
+def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What publishing a refit would change on the site, beer by beer."""
+    served = read_table(spark, data_dir, "beer_catalog")
+    return evaluation.catalog_changes(served, build_recommendations(spark, data_dir))
+
+
 def explore_all_beers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten key terms and five neighbours for every beer, however few reviews it has."""
     tables = Tables(spark, data_dir)

@@ -20,11 +20,11 @@ from maltlens.sources.scratch import materialize
 
 def latent_neighbours(model: LatentModel) -> DataFrame:
     """Each beer's most similar beers: `beer_id`, `rank`, `neighbour_id` and `cosine`."""
-    settings = model.corpus.settings
+    settings, vectors = model.corpus.settings, model.as_compared(model.beer_vectors)
     if settings.recall < 1:
-        found = approximate_nearest_others(model.beer_vectors, settings.neighbours, settings.recall)
+        found = approximate_nearest_others(vectors, settings.neighbours, settings.recall)
     else:
-        found = nearest_others(model.beer_vectors, settings.neighbours)
+        found = nearest_others(vectors, settings.neighbours)
     return found.withColumnRenamed("id", "beer_id")
 
 

@@ -17,6 +17,13 @@ def name_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(index, scratch_folder(spark))
 
 
+def name_index_page(
+    spark: SparkSession, data_dir: str, first: int = 0, count: int = 25
+) -> DataFrame:
+    """One page of the published name index: `count` records from position `first`."""
+    return names.take_page(name_index(spark, data_dir), first, count)
+
+
 def label_list_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels by id, with the empty slots of the serving store marked."""
     return names.labels_with_gaps(read_table(spark, data_dir, "beer_catalog"))

@@ -4,15 +4,19 @@ import logging
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from maltlens.functions.keys import beer_key
+from maltlens.operators.joins import lookup
 from maltlens.operators.matrix import Matrix
 from maltlens.plans.reviews.beers import beer_stats, number_eligible
 from maltlens.plans.text.documents import MODEL_INPUT, count_terms
 from maltlens.plans.text.tokens import Tokenizer
 from maltlens.settings import PRODUCTION, ModelSettings
-from maltlens.sources.schemas import require_columns
+from maltlens.sources.schemas import BEER_KEY, require_columns
 from maltlens.sources.stages import Stages
 from maltlens.sources.tables import Tables
 
@@ -24,6 +28,11 @@ def choose_vocabulary(counts: DataFrame, beer_count: int, size: int) -> DataFram
     totals = counts.groupBy("term").agg(
         F.sum("n").alias("total_count"), F.count("*").alias("doc_count")
     )
+    return rank_terms(totals, beer_count, size)
+
+
+def rank_terms(totals: DataFrame, beer_count: int, size: int) -> DataFrame:
+    """`choose_vocabulary` from each `term`'s `total_count` and `doc_count`."""
     chosen = totals.orderBy(F.desc("total_count"), "term").limit(size)
     # The limit bounds this list, and a term's place in it is its id.
     in_order = F.sort_array(F.collect_list(F.struct(-F.col("total_count"), *totals.columns)))
@@ -33,6 +42,12 @@ def choose_vocabulary(counts: DataFrame, beer_count: int, size: int) -> DataFram
     return numbered.select("term_id", *totals.columns, idf.alias("idf"))
 
 
+def renumbering(earlier: DataFrame, vocabulary: DataFrame) -> np.ndarray:
+    """By a term's id in the `earlier` vocabulary, its id in this one, or -1 if it has left."""
+    old, new = (terms.toArrow().sort_by("term_id")["term"] for terms in (earlier, vocabulary))
+    return pc.index_in(old, new.combine_chunks()).fill_null(-1).to_numpy()
+
+
 def weigh(counts: DataFrame, vocabulary: DataFrame, document: str) -> DataFrame:
     """Weigh each document's vocabulary terms: counts scaled to unit length, then times idf.
 
@@ -74,11 +89,11 @@ class Corpus:
 
     Attributes:
         beers: `beer_id` from 0 without gaps, `beer`, `review_count` and `mean_rating`.
-        counts: `beer_id`, `term` and `n`, for all terms.
+        counts: `beer_id`, `term` and `n`, for all terms. A saved model has only the weights.
     """
 
     beers: DataFrame
-    counts: DataFrame
+    counts: DataFrame | None
     settings: ModelSettings
     stages: Stages
 
@@ -99,6 +114,24 @@ class Corpus:
         log.info("%d beers are eligible", corpus.beer_count)
         return corpus
 
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, stats: DataFrame, settings: ModelSettings, stages: Stages
+    ) -> "Corpus":
+        """The corpus of terms that are counted already. Saved documents serve as both tables.
+
+        Args:
+            counts: the beer key, `term` and `n`.
+            stats: the beer key, `review_count` and `mean_rating`, in equal rows for one beer.
+        """
+        require_columns(counts, (*BEER_KEY, "term", "n"), "term counts")
+        require_columns(stats, (*BEER_KEY, "review_count", "mean_rating"), "beer statistics")
+        rated = stats.select(beer_key(), "review_count", "mean_rating").distinct()
+        beers = stages.table("beers", lambda: number_eligible(rated, settings))
+        terms = counts.select(beer_key(), "term", "n").dropna(subset="term")
+        numbered = lookup(terms, beers.select("beer", "beer_id"), "beer", "inner")
+        return cls(beers, numbered.drop("beer"), settings, stages)
+
     @classmethod
     def from_tables(cls, tables: Tables, settings: ModelSettings = PRODUCTION) -> "Corpus":
         """The corpus of the review store, tokenized into noun lemmas."""

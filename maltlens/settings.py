@@ -16,6 +16,8 @@ class ModelSettings:
         neighbours: similar beers listed per beer.
         recall: share of the true neighbours to aim for. 1 searches exactly; less is far cheaper
             for millions of beers.
+        scaling: "none" lets every component count equally in a cosine; "sigma" weighs each by its
+            singular value.
     """
 
     min_reviews: int = 21
@@ -25,6 +27,7 @@ class ModelSettings:
     top_terms: int = 7
     neighbours: int = 5
     recall: float = 1.0
+    scaling: str = "none"
 
     def __post_init__(self) -> None:
         for name in ("vocabulary_size", "components", "top_terms", "neighbours"):
@@ -32,6 +35,8 @@ class ModelSettings:
                 raise ValueError(f"{name} must be at least 1, not {getattr(self, name)}")
         if not 0 < self.recall <= 1:
             raise ValueError(f"recall must be above 0 and at most 1, not {self.recall}")
+        if self.scaling not in ("none", "sigma"):
+            raise ValueError(f"scaling must be none or sigma, not {self.scaling}")
 
 
 PRODUCTION = ModelSettings()

@@ -11,6 +11,7 @@ from maltlens.plans.catalog.sql import NEWEST_RECORDS
 from maltlens.plans.catalog.store import publish_updates
 from maltlens.plans.latent import model
 from maltlens.plans.recommend import jobs
+from maltlens.plans.reviews.quality import validate_fields
 from maltlens.plans.search.names import take_page
 from maltlens.plans.text import corpus
 from maltlens.plans.text.documents import build_documents
@@ -51,6 +52,29 @@ def test_a_stopped_refresh_keeps_the_catalog_and_resumes(spark, handmade, tmp_pa
     assert_same_rows(records(jobs.refresh_recommendations(tables, output)), resumed)
 
 
+def test_a_stopped_crawl_job_resumes_without_walking_again(spark, sample, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(corpus, "count_terms", stop)
+        jobs.crawl_to_recommendations(sample.tables, str(tmp_path))
+    assert SnapshotTable(spark, f"{tmp_path}/catalog").current() is None
+
+    monkeypatch.setattr(jobs, "store_crawled_reviews", stop)
+    resumed = records(jobs.crawl_to_recommendations(sample.tables, str(tmp_path)))
+    stored = records(Tables(spark, beer_reviews=f"{tmp_path}/reviews").read_reviews("json"))
+    PlainModel(stored, PlainTokenizer(sample)).assert_serving_table(resumed)
+
+
+def test_validation_writes_the_typed_reviews_and_the_invalid_values(spark, tmp_path):
+    rows = [
+        {"review_id": 1, "abv": " 5.5 ", "num_ratings": "1,204", "look": "3,9", "text": "a"},
+        {"review_id": 2, "abv": "-", "look": "4"},
+    ]
+    validate_fields(frame(spark, "beer_reviews", rows), str(tmp_path))
+    typed = published(spark, tmp_path / "reviews").select("abv", "num_ratings", "look", "text")
+    assert_same_rows(records(typed), [(5.5, 1204.0, None, "a"), (None, None, 4.0, None)])
+    assert_same_rows(records(published(spark, tmp_path / "invalid_values")), [(1, "look", "3,9")])
+
+
 def test_the_command_line_builds_a_reusable_model_from_json_lines(spark, handmade, tmp_path):
     data, files, output = ["--data", handmade.folder], f"{tmp_path}/json", f"{tmp_path}/site"
     main(["export-json", *data, "--output", files])

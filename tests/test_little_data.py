@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from maltlens.cli import Jobs, all_queries
+from maltlens.plans.latent.model import LatentModel
+from maltlens.plans.serving.from_model import inspect_range
 from maltlens.settings import PRODUCTION
+from maltlens.sources.tables import Tables
 from maltlens.streaming.live_table import StreamJob
 from tests.support import awkward
 from tests.support.compare import values
-from tests.support.tables import Dataset, write_tables
+from tests.support.tables import Dataset, records, write_tables
 
 QUERIES = all_queries()
 
@@ -78,12 +81,31 @@ def test_a_single_training_review_is_enough_to_predict(spark, tmp_path):
         assert [row[-1] for row in values(dataset.run(QUERIES[name]))] == [answer, answer]
 
 
+def test_without_components_a_saved_beer_still_has_a_row(twins):
+    model = LatentModel.load(twins.spark, LatentModel.from_tables(twins.tables).save())
+    assert [row[2:] for row in values(records(inspect_range(model, 1)))] == [("", None, None)]
+
+
 def test_every_subcommand_is_wired_to_its_tables(twins, tmp_path):
+    built = {
+        "model": "build_recommendations/model",
+        "new_catalog": "build_recommendations/catalog",
+        "beer_documents": "build_documents",
+        "term_counts": "stream_term_counts",
+        "beer_stats": "stream_beer_stats",
+    }
+    tables = Tables(twins.spark, twins.folder, **{k: f"{tmp_path}/{v}" for k, v in built.items()})
+    builders = {place.partition("/")[0] for place in built.values()}
+
     def outcome(name):
-        jobs = Jobs(twins.tables, f"{tmp_path}/{name}", PRODUCTION, "parquet", horizon=None)
-        return getattr(jobs, name)()
+        jobs = Jobs(tables, f"{tmp_path}/{name}", PRODUCTION, "parquet", None, beer_id=None, count=1)
+        result = getattr(jobs, name)()
+        if name in builders and isinstance(result, StreamJob):
+            result.catch_up()
+        return result
 
-    names = [name for name in vars(Jobs) if not name.startswith("_")]
+    others = [name for name in vars(Jobs) if not name.startswith("_") and name not in builders]
     with ThreadPoolExecutor(4) as pool:
-        for name, result in zip(names, pool.map(outcome, names)):
-            assert isinstance(result, StreamJob if name.startswith("stream") else DataFrame)
+        for names in (builders, others):
+            for name, result in zip(names, pool.map(outcome, names)):
+                assert isinstance(result, StreamJob if name.startswith("stream") else DataFrame)
