@@ -1,172 +1,170 @@
-"""Keep the beers' latent vectors and neighbours current as reviews arrive.
+"""Keep the vocabulary, the latent factors and the neighbours current as reviews arrive.
 
-A batch moves only the beers that it has reviews for: they are folded into the existing latent
-space from their stored term counts, and only the neighbour lists that this can affect are searched
-again. The lists stay exact for the vectors. The space itself ages as the corpus grows, so it is
-estimated anew, from the stored counts, each time the corpus has grown by a set factor.
-"""
+No text is split twice and no stored count is summed again unless a batch touches it. A batch adds
+to the running counts of its beers and terms, and the vocabulary and its idf follow from those. Each
+eligible beer keeps one row of counts over the vocabulary; only the rows of touched beers and the
+columns of entering terms are fetched anew. A few passes over those rows then turn the previous
+factors into the new ones.
 
-from dataclasses import dataclass
+Since idf and factors move with every batch, so does every vector, and the neighbours are searched
+again. A batch therefore costs in proportion to the eligible beers, though not to their reviews.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maltlens.functions.keys import beer_key, digest
-from maltlens.functions.numbers import highest_first
+from maltlens.functions.keys import beer_key
+from maltlens.functions.vectors import constant, unit
 from maltlens.operators.joins import lookup
-from maltlens.operators.matrix import Matrix
-from maltlens.operators.neighbours import nearest
-from maltlens.operators.ranking import top_k
-from maltlens.plans.latent.model import LatentModel, LatentSpace
-from maltlens.plans.reviews.beers import is_eligible, number_eligible, site_rating
-from maltlens.plans.text.corpus import Corpus
+from maltlens.plans.latent.model import LatentModel
+from maltlens.plans.recommend.similarity import latent_neighbours
+from maltlens.plans.reviews.beers import number_eligible, site_rating
+from maltlens.plans.text.corpus import Corpus, rank_terms, renumbering
 from maltlens.plans.text.tokens import Tokenizer
 from maltlens.settings import PRODUCTION, ModelSettings
 from maltlens.sources.schemas import BEER_KEY
 from maltlens.sources.scratch import materialize
 from maltlens.sources.snapshots import SnapshotTable
-from maltlens.sources.stages import Stages
-from maltlens.streaming.live_table import LiveTable, StreamJob
+from maltlens.sources.stages import SavedStages, Stages
+from maltlens.streaming.live_table import LiveTable, StreamJob, adding_up
 from maltlens.streaming.reviews import term_count_changes, term_count_table
 
-_NEIGHBOUR_LIST = "array<struct<rank: int, neighbour_id: string, cosine: double>>"
-
-
-def update_neighbours(previous: DataFrame, touched: DataFrame, moved: Matrix, k: int) -> DataFrame:
-    """Rows of `id`, `values` and `neighbours` after some vectors have moved, come or gone.
+_LAST_STAGE = "neighbours"
+# Besides the current model, those that readers may still be using.
+_MODELS_KEPT = 3
 
-    A list without a touched beer can only change by taking in a moved one, so its beer is compared
-    with the moved vectors alone. All other lists are searched in full.
-
-    Args:
-        previous: the stored rows before the change.
-        touched: the `id` of every beer whose earlier vector no longer holds.
-        moved: the stored new vectors of those that are still in the model.
-    """
-    resting = previous.join(touched, "id", "left_anti")
-    vectors = materialize(resting.select("id", "values").unionByName(moved.rows))
-    matches = resting.select("id", F.inline("neighbours"))
-    spoiled = lookup(matches, touched.toDF("neighbour_id"), "neighbour_id", "left_semi")
-    redo = materialize(spoiled.select("id").union(moved.rows.select("id")).distinct())
-
-    def part(how: str) -> Matrix:
-        return Matrix(materialize(vectors.join(redo, "id", how)), moved.width)
-
-    themselves = redo.withColumn("neighbour_id", F.col("id"))
-    found = (
-        nearest(part("left_semi"), Matrix(vectors, moved.width), k, barred=themselves)
-        .unionByName(nearest(part("left_anti"), moved, k))
-        .unionByName(matches.join(redo, "id", "left_anti"))
-    )
-    best = top_k(found, ["id"], [highest_first("cosine"), "neighbour_id"], k)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "neighbour_id", "cosine")))
-    return vectors.join(best.groupBy("id").agg(in_order.alias("neighbours")), "id", "left")
 
-
-def _add_up_ratings(rows: DataFrame) -> DataFrame:
-    names = ("review_count", "rating_sum", "rating_count")
-    return rows.groupBy("beer").agg(*(F.sum(name).alias(name) for name in names))
-
-
-def _with_id(beers: DataFrame) -> DataFrame:
-    """An id that follows from the key alone, so that it holds however the set of beers changes."""
-    return beers.withColumn("id", F.hex(digest("beer")))
-
-
-@dataclass(frozen=True)
 class LiveModel:
-    """The tables of the job in `output`: `ratings`, `term_counts`, `space` and `beers`.
-
-    A version of `beers` is tagged with its batch and with the number of reviews behind its space.
-    """
-
-    spark: SparkSession
-    output: str
-    tokenizer: Tokenizer
-    settings: ModelSettings
-    growth: float
+    """The job's tables in `output`: `ratings`, `term_counts`, `term_totals` and the saved `model`."""
 
-    @property
-    def ratings(self) -> LiveTable:
-        """Per beer, the sums from which its eligibility follows."""
-        return LiveTable(self.spark, f"{self.output}/ratings", _add_up_ratings)
-
-    @property
-    def beers(self) -> SnapshotTable:
-        """Per beer in the model: `id`, `beer`, its vector `values`, and `neighbours`."""
-        return SnapshotTable(self.spark, f"{self.output}/beers")
+    def __init__(
+        self, spark: SparkSession, output: str, tokenizer: Tokenizer, settings: ModelSettings
+    ):
+        self._spark, self._tokenizer, self._settings = spark, tokenizer, settings
+        self._ratings = LiveTable(spark, f"{output}/ratings", adding_up("beer"))
+        self._term_counts = term_count_table(spark, output)
+        self._term_totals = LiveTable(spark, f"{output}/term_totals", adding_up("term"))
+        self._stages = Stages(spark, f"{output}/model", "")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch of reviews. Each step is skipped if an earlier attempt finished it."""
-        version = self.beers.current()
-        last_batch, fitted_on = map(int, version.tag.split("_")) if version else (-1, 0)
-        if last_batch >= batch_id:
+        stages = self._stages.under(str(batch_id))
+        if stages.is_finished(_LAST_STAGE):
             return
-        self._count(batch, batch_id)
-
-        mean_rating = F.try_divide("rating_sum", "rating_count")
-        stats = self.ratings.read().withColumn("mean_rating", mean_rating)
-        eligible = materialize(_with_id(stats.where(is_eligible(self.settings))))
-        size = eligible.agg(F.zeroifnull(F.sum("review_count"))).first()[0]
-        if size >= self.growth * fitted_on:
-            space, fitted_on = self._estimate_space(eligible, batch_id), size
-            touched = _with_id(stats)
-        else:
-            space = LatentSpace.load(self.spark, f"{self.output}/space")
-            touched = _with_id(batch.select(beer_key()).distinct())
-
-        touched = materialize(touched.select("id"))
-        moving = materialize(eligible.join(touched, "id", "left_semi").select("beer", "id"))
-        folded = space.fold_in(self._term_counts(moving), "id")
-        moved = Matrix(materialize(folded.rows), folded.width)
-        nothing = moved.rows.limit(0).withColumn("neighbours", F.lit(None).cast(_NEIGHBOUR_LIST))
-        previous = self.beers.read(default=nothing)
-        updated = update_neighbours(previous, touched, moved, self.settings.neighbours)
-        named = updated.join(eligible.select("id", "beer"), "id")
-        self.beers.publish(named, f"{batch_id}_{fitted_on}")
-
-    def _count(self, batch: DataFrame, batch_id: int) -> None:
-        rating = site_rating()
-        changes = batch.select(beer_key(), F.lit(1), rating, rating.isNotNull().cast("long"))
-        self.ratings.apply(
-            changes.toDF("beer", "review_count", "rating_sum", "rating_count"), batch_id
+        earlier = None
+        if SnapshotTable(self._spark, f"{stages.folder}/{_LAST_STAGE}").current():
+            earlier = LatentModel.load(self._spark, stages.folder, _LAST_STAGE)
+
+        beers = stages.table("beers", lambda: self._eligible_after(batch, batch_id))
+        touched = _touched(batch, beers, earlier.corpus.beers if earlier else beers.limit(0))
+        counts = self._recount(batch, batch_id, touched)
+        totals = self._term_totals.read().where(F.col("doc_count") > 0)
+        size = self._settings.vocabulary_size
+        vocabulary = stages.table("vocabulary", lambda: rank_terms(totals, beers.count(), size))
+        rows = stages.table(
+            "count_rows", lambda: self._count_rows(beers, touched, counts, vocabulary, earlier)
         )
-        counts = term_count_table(self.spark, self.output)
-        counts.apply(term_count_changes(batch, self.tokenizer), batch_id, is_merged=True)
-
-    def _term_counts(self, beers: DataFrame) -> DataFrame:
-        counts = term_count_table(self.spark, self.output).read()
-        return lookup(counts, beers, "beer", "inner").drop("beer", "reviews")
-
-    def _estimate_space(self, eligible: DataFrame, batch_id: int) -> LatentSpace:
-        beers = number_eligible(eligible, self.settings)
-        counts = materialize(self._term_counts(beers.select("beer", "beer_id")))
-        stages = Stages(self.spark, f"{self.output}/space", str(batch_id))
-        model = LatentModel(Corpus(beers, counts, self.settings, stages))
+        stages.table("weight_rows", lambda: _weigh(rows, vocabulary))
+
+        corpus = Corpus(beers, None, self._settings, stages)
+        model = LatentModel(corpus, earlier.space if earlier else None)
         model.save()
-        return model.space
+        stages.table(_LAST_STAGE, lambda: latent_neighbours(model))
+        stages.free_all_but(_MODELS_KEPT)
+
+    def _eligible_after(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        rating = site_rating()
+        changes = batch.select(beer_key(), F.lit(1), rating, rating.isNotNull().cast("long"))
+        names = ("beer", "review_count", "rating_sum", "rating_count")
+        self._ratings.apply(changes.toDF(*names), batch_id)
+        mean_rating = F.try_divide("rating_sum", "rating_count").alias("mean_rating")
+        stats = self._ratings.read().select("beer", "review_count", mean_rating)
+        return number_eligible(stats, self._settings)
+
+    def _recount(self, batch: DataFrame, batch_id: int, touched: DataFrame) -> DataFrame:
+        """Add the batch to the counts and totals; returns all the counts of the touched beers."""
+        added = materialize(term_count_changes(batch, self._tokenizer))
+        self._term_counts.apply(added, batch_id, is_merged=True)
+        counts = materialize(self._term_counts.read(having=touched.select("beer")).drop("reviews"))
+
+        # A touched beer takes back what it gave to the totals, and gives what it has now.
+        added = added.select("beer", "term", F.col("n").alias("added"))
+        compared = lookup(counts, touched, "beer").join(added, ["beer", "term"], "left")
+        now = F.when(F.col("is_in"), F.col("n")).otherwise(0)
+        before = F.when(F.col("was_in"), F.col("n") - F.zeroifnull("added")).otherwise(0)
+        documents = (now > 0).cast("long") - (before > 0).cast("long")
+        changes = compared.select("term", now - before, documents).where(now != before)
+        self._term_totals.apply(changes.toDF("term", "total_count", "doc_count"), batch_id)
+        return counts
+
+    def _count_rows(
+        self,
+        beers: DataFrame,
+        touched: DataFrame,
+        counts: DataFrame,
+        vocabulary: DataFrame,
+        earlier: LatentModel | None,
+    ) -> DataFrame:
+        """Each eligible `beer` and `beer_id`, with `cells` of `term_id` and `n` in order of id."""
+        none = F.array().cast("array<struct<term_id: int, n: bigint>>")
+        resting = beers.limit(0).select("beer", none.alias("resting"))
+        if earlier:
+            new_ids = constant(renumbering(earlier.corpus.vocabulary, vocabulary), "int")
+            moved = F.transform(
+                "cells", lambda cell: cell.withField("term_id", F.get(new_ids, cell.term_id))
+            )
+            staying = F.filter(moved, lambda cell: cell.term_id >= 0).alias("resting")
+            rows = earlier.corpus.stages.read("count_rows").join(touched, "beer", "left_anti")
+            resting = rows.select("beer", staying)
+            entering = vocabulary.join(earlier.corpus.vocabulary, "term", "left_anti")
+            columns = self._term_counts.read(having=materialize(entering.select("term")))
+            counts = counts.unionByName(columns.drop("reviews").join(touched, "beer", "left_anti"))
+
+        known = counts.join(F.broadcast(vocabulary), "term")
+        fetched = known.groupBy("beer").agg(F.collect_list(F.struct("term_id", "n")).alias("new"))
+        cells = F.sort_array(F.concat(F.coalesce("resting", none), F.coalesce("new", none)))
+        joined = beers.join(resting, "beer", "left").join(fetched, "beer", "left")
+        return joined.select("beer", "beer_id", cells.alias("cells"))
 
     def neighbours(self) -> DataFrame:
         """Each beer's key, with the `rank`, key and `cosine` of each of its neighbours."""
-        beers = self.beers.read()
-        keys = beers.select(F.col("id").alias("neighbour_id"), F.col("beer").alias("neighbour"))
-        pairs = lookup(beers.select("beer", F.inline("neighbours")), keys, "neighbour_id")
-        neighbour = (F.col("neighbour")[name].alias(f"neighbour_{name}") for name in BEER_KEY)
-        return pairs.select("beer.*", "rank", *neighbour, "cosine")
+        stages = SavedStages(self._spark, self._stages.folder, _LAST_STAGE)
+        keys = stages.read("beers").select("beer_id", "beer")
+        pairs = lookup(stages.read(_LAST_STAGE), keys.toDF("neighbour_id", "other"), "neighbour_id")
+        neighbour = (F.col("other")[name].alias(f"neighbour_{name}") for name in BEER_KEY)
+        return pairs.join(keys, "beer_id").select("beer.*", "rank", *neighbour, "cosine")
+
+
+def _touched(batch: DataFrame, beers: DataFrame, earlier_beers: DataFrame) -> DataFrame:
+    """Each `beer` of the batch that `is_in` the model or `was_in` it."""
+    flagged = (
+        batch.select(beer_key())
+        .distinct()
+        .join(beers.select("beer", F.lit(True).alias("is_in")), "beer", "left")
+        .join(earlier_beers.select("beer", F.lit(True).alias("was_in")), "beer", "left")
+    )
+    return materialize(flagged.where(F.col("is_in") | F.col("was_in")))
+
+
+def _weigh(count_rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The positive weights of each row: its counts scaled to unit length, then times idf."""
+    idf = constant(vocabulary.toArrow().sort_by("term_id")["idf"].to_numpy())
+    weighted = F.zip_with(
+        "cells.term_id",
+        unit(F.col("cells.n").cast("array<double>")),
+        lambda term_id, tf: F.struct(term_id.alias("index"), (tf * idf[term_id]).alias("value")),
+    )
+    rows = count_rows.withColumn("cells", F.filter(weighted, lambda cell: cell.value > 0))
+    matrix = rows.select("beer_id", "cells.index", "cells.value").toDF("id", "indices", "values")
+    return matrix.sortWithinPartitions("id")
 
 
 def update_latent_model(
-    reviews: DataFrame,
-    tokenizer: Tokenizer,
-    output: str,
-    settings: ModelSettings = PRODUCTION,
-    growth: float = 2.0,
+    reviews: DataFrame, tokenizer: Tokenizer, output: str, settings: ModelSettings = PRODUCTION
 ) -> StreamJob:
-    """Keep current the vectors and neighbours of the eligible beers that have weighted terms.
+    """Keep a model current in `<output>/model`, where the jobs that answer from one can load it.
 
-    Args:
-        growth: estimate the space anew once the eligible beers have this many times the reviews
-            that it was estimated from.
+    Beers, vocabulary and weights equal those of a refit, however the reviews were batched.
     """
-    model = LiveModel(reviews.sparkSession, output, tokenizer, settings, growth)
+    model = LiveModel(reviews.sparkSession, output, tokenizer, settings)
     return StreamJob(reviews, output, model.apply, model.neighbours)

@@ -1,17 +1,34 @@
 """The sink of every stream: a table that takes each micro-batch exactly once and all at once."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from maltlens.operators.joins import lookup
+from maltlens.session import setting_unless_chosen
 from maltlens.sources.formats import PARQUET
 from maltlens.sources.scratch import scratch_scope
 from maltlens.sources.snapshots import SnapshotTable
 
 _PIECES_PER_MERGE = 8
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def adding_up(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The merge that sums every other column for each value of the keys."""
+    return lambda rows: rows.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in rows.columns if name not in keys)
+    )
 
 
 class _Piece(NamedTuple):
@@ -25,6 +42,8 @@ class LiveTable:
 
     A batch writes only its own changes. Every 8th batch also absorbs the 7 before it, every 64th
     the 63 before it, and so on, which keeps both the pieces to read and the rewriting logarithmic.
+    The pieces that a running job wrote are freed one merge after they were absorbed, which gives
+    their readers time to finish.
 
     Args:
         merge: reduces any changes to one row per key, such as a sum or the newest. Merging merged
@@ -52,12 +71,19 @@ class LiveTable:
     def _read(self, pieces: list[_Piece]) -> DataFrame:
         return PARQUET.read(self._table.spark, *(piece.path for piece in pieces))
 
-    def read(self) -> DataFrame:
-        """The table as of the last complete batch."""
+    def read(self, having: DataFrame | None = None) -> DataFrame:
+        """The table as of the last complete batch.
+
+        Args:
+            having: stored values of some key columns. Other rows are dropped before the merge.
+        """
         pieces = self._pieces()
         if not pieces:
             raise FileNotFoundError(f"no batch has reached {self._table.path} yet")
-        return self._read(pieces) if len(pieces) == 1 else self._merge(self._read(pieces))
+        rows = self._read(pieces)
+        if having is not None:
+            rows = lookup(rows, having, having.columns, "left_semi")
+        return rows if len(pieces) == 1 else self._merge(rows)
 
     def start_from(self, rows: DataFrame) -> None:
         """Give a new table its content before the first batch. An existing one stays as it is."""
@@ -80,6 +106,8 @@ class LiveTable:
             span *= _PIECES_PER_MERGE
         absorbed = [piece for piece in pieces if piece.first_batch > batch_id - span]
         if absorbed:
+            in_use = {piece.path for piece in pieces}
+            self._table.free(v for v in self._table.versions() if v.path not in in_use)
             changes = self._merge(changes.unionByName(self._read(absorbed)))
         elif not is_merged:
             changes = self._merge(changes)
@@ -92,6 +120,10 @@ class StreamJob:
     """A stream, what to do with each of its batches, and how to read the outcome.
 
     The checkpoint is kept in `output`, beside the tables, because their batch numbers must agree.
+
+    Attributes:
+        remembers_events: its state outgrows any heap, so it is kept in RocksDB, unless the session
+            or an existing checkpoint has chosen a provider.
     """
 
     stream: DataFrame
@@ -99,6 +131,7 @@ class StreamJob:
     apply: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     output_mode: str = "append"
+    remembers_events: bool = False
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the job, for example with `processingTime="1 minute"`."""
@@ -109,9 +142,12 @@ class StreamJob:
 
         writer = self.stream.writeStream.foreachBatch(apply_and_tidy_up)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.start(
-            outputMode=self.output_mode, checkpointLocation=f"{self.output}/checkpoint"
-        )
+        with ExitStack() as settings:
+            for key, value in _STATE_ON_DISK.items() if self.remembers_events else ():
+                settings.enter_context(setting_unless_chosen(self.stream.sparkSession, key, value))
+            return writer.start(
+                outputMode=self.output_mode, checkpointLocation=f"{self.output}/checkpoint"
+            )
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the result."""

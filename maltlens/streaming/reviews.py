@@ -16,7 +16,7 @@ from maltlens.plans.text.tokens import Tokenizer
 from maltlens.settings import PRODUCTION, ModelSettings
 from maltlens.sources.schemas import BEER_KEY
 from maltlens.sources.scratch import materialize
-from maltlens.streaming.live_table import LiveTable, StreamJob
+from maltlens.streaming.live_table import LiveTable, StreamJob, adding_up
 
 
 def load_reviews(lines: DataFrame, output: str) -> StreamJob:
@@ -59,6 +59,13 @@ def extract_reviews(captures: DataFrame, output: str) -> StreamJob:
     return StreamJob(captures, output, apply, result)
 
 
+def beer_stats_table(spark: SparkSession, output: str) -> LiveTable:
+    """The table that `track_beer_stats` keeps in `output`."""
+    # A beer's count only rises, so its highest is its newest.
+    newest = partial(keep_last, key=BEER_KEY, order=["review_count"])
+    return LiveTable(spark, f"{output}/beer_stats", newest)
+
+
 def track_beer_stats(
     reviews: DataFrame, output: str, settings: ModelSettings = PRODUCTION
 ) -> StreamJob:
@@ -70,20 +77,13 @@ def track_beer_stats(
         is_eligible(settings).alias("eligible"),
         "last_scraped_at",
     )
-    # A beer's count only rises, so its highest is its newest.
-    newest = partial(keep_last, key=BEER_KEY, order=["review_count"])
-    table = LiveTable(reviews.sparkSession, f"{output}/beer_stats", newest)
+    table = beer_stats_table(reviews.sparkSession, output)
     return StreamJob(stats, output, table.apply, table.read, output_mode="update")
 
 
 def term_count_table(spark: SparkSession, output: str) -> LiveTable:
     """Per `beer` and `term`: its occurrences `n`, and the number of `reviews` that have it."""
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("n", "reviews"))
-        return counts.groupBy("beer", "term").agg(*sums)
-
-    return LiveTable(spark, f"{output}/term_counts", add_up)
+    return LiveTable(spark, f"{output}/term_counts", adding_up("beer", "term"))
 
 
 def term_count_changes(reviews: DataFrame, tokenizer: Tokenizer) -> DataFrame:

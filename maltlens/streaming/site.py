@@ -76,7 +76,7 @@ def count_hourly_recommendations(
         return counts.groupBy("hour_start", "beer_id").sum("shown", "sessions").toDF(*names)
 
     table = LiveTable(requests.sparkSession, f"{output}/hourly_counts", add_up)
-    return StreamJob(changes, output, table.apply, table.read)
+    return StreamJob(changes, output, table.apply, table.read, remembers_events=True)
 
 
 def match_picks(
@@ -120,7 +120,7 @@ def match_picks(
         table.apply(checked.select("query_id", "request_id", "beer_id", "label_agrees"), batch_id)
 
     changes = matches.unionByName(picks.select("query_id"), allowMissingColumns=True)
-    return StreamJob(changes, output, apply, table.read)
+    return StreamJob(changes, output, apply, table.read, remembers_events=True)
 
 
 def _combine_keystrokes(parts: DataFrame, *group: Column | str) -> DataFrame:
@@ -166,4 +166,4 @@ def fold_search_attempts(searches: DataFrame, output: str, horizon: str | None =
             "session_id", "started_at", ended_at, "keystrokes", last_q, "picked"
         )
 
-    return StreamJob(parts, output, table.apply, result)
+    return StreamJob(parts, output, table.apply, result, remembers_events=True)

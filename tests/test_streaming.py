@@ -2,22 +2,24 @@
 
 import random
 from dataclasses import replace
+from itertools import pairwise
 
-import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from maltlens.plans.crawl.sql import LATEST_PAGES
+from maltlens.plans.latent.model import LatentModel
 from maltlens.plans.text.tokens import Tokenizer
+from maltlens.settings import ModelSettings
 from maltlens.sources.schemas import REVIEW_FIELDS, TABLES
 from maltlens.sources.snapshots import SnapshotTable
 from maltlens.sources.tables import Tables
 from maltlens.streaming import reviews, site, sql
 from maltlens.streaming.latent_model import update_latent_model
-from maltlens.streaming.live_table import LiveTable
+from maltlens.streaming.live_table import LiveTable, adding_up
 from tests.support import awkward, plain_dump
-from tests.support.compare import assert_best, assert_same_rows, values
+from tests.support.compare import assert_best, assert_same_rows, plan_of, values
 from tests.support.plain_crawl import PlainSite
 from tests.support.plain_model import PlainModel, PlainTokenizer, cosines_among
 from tests.support.tables import arrow_table, frame, records
@@ -141,34 +143,86 @@ def test_live_table_absorbs_pieces_and_ignores_a_repeated_batch(spark, tmp_path)
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
 
 
-def test_live_model_folds_in_changes_until_the_corpus_has_doubled(spark, handmade, feed):
-    job = update_latent_model(
-        feed.stream("beer_reviews"), Tokenizer.for_lemmas(feed.static), feed.output
-    )
-    arrived = []
+def test_absorbed_pieces_are_freed_one_merge_later(spark, tmp_path):
+    table = LiveTable(spark, str(tmp_path), adding_up("key"))
+    for batch_id in range(16):
+        table.apply(frame(spark, "key int, n bigint", [(0, 1)]), batch_id, is_merged=True)
+    tags = [version.tag for version in SnapshotTable(spark, f"{tmp_path}/pieces").versions()]
+    assert tags == ["0_to_7", *(f"{n}_to_{n}" for n in range(8, 15)), "8_to_15"]
+    assert len(list(tmp_path.glob("pieces/0*"))) == len(tags)
+    assert records(table.read()) == [{"key": 0, "n": 16}]
+
+
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_event_state_is_kept_in_rocksdb_unless_the_session_chose(spark, handmade, tmp_path, chosen):
+    session, key = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    if chosen:
+        session.conf.set(key, f"org.apache.spark.sql.execution.streaming.state.{chosen}")
+    tables = Tables(session, handmade.folder)
+    searches, requests = tables.stream("search_queries"), tables.stream("result_requests")
+    catalog, output = tables.read("beer_catalog"), str(tmp_path)
+    assert site.count_hourly_recommendations(requests, catalog, output).remembers_events
+    assert site.match_picks(searches, requests, catalog, output).remembers_events
+    site.fold_search_attempts(searches, output).catch_up()
+    recorded = (tmp_path / "checkpoint/offsets/0").read_text()
+    assert (chosen or "RocksDBStateStoreProvider") in recorded
+    assert (session.conf.get(key, None) is None) == (chosen is None)
+
+
+def neighbour_lists(rows):
+    return [(row[:4], row[4], row[5:9], row[9]) for row in values(rows)]
+
+
+def test_live_model_follows_beers_and_terms_as_they_come_and_go(spark, handmade, feed, monkeypatch):
+    tokenizer, settings = Tokenizer.for_lemmas(feed.static), ModelSettings(vocabulary_size=25)
+    job = update_latent_model(feed.stream("beer_reviews"), tokenizer, feed.output, settings)
+    arrived, plans, read = [], [], LiveTable.read
+
+    def watched(table, having=None):
+        rows = read(table, having)
+        plans.extend([plan_of(rows)] if "reviews" in rows.columns else [])
+        return rows
 
     def deliver(rows):
         feed.deliver("beer_reviews", len(arrived), rows)
         arrived.extend(rows)
-        lists = [(row[:4], row[4], row[5:9], row[9]) for row in values(records(job.catch_up()))]
-        return lists, PlainModel(arrived, PlainTokenizer(handmade))
 
-    def assert_exact_in(space, lists, now):
-        vectors = space.fold_in({key: now.bag_of(key) for key in now.beers})
-        assert_best(lists, cosines_among(np.array([*vectors.values()]), [*vectors]), 5)
+    def assert_equal_to_a_refit():
+        lists = neighbour_lists(records(job.catch_up()))
+        refit = PlainModel(arrived, PlainTokenizer(handmade), terms=25)
+        assert_best(lists, cosines_among(refit.p, refit.beers), 5)
+        saved = LatentModel.load(spark, f"{feed.output}/model").corpus
+        assert saved.matrix.to_local(len(refit.beers)) == pytest.approx(refit.weights)
+        return refit
 
     def one_more(beer_name, review_id, **changes):
         earlier = next(row for row in arrived if row["beer_name"] == beer_name)
         return earlier | {"review_id": review_id} | changes
 
-    lists, first = deliver([row for row in awkward.BEER_REVIEWS if row["beer_name"] != "Hot"])
-    assert_exact_in(first, lists, first)
+    monkeypatch.setattr(LiveTable, "read", watched)
+    deliver(awkward.BEER_REVIEWS)
+    first = assert_equal_to_a_refit()
 
+    rare = next(term for key in first.beers for term in first.bag_of(key) if term not in first.terms)
     entering, leaving = one_more("Twenty", 1), one_more("Thirds", 2, avg_rating="0")
-    lists, second = deliver([entering, leaving, one_more("Ale 9", 4, text="flavour20 " * 90)])
+    deliver([entering, leaving, one_more("Ale 9", 4, text=f"quince {rare} " * 900)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(LatentModel, "save")
+        job.catch_up()
+    second = assert_equal_to_a_refit()
     assert len(set(first.beers) ^ set(second.beers)) == 2
-    assert_exact_in(first, lists, second)
-    assert len(SnapshotTable(spark, f"{feed.output}/space/spectrum").versions()) == 1
+    assert {"quince", rare} <= set(second.terms) - set(first.terms)
+
+    summing = [plan for plan in plans if "partial_sum" in plan]
+    assert summing and all(plan.index("partial_sum") < plan.index("LeftSemi") for plan in summing)
 
-    lists, third = deliver([row for row in awkward.BEER_REVIEWS if row["beer_name"] == "Hot"])
-    assert_exact_in(third, lists, third)
+
+def test_live_model_agrees_with_a_refit_after_several_deliveries(spark, sample, tmp_path):
+    feed, rows = Feed(spark, sample, tmp_path), sample.rows("beer_reviews")
+    tokenizer = Tokenizer.for_lemmas(feed.static)
+    job = update_latent_model(feed.stream("beer_reviews"), tokenizer, feed.output)
+    for first, end in pairwise([0, len(rows) * 7 // 10, len(rows) * 9 // 10, len(rows)]):
+        feed.deliver("beer_reviews", first, rows[first:end])
+        neighbours = job.catch_up()
+    refit = PlainModel(rows, PlainTokenizer(sample))
+    assert_best(neighbour_lists(records(neighbours)), cosines_among(refit.p, refit.beers), 5, 1e-3)
