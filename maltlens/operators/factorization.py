@@ -91,7 +91,9 @@ def truncated_svd(
         product = _gram_times(tall, block) if gram is None else gram @ block
         if not centred:
             return product
-        return product - (product.mean(axis=0) if is_flat else np.outer(sums, sums @ block) / height)
+        if is_flat:
+            return product - product.mean(axis=0)
+        return product - np.outer(sums, sums @ block) / height
 
     if start is not None and is_flat:
         start = matrix.times(start).to_local(height)

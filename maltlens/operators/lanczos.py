@@ -28,7 +28,7 @@ def leading_eigenpairs(
         block: columns per product.
         tolerance: largest residual of a pair, relative to its eigenvalue.
         start: guesses of the eigenvectors, to begin with instead of random columns.
-        projected_out: the largest eigenvalue that `multiply` removes, which sets its rounding error.
+        projected_out: the largest eigenvalue that `multiply` removes; it sets the rounding error.
     """
     random = np.random.default_rng(0)
     capacity = min(size, 5 * count + 3 * block)
@@ -55,7 +55,8 @@ def leading_eigenpairs(
         noise = 1e-13 * np.sqrt(abs(values[0] * max(values[0], projected_out)))
         if used == size or np.all(residuals <= tolerance * values[:count] + noise):
             if block < count and _has_repeats(values[:count], block):
-                return leading_eigenpairs(multiply, size, count, count, tolerance, start, projected_out)
+                options = tolerance, start, projected_out
+                return leading_eigenpairs(multiply, size, count, count, *options)
             return values[:count], basis[:, :used] @ mix[:, :count]
         if is_full:
             kept = 2 * count

@@ -1,7 +1,7 @@
 """Multinomial naive Bayes for any number of classes.
 
 The counts are a table with one sparse row for each class. Examples are scored against a block of
-those rows at a time, each block of a measured size, and carry their best class from one to the next.
+those rows at a time, each of a measured size, and carry their best class from one to the next.
 """
 
 from collections.abc import Iterator
@@ -26,7 +26,7 @@ _CHUNK_CELLS = 1 << 22
 
 def count_features(examples: DataFrame, width: int) -> Matrix:
     """For each `target`, as `id`: how many examples have each of the `indices`, and its `count`."""
-    features = examples.select(F.col("target").alias("id"), F.explode_outer("indices").alias("index"))
+    features = examples.select("target", F.explode_outer("indices")).toDF("id", "index")
     cells = features.groupBy("id", "index").agg(F.count("*").cast("double").alias("value"))
     sizes = examples.groupBy(F.col("target").alias("id")).count()
     return Matrix(materialize(Matrix.from_cells(cells, width).rows.join(sizes, "id")), width)
@@ -42,7 +42,8 @@ def classify(examples: DataFrame, counts: Matrix, block_cells: int = _BLOCK_CELL
     no_class = F.lit(None).cast(counts.rows.schema["id"].dataType)
     rows = examples.withColumns({"predicted": no_class, "likelihood": F.lit(float("-inf"))})
     passes = Steps(spark)
-    for number, block in enumerate(in_blocks(counts.rows, ["id"], F.size("indices") + 1, block_cells)):
+    blocks = in_blocks(counts.rows, ["id"], F.size("indices") + 1, block_cells)
+    for number, block in enumerate(blocks):
         if len(block):
             classes = spark.sparkContext.broadcast(single_batch(block.sort_by("id")))
             improve = partial(_improve, classes=classes, width=counts.width)
@@ -69,8 +70,9 @@ def _improve(
                 chunk = alike.slice(first, len(scores))
                 best, earlier = scores.max(axis=1), chunk["likelihood"].to_numpy()
                 winners = classes.value["id"].take(scores.argmax(axis=1))
+                predicted = pc.if_else(best > earlier, winners, chunk["predicted"])
                 yield (
                     chunk.drop_columns(["predicted", "likelihood"])
-                    .append_column("predicted", pc.if_else(best > earlier, winners, chunk["predicted"]))
+                    .append_column("predicted", predicted)
                     .append_column("likelihood", pa.array(np.maximum(best, earlier)))
                 )

@@ -40,7 +40,8 @@ def _sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
     """Add the column `name`, counting from `start` without gaps in the given order."""
     sliced = _sort_into_slices(rows, order)
-    return sliced.select(*rows.columns, (_first_of_slice(sliced, start) + F.col("_row")).alias(name))
+    position = _first_of_slice(sliced, start) + F.col("_row")
+    return sliced.select(*rows.columns, position.alias(name))
 
 
 def number_wide_rows(rows: DataFrame, key: str, name: str) -> DataFrame:

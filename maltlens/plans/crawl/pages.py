@@ -44,7 +44,8 @@ def read_pages(captures: DataFrame, *parts: str, versions: int = 1) -> DataFrame
     url = F.col("url")
     kinds = sorted({kind for kind, _ in wanted.values()})
     usable = captures.where(is_usable() & reduce(or_, (site.has_kind(url, k) for k in kinds)))
-    pages = usable.select(url, site.page_kind(url).alias("kind"), "fetched_at", "capture_id", "html")
+    kind = site.page_kind(url).alias("kind")
+    pages = usable.select(url, kind, "fetched_at", "capture_id", "html")
 
     def newest(rows: DataFrame) -> DataFrame:
         return top_k(rows, ["url"], [F.desc("fetched_at"), F.desc("capture_id")], versions, "age")

@@ -105,7 +105,7 @@ class LatentModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, last: str = "beer_factors") -> "LatentModel":
-        """The latest model in `folder` whose run stored the stage `last`. Using it writes nothing."""
+        """The latest model in `folder` whose run stored the stage `last`. It is only read."""
         stages = SavedStages(spark, folder, last)
         settings = ModelSettings(**stages.read("spectrum").schema["sigma"].metadata)
         return cls(Corpus(stages.read("beers"), None, settings, stages))

@@ -82,7 +82,8 @@ def flatten_documents(
     last_part = fields.agg(F.max("part")).first()[0] or 0
     for part in range(last_part + 1):
         own = fields.where(F.col("part") == part).select("field", "is_numeric").collect()
-        publish(_wide_table(documents, dict(sorted(own))), f"{output}/part{part}" if part else output)
+        path = f"{output}/part{part}" if part else output
+        publish(_wide_table(documents, dict(sorted(own))), path)
     fields = publish(fields, f"{output}/fields")
 
     field, token = F.col("field"), F.col("token")

@@ -1 +1 @@
-"""Answers from what has been built: a published serving table, or a saved model. Nothing is fitted."""
+"""Answers from what has been built: a published serving table, or a saved model."""

@@ -41,7 +41,7 @@ def move(spark: SparkSession, path: str, to: str) -> None:
 
 
 class OwnPath:
-    """A path that was free when this run claimed it, so that what it then holds is the run's own."""
+    """A path that was free when this run claimed it, so that what it holds is the run's own."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path

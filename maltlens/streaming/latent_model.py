@@ -35,7 +35,7 @@ _MODELS_KEPT = 3
 
 
 class LiveModel:
-    """The job's tables in `output`: `ratings`, `term_counts`, `term_totals` and the saved `model`."""
+    """The tables in `output`: `ratings`, `term_counts`, `term_totals` and the saved `model`."""
 
     def __init__(
         self, spark: SparkSession, output: str, tokenizer: Tokenizer, settings: ModelSettings

@@ -62,7 +62,8 @@ def test_tiny_components_are_resolved_down_to_the_cutoff(spark, shape):
     matrix = sparse_matrix(spark, left * sigma @ right.T)
     factors = truncated_svd(matrix, shape[0], 8)
     assert factors.sigma == pytest.approx(sigma[:5], rel=1e-5, abs=0)
-    assert abs(factors.project(matrix).to_local(shape[0])) == pytest.approx(abs(left[:, :5]), abs=1e-6)
+    projected = factors.project(matrix).to_local(shape[0])
+    assert abs(projected) == pytest.approx(abs(left[:, :5]), abs=1e-6)
 
 
 def test_the_factors_of_a_similar_matrix_save_passes(spark, monkeypatch):

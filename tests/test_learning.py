@@ -50,7 +50,8 @@ def test_junk_styles_cost_no_accuracy(sample, junk):
     reviews = sample.tables.read("beer_reviews").select("review_id", "beer_style", "text")
     # Made-up training reviews, each with a style of its own and a word of its own.
     name = F.concat(F.lit("junk"), F.col("id").cast("string"))
-    extra = sample.spark.range(junk).select(-5 * F.col("id") - 3, name, F.concat(name, F.lit(FOOTER)))
+    text = F.concat(name, F.lit(FOOTER))
+    extra = sample.spark.range(junk).select(-5 * F.col("id") - 3, name, text)
     predicted = from_text.predict_styles(reviews.union(extra), Tokenizer.for_lemmas(sample.tables))
     tested = predicted.where("held_out AND beer_style IS NOT NULL")
     assert tested.agg(F.avg(F.expr("int(predicted_style = beer_style)"))).first()[0] > 0.68

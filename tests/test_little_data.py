@@ -98,7 +98,7 @@ def test_every_subcommand_is_wired_to_its_tables(twins, tmp_path):
     builders = {place.partition("/")[0] for place in built.values()}
 
     def outcome(name):
-        jobs = Jobs(tables, f"{tmp_path}/{name}", PRODUCTION, "parquet", None, beer_id=None, count=1)
+        jobs = Jobs(tables, f"{tmp_path}/{name}", PRODUCTION, "parquet", None, None, count=1)
         result = getattr(jobs, name)()
         if name in builders and isinstance(result, StreamJob):
             result.catch_up()

@@ -50,7 +50,7 @@ def expected(sample):
 
 @pytest.fixture
 def answer(spark, sample, site, tmp_path, monkeypatch):
-    """Runs a subcommand on what was built, with counting the model's terms and factoring disabled."""
+    """Runs a subcommand on what was built, with term counting and factoring disabled."""
     monkeypatch.setattr(corpus, "count_terms", stop)
     monkeypatch.setattr(latent, "truncated_svd", stop)
 
@@ -103,8 +103,8 @@ def inspected(model, ids):
 def test_searches_and_requests_are_answered_from_the_new_catalog(sample, site, answer, tmp_path):
     catalog = {row["beer_id"]: row for row in published(sample.spark, f"{site}/catalog")}
     searches = sample.rows("search_queries")
-    folder = write_tables(tmp_path / "new", beer_catalog=[*catalog.values()], search_queries=searches)
-    suggested = Dataset(sample.spark, folder).sql(SUGGEST_BEERS)
+    tables = {"beer_catalog": list(catalog.values()), "search_queries": searches}
+    suggested = Dataset(sample.spark, write_tables(tmp_path / "new", **tables)).sql(SUGGEST_BEERS)
     options = ("--table", f"beer_catalog={site}/catalog", "--table", "beer_reviews=nowhere")
     assert_same_rows(answer("suggest", *options), suggested)
 
@@ -115,7 +115,7 @@ def test_searches_and_requests_are_answered_from_the_new_catalog(sample, site, a
     requests = set(values(sample.rows("result_requests"), "request_id", "beer_id"))
     found = [row for row in answer("results", *options) if row.pop("found")]
     known = (request for request in requests if request[1] in catalog)
-    assert_same_rows(found, [(n, slot, *row) for n, beer_id in known for slot, row in page(beer_id)])
+    assert_same_rows(found, [(n, slot, *row) for n, beer in known for slot, row in page(beer)])
 
     lists, visits = defaultdict(list), []
     for row in sorted(suggested, key=lambda row: row["rank"]):
@@ -181,7 +181,8 @@ def test_single_rows_are_read_from_stored_tables_with_a_pushed_filter(sample, ex
 
     page = search_queries.name_index_page(sample.spark, sample.folder, first=30)
     assert "GreaterThanOrEqual(pos,30)" in plan_of(page, "formatted")
-    assert_same_rows(records(page), [row for row in sample.sql(NAME_INDEX) if 30 <= row["pos"] < 55])
+    index = sample.sql(NAME_INDEX)
+    assert_same_rows(records(page), [row for row in index if 30 <= row["pos"] < 55])
 
 
 def test_saved_documents_give_a_table_of_scaled_neighbours(dataset, plain_model, monkeypatch):
@@ -191,9 +192,10 @@ def test_saved_documents_give_a_table_of_scaled_neighbours(dataset, plain_model,
 
 
 def test_the_tables_of_two_streams_give_the_production_table(spark, handmade, tmp_path):
+    kept = []
     for table in ("term-counts", "beer-stats"):
         main([f"stream-{table}", "--data", handmade.folder, "--output", f"{tmp_path}/{table}"])
-    kept = [f"--table=term_counts={tmp_path}/term-counts", f"--table=beer_stats={tmp_path}/beer-stats"]
+        kept += ["--table", f"{table.replace('-', '_')}={tmp_path}/{table}"]
     main(["counts-to-recommendations", *kept, "--output", str(tmp_path)])
     refit = PlainModel(handmade.rows("beer_reviews"), PlainTokenizer(handmade))
     refit.assert_serving_table(published(spark, tmp_path / "catalog"))
@@ -203,7 +205,7 @@ def test_held_out_likes_are_ranked_by_the_model_and_by_popularity(sample, expect
     reviews = sample.rows("beer_reviews")
     trained = PlainModel([row for row in reviews if row["review_id"] % 5], expected.tokenizer)
     (reviewed, _), cosines = opinions(sample, trained), personal_cosines(sample, trained)
-    popular = sorted(range(len(trained.beers)), key=lambda n: -len(trained.reviews[trained.beers[n]]))
+    popular = np.argsort([-len(trained.reviews[key]) for key in trained.beers], stable=True)
     trained.reviews = expected.reviews
     targets = []
     for who, liked in opinions(sample, trained)[1].items():

@@ -203,7 +203,7 @@ def test_live_model_follows_beers_and_terms_as_they_come_and_go(spark, handmade,
     deliver(awkward.BEER_REVIEWS)
     first = assert_equal_to_a_refit()
 
-    rare = next(term for key in first.beers for term in first.bag_of(key) if term not in first.terms)
+    rare = min({term for key in first.beers for term in first.bag_of(key)} - set(first.terms))
     entering, leaving = one_more("Twenty", 1), one_more("Thirds", 2, avg_rating="0")
     deliver([entering, leaving, one_more("Ale 9", 4, text=f"quince {rare} " * 900)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
