@@ -6,9 +6,7 @@ they cover are merged into spans. The corpus never moves. The benchmark is broad
 measured size, with one pass over the corpus for each block.
 """
 
-import string
 from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +19,17 @@ from pyspark.sql.pandas.types import from_arrow_type
 from maltlens.llm import flat
 from maltlens.llm.documents import beside_row, doc_id, text_bytes, whole_text
 from maltlens.llm.fm_index import FMIndex
-from maltlens.operators.ordered import sum_before
+from maltlens.operators.ordered import in_blocks
 from maltlens.operators.sizing import spread
 from maltlens.sources.scratch import Steps
 
 # Words are made of ASCII letters and digits and of everything beyond ASCII.
-_IN_WORD = np.array([b >= 0x80 or chr(b) in string.ascii_letters + string.digits for b in range(256)])
+_IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 # The symbol of every word that the benchmark lacks, and of the gap between two documents.
 _OTHER = 1
 _SHARD_BYTES = 2 << 20
 _BLOCK_BYTES = 8 << 20
+_ITEM_OVERHEAD = 8
 _SPAN_FIELDS = ("start", "stop", "start_byte", "stop_byte")
 _HITS = pa.struct(
     {
@@ -85,25 +84,15 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes:
     """Each `row` with its `hits`, to which one block of the benchmark after the other adds."""
     rows = beside_row(docs, hits=F.lit(None).cast(from_arrow_type(_HITS)))
     passes = Steps(docs.sparkSession)
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        phrases = docs.sparkSession.sparkContext.broadcast(_Phrases(items, window))
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("data"))
+    size = F.length("data") + F.zeroifnull(F.octet_length("item_id")) + _ITEM_OVERHEAD
+    blocks = in_blocks(items, [F.xxhash64("item_id", "data")], size, block_bytes)
+    for number, block in enumerate(blocks):
+        phrases = docs.sparkSession.sparkContext.broadcast(_Phrases(block, window))
         rows = (passes.store(rows) if number else rows).withColumn("hits", _search(phrases))
     return rows
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items in at least one block, each within `block_bytes` but for its last item."""
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("data"))
-    size = F.length("data") + F.zeroifnull(F.octet_length("item_id")) + 8
-    total = items.agg(F.sum(size)).first()[0] or 0
-    if total <= block_bytes:
-        yield items.toArrow()
-        return
-    placed = sum_before(items, [F.xxhash64("item_id", "data")], size, "offset")
-    for start in range(0, total, block_bytes):
-        yield placed.where(F.col("offset").between(start, start + block_bytes - 1)).toArrow()
-
-
 def _search(phrases: Broadcast) -> Column:
     def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         shards = flat.slices(texts, _SHARD_BYTES)

@@ -83,7 +83,8 @@ class FMIndex:
         positions, pending = np.empty(len(rows), np.int64), np.arange(len(rows))
         for steps in range(_SAMPLE_STEP):
             arrived = self._is_sampled.at(rows)
-            positions[pending[arrived]] = self._samples[self._is_sampled.rank(rows[arrived])] + steps
+            sampled = self._samples[self._is_sampled.rank(rows[arrived])]
+            positions[pending[arrived]] = sampled + steps
             pending, rows = pending[~arrived], self._last_column.sorted_place(rows[~arrived])
         return positions
 

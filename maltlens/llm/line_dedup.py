@@ -60,7 +60,7 @@ def _short_digest(value: Column) -> Column:
 
 def _count_up(count: Column) -> Column:
     """The numbers from 0 to below `count`."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
 def _fingerprints(texts: DataFrame, window: int) -> DataFrame:

@@ -90,7 +90,8 @@ def main_text(html: str) -> str:
     page = Page(html)
     measures = _measure(_without_furniture(page.elements))
     content = _select(measures, page.elements[0])
-    return " ".join("".join(run for owner, run in page.runs if owner in content or not owner).split())
+    text = "".join(run for owner, run in page.runs if owner is None or owner in content)
+    return " ".join(text.split())
 
 
 def _without_furniture(elements: list[Element]) -> list[Element]:

@@ -68,7 +68,7 @@ class Page(HTMLParser):
         self._open_tags = Counter()
         self._link: Element | None = None
         # The parser rejects marked sections that it doesn't know; browsers take them as comments.
-        self.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+        self.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -16,7 +16,8 @@ from sentencepiece import SentencePieceProcessor
 
 from maltlens.llm import flat
 
-_SPACE = "▁"
+_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 _CODE_POINTS = 0x110000
 # Rounds take time quadratic in a word's length, so the rare longer word is merged from a heap.
 _LONGEST_WORD = 256
@@ -44,7 +45,8 @@ class PieceModel:
         # What each id decodes to within a text and, past the last id, as a text's first piece.
         inner, leading = [], []
         for id_, piece in enumerate(pieces):
-            alone = bytes.fromhex(piece[3:5]) if self._is_byte[id_] else library.decode([id_]).encode()
+            is_byte = self._is_byte[id_]
+            alone = bytes.fromhex(piece[3:5]) if is_byte else library.decode([id_]).encode()
             inner.append(piece.replace(_SPACE, " ").encode() if is_plain[id_] else alone)
             leading.append(alone)
         self._surfaces = pa.array(inner + leading, pa.binary())
@@ -192,11 +194,12 @@ class PieceModel:
         broken = set((np.searchsorted(shown_bounds, parted) - 1).tolist())
         for row, text in enumerate(texts):
             texts[row] = text.decode(errors="replace")
-            if row in broken or "�" in texts[row] and texts[row].encode() != text:
+            if row in broken or (_REPLACEMENT in texts[row] and texts[row].encode() != text):
                 texts[row] = self._library.decode(ids[bounds[row] : bounds[row + 1]].tolist())
         return pa.array(texts, pa.string())
 
 
 def _pair(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
+    """One number for two symbols. The factor exceeds every symbol, so no two pairs share one."""
     wide = left.astype(np.int64) if isinstance(left, np.ndarray) else left
     return wide * 2_654_435_761 + right

@@ -26,7 +26,7 @@ from maltlens.sources.scratch import materialize
 _PROSE_MARKS = ".,"
 _SYMBOLS = "".join(sorted(set(string.punctuation) - set(_PROSE_MARKS)))
 _KINDS = (string.ascii_uppercase, string.digits, string.whitespace, _PROSE_MARKS, _SYMBOLS)
-_IS_OF_KIND = np.array([[chr(b) in kind for kind in _KINDS] + [b >= 0x80] for b in range(256)], float)
+_IS_OF_KIND = np.array([[chr(b) in kind for kind in _KINDS] + [b >= 0x80] for b in range(256)])
 _SENTENCE_ENDS = (b".", b"!", b"?", b'"')
 _STATISTICS = 15
 # Left-out scores are counted in equal steps over this range; those beyond it count as its ends.
@@ -34,7 +34,7 @@ _CALIBRATION_GRID = np.linspace(-0.5, 1.5, 401)
 
 
 def statistics(data: Column) -> Column:
-    """An array of numbers that describe non-null UTF-8 text, in any language written with spaces."""
+    """Numbers that describe non-null UTF-8 text, in any language written with spaces."""
 
     def of_texts(texts: pa.Array) -> pa.Array:
         return pa.array([_describe(text.as_py()) for text in texts], pa.list_(pa.float64()))

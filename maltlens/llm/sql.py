@@ -22,14 +22,16 @@ WITH split AS (
     FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ), judged AS (
-    SELECT *, size = 20 AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS later
+    SELECT *,
+           size = 20 AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS later
     FROM windows
 ), covered AS (
     SELECT *, bool_or(later) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM split LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
@@ -69,18 +71,21 @@ WITH lines AS (
     FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS split FROM documents)
 ), runs AS (
     SELECT doc_id, place, list(trimmed) OVER ahead AS run
-    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS trimmed FROM lines)
+    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS trimmed
+          FROM lines)
     WHERE trimmed <> ''
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ), judged AS (
-    SELECT *, len(run) = 3 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS later
+    SELECT *,
+           len(run) = 3 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS later
     FROM runs
 ), covered AS (
     SELECT *, bool_or(later) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS removed
     FROM judged
 ), kept AS (
     SELECT doc_id, count(run) AS n_lines, count(run) FILTER (removed) AS n_removed,
-           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (removed IS NOT TRUE), '') AS text
+           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (removed IS NOT TRUE), '')
+               AS text
     FROM lines LEFT JOIN covered USING (doc_id, place)
     GROUP BY doc_id
 )

@@ -98,12 +98,13 @@ class _Block:
     def digests(self, chosen: np.ndarray) -> pa.Table:
         """Each distinct chosen window's digest, and its first `place` among the block's windows."""
         places = np.flatnonzero(chosen)[::-1]
-        phrases = (b" ".join(self._words[s : s + self._window]) for s in self._starts[places].tolist())
+        starts = self._starts[places].tolist()
+        phrases = (b" ".join(self._words[start : start + self._window]) for start in starts)
         digests = (hashlib.blake2b(phrase, digest_size=16).digest() for phrase in phrases)
         firsts = dict(zip(digests, places.tolist()))
         high, low = np.frombuffer(b"".join(firsts), "<i8").reshape(-1, 2).T
         places = np.fromiter(firsts.values(), np.int64)
-        doc_ids = self._doc_ids.take(np.searchsorted(self._bounds, self._starts[places], "right") - 1)
+        doc_ids = self._doc_ids.take(self._bounds.searchsorted(self._starts[places], "right") - 1)
         return pa.table({"high": high, "low": low, "doc_id": doc_ids, "place": places})
 
     def without(self, chosen: np.ndarray) -> pa.Table:
@@ -112,7 +113,8 @@ class _Block:
         kept = np.ones(len(self._words), bool)
         kept[flat.ranges(*flat.merge_spans(starts, starts + self._window))] = False
         kept_bounds = flat.bounds_of(kept)[self._bounds]
-        words = pa.ListArray.from_arrays(kept_bounds, pa.array(self._words, pa.binary()).filter(kept))
+        kept_words = pa.array(self._words, pa.binary()).filter(kept)
+        words = pa.ListArray.from_arrays(kept_bounds, kept_words)
         return pa.table(
             {
                 "doc_id": self._doc_ids,

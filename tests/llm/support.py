@@ -27,7 +27,8 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def prose(seed: int, words: int) -> str:
     """Random words, some of them beyond ASCII, that no other seed repeats."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("aeinorstuéß", k=draw.randint(2, 9))) for _ in range(words))
+    letters = (draw.choices("aeinorstuéß", k=draw.randint(2, 9)) for _ in range(words))
+    return " ".join(map("".join, letters))
 
 
 def sha256(content: str | bytes) -> str:
@@ -40,7 +41,7 @@ ODD_ROWS = [
     (901, ""),
     (902, " \t\n "),
     (903, "one"),
-    (904, "\x00 漢字かな 😀 É é  � ▁ <s> <|endoftext|>\r\n"),
+    (904, "\x00 漢字かな 😀 É\u00a0é\u2028 \ufffd ▁ <s> <|endoftext|>\r\n"),
     (905, prose(905, 40_000)),
     (906, prose(906, 90)),
     (906, prose(906, 90)),

@@ -17,6 +17,7 @@ BLOCKS = ["Title", prose(1, 60), "Short.", prose(2, 80)]
 STORY = "<h1>{}</h1><p>{}<p>{}</p><blockquote>{}</blockquote>".format(*BLOCKS)
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 2)}</a>" for n in range(9)) + "</ul>"
 COMMENTS = "".join(f"<article><p>{prose(n, 150)}</p></article>" for n in range(3))
+SOUP = "<p> </p> <a href> </a> <div </b> <li> <td> <![x <!-- &# > x".split()
 LAYOUTS = {
     "tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}<aside>See also"
     f"</aside></article><section id=comments>{COMMENTS}</section><footer>Imprint</footer>",
@@ -26,8 +27,8 @@ LAYOUTS = {
     "</div></div><div>Made by <a href=/>us</a></div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Home</a></table>",
     "wrapping form": f"<FORM><DIV>{LINKS}</DIV><DIV>{STORY}</DIV></FORM><form>Your mail?</form>",
-    "hidden": f"<title>Tab</title><script>'</p>'</script><main>{STORY}<p hidden>a<p style='display: "
-    "none'>b</p><!-- <p>c --><style>p{}</style><noscript>d</noscript></main>",
+    "hidden": f"<title>Tab</title><script>'</p>'</script><main>{STORY}<p hidden>a"
+    "<p style='display: none'>b</p><!-- <p>c --><style>p{}</style><noscript>d</noscript></main>",
     "bare": STORY,
 }
 
@@ -48,7 +49,7 @@ def test_references_are_decoded_once_and_only_blocks_and_breaks_part_words():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <a href> </a> <div </b> <li> <td> <![x <!-- &# > x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_tag_soup_never_raises(parts):
     text = main_text(" ".join(parts))
     assert text == " ".join(text.split())
@@ -64,7 +65,8 @@ def test_odd_pages(spark):
         (None, "u", "plain", "plain"),
         (None, "u", "plain", "plain"),
     ]
-    pages = frame(spark, "page_id bigint, url string, html string", cases).withColumn("text", F.lit(1))
+    pages = frame(spark, "page_id bigint, url string, html string", cases)
+    pages = pages.withColumn("text", F.lit(1))
     assert_same_rows(records(extract_main_text(pages)), [(*case[:2], case[3]) for case in cases])
     assert records(extract_main_text(pages.limit(0))) == []
 

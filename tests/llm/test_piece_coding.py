@@ -13,7 +13,7 @@ from tests.llm.support import ODD_ROWS, documents, prose, sha256
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame, records
 
-FRAGMENTS = [*"aé漢1.=▁ \r\n\x00�😀\U0010ffff", " " * 13, "the", "ing", ");", "<s>", "<0x41>"]
+FRAGMENTS = [*"aé漢1.=▁ \r\n\x00\ufffd😀\U0010ffff", " " * 13, "the", "ing", ");", "<s>", "<0x41>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join) | st.text()
 # Control ids, the bytes of a space and of a three-byte character, and pieces with a leading space.
 IDS = st.sampled_from([0, 1, 2, 35, 229, 153, 132, 259, 264, 28705]) | st.integers(0, 31_999)

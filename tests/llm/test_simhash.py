@@ -62,7 +62,7 @@ def test_splitting_long_lists_loses_no_pair(spark, distance, longest_list):
     prints = {centre} | dense | spread | {draw.getrandbits(64) for _ in range(300)}
     table = frame(spark, "fingerprint bigint", [(signed(value),) for value in prints])
     found = values(records(close_pairs(table, distance, longest_list).distinct()))
-    close = (pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    close = ((a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance)
     assert set(map(frozenset, found)) == {frozenset(map(signed, pair)) for pair in close}
 
 
@@ -71,5 +71,5 @@ def test_an_empty_table_gives_an_empty_one(spark):
 
 
 def test_sample_corpus(sample, sample_texts):
-    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in brute_force(sample_texts)]
+    expected = [(n, f"{value:016x}", first) for n, value, first in brute_force(sample_texts)]
     assert_same_rows(sample.run(queries.simhash_near_dedup), expected)

@@ -20,7 +20,8 @@ PLANTED = [
     "d e f g h i",
     "c d e f g h i j",
 ]
-ROWS = [*enumerate(PLANTED), *((n, f"{prose(n, 5)} {prose(0, 9)}") for n in range(20, 60)), *ODD_ROWS]
+SHARING = [(n, f"{prose(n, 5)} {prose(0, 9)}") for n in range(20, 60)]
+ROWS = [*enumerate(PLANTED), *SHARING, *ODD_ROWS]
 
 
 def brute_force(rows, window):
@@ -44,7 +45,8 @@ def test_the_result_does_not_depend_on_the_sketch(spark, counters_per_byte):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "no words"])
 def test_nothing_to_sketch(spark, rows):
-    assert_same_rows(records(remove_repeated_windows(documents(spark, rows))), brute_force(rows, 20))
+    left = remove_repeated_windows(documents(spark, rows))
+    assert_same_rows(records(left), brute_force(rows, 20))
 
 
 def test_the_merged_sketch_passes_all_repeats_and_few_others(spark):

@@ -1,3 +1,4 @@
+import string
 from collections import Counter
 from itertools import groupby
 
@@ -42,7 +43,7 @@ def test_suffix_array_of_a_text_that_takes_many_waves():
 
 
 def test_odd_rows_and_the_edges_of_repeats(spark):
-    exactly, one_short = "0123456789" * 2 + "ABCDEFGHIJKLMNOPQRST", "zyxwvutsrqponmlkjihgfedcba.,;:!?-+*/=<>"
+    exactly, one_short = string.printable[:40], string.printable[40:79]
     half, other_half = prose(20, 30)[:25], prose(21, 30)[:25]
     planted = [
         f"x{exactly}x",
@@ -66,7 +67,10 @@ def test_odd_rows_and_the_edges_of_repeats(spark):
 
 def test_anchors_that_outgrow_a_shard_are_split(spark_without_broadcasts):
     passage, line = prose(0, 30), prose(1, 30)[:30]
-    rows = [(n, f"{prose(n, 8)}{passage}{prose(n + 99, 8)} {line} {prose(n + 199, 8)}") for n in range(2, 70)]
+    rows = [
+        (n, f"{prose(n, 8)}{passage}{prose(n + 99, 8)} {line} {prose(n + 199, 8)}")
+        for n in range(2, 70)
+    ]
     found = remove_repeats(documents(spark_without_broadcasts, rows), 40, shard_bytes=300)
     assert_same_rows(records(found), brute_force(rows, 40))
 

@@ -17,7 +17,7 @@ from tests.llm.support import ODD_ROWS, documents
 from tests.support.compare import assert_same_rows
 from tests.support.tables import records
 
-FRAGMENTS = [*"aé漢1.' \t\n\x00\x1c\x85\xa0  😀", " ", "the", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"aé漢1.' \t\n\x00\x1c\x85\xa0\u2003\u2028😀", " ", "the", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
