@@ -8,7 +8,7 @@ from maltlens.operators.blocks import to_lists
 from maltlens.operators.matrix import Matrix
 from maltlens.operators.neighbours import SearchLimits, nearest, nearest_others, pairs_above
 from maltlens.operators.scoring import best_matches
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 from tests.support.plain_model import unit
 from tests.support.tables import dense_matrix, frame, records, sparse_matrix
 
@@ -80,4 +80,5 @@ def test_one_table_can_be_on_both_sides_of_the_blocks(spark):
     vectors = clumps(60)
     candidates = dense_matrix(spark, vectors)
     found = nearest(Matrix(candidates.rows.where("id < 9"), 6), candidates, 3, limits=BLOCKED)
+    assert "hashpartitioning(task" not in plan_of(found)
     assert_same_rows(records(found), sorted_matches(vectors[:9], vectors, set()))
