@@ -2,8 +2,8 @@
 
 Articles have many characters for each tag and few links. Every element gets a density that says
 so, and a density sum over its children. The container with the largest sum is the article. The
-lowest density on the path from there to the body is a threshold, and each other container that
-reaches it contributes its own subtree of the largest sum.
+lowest density on the path from there to the body is a threshold. Within what reaches it, other
+subtrees of the largest sum are added if they continue the article; lists of links below it go.
 
 Density can't tell a long notice or comment from an article, so elements whose markup says that they
 are such things are removed first.
@@ -36,13 +36,16 @@ _FURNITURE_ROLES = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright footer gdpr header login masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "cookie cookies copyright discussion foot footer gdpr header login masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo rail recommended related replies "
+    "reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar widget".split()
 )
 # A class that starts like this, as "has-sidebar" does, describes the page and not the element.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# With no class to go by, a further part of the article has this share of the largest density sum.
+_LEAST_PART = 0.25
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -186,9 +189,11 @@ def _select(measures: dict[Element, _Measure], body: Element) -> set[Element]:
     for element, own in measures.items():
         if element.parent in dense and own.density >= threshold:
             dense.add(element)
-            if own.best or element.parent in path:
-                roots.add(own.best or element)
-        elif element.tag == "h1" and element.parent in dense:
+            if own.best and _continues(path[0], own.best, measures):
+                roots.add(own.best)
+            elif not own.best and element.parent is path[0].parent is not body:
+                roots.add(element)
+        if element.tag == "h1" and element.parent in dense and element.parent in path:
             roots.add(element)
 
     content = set()
@@ -199,3 +204,11 @@ def _select(measures: dict[Element, _Measure], body: Element) -> set[Element]:
             if not (is_link_list and own.density <= threshold):
                 content.add(element)
     return content
+
+
+def _continues(article: Element, other: Element, measures: dict[Element, _Measure]) -> bool:
+    """Whether another container is marked up like the article's, and so holds more of it."""
+    name = article.attributes.get("class")
+    if (other.tag, other.attributes.get("class")) != (article.tag, name):
+        return False
+    return bool(name) or measures[other].density_sum >= _LEAST_PART * measures[article].density_sum

@@ -25,6 +25,9 @@ LAYOUTS = {
     f"{STORY}<div class='ad-slot'>Buy</div></div><div id=SIDEBAR>{prose(4, 99)}</div></div>",
     "density alone": f"<div>{LINKS}</div><div><div>{STORY}{LINKS}</div><div><h3>More</h3>{LINKS}"
     "</div></div><div>Made by <a href=/>us</a></div>",
+    "unnamed notice": f"<div>{prose(8, 20)}</div><div>{LINKS}</div><div>{STORY}</div><div class=x>"
+    f"{prose(9, 60)}</div>",
+    "headline outside": f"<div><h1>Title</h1><div>{STORY.partition('</h1>')[2]}</div>{LINKS}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Home</a></table>",
     "wrapping form": f"<FORM><DIV>{LINKS}</DIV><DIV>{STORY}</DIV></FORM><form>Your mail?</form>",
     "hidden": f"<title>Tab</title><script>'</p>'</script><main>{STORY}<p hidden>a"
