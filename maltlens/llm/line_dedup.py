@@ -45,7 +45,7 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     repeated = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
     earliest = materialize(repeated.where("count > 1").drop("count"))
     later = lookup(runs, earliest, "run", "inner").where(place > F.col("earliest"))
-    removed = F.array_distinct(F.flatten(F.collect_list("lines"))).alias("removed")
+    removed = F.array_distinct(F.flatten(F.collect_set("lines"))).alias("removed")
     marked = texts.join(materialize(later.groupBy("key").agg(removed)), "key", "left")
     return _delete(marked)
 
