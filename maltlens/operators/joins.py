@@ -35,16 +35,20 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(dimension, keys, how)
+    return salted_join(materialize(facts) if costly_facts else facts, dimension, keys, how)
+
+
+def salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """`lookup` without the broadcast, for a dimension that grows in step with the facts."""
     busy = None
     if not facts.isStreaming:
-        facts = materialize(facts) if costly_facts else facts
         counted = _busy_keys(facts.groupBy(keys).count())
         found = counted.toArrow()
         if len(found) == 0:
-            return facts.join(dimension, keys, how)
+            return facts.join(dimension.hint("merge"), keys, how)
         busy = facts.sparkSession.createDataFrame(found, counted.schema)
     salted, repeated = _salt(facts, dimension, keys, busy)
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def gather_by_key(
