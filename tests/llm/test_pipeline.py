@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 
 import corpus_pipeline
@@ -11,15 +13,26 @@ from tests.support.tables import records
 STAGES = dict(corpus_pipeline.STAGES)
 
 
-def test_each_stage_judges_what_the_one_before_kept(sample, sample_texts, corpus_sql):
-    passed = {row["doc_id"] for row in sample.run(queries.quality_classifier) if row["predicted"]}
-    good = [row for row in sample_texts if row[0] in passed]
+def test_each_stage_judges_what_the_one_before_kept(sample, sample_texts, corpus_sql, tmp_path):
+    # Made-up near copies of the longest texts.
+    longest = sorted(sample_texts, key=lambda row: -len(row[1]))[:10]
+    rows = sample_texts + [(10**6 + doc_id, f"{text} postscript") for doc_id, text in longest]
+    documents(sample.spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels.parquet", "benchmark.parquet"):
+        shutil.copyfile(f"{sample.folder}/{name}", tmp_path / name)
+
+    def run(query):
+        return records(query(sample.spark, str(tmp_path)))
+
+    passed = {row["doc_id"] for row in run(queries.quality_classifier) if row["predicted"]}
+    good = [row for row in rows if row[0] in passed]
     distinct = [row for row, group in zip(good, test_exact_dedup.brute_force(good)) if group[3]]
     far_apart = {first for _, _, first in test_simhash.brute_force(distinct)}
     hits = corpus_sql(sql.BENCHMARK_DECONTAMINATION)
-    clean = far_apart - {row["doc_id"] for row in hits if row["contaminated"]}
-    assert len(sample_texts) > len(good) > len(distinct) > len(far_apart) > len(clean) > 0
-    assert sorted(row["doc_id"] for row in sample.run(corpus_pipeline.run)) == sorted(clean)
+    contaminated = {row["doc_id"] for row in hits if row["contaminated"]}
+    clean = {doc_id for doc_id in far_apart if doc_id % 10**6 not in contaminated}
+    assert len(rows) > len(good) > len(distinct) > len(far_apart) > len(clean) > 0
+    assert sorted(row["doc_id"] for row in run(corpus_pipeline.run)) == sorted(clean)
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
