@@ -38,17 +38,27 @@ def lookup(
     return salted_join(materialize(facts) if costly_facts else facts, dimension, keys, how)
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """`lookup` without the broadcast, for a dimension that grows in step with the facts."""
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, strategy: str | None = None
+) -> DataFrame:
+    """What `lookup` does with a large dimension.
+
+    Args:
+        strategy: a join hint, such as "merge" to rule out a broadcast at any size.
+    """
+
+    def hinted(rows: DataFrame) -> DataFrame:
+        return rows.hint(strategy) if strategy else rows
+
     busy = None
     if not facts.isStreaming:
         counted = _busy_keys(facts.groupBy(keys).count())
         found = counted.toArrow()
         if len(found) == 0:
-            return facts.join(dimension.hint("merge"), keys, how)
+            return facts.join(hinted(dimension), keys, how)
         busy = facts.sparkSession.createDataFrame(found, counted.schema)
     salted, repeated = _salt(facts, dimension, keys, busy)
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted.join(hinted(repeated), [*keys, "_salt"], how).drop("_salt")
 
 
 def gather_by_key(
