@@ -1,8 +1,7 @@
 """The element tree of a web page, built on the standard library's parser from any tag soup."""
 
 import re
-from collections import Counter
-from collections.abc import Container
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -13,11 +12,12 @@ _BLOCKS = CONTAINERS | frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th "
     "thead tr ul".split()
 )
+_ANY_BLOCK = "*"
 # Elements that never have content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Start tags that close open elements: those that each closes, and those that stop the search.
 _IMPLIED_ENDS = {
-    "a": ({"a"}, _BLOCKS),
+    "a": ({"a"}, {_ANY_BLOCK}),
     "dd": ({"dd", "dt"}, {"dl"}),
     "dt": ({"dd", "dt"}, {"dl"}),
     "li": ({"li"}, {"menu", "ol", "ul"}),
@@ -27,6 +27,7 @@ _IMPLIED_ENDS = {
 }
 # Formatting elements, whose end tag may stand in a later block without closing that block.
 _FORMATTING = frozenset("a b big code em font i s small span strike strong tt u".split())
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -65,17 +66,19 @@ class Page(HTMLParser):
         self.elements = [Element("body", {}, None)]
         self.runs: list[tuple[Element | None, str]] = []
         self._open = self.elements[:]
-        self._open_tags = Counter()
+        # For each tag, where in `_open` its elements are, after a 0 that stands for none.
+        self._depths = defaultdict(lambda: [0])
         self._link: Element | None = None
-        # The parser rejects marked sections that it doesn't know; browsers take them as comments.
-        self.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
-        self.close()
+        # The parser raises on endless numbers, and on marked sections, which are comments.
+        html = _ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<!-[")
+        # The space flushes the last text. Markup that is cut short is dropped, as in a browser.
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}") + " ")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in _BLOCKS:
-            self._close({"p"}, _BLOCKS)
+            self._close({"p"}, {_ANY_BLOCK})
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in _BLOCKS or tag == "br":
@@ -84,8 +87,9 @@ class Page(HTMLParser):
         element.parent.children.append(element)
         self.elements.append(element)
         if tag not in _VOID:
+            for kind in (tag, _ANY_BLOCK) if element.is_block else (tag,):
+                self._depths[kind].append(len(self._open))
             self._open.append(element)
-            self._open_tags[tag] += 1
         if tag == "a" and "href" in element.attributes:
             self._link = element
 
@@ -94,7 +98,7 @@ class Page(HTMLParser):
             self.runs.append((None, " "))
         if tag == "a":
             self._link = None
-        self._close({tag}, _BLOCKS if tag in _FORMATTING else ())
+        self._close({tag}, {_ANY_BLOCK} if tag in _FORMATTING else None)
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
@@ -104,17 +108,18 @@ class Page(HTMLParser):
         if self._link:
             element.own_link_chars += chars
 
-    def _close(self, tags: set[str], barriers: Container[str]) -> None:
+    def _innermost(self, tags: set[str]) -> int:
+        return max(self._depths[tag][-1] for tag in tags)
+
+    def _close(self, tags: set[str], barriers: set[str] | None = None) -> None:
         """Close the innermost open element of `tags`, unless a barrier has been opened since."""
-        if not any(self._open_tags[tag] for tag in tags):
+        depth = self._innermost(tags)
+        if depth == 0 or (barriers and self._innermost(barriers) > depth):
             return
-        depth = len(self._open) - 1
-        while self._open[depth].tag not in tags:
-            if self._open[depth].tag in barriers:
-                return
-            depth -= 1
         for element in self._open[depth:]:
-            self._open_tags[element.tag] -= 1
+            self._depths[element.tag].pop()
+            if element.is_block:
+                self._depths[_ANY_BLOCK].pop()
             if element is self._link:
                 self._link = None
         del self._open[depth:]

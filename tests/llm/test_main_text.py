@@ -58,6 +58,21 @@ def test_tag_soup_never_raises(parts):
     assert text == " ".join(text.split())
 
 
+@pytest.mark.parametrize(
+    ("ending", "text"),
+    [
+        ("<a " * 20_000, ""),
+        ("<!-- x " * 20_000, ""),
+        ("<i><div>" + "<b>" * 9000 + "</i>" * 9000, ""),
+        ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
+        (" &amp", " &"),
+    ],
+    ids=["open tags", "open comments", "stray end tags", "endless number", "cut entity"],
+)
+def test_hostile_endings_keep_the_text_before_them(ending, text):
+    assert main_text(f"<p>kept{ending}") == f"kept{text}"
+
+
 def test_odd_pages(spark):
     long_text = prose(7, 60_000)
     cases = [
