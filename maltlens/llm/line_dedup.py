@@ -8,13 +8,14 @@ Overlapping matches then add up to the whole repeated run.
 
 Joining to the earliest match, rather than to every other position, keeps the work linear when a
 line is in a third of all documents. Texts move only in the last step, which deletes the lines.
+Every table here grows with the corpus, so none is broadcast and the plan is the same at any size.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltlens.llm.documents import row_key, whole_text
-from maltlens.operators.joins import lookup
+from maltlens.operators.joins import salted_join
 from maltlens.operators.sizing import spread
 from maltlens.sources.scratch import materialize
 
@@ -38,16 +39,16 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     seeds = materialize(_fingerprints(spread(texts), min_run))
     shared = seeds.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    matching = lookup(seeds, materialize(shared), "fingerprint", "left_semi")
+    matching = salted_join(seeds, shared, ["fingerprint"], "left_semi", "merge")
     runs = materialize(_extend(matching, min_run))
 
     place = F.struct("key", F.col("lines")[0].alias("line"))
     repeated = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
-    earliest = materialize(repeated.where("count > 1").drop("count"))
-    later = lookup(runs, earliest, "run", "inner").where(place > F.col("earliest"))
+    earliest = repeated.where("count > 1").drop("count")
+    later = salted_join(runs, earliest, ["run"], "inner", "merge").where(place > F.col("earliest"))
     removed = F.array_distinct(F.flatten(F.collect_set("lines"))).alias("removed")
-    marked = texts.join(materialize(later.groupBy("key").agg(removed)), "key", "left")
-    return _delete(marked)
+    by_text = materialize(later.groupBy("key").agg(removed))
+    return _delete(texts.join(by_text.hint("shuffle_hash"), "key", "left"))
 
 
 def _trimmed(line: Column) -> Column:
