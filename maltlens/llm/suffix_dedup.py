@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from maltlens.llm import flat
@@ -29,7 +29,9 @@ from maltlens.sources.scratch import materialize
 
 _WINDOWS_AT_ONCE = 1 << 15
 _ANCHORED = f"key {KEY_TYPE}, anchor bigint, start bigint, stop bigint, recurs boolean"
-_PIECES = f"key {KEY_TYPE}, start bigint, copies bigint, anchor bigint, piece {KEY_TYPE}, data binary"
+_PIECES = (
+    f"key {KEY_TYPE}, start bigint, copies bigint, anchor bigint, piece {KEY_TYPE}, data binary"
+)
 _SPANS = f"key {KEY_TYPE}, start bigint, stop bigint"
 _RESULT = (
     "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
@@ -55,7 +57,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1_000_
     spans = _repeated_spans(
         texts.withColumn("copies", F.lit(1).cast("long")), length, length * 3 // 4, shard_bytes
     )
-    by_text = spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    by_text = spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     return texts.join(materialize(by_text), "key", "left").mapInArrow(_remove, _RESULT)
 
 
@@ -96,7 +98,7 @@ def _candidate_pieces(texts: DataFrame, length: int, slack: int) -> DataFrame:
     wanted = (
         lookup(anchored, materialize(shared.select("anchor")), "anchor", "left_semi")
         .groupBy("key")
-        .agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("wanted"))
+        .agg(F.collect_set(F.struct("anchor", "start", "stop")).alias("wanted"))
     )
     return texts.join(materialize(wanted), "key").mapInArrow(_cut, _PIECES)
 
@@ -173,13 +175,24 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _search_shards(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    """The repeated spans of distinct pieces, none of whose anchors outgrows a shard."""
+    """The repeated spans of distinct pieces, none of whose anchors outgrows a shard.
+
+    A piece with copies is repeated from end to end. It is sorted only for the sake of the single
+    pieces that share its anchor.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_search(shard, length) for shard in _shards(batches, shard_bytes))
 
-    by_anchor = pieces.repartition(parallelism(pieces.sparkSession), "anchor")
-    return by_anchor.sortWithinPartitions("anchor").mapInArrow(search, _SPANS)
+    searched = (
+        pieces.repartition(parallelism(pieces.sparkSession), "anchor")
+        .withColumn("fewest", F.min("copies").over(Window.partitionBy("anchor")))
+        .where(F.col("fewest") == 1)
+        .sortWithinPartitions("anchor")
+        .mapInArrow(search, _SPANS)
+    )
+    copied = pieces.where(F.col("copies") > 1)
+    return searched.union(copied.select("key", F.lit(0), F.octet_length("data")))
 
 
 def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -199,7 +212,7 @@ def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 
 
 def _search(shard: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Walk a shard's windows in suffix order and report those that add up to several copies."""
+    """Walk a shard's windows in suffix order and report those of single pieces that recur."""
     data, bounds = flat.to_flat(shard["data"])
     owners = np.repeat(np.arange(len(shard), dtype=np.int32), np.diff(bounds))
     owners[flat.ranges(bounds[1:] - length + 1, bounds[1:])] = -1
@@ -211,9 +224,8 @@ def _search(shard: pa.RecordBatch, length: int) -> pa.RecordBatch:
     for first in range(1, len(starts), 2048):
         in_order = windows[starts[first - 1 : first + 2048]]
         differs[first : first + 2048] = in_order[1:] != in_order[:-1]
-    strings = np.cumsum(differs)
-    occurrences = np.bincount(strings, shard["copies"].to_numpy()[owners[starts]])
-    repeated = np.sort(starts[occurrences[strings] > 1])
+    is_alone = differs & np.append(differs[1:], True)
+    repeated = np.sort(starts[~is_alone & (shard["copies"].to_numpy()[owners[starts]] == 1)])
 
     runs = flat.run_bounds(repeated - np.arange(len(repeated)), owners[repeated])
     firsts, lasts = repeated[runs[:-1]], repeated[runs[1:] - 1]
@@ -236,14 +248,15 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # One spare position after each text keeps the spans of neighbours from merging.
             spaced = bounds + np.arange(len(bounds))
             offsets = np.repeat(spaced[:-1], texts["spans"].value_lengths().fill_null(0))
-            starts, stops = (ends.to_numpy() + offsets for ends in texts["spans"].flatten().flatten())
-            starts, stops = flat.merge_spans(starts, stops)
+            starts, stops = (ends.to_numpy() for ends in texts["spans"].flatten().flatten())
+            starts, stops = flat.merge_spans(starts + offsets, stops + offsets)
             rows = np.searchsorted(spaced, starts, "right") - 1
             span_bounds = np.searchsorted(starts, spaced)
 
             edges = np.column_stack([starts - rows, stops - rows]).ravel()
             stretches = np.diff(edges, prepend=0, append=len(data))
             kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
+            kept_bounds = bounds - flat.bounds_of(stops - starts)[span_bounds]
             spans = [starts - spaced[rows], stops - spaced[rows]]
             yield pa.record_batch(
                 {
@@ -252,6 +265,6 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "spans": pa.ListArray.from_arrays(
                         span_bounds, pa.StructArray.from_arrays(spans, ["start", "stop"])
                     ),
-                    "kept": flat.from_flat(kept, bounds - flat.bounds_of(stops - starts)[span_bounds]),
+                    "kept": flat.from_flat(kept, kept_bounds),
                 }
             )
