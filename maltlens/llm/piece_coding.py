@@ -1,8 +1,10 @@
 """SentencePiece encoding and decoding of a corpus. Both run where the rows lie, with no shuffle."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from maltlens.llm.piece_model import PieceModel
 from maltlens.llm.vocabularies import count_ids, read_for_broadcast
 from maltlens.operators.sizing import spread
 
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 2 << 20
+_ENCODED = "doc_id bigint, ids binary"
+_DECODED = f"{_ENCODED}, text string"
 
 
 class PieceCodec:
@@ -30,35 +34,45 @@ class PieceCodec:
 
         A null text is empty and has no pieces. Of pairs with equal scores the leftmost merges.
         """
-        model = self._model
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in flat.slices(batch["text"], _SLICE_BYTES):
-                    ids = model.value.encode(batch["text"][part].to_pylist(), framed)
-                    yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})
-
-        texts = spread(docs.select(doc_id(), whole_text().alias("text")))
-        return texts.mapInArrow(encode, "doc_id bigint, ids binary")
+        return _texts(docs).mapInArrow(partial(_encode, model=self._model, framed=framed), _ENCODED)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """`doc_id`, packed `ids` and their `text`. Null ids are none; an id out of range raises."""
-        model = self._model
-
-        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in flat.slices(batch["ids"], _SLICE_BYTES):
-                    yield batch[part].append_column("text", model.value.decode(batch["ids"][part]))
-
         ids = encoded.select(doc_id(), F.coalesce("ids", F.lit(b"")).alias("ids"))
-        return ids.mapInArrow(decode, "doc_id bigint, ids binary, text string")
+        return ids.mapInArrow(partial(_decode, model=self._model), _DECODED)
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
-        """`doc_id`, `n_tokens`, SHA-256 digests of the ids and of the decoded text, and `ids`."""
-        return self.decode(self.encode(docs)).select(
+        """`doc_id`, `n_tokens`, SHA-256 digests of the ids and of the decoded text, and `ids`.
+
+        Both directions share one Python worker, where `decode(encode(docs))` would take two.
+        """
+        model = self._model
+        decoded = _texts(docs).mapInArrow(
+            lambda batches: _decode(_encode(batches, model, framed=True), model), _DECODED
+        )
+        return decoded.select(
             "doc_id",
             count_ids("ids").alias("n_tokens"),
             F.sha2("ids", 256).alias("ids_sha256"),
             F.sha2("text", 256).alias("decoded_sha256"),
             "ids",
         )
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return spread(docs.select(doc_id(), F.make_valid_utf8(whole_text()).alias("text")))
+
+
+def _encode(
+    batches: Iterator[pa.RecordBatch], model: Broadcast, framed: bool
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in flat.slices(batch["text"], _SLICE_BYTES):
+            ids = model.value.encode(batch["text"][part].to_pylist(), framed)
+            yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})
+
+
+def _decode(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in flat.slices(batch["ids"], _SLICE_BYTES):
+            yield batch[part].append_column("text", model.value.decode(batch["ids"][part]))

@@ -64,6 +64,13 @@ def test_round_trip(spark, codec, library, rows):
     assert_same_rows(records(codec.round_trip(documents(spark, rows))), round_trip(rows, library))
 
 
+def test_encoding_and_decoding_are_separate_jobs_too(spark, codec, library):
+    decoded = codec.decode(codec.encode(documents(spark, ODD_ROWS), framed=False))
+    encoded = ((doc_id, library.encode(text or "")) for doc_id, text in ODD_ROWS)
+    expected = [(doc_id, pack(ids), library.decode([1, *ids])) for doc_id, ids in encoded]
+    assert_same_rows(records(decoded), expected)
+
+
 def test_null_ids_decode_to_an_empty_text(spark, codec):
     decoded = codec.decode(frame(spark, "doc_id bigint, ids binary", [(1, None)]))
     assert_same_rows(records(decoded), [(1, b"", "")])
