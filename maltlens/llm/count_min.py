@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from maltlens.llm import flat
 
-PART_SCHEMA = "block bigint, shard bigint, part binary"
+PART_SCHEMA = "block int, shard bigint, part binary"
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class ShardedSketch:
         parts = [_pack(places[a:b], counts[a:b]) for a, b in pairwise(by_shard)]
         return pa.table(
             {
-                "block": np.full(len(parts), block),
+                "block": np.full(len(parts), block, np.int32),
                 "shard": shards[by_shard[:-1]],
                 "part": pa.array(parts, pa.binary()),
             }
@@ -59,7 +59,7 @@ class ShardedSketch:
             answers = [np.packbits(bits).tobytes() for bits in reached]
             return shard.select(["block", "shard"]).append_column("answer", pa.array(answers))
 
-        schema = "block bigint, shard bigint, answer binary"
+        schema = "block int, shard bigint, answer binary"
         return parts.groupBy("shard").applyInArrow(merge_shard, schema)
 
     def estimated_repeated(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:

@@ -5,8 +5,9 @@ bytes each. A second pass groups only the windows estimated repeated, by a 128-b
 their words, and finds the earliest of each group. Estimates are never too low, so no repeat is
 lost; a window that was overestimated is the earliest of its own group and stays.
 
-The texts are shuffled once, into blocks by id, and every pass reads those blocks. Each block
-counts a window only once, so a passage in a third of all documents makes no large group.
+Every pass sees the texts in the same blocks, hashed by id, so the sketch needs to carry no
+positions. Each block names a window only once, so a passage in a third of all documents makes no
+large group.
 """
 
 import hashlib
@@ -17,13 +18,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from maltlens.llm import flat
 from maltlens.llm.count_min import PART_SCHEMA, ShardedSketch
 from maltlens.llm.documents import doc_id, text_bytes
 from maltlens.operators.sizing import parallelism
+from maltlens.sources.scratch import materialize
 
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, text string"
 
@@ -50,9 +52,11 @@ def remove_repeated_windows(
     corpus_bytes = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     sketch = ShardedSketch(width=max(1, math.ceil(counters_per_byte * corpus_bytes)))
     tasks = parallelism(docs.sparkSession)
-    count = max(tasks, math.ceil(corpus_bytes / block_bytes))
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block")
-    blocks = texts.select(block, "doc_id", "data").repartition(tasks, "block").groupBy("block")
+    count = tasks * max(1, math.ceil(corpus_bytes / block_bytes / tasks))
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("block")
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(tasks, "block").groupBy("block")
 
     def sketch_block(key: tuple, rows: pa.Table) -> pa.Table:
         return sketch.parts(key[0].as_py(), _Block(rows, window).hashes)
@@ -61,22 +65,22 @@ def remove_repeated_windows(
         words = _Block(rows, window)
         return words.digests(sketch.estimated_repeated(words.hashes, answers))
 
-    def remove_later(rows: pa.Table, verdicts: pa.Table) -> pa.Table:
+    def remove_later(rows: pa.Table, findings: pa.Table) -> pa.Table:
         words = _Block(rows, window)
-        answers = verdicts.filter(verdicts["answer"].is_valid())
+        answers = findings.filter(findings["answer"].is_valid())
         is_later = sketch.estimated_repeated(words.hashes, answers)
-        is_later[verdicts["place"].drop_null().to_numpy()] = False
+        is_later[findings["place"].drop_null().to_numpy()] = False
         return words.without(is_later)
 
-    answers = sketch.merge(blocks.applyInArrow(sketch_block, PART_SCHEMA))
-    answers = answers.repartition(tasks, "block")
-    suspects = blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    blocks = by_block(texts.select(block, "doc_id", "data"))
+    answers = materialize(sketch.merge(blocks.applyInArrow(sketch_block, PART_SCHEMA)))
+    suspects = blocks.cogroup(by_block(answers)).applyInArrow(
         name_suspects, "high bigint, low bigint, doc_id bigint, place bigint"
     )
     groups = suspects.groupBy("high", "low").agg(F.min(F.struct("doc_id", "place")).alias("first"))
     earliest = groups.select("first.*").select(block, "place")
-    verdicts = answers.unionByName(earliest, allowMissingColumns=True)
-    return blocks.cogroup(verdicts.groupBy("block")).applyInArrow(remove_later, _RESULT)
+    findings = answers.unionByName(earliest, allowMissingColumns=True)
+    return blocks.cogroup(by_block(findings)).applyInArrow(remove_later, _RESULT)
 
 
 class _Block:

@@ -6,7 +6,7 @@ import pytest
 from maltlens.llm.count_min import PART_SCHEMA, ShardedSketch
 from maltlens.llm.substring_dedup import remove_repeated_windows
 from tests.llm.support import ODD_ROWS, documents, prose
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 from tests.support.tables import records
 
 PLANTED = [
@@ -58,3 +58,11 @@ def test_the_merged_sketch_passes_all_repeats_and_few_others(spark):
     passed = sketch.estimated_repeated(hashes[0], answers.filter(pc.field("block") == 0))
     assert passed[:200].all()
     assert passed[200:].mean() < 0.04
+
+
+def test_the_later_passes_share_one_shuffle_of_the_texts(sample):
+    left = remove_repeated_windows(sample.tables.read("documents"))
+    left.collect()
+    executed = plan_of(left).partition("Initial Plan")[0]
+    assert executed.count("FileScan parquet [doc_id") == 1
+    assert "hashpartitioning(block" not in executed
