@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from maltlens.llm import flat
-from maltlens.llm.documents import doc_id, text_bytes
+from maltlens.llm.documents import doc_id, whole_text
 from maltlens.llm.range_coder import CorruptBlock, decode_block, encode_block
 from maltlens.llm.vocabularies import read_for_broadcast
 from maltlens.llm.word_cache import CachedTokenizer
@@ -75,7 +75,7 @@ def write_token_files(
                 )
                 offset += len(ids)
 
-    texts = docs.select(doc_id(), text_bytes().alias("data"))
+    texts = docs.select(doc_id(), F.make_valid_utf8(whole_text()).cast("binary").alias("data"))
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "data")
     in_order.mapInArrow(pack, _BLOCKS).write.options(**_PARQUET_OPTIONS).parquet(f"{path}/blocks")
 

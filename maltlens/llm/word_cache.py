@@ -1,10 +1,10 @@
 """A byte-level BPE tokenizer of the tokenizers library that is asked about each word only once."""
 
 import json
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from maltlens.llm import flat
@@ -12,14 +12,16 @@ from maltlens.llm import flat
 _CACHE_BYTES = 160 << 20
 _ENTRY_OVERHEAD = 120
 _WORDS_PER_CALL = 200
-_SPACE = ord(" ")
+_SPACES, _MARKS = " \n", ",."
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class CachedTokenizer:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
 
-    The byte-level split pattern never joins a space to a visible character before it, so a text
-    cut at such spaces has the same ids as the whole. Padding and truncation are switched off.
+    The byte-level split pattern never joins a space or line feed to a visible character before it,
+    nor a comma or full stop to a letter before it, so a text cut at such places has the same ids as
+    the whole. Padding and truncation are switched off.
     """
 
     def __init__(self, definition: bytes):
@@ -30,7 +32,8 @@ class CachedTokenizer:
             settings["normalizer"]
             or (splitter.get("type"), splitter.get("add_prefix_space")) != ("ByteLevel", False)
             or not splitter.get("use_regex", True)
-            or any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+            or any(token["lstrip"] or token["rstrip"] for token in added)
+            or any(set(_SPACES + _MARKS) & set(token["content"]) for token in added)
         ):
             raise ValueError("the tokenizer must be byte-level BPE that leaves text as it is")
         self._library = Tokenizer.from_buffer(definition)
@@ -43,30 +46,39 @@ class CachedTokenizer:
         for token in added:
             self._token_bytes[token["id"]] = len(token["content"].encode())
         self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._additions: list[tuple[int, int]] = []
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as packed uint32."""
         data, bounds = flat.to_flat(texts)
-        spaces = np.flatnonzero(data == _SPACE)
-        return flat.map_words(data, bounds, spaces[_ends_visibly(data, spaces)], self._look_up)
+        spaces = np.flatnonzero(_is_one_of(data, _SPACES))
+        marks = np.flatnonzero(_is_one_of(data, _MARKS))
+        cuts = spaces[_ends_visibly(data, spaces)], marks[_IS_LETTER[data[marks - 1]]]
+        return flat.map_words(data, bounds, np.concatenate(cuts), self._look_up)
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        is_new = [word not in self._known for word in words]
-        new = distinct.filter(pa.array(is_new, pa.bool_()))
+        words = distinct.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, words)), pa.binary())
+        is_new = found.is_null()
+        new = distinct.filter(is_new)
         ids = self._tokenize(new)
-        self._known.update(zip(compress(words, is_new), ids.to_numpy(zero_copy_only=False)))
-        self._known_bytes += new.nbytes + ids.nbytes + _ENTRY_OVERHEAD * len(new)
-        return pa.array(list(map(self._known.__getitem__, words)), pa.binary())
+        self._remember(words[is_new.to_numpy(zero_copy_only=False)], ids, new.nbytes)
+        return pc.replace_with_mask(found, is_new, ids)
+
+    def _remember(self, words: np.ndarray, ids: pa.Array, word_bytes: int) -> None:
+        """Add words to the cache. When it is full the latest go, since common words come early."""
+        self._known.update(zip(words, ids.to_numpy(zero_copy_only=False)))
+        self._additions.append((len(words), word_bytes + ids.nbytes + _ENTRY_OVERHEAD * len(words)))
+        if sum(size for _, size in self._additions) > _CACHE_BYTES:
+            for _ in range(len(self._additions) // 3 + 1):
+                for _ in range(self._additions.pop()[0]):
+                    self._known.popitem()
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         """Tokenize words in runs that cut apart again at the same places, and part ids by bytes."""
         data, bounds = flat.to_flat(words)
         starts = bounds[:-1]
-        joins = (data[starts] == _SPACE) & _ends_visibly(data, starts)
+        joins = _is_one_of(data[starts], _SPACES) & _ends_visibly(data, starts)
         joins[::_WORDS_PER_CALL] = False
         runs = flat.from_flat(data, np.append(starts[~joins], len(data))).cast(pa.string())
         ids = []
@@ -76,6 +88,10 @@ class CachedTokenizer:
         return flat.from_flat(ids, np.searchsorted(flat.bounds_of(self._token_bytes[ids]), bounds))
 
 
+def _is_one_of(data: np.ndarray, characters: str) -> np.ndarray:
+    return np.logical_or.reduce([data == ord(character) for character in characters])
+
+
 def _ends_visibly(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Whether the character before each end is visible ASCII or lies in U+00C0 to U+07FF."""
     last, lead = data.take(ends - 1, mode="clip"), data.take(ends - 2, mode="clip")

@@ -8,16 +8,16 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from maltlens.llm import queries
+from maltlens.llm import queries, word_cache
 from maltlens.llm.range_coder import CorruptBlock, decode_block, encode_block
 from maltlens.llm.token_files import read_token_files, write_token_files
 from maltlens.llm.vocabularies import read_for_broadcast, tokenizer_file, unpack_ids
 from maltlens.llm.word_cache import CachedTokenizer
-from tests.llm.support import ODD_ROWS, documents
+from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support.compare import assert_same_rows
 from tests.support.tables import records
 
-FRAGMENTS = [*"aé漢1.' \t\n\x00\x1c\x85\xa0\u2003\u2028😀", " ", "the", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"aé漢1.,' \t\n\x00\x1c\x85\xa0\u2003\u2028😀", " ", "the", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,14 @@ def test_cached_words_give_the_ids_of_whole_texts(library, cached, texts):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == expected
 
 
+def test_a_full_cache_changes_no_id(definition, library, monkeypatch):
+    monkeypatch.setattr(word_cache, "_CACHE_BYTES", 30_000)
+    small = CachedTokenizer(read_for_broadcast(definition))
+    for text in (prose(seed % 7, 60) for seed in range(20)):
+        ids = np.frombuffer(small.encode(pa.array([text]))[0].as_py(), "<u4")
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("alphabet", [1, 3, 50_257, 1 << 19])
 @pytest.mark.parametrize("count", [0, 1, 513, 40_000])
 def test_blocks_decode_to_their_ids(alphabet, count):
