@@ -23,7 +23,8 @@ def text_bytes() -> Column:
 
 def row_key() -> Column:
     """Joins results back to their row, even if its id is null or also names another text."""
-    return F.struct(doc_id().alias("high"), F.xxhash64(whole_text()).alias("low"))
+    # Cast to the stored type, or a join would partition by a cast that no later step can reuse.
+    return F.struct(doc_id(), F.xxhash64(whole_text())).cast(KEY_TYPE)
 
 
 def beside_row(docs: DataFrame, **columns: Column) -> DataFrame:

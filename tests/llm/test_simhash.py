@@ -8,7 +8,7 @@ import xxhash
 from maltlens.llm import queries
 from maltlens.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_ROWS, documents, prose
-from tests.support.compare import assert_same_rows, values
+from tests.support.compare import assert_same_rows, plan_of, values
 from tests.support.tables import frame, records
 
 EDITED = [(n, prose(0, 600).replace(" ", f" edit{n} ", n % 4)) for n in range(24)]
@@ -45,9 +45,10 @@ def test_groups_of_odd_rows(spark_without_broadcasts):
     assert_same_rows(records(found), expected)
 
 
-def test_one_whole_row_of_each_group_stays(spark):
-    docs = documents(spark, ROWS)
+def test_one_whole_row_of_each_group_stays(spark_without_broadcasts):
+    docs = documents(spark_without_broadcasts, ROWS)
     kept = drop_near_duplicates(docs)
+    assert "Exchange" not in plan_of(kept).partition("LeftSemi")[0]
     firsts = {row for row, (doc_id, _, first) in zip(ROWS, brute_force(ROWS)) if doc_id == first}
     assert kept.dtypes == docs.dtypes
     assert_same_rows(records(kept.select("doc_id", "text")), firsts)
