@@ -4,10 +4,13 @@ No machine holds the whole sketch. Its counters are cut into shards. A block of
 itself sparsely, as its non-zero counters, and sends each shard its part. A shard adds the parts up
 and tells every block which of that block's counters reached two. An item is estimated repeated if
 its counters did so in all rows, which every truly repeated item's have.
+
+The wider the sketch, the fewer counters a part holds, down to a single one. All the parts of a
+block or of a shard are therefore worked on as one array.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,12 +42,12 @@ class ShardedSketch:
         shards, places = np.divmod(cells[runs[:-1]], self.shard_counters)
         counts = np.minimum(np.diff(runs), 2)
         by_shard = flat.run_bounds(shards)
-        parts = [_pack(places[a:b], counts[a:b]) for a, b in pairwise(by_shard)]
+        parts = _pack(places, counts, by_shard)
         return pa.table(
             {
                 "block": np.full(len(parts), block, np.int32),
                 "shard": shards[by_shard[:-1]],
-                "part": pa.array(parts, pa.binary()),
+                "part": parts,
             }
         )
 
@@ -52,12 +55,14 @@ class ShardedSketch:
         """Sum the `parts` of all blocks, and answer each with a bit for each of its counters."""
 
         def merge_shard(shard: pa.Table) -> pa.Table:
-            totals = np.zeros(min(self.shard_counters, self.width * self.depth), np.uint8)
-            for places, counts in map(_unpack, shard["part"]):
-                totals[places] = np.minimum(totals[places] + counts, 2)
-            reached = (totals[places] > 1 for places, _ in map(_unpack, shard["part"]))
-            answers = [np.packbits(bits).tobytes() for bits in reached]
-            return shard.select(["block", "shard"]).append_column("answer", pa.array(answers))
+            places, counts, bounds = _unpack(shard["part"].combine_chunks())
+            totals = np.zeros(min(self.shard_counters, self.width * self.depth), np.uint32)
+            np.add.at(totals, places, counts)
+            positions, byte_bounds = _answer_layout(bounds)
+            reached = np.zeros(8 * byte_bounds[-1], bool)
+            reached[positions] = totals[places] > 1
+            answers = flat.from_flat(np.packbits(reached), byte_bounds)
+            return shard.select(["block", "shard"]).append_column("answer", answers)
 
         schema = "block int, shard bigint, answer binary"
         return parts.groupBy("shard").applyInArrow(merge_shard, schema)
@@ -67,22 +72,42 @@ class ShardedSketch:
         if len(hashes) == 0:
             return np.zeros(0, bool)
         cells, which = np.unique(self._cells(hashes), return_inverse=True)
-        sizes = np.diff(flat.run_bounds(cells // self.shard_counters))
-        in_order = answers.sort_by("shard")["answer"].to_pylist()
-        reached = [
-            np.unpackbits(np.frombuffer(answer, np.uint8), count=size)
-            for answer, size in zip(in_order, sizes, strict=True)
-        ]
-        return np.concatenate(reached)[which].all(axis=0)
+        positions, expected = _answer_layout(flat.run_bounds(cells // self.shard_counters))
+        reached, byte_bounds = flat.to_flat(answers.sort_by("shard")["answer"].combine_chunks())
+        if not np.array_equal(byte_bounds, expected):
+            raise ValueError("the answers belong to other items than these")
+        return np.unpackbits(reached)[positions][which].all(axis=0)
 
 
-def _pack(places: np.ndarray, counts: np.ndarray) -> bytes:
-    """Gaps between counters, with the count in the lowest bit. Byte planes make them compress."""
-    entries = (2 * np.diff(places, prepend=0) + counts - 1).astype("<u4")
-    return entries.view(np.uint8).reshape(-1, 4).T.tobytes()
+def _planes(bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """Where each entry's lowest byte lies in the packed parts, then its second, and so on."""
+    sizes = np.diff(bounds)
+    lowest, stride = flat.ranges(4 * bounds[:-1], 4 * bounds[:-1] + sizes), sizes.repeat(sizes)
+    return (lowest + plane * stride for plane in range(4))
 
 
-def _unpack(part: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(part.as_buffer(), np.uint8).reshape(4, -1)
-    entries = planes.T.copy().view("<u4").ravel()
-    return np.cumsum(entries >> 1, dtype=np.int64), (entries & 1).astype(np.uint8) + 1
+def _pack(places: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Gaps between counters, with the count in the lowest bit. Byte planes make them compress."""
+    gaps = np.diff(places, prepend=0)
+    gaps[bounds[:-1]] = places[bounds[:-1]]
+    entries = (2 * gaps + counts - 1).astype("<u4").view(np.uint8)
+    packed = np.empty_like(entries)
+    for plane, positions in enumerate(_planes(bounds)):
+        packed[positions] = entries[plane::4]
+    return flat.from_flat(packed, 4 * bounds)
+
+
+def _unpack(parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    packed, byte_bounds = flat.to_flat(parts)
+    bounds = byte_bounds // 4
+    planes = [packed[positions] for positions in _planes(bounds)]
+    entries = np.column_stack(planes).view("<u4").ravel()
+    sums = flat.bounds_of(entries >> 1)
+    return sums[1:] - sums[bounds[:-1]].repeat(np.diff(bounds)), (entries & 1) + 1, bounds
+
+
+def _answer_layout(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bit of each counter among the answers, and their bounds. Each fills whole bytes."""
+    sizes = np.diff(bounds)
+    byte_bounds = flat.bounds_of((sizes + 7) // 8)
+    return flat.ranges(8 * byte_bounds[:-1], 8 * byte_bounds[:-1] + sizes), byte_bounds

@@ -60,6 +60,19 @@ def test_the_merged_sketch_passes_all_repeats_and_few_others(spark):
     assert passed[200:].mean() < 0.04
 
 
+def test_parts_of_few_counters_give_the_estimates_of_one_whole_sketch(spark):
+    hashes = np.random.default_rng(0).integers(2**64, size=(4, 150), dtype=np.uint64)
+    hashes[0, :20] = hashes[3, :20]
+    estimates = []
+    for shard_counters in (1 << 24, 16):
+        sketch = ShardedSketch(width=2000, shard_counters=shard_counters)
+        parts = pa.concat_tables(sketch.parts(block, items) for block, items in enumerate(hashes))
+        answers = sketch.merge(spark.createDataFrame(parts, PART_SCHEMA)).where("block = 0")
+        estimates.append(sketch.estimated_repeated(hashes[0], answers.toArrow()).tolist())
+    assert estimates[0] == estimates[1]
+    assert all(estimates[0][:20]) and not all(estimates[0])
+
+
 def test_the_later_passes_share_one_shuffle_of_the_texts(sample):
     left = remove_repeated_windows(sample.tables.read("documents"))
     left.collect()
