@@ -21,6 +21,11 @@ def text_bytes() -> Column:
     return whole_text().cast("binary")
 
 
+def tie_breaker(data: str) -> Column:
+    """Orders the texts that share an id, so that they can be split between tasks: their CRC-32."""
+    return F.crc32(data).alias("tie")
+
+
 def row_key() -> Column:
     """Joins results back to their row, even if its id is null or also names another text."""
     # Cast to the stored type, or a join would partition by a cast that no later step can reuse.

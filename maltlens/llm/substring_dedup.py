@@ -5,7 +5,7 @@ bytes each. A second pass groups only the windows estimated repeated, by a 128-b
 their words, and finds the earliest of each group. Estimates are never too low, so no repeat is
 lost; a window that was overestimated is the earliest of its own group and stays.
 
-Every pass sees the texts in the same blocks, hashed by id, so the sketch needs to carry no
+Every pass sees the texts in the same blocks, hashed by id and text, so the sketch needs to carry no
 positions. Each block names a window only once, so a passage in a third of all documents makes no
 large group.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from maltlens.llm import flat
 from maltlens.llm.count_min import PART_SCHEMA, ShardedSketch
-from maltlens.llm.documents import doc_id, text_bytes
+from maltlens.llm.documents import doc_id, text_bytes, tie_breaker
 from maltlens.operators.sizing import parallelism
 from maltlens.sources.scratch import materialize
 
@@ -37,9 +37,9 @@ def remove_repeated_windows(
 
     Words are parted by ASCII white space and compared unchanged. Earlier means a smaller id, or an
     earlier start in the same document; windows are judged on the input. Every input row gives one
-    row. Null ids come first and equal ids go by their text, so of repeated rows one keeps its
-    words. A null text has no words, and a text of any length counts whole. Other columns are
-    ignored, and an empty table gives an empty one.
+    row. Null ids come first, and equal ids go by the text's CRC-32 and then the text, so of
+    repeated rows one keeps its words. A null text has no words, and a text of any length counts
+    whole. Other columns are ignored, and an empty table gives an empty one.
 
     Args:
         counters_per_byte: the width of the sketch for each byte of the corpus.
@@ -48,12 +48,12 @@ def remove_repeated_windows(
     Returns:
         `doc_id`, `n_words`, `n_removed` and `text`, the kept words joined by single spaces.
     """
-    texts = docs.select(doc_id(), text_bytes().alias("data"))
+    texts = docs.select(doc_id(), text_bytes().alias("data")).select("*", tie_breaker("data"))
     corpus_bytes = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     sketch = ShardedSketch(width=max(1, math.ceil(counters_per_byte * corpus_bytes)))
     tasks = parallelism(docs.sparkSession)
     count = tasks * max(1, math.ceil(corpus_bytes / block_bytes / tasks))
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("block")
+    block = F.pmod(F.xxhash64("doc_id", "tie"), F.lit(count)).cast("int").alias("block")
 
     def by_block(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(tasks, "block").groupBy("block")
@@ -72,13 +72,13 @@ def remove_repeated_windows(
         is_later[findings["place"].drop_null().to_numpy()] = False
         return words.without(is_later)
 
-    blocks = by_block(texts.select(block, "doc_id", "data"))
+    blocks = by_block(texts.select(block, "*"))
     answers = materialize(sketch.merge(blocks.applyInArrow(sketch_block, PART_SCHEMA)))
     suspects = blocks.cogroup(by_block(answers)).applyInArrow(
-        name_suspects, "high bigint, low bigint, doc_id bigint, place bigint"
+        name_suspects, "high bigint, low bigint, doc_id bigint, tie bigint, place bigint"
     )
-    groups = suspects.groupBy("high", "low").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    earliest = groups.select("first.*").select(block, "place")
+    first = F.min(F.struct("doc_id", "tie", "place")).alias("first")
+    earliest = suspects.groupBy("high", "low").agg(first).select("first.*").select(block, "place")
     findings = answers.unionByName(earliest, allowMissingColumns=True)
     return blocks.cogroup(by_block(findings)).applyInArrow(remove_later, _RESULT)
 
@@ -87,11 +87,11 @@ class _Block:
     """The words and windows of a block, numbered alike in every pass and in every retry."""
 
     def __init__(self, rows: pa.Table, window: int):
-        order = [("named", "ascending"), ("doc_id", "ascending"), ("data", "ascending")]
+        order = [(name, "ascending") for name in ("named", "doc_id", "tie", "data")]
         rows = rows.append_column("named", rows["doc_id"].is_valid()).sort_by(order)
         by_text = [text.split() for text in rows["data"].to_pylist()]
         self._window = window
-        self._doc_ids = rows["doc_id"]
+        self._doc_ids, self._ties = rows["doc_id"], rows["tie"]
         self._words = list(chain.from_iterable(by_text))
         self._bounds = flat.bounds_of(list(map(len, by_text)))
         firsts, ends = self._bounds[:-1], self._bounds[1:]
@@ -108,8 +108,9 @@ class _Block:
         firsts = dict(zip(digests, places.tolist()))
         high, low = np.frombuffer(b"".join(firsts), "<i8").reshape(-1, 2).T
         places = np.fromiter(firsts.values(), np.int64)
-        doc_ids = self._doc_ids.take(self._bounds.searchsorted(self._starts[places], "right") - 1)
-        return pa.table({"high": high, "low": low, "doc_id": doc_ids, "place": places})
+        rows = self._bounds.searchsorted(self._starts[places], "right") - 1
+        owners = {"doc_id": self._doc_ids.take(rows), "tie": self._ties.take(rows)}
+        return pa.table({"high": high, "low": low, **owners, "place": places})
 
     def without(self, chosen: np.ndarray) -> pa.Table:
         """The documents without the words that the chosen windows cover."""

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,12 @@ def sha256(content: str | bytes) -> str:
     return hashlib.sha256(content.encode() if isinstance(content, str) else content).hexdigest()
 
 
+def corpus_order(row: tuple) -> tuple:
+    """Null ids first, then by id, by the checksum of the text and by the text."""
+    doc_id, data = row[0], (row[1] or "").encode()
+    return doc_id is not None, doc_id, zlib.crc32(data), data
+
+
 ODD_ROWS = [
     (-5, prose(-5, 90)),
     (900, None),

@@ -2,10 +2,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from maltlens.llm.count_min import PART_SCHEMA, ShardedSketch
 from maltlens.llm.substring_dedup import remove_repeated_windows
-from tests.llm.support import ODD_ROWS, documents, prose
+from tests.llm.support import ODD_ROWS, corpus_order, documents, prose
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.tables import records
 
@@ -26,7 +27,7 @@ ROWS = [*enumerate(PLANTED), *SHARING, *ODD_ROWS]
 
 def brute_force(rows, window):
     seen = set()
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
+    for doc_id, text in sorted(rows, key=corpus_order):
         words, removed = (text or "").encode().split(), set()
         for start in range(len(words) - window + 1):
             phrase = tuple(words[start : start + window])
@@ -49,6 +50,13 @@ def test_nothing_to_sketch(spark, rows):
     assert_same_rows(records(left), brute_force(rows, 20))
 
 
+def test_texts_of_one_id_are_split_between_tasks(spark):
+    rows = [(None, f"{prose(n, 5)} {prose(0, 9)}") for n in range(400)]
+    left = remove_repeated_windows(documents(spark, rows), 4)
+    assert_same_rows(records(left), brute_force(rows, 4))
+    assert max(row["count"] for row in left.groupBy(F.spark_partition_id()).count().collect()) < 100
+
+
 def test_the_merged_sketch_passes_all_repeats_and_few_others(spark):
     hashes = np.random.default_rng(0).integers(2**64, size=(3, 5000), dtype=np.uint64)
     hashes[0, :100], hashes[0, 100:150] = hashes[2, :100], hashes[0, 150:200]
