@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from maltlens.llm import flat
-from maltlens.llm.documents import doc_id, whole_text
+from maltlens.llm.documents import doc_id, tie_breaker, whole_text
 from maltlens.llm.range_coder import CorruptBlock, decode_block, encode_block
 from maltlens.llm.vocabularies import read_for_broadcast
 from maltlens.llm.word_cache import CachedTokenizer
@@ -44,8 +44,9 @@ def write_token_files(
     """Tokenize every whole text, append `end_id` to each, and write the stream to a new `path`.
 
     A null or empty text is the end id alone. Every row is written, repeated ones too; null ids
-    come first, and equal ids go by their text. Other columns are ignored, and an empty table gives
-    files without blocks. The texts are shuffled once, into ranges of ids.
+    come first, and equal ids go by the text's CRC-32 and then the text. Other columns are ignored,
+    and an empty table gives files without blocks. The texts are shuffled once, into ranges of that
+    order, so an id that very many texts share is split between shards.
 
     Args:
         tokenizer_file: a byte-level BPE definition for the tokenizers library.
@@ -76,7 +77,8 @@ def write_token_files(
                 offset += len(ids)
 
     texts = docs.select(doc_id(), F.make_valid_utf8(whole_text()).cast("binary").alias("data"))
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "data")
+    ranges = texts.select("*", tie_breaker("data")).repartitionByRange("doc_id", "tie")
+    in_order = ranges.sortWithinPartitions("doc_id", "tie", "data")
     in_order.mapInArrow(pack, _BLOCKS).write.options(**_PARQUET_OPTIONS).parquet(f"{path}/blocks")
 
     blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")

@@ -13,7 +13,7 @@ from maltlens.llm.range_coder import CorruptBlock, decode_block, encode_block
 from maltlens.llm.token_files import read_token_files, write_token_files
 from maltlens.llm.vocabularies import read_for_broadcast, tokenizer_file, unpack_ids
 from maltlens.llm.word_cache import CachedTokenizer
-from tests.llm.support import ODD_ROWS, documents, prose
+from tests.llm.support import ODD_ROWS, corpus_order, documents, prose
 from tests.support.compare import assert_same_rows
 from tests.support.tables import records
 
@@ -37,7 +37,7 @@ def cached(definition):
 
 def stream(rows, library):
     start = 0
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
+    for doc_id, text in sorted(rows, key=corpus_order):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
         yield doc_id, start, ids
         start += len(ids)
@@ -102,6 +102,17 @@ def test_files_read_back(spark_without_broadcasts, tmp_path, definition, library
         write_token_files(documents(spark, rows), path, definition, end_id=2)
 
 
+def test_texts_of_one_id_are_split_between_shards(spark, tmp_path, definition, library):
+    spark, path = spark.newSession(), str(tmp_path / "tokens")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(7, prose(n, 5)) for n in range(400)]
+    write_token_files(documents(spark, rows), path, definition, end_id=2)
+    read = read_token_files(spark, path).withColumn("ids", unpack_ids("ids"))
+    assert_same_rows(records(read), stream(rows, library))
+    sizes = [shard.n_tokens for shard in spark.read.parquet(f"{path}/shards").collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_sample_corpus(sample, sample_texts, library):
     expected = [
         (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")))
