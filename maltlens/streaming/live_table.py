@@ -2,17 +2,17 @@
 
 from collections.abc import Callable
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from maltlens.operators.joins import lookup
 from maltlens.session import setting_unless_chosen
 from maltlens.sources.formats import PARQUET
-from maltlens.sources.scratch import scratch_scope
+from maltlens.sources.scratch import materialize, scratch_scope
 from maltlens.sources.snapshots import SnapshotTable
 
 _PIECES_PER_MERGE = 8
@@ -153,3 +153,36 @@ class StreamJob:
         """Process all input that has arrived, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
         return self.result()
+
+    def quarantining(self, event_time: str, **inputs: DataFrame) -> "StreamJob":
+        """The same job, which also keeps each input's late rows in `<output>/quarantine/<name>`.
+
+        The inputs reach the sink a second time, past the stateful operators, so a late row is
+        stored exactly once and by the same batch that ignores it.
+
+        Args:
+            event_time: the inputs' column that carries the watermark. It isn't stored.
+        """
+        spark, stream = self.stream.sparkSession, self.stream.select(F.struct("*").alias("change"))
+        tables = {name: LiveTable(spark, f"{self.output}/quarantine/{name}") for name in inputs}
+        for name, rows in inputs.items():
+            arrivals = rows.select(F.struct("*").alias(name))
+            stream = stream.unionByName(arrivals, allowMissingColumns=True)
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            stored, is_late = materialize(batch), F.col(event_time) <= self._late_until(batch_id)
+            for name, table in tables.items():
+                late = stored.select(f"{name}.*").where(is_late).drop(event_time)
+                table.apply(late.distinct(), batch_id)
+            self.apply(stored.where(F.isnotnull("change")).select("change.*"), batch_id)
+
+        return replace(self, stream=stream, apply=apply)
+
+    def _late_until(self, batch_id: int) -> Column:
+        """A batch ignores rows up to the watermark that the checkpoint has for the one before."""
+        if batch_id == 0:
+            return F.timestamp_millis(F.lit(0))
+        log = self.stream.sparkSession.read.text(f"{self.output}/checkpoint/offsets/{batch_id - 1}")
+        watermark = F.get_json_object("value", "$.batchWatermarkMs").cast("long")
+        (millis,) = log.select(watermark.alias("millis")).dropna().first()
+        return F.timestamp_millis(F.lit(millis))

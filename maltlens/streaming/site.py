@@ -2,7 +2,8 @@
 
 An event may come late or again at any time, so by default these jobs remember every event that they
 have seen. Given a `horizon`, such as "7 days", they forget events that much older than the newest,
-which bounds their state, and ignore any that arrive later still.
+which bounds their state. An event that arrives later still can't be told from a repeat, so it goes
+to the live table `<output>/quarantine/searches` or `<output>/quarantine/requests` instead.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -76,7 +77,8 @@ def count_hourly_recommendations(
         return counts.groupBy("hour_start", "beer_id").sum("shown", "sessions").toDF(*names)
 
     table = LiveTable(requests.sparkSession, f"{output}/hourly_counts", add_up)
-    return StreamJob(changes, output, table.apply, table.read, remembers_events=True)
+    job = StreamJob(changes, output, table.apply, table.read, remembers_events=True)
+    return job.quarantining("slot", requests=hourly) if horizon else job
 
 
 def match_picks(
@@ -90,15 +92,17 @@ def match_picks(
 
     `label_agrees` says whether the requested id has the picked label. The streams are joined on
     session and time slot, so a pick meets only the requests near it, however busy its session is.
+    A pick beyond the horizon is still listed, but may lack requests, and so is quarantined too.
     """
     picks = searches.dropna(subset="picked_label")
     typed_at, requested_at = F.col("typed_at"), F.col("requested_at")
     deadline = _later(typed_at, PICK_SECONDS)
     both_slots = F.explode(F.array(*(_time_slot(t, PICK_SECONDS) for t in (typed_at, deadline))))
-    waiting = _in_slots(picks, both_slots, horizon).dropDuplicates(["query_id", "slot"])
+    waiting = _in_slots(picks, both_slots, horizon)
     arriving = _in_slots(requests, _time_slot(requested_at, PICK_SECONDS), horizon)
     matches = (
-        waiting.join(arriving.dropDuplicates(["request_id", "slot"]), ["session_id", "slot"])
+        waiting.dropDuplicates(["query_id", "slot"])
+        .join(arriving.dropDuplicates(["request_id", "slot"]), ["session_id", "slot"])
         .where(requested_at.between(typed_at, deadline))
         .select("query_id", "request_id", "beer_id", "picked_label")
     )
@@ -120,7 +124,8 @@ def match_picks(
         table.apply(checked.select("query_id", "request_id", "beer_id", "label_agrees"), batch_id)
 
     changes = matches.unionByName(picks.select("query_id"), allowMissingColumns=True)
-    return StreamJob(changes, output, apply, table.read, remembers_events=True)
+    job = StreamJob(changes, output, apply, table.read, remembers_events=True)
+    return job.quarantining("slot", searches=waiting, requests=arriving) if horizon else job
 
 
 def _combine_keystrokes(parts: DataFrame, *group: Column | str) -> DataFrame:
@@ -166,4 +171,5 @@ def fold_search_attempts(searches: DataFrame, output: str, horizon: str | None =
             "session_id", "started_at", ended_at, "keystrokes", last_q, "picked"
         )
 
-    return StreamJob(parts, output, table.apply, result, remembers_events=True)
+    job = StreamJob(parts, output, table.apply, result, remembers_events=True)
+    return job.quarantining("slot", searches=slotted) if horizon else job

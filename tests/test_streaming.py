@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from maltlens.plans.catalog.links import sound_links
 from maltlens.plans.crawl.sql import LATEST_PAGES
 from maltlens.plans.latent.model import LatentModel
 from maltlens.plans.text.tokens import Tokenizer
@@ -134,6 +135,32 @@ def test_a_horizon_frees_old_state_and_changes_nothing_within_it(handmade, feed)
         assert len(rows) == len(expected) + 1
 
 
+def test_events_beyond_the_horizon_are_quarantined_and_no_others(spark, feed):
+    searches, requests = feed.stream("search_queries"), feed.stream("result_requests")
+    catalog = feed.static.read("beer_catalog")
+    beer_id = sound_links(catalog).first().beer_id
+    attempts = site.fold_search_attempts(searches, f"{feed.output}/attempts", "1 day")
+    hourly = site.count_hourly_recommendations(requests, catalog, f"{feed.output}/hourly", "1 day")
+    picks = site.match_picks(searches, requests, catalog, f"{feed.output}/picks", "1 day")
+    # The day of each event by its id. Event 3 lies exactly on the watermark.
+    for number, days in enumerate([{1: 10}, {2: 0, 3: 9, 4: 9.5}]):
+        times = {n: awkward.at(day * 86_400) for n, day in days.items()}
+        feed.deliver("search_queries", number, [(n, n, t, "q", "pick") for n, t in times.items()])
+        feed.deliver("result_requests", number, [(n, n, t, beer_id) for n, t in times.items()])
+        for query in [job.start(availableNow=True) for job in (attempts, hourly, picks)]:
+            query.awaitTermination()
+
+    def ids(rows):
+        return sorted(row[0] for row in rows.collect())
+
+    assert ids(attempts.result()) == ids(picks.result().dropna(subset="request_id")) == [1, 4]
+    assert hourly.result().select("hour_start").distinct().count() == 2
+    for job, name in zip((attempts, hourly, picks, picks), ("searches", "requests") * 2):
+        late = LiveTable(spark, f"{job.output}/quarantine/{name}").read()
+        assert late.columns == {"searches": searches, "requests": requests}[name].columns
+        assert ids(late) == [2, 3]
+
+
 def test_live_table_absorbs_pieces_and_ignores_a_repeated_batch(spark, tmp_path):
     table = LiveTable(spark, str(tmp_path), lambda rows: rows.groupBy().sum("n").toDF("n"))
     for batch_id in (0, 1, 2, 3, 4, 5, 6, 7, 7, 8):
