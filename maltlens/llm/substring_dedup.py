@@ -27,6 +27,7 @@ from maltlens.llm.documents import doc_id, text_bytes, tie_breaker
 from maltlens.operators.sizing import parallelism
 from maltlens.sources.scratch import materialize
 
+_BLOCKS_PER_TASK = 16
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, text string"
 
 
@@ -43,7 +44,8 @@ def remove_repeated_windows(
 
     Args:
         counters_per_byte: the width of the sketch for each byte of the corpus.
-        block_bytes: the mean text in a block. Neither size changes the result.
+        block_bytes: the mean text in a block. A task takes at most 16 blocks, so a larger corpus
+            has more tasks. Neither size changes the result.
 
     Returns:
         `doc_id`, `n_words`, `n_removed` and `text`, the kept words joined by single spaces.
@@ -51,8 +53,9 @@ def remove_repeated_windows(
     texts = docs.select(doc_id(), text_bytes().alias("data")).select("*", tie_breaker("data"))
     corpus_bytes = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     sketch = ShardedSketch(width=max(1, math.ceil(counters_per_byte * corpus_bytes)))
-    tasks = parallelism(docs.sparkSession)
-    count = tasks * max(1, math.ceil(corpus_bytes / block_bytes / tasks))
+    full_blocks = corpus_bytes / block_bytes
+    tasks = max(parallelism(docs.sparkSession), math.ceil(full_blocks / _BLOCKS_PER_TASK))
+    count = tasks * max(1, math.ceil(full_blocks / tasks))
     block = F.pmod(F.xxhash64("doc_id", "tie"), F.lit(count)).cast("int").alias("block")
 
     def by_block(rows: DataFrame) -> GroupedData:

@@ -57,6 +57,12 @@ def test_texts_of_one_id_are_split_between_tasks(spark):
     assert max(row["count"] for row in left.groupBy(F.spark_partition_id()).count().collect()) < 100
 
 
+def test_more_blocks_make_more_tasks(spark):
+    left = remove_repeated_windows(documents(spark, SHARING), 4, block_bytes=20)
+    assert left.rdd.getNumPartitions() >= sum(len(text) for _, text in SHARING) / 20 / 16 > 8
+    assert_same_rows(records(left), brute_force(SHARING, 4))
+
+
 def test_the_merged_sketch_passes_all_repeats_and_few_others(spark):
     hashes = np.random.default_rng(0).integers(2**64, size=(3, 5000), dtype=np.uint64)
     hashes[0, :100], hashes[0, 100:150] = hashes[2, :100], hashes[0, 150:200]
