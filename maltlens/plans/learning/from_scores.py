@@ -1,5 +1,6 @@
 """Learn from the scores themselves: how sub-scores add up, and who would score what."""
 
+import math
 from functools import reduce
 from operator import and_
 
@@ -15,11 +16,12 @@ from maltlens.operators.joins import lookup
 from maltlens.operators.ranking import keep_last
 from maltlens.plans.learning.holdout import held_out
 from maltlens.sources.schemas import SUBSCORES
-from maltlens.sources.scratch import materialize
+from maltlens.sources.scratch import Steps, materialize
 
 # An effect is shrunk towards 0 as if this many more average scores had been seen.
 _PRIOR_SCORES = {"beer": 1.0, "reviewer": 2.0}
-_SWEEPS = 2
+# Fitting ends when a sweep lowers the training error by less than this many score points.
+_TOLERANCE = 1e-3
 
 
 def subscore_weights(reviews: DataFrame) -> DataFrame:
@@ -52,7 +54,8 @@ def predict_personal_scores(reviews: DataFrame) -> DataFrame:
     """A `predicted_score` for the latest review of each handle and beer, without using the text.
 
     A score is modelled as the overall mean plus an effect of the beer and one of the person (the
-    baseline predictor of Koren 2010), fitted in turns. An unseen beer or person has no effect.
+    baseline predictor of Koren 2010), fitted in turns until the error on the training rows settles.
+    An unseen beer or person has no effect.
     """
     handle = footers.reviewer(F.col("text")).alias("reviewer")
     scored = reviews.where(valid_score(F.col("ba_score")).isNotNull())
@@ -69,12 +72,17 @@ def predict_personal_scores(reviews: DataFrame) -> DataFrame:
         return rows.withColumn("prediction", prediction)
 
     effects: dict[str, DataFrame] = {}
-    for factor in [*_PRIOR_SCORES] * _SWEEPS:
-        effects.pop(factor, None)
-        residual = F.col("ba_score") - F.col("prediction")
-        shrunk = F.sum(residual) / (F.count("*") + _PRIOR_SCORES[factor])
-        fitted = predict(training, effects).groupBy(factor).agg(shrunk.alias(f"{factor}_effect"))
-        effects[factor] = materialize(fitted)
+    steps = {factor: Steps(reviews.sparkSession) for factor in _PRIOR_SCORES}
+    residual = F.col("ba_score") - F.col("prediction")
+    error = gain = math.inf
+    while gain > _TOLERANCE:
+        for factor, prior in _PRIOR_SCORES.items():
+            effects.pop(factor, None)
+            shrunk = (F.sum(residual) / (F.count("*") + prior)).alias(f"{factor}_effect")
+            fitted = predict(training, effects).groupBy(factor).agg(shrunk)
+            effects[factor] = steps[factor].store(fitted)
+        reached = predict(training, effects).agg(F.sqrt(F.avg(residual**2))).first()[0] or 0.0
+        error, gain = reached, error - reached
 
     predicted = clamp_score(F.col("prediction")).alias("predicted_score")
     columns = ("review_id", "reviewer", "held_out", "ba_score")
