@@ -93,15 +93,20 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         priorities = np.concatenate([batch["a_priority"], batch["b_priority"]])[first_seen]
         order = np.argsort(priorities, kind="stable")
         nodes, priorities = nodes[order], priorities[order]
-        a, b = np.split(np.argsort(order)[ends], 2)
-        root = np.arange(len(nodes))
-        while np.any(root[a] != root[b]):
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while np.any(root != root[root]):
-                root = root[root]
+        root = lowest_connected(len(nodes), *np.split(np.argsort(order)[ends], 2))
         yield pa.record_batch({"node": nodes, "root": nodes[root], "priority": priorities[root]})
 
 
+def lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of `count` nodes, numbered from 0, the lowest that the edges `a`, `b` lead to."""
+    root = np.arange(count)
+    while np.any(root[a] != root[b]):
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while np.any(root != root[root]):
+            root = root[root]
+    return root
+
+
 def pagerank(nodes: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """`node` and its PageRank `score`. Nodes without targets share their score with all nodes.
 
