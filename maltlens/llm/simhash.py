@@ -7,12 +7,13 @@ in a list has its shared bytes tallied; if they reach that minimum, its bit dist
 A list would hold one 256th of the corpus, so long lists are split by the next shared byte. The
 n-th shared byte of a close pair lies at most d positions late, which leaves few ways to go on and
 loses no pair. A dense cluster that shares all the guaranteed bytes is split further, by the same
-argument applied to the eight bit columns of the fingerprint.
+argument applied to the eight bit columns of the fingerprint. Of such a cluster's many close pairs,
+a task passes on only enough links to connect them.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import product, repeat
+from itertools import pairwise, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,16 @@ from pyspark.sql import functions as F
 
 from maltlens.llm import flat
 from maltlens.llm.documents import beside_row, first_rows, row_key, text_bytes
-from maltlens.operators.graphs import connected_components
+from maltlens.operators.graphs import connected_components, lowest_connected
 from maltlens.operators.joins import lookup
 from maltlens.operators.sizing import parallelism, spread
 from maltlens.sources.scratch import materialize
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 65_535
+_MEMBERS_AT_ONCE = 65_536
+_LINKS_AT_ONCE = 500_000
+_NO_LINKS = pa.record_batch(dict.fromkeys("ab", pa.array([], pa.int64())))
 # The lowest unit of each kind, and how many bits further the next one lies.
 _BYTES, _BIT_COLUMNS = (0xFF, 8), (0x0101010101010101, 1)
 
@@ -97,7 +101,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
     )
     nulls_last = F.struct(F.col("key.high").isNull().alias("unnamed"), "key")
     distinct = materialize(members.groupBy("fingerprint").agg(F.min(nulls_last).alias("first")))
-    components = connected_components(close_pairs(distinct, max_distance))
+    components = connected_components(close_pairs(distinct, max_distance, spanning=True))
     linked = materialize(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
     lowest = materialize(linked.groupBy("component").agg(F.min("first").alias("lowest")))
     joined = lookup(linked, lowest, "component", "inner").select("fingerprint", "lowest")
@@ -106,11 +110,15 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
     return members, materialize(firsts)
 
 
-def close_pairs(fingerprints: DataFrame, max_distance: int, longest_list: int = 1024) -> DataFrame:
+def close_pairs(
+    fingerprints: DataFrame, max_distance: int, longest_list: int = 1024, spanning: bool = False
+) -> DataFrame:
     """Links `a`, `b` between distinct `fingerprint`s that are close; a link may come repeatedly.
 
     Args:
         longest_list: longer lists of the index are split. It steers the work, never the result.
+        spanning: instead of every close pair, give links that connect the same groups. There are
+            fewer of them than entries in the index, however dense a cluster is.
     """
     if not 0 <= max_distance < 8:
         raise ValueError("fingerprints are sure to share a byte only within 7 bits")
@@ -133,7 +141,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, longest_list: int =
         .agg(F.collect_list("fingerprint").alias("members"))
         .where(F.size("members") > 1)
     )
-    link = partial(_link, max_distance=max_distance)
+    link = partial(_link, max_distance=max_distance, spanning=spanning)
     return lists.select("members").mapInArrow(link, "a bigint, b bigint")
 
 
@@ -152,23 +160,39 @@ def _share_one_more(
     )
 
 
-def _link(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Tally the shared bytes of the pairs in each list, and verify those that have enough."""
+def _link(
+    batches: Iterator[pa.RecordBatch], max_distance: int, spanning: bool
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        members = batch["members"].flatten().to_numpy()
-        sizes = batch["members"].value_lengths().to_numpy()
-        firsts = np.arange(len(members))
-        later = flat.bounds_of(sizes)[1:].repeat(sizes) - firsts - 1
-        links, held = [], 0
-        for gap in range(1, sizes.max()):
-            firsts = firsts[later[firsts] >= gap]
-            a, b = members[firsts], members[firsts + gap]
-            tally = np.bitwise_count((a.view(np.uint8) == b.view(np.uint8)).view(np.uint64))
-            retained = np.flatnonzero(tally >= 8 - max_distance)
-            a, b = a[retained], b[retained]
-            close = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
-            links.append(pa.record_batch({"a": a[close], "b": b[close]}))
-            held += len(links[-1])
-            if held > 1_000_000 or gap == sizes.max() - 1:
-                yield pa.concat_batches(links)
-                links, held = [], 0
+        starts = flat.bounds_of(batch["members"].value_lengths().to_numpy())[:-1]
+        for first, stop in pairwise(flat.run_bounds(starts // _MEMBERS_AT_ONCE)):
+            links = _verified(batch["members"][first:stop], max_distance)
+            yield from [reduce(_span, links, _NO_LINKS)] if spanning else links
+
+
+def _verified(lists: pa.Array, max_distance: int) -> Iterator[pa.RecordBatch]:
+    """Tally the shared bytes of the pairs in each list, and verify those that have enough."""
+    members, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    firsts = np.arange(len(members))
+    later = flat.bounds_of(sizes)[1:].repeat(sizes) - firsts - 1
+    longest, links, held = sizes.max(), [], 0
+    for gap in range(1, longest):
+        firsts = firsts[later[firsts] >= gap]
+        a, b = members[firsts], members[firsts + gap]
+        tally = np.bitwise_count((a.view(np.uint8) == b.view(np.uint8)).view(np.uint64))
+        retained = np.flatnonzero(tally >= 8 - max_distance)
+        a, b = a[retained], b[retained]
+        close = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
+        links.append(pa.record_batch({"a": a[close], "b": b[close]}))
+        held += len(links[-1])
+        if held > _LINKS_AT_ONCE or gap == longest - 1:
+            yield pa.concat_batches(links)
+            links, held = [], 0
+
+
+def _span(forest: pa.RecordBatch, links: pa.RecordBatch) -> pa.RecordBatch:
+    """One link from each fingerprint to the lowest other that `forest` and `links` lead to."""
+    ends = np.concatenate([forest["a"], links["a"], forest["b"], links["b"]])
+    nodes, ends = np.unique(ends, return_inverse=True)
+    roots = nodes[lowest_connected(len(nodes), *np.split(ends, 2))]
+    return pa.record_batch({"a": nodes, "b": roots}).filter(nodes != roots)

@@ -67,6 +67,26 @@ def test_splitting_long_lists_loses_no_pair(spark, distance, longest_list):
     assert set(map(frozenset, found)) == {frozenset(map(signed, pair)) for pair in close}
 
 
+def connected_sets(links):
+    groups = {}
+    for a, b in links:
+        if b not in groups.get(a, ()):
+            joined = frozenset({a, b}).union(groups.get(a, ()), groups.get(b, ()))
+            groups.update(dict.fromkeys(joined, joined))
+    return set(groups.values())
+
+
+def test_spanning_links_connect_dense_clusters_without_listing_their_pairs(spark):
+    draw = random.Random(0)
+    centres = [draw.getrandbits(63) for _ in range(200)]
+    prints = set(centres) | {centre ^ noise for centre in centres[:3] for noise in range(256)}
+    table = frame(spark, "fingerprint bigint", [(value,) for value in prints])
+    links = values(records(close_pairs(table, 3, spanning=True)))
+    close = [(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= 3]
+    assert connected_sets(links) == connected_sets(close)
+    assert len(links) < 4 * len(prints) < len(close) / 8
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert records(near_duplicate_groups(documents(spark, []))) == []
 
