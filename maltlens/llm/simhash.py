@@ -101,7 +101,9 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
     )
     nulls_last = F.struct(F.col("key.high").isNull().alias("unnamed"), "key")
     distinct = materialize(members.groupBy("fingerprint").agg(F.min(nulls_last).alias("first")))
-    components = connected_components(close_pairs(distinct, max_distance, spanning=True))
+    # Stored, or each task would start a second Python worker, which then stays in the executor.
+    links = materialize(close_pairs(distinct, max_distance, spanning=True))
+    components = connected_components(links)
     linked = materialize(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
     lowest = materialize(linked.groupBy("component").agg(F.min("first").alias("lowest")))
     joined = lookup(linked, lowest, "component", "inner").select("fingerprint", "lowest")
