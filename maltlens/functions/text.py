@@ -35,6 +35,15 @@ def split_words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
 
 
+def fold_for_splitting(text: Column) -> Column:
+    """`ascii_lower` with no-break spaces made plain, which leaves the words where they are.
+
+    Most reviews are then all ASCII, and `lower` is much faster than `translate`.
+    """
+    plain = F.replace(text, F.lit(NO_BREAK_SPACE), F.lit(" "))
+    return F.when(is_ascii(plain), F.lower(plain)).otherwise(ascii_lower(plain))
+
+
 def drop_last(items: Column, count: int) -> Column:
     """An array without its last `count` elements; empty if it has no more than that."""
     return F.slice(items, 1, F.greatest(F.size(items) - count, F.lit(0)))

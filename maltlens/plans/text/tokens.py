@@ -14,7 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maltlens.functions.text import FOOTER_WORDS, ascii_lower, drop_last, is_ascii, split_words
+from maltlens.functions.text import (
+    FOOTER_WORDS,
+    drop_last,
+    fold_for_splitting,
+    is_ascii,
+    split_words,
+)
 from maltlens.operators.blocks import single_batch, to_lists
 from maltlens.operators.joins import lookup
 from maltlens.operators.sizing import planned_bytes
@@ -134,7 +140,8 @@ class Tokenizer:
 
     def _split(self, texts: DataFrame) -> DataFrame:
         """Replace `text` by `words`. Two projections, so that the pattern is matched only once."""
-        pieces = texts.withColumn("words", split_words(ascii_lower(F.col("text")))).drop("text")
+        folded = fold_for_splitting(F.col("text"))
+        pieces = texts.withColumn("words", split_words(folded)).drop("text")
         words = drop_last(F.col("words"), self.footer_words)
         return pieces.withColumn("words", F.filter(words, is_ascii) if self.ascii_only else words)
 

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from maltlens.functions import footers, labels
+from maltlens.functions.text import SEPARATORS, fold_for_splitting, split_words
 from maltlens.plans.reviews.dump import parse_dump
 from maltlens.plans.reviews.flatten import flatten_documents
 from tests.support import plain_dump
@@ -42,6 +43,18 @@ def test_corrupted_json(spark, tmp_path):
     assert_same_rows(records(cells), plain_dump.cells(rows[:300]))
 
 
+def test_only_ascii_letters_are_folded_with_or_without_other_characters(spark):
+    insertions = [*"IZ,\t É\N{KELVIN SIGN}İΣ😀", "", NBSP]
+    texts = [None, "", *corrupted(f"Dark MALT, thin head{NBSP}12 charactersIan", insertions, 500)]
+
+    def words(text):
+        return re.findall(f"[^{re.escape(SEPARATORS)}]+", (text or "").encode().lower().decode())
+
+    table = frame(spark, "id int, text string", list(enumerate(texts)))
+    found = table.select("id", split_words(fold_for_splitting(F.col("text"))).alias("words"))
+    assert dict(values(records(found))) == dict(enumerate(map(words, texts)))
+
+
 def read_footer(text):
     def day(rest):
         try:
