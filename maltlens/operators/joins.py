@@ -70,16 +70,19 @@ def gather_by_key(
 ) -> DataFrame:
     """Inner join that leaves the facts of a key, or of one split of a busy key, in one partition.
 
-    If the dimension fits a broadcast, the facts without a partner are dropped before they move.
+    If the dimension fits a broadcast, the facts are joined before they move. Those without a
+    partner then stay behind, and so does the key if no later step reads it.
 
     Args:
         dimension: narrow rows. Each task hashes its share of them, so the facts are never sorted.
         key_counts: the keys and their `count` of facts. It steers the balance, never the result.
         identity: columns that tell facts apart, to split them by instead of by the whole row.
     """
-    if fits_broadcast(dimension):
-        facts = facts.join(F.broadcast(dimension), key, "left_semi")
     salted, repeated = _salt(facts, dimension, [key], _busy_keys(key_counts), identity)
+    if fits_broadcast(dimension):
+        joined = salted.join(F.broadcast(dimension), key)
+        placed = joined.withColumn("_place", F.xxhash64(key, "_salt")).drop("_salt")
+        return placed.repartition("_place").drop("_place")
     return salted.join(repeated.hint("shuffle_hash"), [key, "_salt"]).drop("_salt")
 
 

@@ -59,10 +59,17 @@ def test_raw_pages_are_parsed_before_anything_is_shuffled(sample, handmade, monk
 def test_the_text_of_other_beers_is_dropped_before_the_shuffle_and_never_hashed(sample):
     reviews = sample.tables.read("beer_reviews")
     plan = plan_of(gather_texts(reviews, number_eligible(beer_stats(reviews))))
-    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi") < plan.index("FileScan")
+    assert plan.index("Exchange hashpartitioning") < plan.index("Inner") < plan.index("FileScan")
     assert not re.search(r"xxhash64\([^)]*text", plan)
 
 
+def test_texts_are_shuffled_without_the_names_of_their_beer(sample):
+    reviews = sample.tables.read("beer_reviews")
+    plan = plan_of(gather_texts(reviews, list_beers(reviews)), "formatted")
+    [shuffled] = re.findall(r" Exchange\nInput .*text.*", plan)
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"text", "review_id", "beer_id", "_place"}
+
+
 def test_a_merge_hashes_each_stored_text_once(handmade):
     stored = handmade.tables.read("beer_reviews")
     latest = stored.withColumns({"identity": F.unhex("text"), "line_id": F.col("review_id")})
