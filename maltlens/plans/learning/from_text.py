@@ -3,6 +3,8 @@
 Terms are hashed into a fixed number of features, so a model's size doesn't grow with the corpus.
 """
 
+import logging
+
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -15,9 +17,14 @@ from maltlens.plans.learning.holdout import for_tuning, held_out
 from maltlens.plans.text.tokens import Tokenizer
 from maltlens.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _FEATURES = 1 << 15
 # What may be added to every count of the style model.
 _SMOOTHINGS = [0.003, 0.01, 0.03, 0.1, 0.3, 1.0]
+# The score model is fitted until its loss improves by less than this share.
+_TOLERANCE = 1e-3
+_MOST_ITERATIONS = 1_000
 
 
 def _examples(reviews: DataFrame, tokenizer: Tokenizer, target: Column) -> DataFrame:
@@ -69,7 +76,16 @@ def predict_scores(reviews: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     examples = hashing.transform(examples)
     # The penalty is on the mean error, so this gives each term the same prior at any corpus size.
     regression = LinearRegression(
-        labelCol="target", regParam=20 / count, standardization=False, maxIter=20, solver="l-bfgs"
+        labelCol="target",
+        regParam=20 / count,
+        standardization=False,
+        solver="l-bfgs",
+        tol=_TOLERANCE,
+        maxIter=_MOST_ITERATIONS,
     )
-    predicted = regression.fit(_training(examples)).transform(examples)
-    return _report(predicted, clamp_score(F.col("prediction")), *names)
+    model = regression.fit(_training(examples))
+    iterations = model.summary.totalIterations
+    if iterations >= _MOST_ITERATIONS:
+        raise RuntimeError(f"the score model did not settle in {iterations} iterations")
+    log.info("the score model settled in %d iterations", iterations)
+    return _report(model.transform(examples), clamp_score(F.col("prediction")), *names)
