@@ -47,7 +47,7 @@ class Jobs:
         return simhash.drop_near_duplicates(self._documents())
 
     def cut_repeated_lines(self) -> DataFrame:
-        """Delete later repeats of three or more lines."""
+        """Delete later repeats of any line."""
         return line_dedup.remove_repeated_lines(self._documents())
 
     def cut_repeated_words(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Remove later occurrences of repeated runs of lines, with built-in functions only.
+"""Remove later occurrences of repeated lines and runs of lines, with built-in functions only.
 
 Winnowing (Schleimer, Wilkerson and Aiken 2003) selects the smallest line hash of every window of
 lines as a fingerprint. Two equal runs as long as a window select the same line, so only positions
@@ -6,6 +6,9 @@ whose fingerprint occurs twice can lie in a repeat. Each is extended backwards a
 windows that selected it, and joined to the earliest position that extends in the same way.
 Overlapping matches then add up to the whole repeated run.
 
+Winnowing can't see a repeat shorter than its window, so the lines outside those runs are then
+matched one by one. A line's first occurrence never lies in a later run, so it is always among them.
+
 Joining to the earliest match, rather than to every other position, keeps the work linear when a
 line is in a third of all documents. Texts move only in the last step, which deletes the lines.
 Every table here grows with the corpus, so none is broadcast and the plan is the same at any size.
@@ -23,7 +26,7 @@ _PADDING = " \t\v\f\r"
 
 
 def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
-    """Delete every line in a run of at least `min_run` lines that also starts earlier.
+    """Delete every line that also stands earlier, whether alone or in a run of any length.
 
     Lines end at line feeds and are compared, by a 128-bit digest, without ASCII white space at
     their ends. Blank lines neither count nor break a run, and always stay. Earlier means a smaller
@@ -33,21 +36,22 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     hash. Repeated rows are one document and get the same result. A null text is empty, and a text
     of any length counts whole. Other columns are ignored, and an empty table gives an empty one.
 
+    Args:
+        min_run: the winnowing window. It decides which pass finds a repeat, never the result.
+
     Returns:
         `doc_id`, the numbers `n_lines` and `n_removed` of non-blank lines, and the `text` left.
     """
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    seeds = materialize(_fingerprints(spread(texts), min_run))
+    hashed = materialize(_hash_lines(spread(texts)))
+    seeds = materialize(_fingerprints(hashed, min_run))
     shared = seeds.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matching = salted_join(seeds, shared, ["fingerprint"], "left_semi", "merge")
     runs = materialize(_extend(matching, min_run))
+    in_runs = materialize(_by_text(_later_copies(runs)))
 
-    place = F.struct("key", F.col("lines")[0].alias("line"))
-    repeated = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
-    earliest = repeated.where("count > 1").drop("count")
-    later = salted_join(runs, earliest, ["run"], "inner", "merge").where(place > F.col("earliest"))
-    removed = F.array_distinct(F.flatten(F.collect_set("lines"))).alias("removed")
-    by_text = materialize(later.groupBy("key").agg(removed))
+    singles = materialize(_outside_runs(hashed, in_runs))
+    by_text = materialize(_by_text(_later_copies(singles).unionByName(in_runs)))
     return _delete(texts.join(by_text.hint("shuffle_hash"), "key", "left"))
 
 
@@ -64,16 +68,22 @@ def _count_up(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
-def _fingerprints(texts: DataFrame, window: int) -> DataFrame:
-    """One row for each selected line, with the lines `around` it that its windows cover.
-
-    Among equal hashes the rightmost is selected, so a line's windows are consecutive.
-    """
+def _hash_lines(texts: DataFrame) -> DataFrame:
+    """The `hash` and `number` of each text's `lines`, with a null in the place of a blank one."""
 
     def hashed(line: Column, number: Column) -> Column:
         entry = F.struct(_short_digest(_trimmed(line)).alias("hash"), number.alias("number"))
         return F.when(_trimmed(line) != "", entry)
 
+    return texts.select("key", F.transform(F.split("text", "\n"), hashed).alias("lines"))
+
+
+def _fingerprints(hashed: DataFrame, window: int) -> DataFrame:
+    """One row for each selected line, with the lines `around` it that its windows cover.
+
+    Among equal hashes the rightmost is selected, so a line's windows are consecutive.
+    """
+
     def minimum_of(start: Column) -> Column:
         hashes = (F.struct(lines[start + n].hash.alias("hash"), F.lit(-n)) for n in range(window))
         return start - F.array_min(F.array(*hashes))["col2"]
@@ -86,7 +96,7 @@ def _fingerprints(texts: DataFrame, window: int) -> DataFrame:
 
     lines, picks = F.col("lines"), F.col("picks")
     return (
-        texts.withColumn("lines", F.array_compact(F.transform(F.split("text", "\n"), hashed)))
+        hashed.withColumn("lines", F.array_compact(lines))
         .withColumn("picks", F.transform(_count_up(F.size(lines) - window + 1), minimum_of))
         # A plain `inline` would add a filter that computes the arrays a second time.
         .select("key", F.inline_outer(F.array_compact(F.transform(picks, seed_at))))
@@ -102,11 +112,40 @@ def _extend(seeds: DataFrame, window: int) -> DataFrame:
     return seeds.select("*", start).select("key", run, extent.number.alias("lines"))
 
 
+def _outside_runs(hashed: DataFrame, in_runs: DataFrame) -> DataFrame:
+    """Every non-blank line that no repeated run covers, as a `run` of one."""
+    marked = hashed.join(in_runs.hint("shuffle_hash"), "key", "left")
+    left = marked.select("key", F.inline_outer(_without(F.col("lines"), _removed())))
+    filled = left.where(F.col("hash").isNotNull())
+    return filled.select("key", F.col("hash").alias("run"), F.array("number").alias("lines"))
+
+
+def _later_copies(runs: DataFrame) -> DataFrame:
+    """The lines to be `removed` for each occurrence of a `run` but its earliest."""
+    place = F.struct("key", F.col("lines")[0].alias("line"))
+    repeated = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
+    earliest = repeated.where("count > 1").drop("count")
+    later = salted_join(runs, earliest, ["run"], "inner", "merge").where(place > F.col("earliest"))
+    return later.select("key", F.col("lines").alias("removed"))
+
+
+def _by_text(later: DataFrame) -> DataFrame:
+    removed = F.array_distinct(F.flatten(F.collect_set("removed"))).alias("removed")
+    return later.groupBy("key").agg(removed)
+
+
+def _removed() -> Column:
+    return F.coalesce("removed", F.array().cast("array<int>"))
+
+
+def _without(lines: Column, numbers: Column) -> Column:
+    return F.transform(F.array_except(_count_up(F.size(lines)), numbers), lambda n: lines[n])
+
+
 def _delete(marked: DataFrame) -> DataFrame:
-    removed = F.coalesce("removed", F.array().cast("array<int>")).alias("removed")
-    split = marked.select("key", F.split("text", "\n").alias("lines"), removed)
+    split = marked.select("key", F.split("text", "\n").alias("lines"), _removed().alias("removed"))
     lines = F.col("lines")
-    kept = F.transform(F.array_except(_count_up(F.size(lines)), "removed"), lambda n: lines[n])
+    kept = _without(lines, F.col("removed"))
     return split.select(
         F.col("key.high").alias("doc_id"),
         F.size(F.filter(lines, lambda line: _trimmed(line) != "")).cast("long").alias("n_lines"),

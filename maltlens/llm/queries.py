@@ -91,7 +91,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the later repeats of three or more lines, and how many lines went."""
+    """Each document without the lines that also stand earlier, and how many lines went."""
     left = remove_repeated_lines(read_table(spark, data_dir, "documents"), min_run=3)
     digest = F.sha2("text", 256).alias("kept_sha256")
     return left.select("doc_id", "n_lines", "n_removed", digest, "text")

@@ -69,24 +69,17 @@ LINE_DEDUP = """
 WITH lines AS (
     SELECT doc_id, generate_subscripts(split, 1) AS place, unnest(split) AS line
     FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS split FROM documents)
-), runs AS (
-    SELECT doc_id, place, list(trimmed) OVER ahead AS run
+), judged AS (
+    SELECT doc_id, place,
+           row_number() OVER (PARTITION BY trimmed ORDER BY doc_id, place) > 1 AS removed
     FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS trimmed
           FROM lines)
     WHERE trimmed <> ''
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
-), judged AS (
-    SELECT *,
-           len(run) = 3 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS later
-    FROM runs
-), covered AS (
-    SELECT *, bool_or(later) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS removed
-    FROM judged
 ), kept AS (
-    SELECT doc_id, count(run) AS n_lines, count(run) FILTER (removed) AS n_removed,
+    SELECT doc_id, count(removed) AS n_lines, count(*) FILTER (removed) AS n_removed,
            coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (removed IS NOT TRUE), '')
                AS text
-    FROM lines LEFT JOIN covered USING (doc_id, place)
+    FROM lines LEFT JOIN judged USING (doc_id, place)
     GROUP BY doc_id
 )
 SELECT doc_id, n_lines, n_removed, sha256(text) AS kept_sha256, text FROM kept

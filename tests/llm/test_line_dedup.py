@@ -5,7 +5,7 @@ import pytest
 
 from maltlens.llm import line_dedup
 from maltlens.llm.line_dedup import remove_repeated_lines
-from tests.llm.support import ODD_ROWS, documents
+from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.tables import records
 
@@ -15,16 +15,17 @@ MANY_LINES = "\n".join(f"line {n % 25_000}" for n in range(30_000))
 ROWS = [*enumerate([*SHUFFLED, "x\n" * 9, MANY_LINES]), (59, SHUFFLED[59]), *ODD_ROWS]
 
 
-def brute_force(rows, min_run):
+def brute_force(rows, *lengths):
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0] or 0)):
         lines, removed = (text or "").encode().split(b"\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        for numbers in zip(*(filled[n:] for n in range(min_run))):
-            run = tuple(lines[number].strip() for number in numbers)
-            if run in seen:
-                removed.update(numbers)
-            seen.add(run)
+        for length in lengths:
+            for numbers in zip(*(filled[n:] for n in range(length))):
+                run = tuple(lines[number].strip() for number in numbers)
+                if run in seen:
+                    removed.update(numbers)
+                seen.add(run)
         kept = b"\n".join(line for number, line in enumerate(lines) if number not in removed)
         results[doc_id, text] = (doc_id, len(filled), len(removed), kept.decode())
     return [results[row] for row in rows]
@@ -32,10 +33,33 @@ def brute_force(rows, min_run):
 
 @pytest.mark.parametrize("min_run", [1, 3, 5])
 def test_every_later_run_goes(spark_without_broadcasts, min_run):
+    left = remove_repeated_lines(documents(spark_without_broadcasts, ROWS), min_run)
+    assert_same_rows(records(left), brute_force(ROWS, *range(1, min_run + 1)))
+
+
+@pytest.mark.parametrize("min_run", [1, 3, 5])
+def test_winnowing_alone_finds_every_long_run(spark_without_broadcasts, monkeypatch, min_run):
+    outside_runs = line_dedup._outside_runs
+    monkeypatch.setattr(line_dedup, "_outside_runs", lambda *rows: outside_runs(*rows).limit(0))
     left = remove_repeated_lines(documents(spark_without_broadcasts, ROWS), min_run)
     assert_same_rows(records(left), brute_force(ROWS, min_run))
 
 
+def test_repeats_shorter_than_the_window_go(spark):
+    long_line = prose(1, 2000)
+    cases = [
+        (1, long_line, 1, 0, long_line),
+        (2, long_line, 1, 1, ""),
+        (3, "a\nb\nfooter", 3, 0, "a\nb\nfooter"),
+        (4, "c\n\n footer\r\nd", 3, 1, "c\n\nd"),
+        (5, "a\nb", 2, 2, ""),
+        (6, "e\nf\ne", 3, 1, "e\nf"),
+        (7, "a\nb\nfooter\ng\nd", 5, 4, "g"),
+    ]
+    left = remove_repeated_lines(documents(spark, [case[:2] for case in cases]))
+    assert_same_rows(records(left), [(case[0], *case[2:]) for case in cases])
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert records(remove_repeated_lines(documents(spark, []))) == []
 
