@@ -1,9 +1,10 @@
 """The main text of web pages, by composite text density (Sun, Song and Liao 2011).
 
 Articles have many characters for each tag and few links. Every element gets a density that says
-so, and a density sum over its children. The container with the largest sum is the article. The
-lowest density on the path from there to the body is a threshold. Within what reaches it, other
-subtrees of the largest sum are added if they continue the article; lists of links below it go.
+so, and a density sum over its children. The container with the largest sum is the article, together
+with the link-poor text beside it, of any size or class. The lowest density on the path from there
+to the body is a threshold. Within what reaches it, subtrees further away are added if they continue
+the article; lists of links below it go.
 
 Density can't tell a long notice or comment from an article, so elements whose markup says that they
 are such things are removed first.
@@ -14,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,7 +46,8 @@ _FURNITURE_WORDS = frozenset(
 # A class that starts like this, as "has-sidebar" does, describes the page and not the element.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# With no class to go by, a further part of the article has this share of the largest density sum.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+# With no class or common wrapper to go by, a further part has this share of the largest sum.
 _LEAST_PART = 0.25
 
 
@@ -184,11 +187,20 @@ def _select(measures: dict[Element, _Measure], body: Element) -> set[Element]:
 
     # An `article` around the densest container says exactly how far the content reaches.
     articles = [element for element in path if element.tag == "article"]
-    roots = {articles[0] if articles else path[0]}
+    roots = {articles[0]} if articles else {path[0], _frame(path, measures)}
     dense = set() if articles else {next((e for e in path if e.tag == "main"), body)}
+    on_path, links_beside = set(path), set()
+    wrapped = set() if articles else set(path[1:-1])
     for element, own in measures.items():
+        is_beside = element.parent in wrapped and element not in on_path
+        is_link_poor = 2 * own.link_chars <= own.chars
+        if is_beside and element.parent in on_path and not is_link_poor:
+            if element.is_block or not element.parent.own_chars:
+                links_beside.add(element)
         if element.parent in dense and own.density >= threshold:
             dense.add(element)
+            if is_beside:
+                (roots if is_link_poor else wrapped).add(element)
             if own.best and _continues(path[0], own.best, measures):
                 roots.add(own.best)
             elif not own.best and element.parent is path[0].parent is not body:
@@ -198,7 +210,7 @@ def _select(measures: dict[Element, _Measure], body: Element) -> set[Element]:
 
     content = set()
     for element, own in measures.items():
-        if element in roots or element.parent in content:
+        if element in roots or (element.parent in content and element not in links_beside):
             mostly_links = own.links > 1 and own.link_chars > 0.8 * own.chars
             is_link_list = element.is_block and element.tag != "p" and mostly_links
             if not (is_link_list and own.density <= threshold):
@@ -206,6 +218,23 @@ def _select(measures: dict[Element, _Measure], body: Element) -> set[Element]:
     return content
 
 
+def _frame(path: list[Element], measures: dict[Element, _Measure]) -> Element:
+    """The `main` around the densest container, or else what holds it and its siblings.
+
+    Sections, and wrappers that add at most a heading, are looked through. The body is no frame, as
+    it holds the whole page.
+    """
+    if main := next((element for element in path if element.tag == "main"), None):
+        return main
+    frame = path[0]
+    for inner, frame in pairwise(path[:-1]):
+        headings = (e for e in frame.children if e.tag in _HEADINGS and e in measures)
+        known = sum(measures[element].chars for element in {inner, *headings})
+        if frame.tag != "section" and measures[frame].chars > known:
+            break
+    return frame
+
+
 def _continues(article: Element, other: Element, measures: dict[Element, _Measure]) -> bool:
     """Whether another container is marked up like the article's, and so holds more of it."""
     name = article.attributes.get("class")

@@ -34,6 +34,24 @@ LAYOUTS = {
     "<p style='display: none'>b</p><!-- <p>c --><style>p{}</style><noscript>d</noscript></main>",
     "bare": STORY,
 }
+LONG, SHORT = (
+    "".join(f"<p>{prose(n, 60)}</p>" for n in seeds) for seeds in (range(10, 20), range(20, 22))
+)
+UNEVEN = {
+    "sections": f"<main><section>{LONG}</section><section>{SHORT}</section></main>",
+    "lead": f"<div><div class=lead>{SHORT}</div><div class=body>{LONG}</div></div>",
+    "one word": f"<div><div>{LONG}</div><section><h2>End</h2><p>Yes.</p></section></div>",
+    "wrapped body": f"<div><div class=lead>In short.</div><div><div>{LONG}</div></div></div>",
+    "loose text": f"<main>By <a href=/>us</a>, today.<div><h2>A</h2><div>{LONG}</div></div></main>",
+    "headed sections": f"<div><section><h2>A</h2><div>{LONG}</div></section>"
+    f"<section><h2>B</h2><div>{SHORT}</div></section></div>",
+    "further out": f"<div><div class=lead>{SHORT}</div><div><h2>A</h2><div>{LONG}</div></div>"
+    "</div>",
+}
+
+
+def _words(page):
+    return re.sub("<[^>]*>", " ", page.replace("</a>", "")).split()
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -46,6 +64,17 @@ def test_every_container_above_the_threshold_contributes():
     assert main_text(parts) == " ".join(f"{prose(n, 50)} {prose(n, 70 + n)}" for n in (5, 6))
 
 
+@pytest.mark.parametrize("layout", UNEVEN)
+def test_parts_of_any_size_and_class_are_kept(layout):
+    assert main_text(UNEVEN[layout]).split() == _words(UNEVEN[layout])
+
+
+def test_links_beside_uneven_parts_and_text_outside_them_still_go():
+    parts = f"<section>{LONG}</section><div><h3>More</h3>{LINKS}</div><section>{SHORT}</section>"
+    page = f"<div>{prose(8, 20)}</div><main><a href=/>Back</a>{parts}</main><div>Made by us</div>"
+    assert main_text(page).split() == _words(LONG + SHORT)
+
+
 def test_references_are_decoded_once_and_only_blocks_and_breaks_part_words():
     page = "<p> un<b>break</b>able &amp;lt; &#x41;&eacute;\n\t<a href=/>link</a>,<br>on<p>next "
     assert main_text(page) == "unbreakable &lt; Aé link, on next"
