@@ -5,7 +5,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -158,7 +158,8 @@ class StreamJob:
         """The same job, which also keeps each input's late rows in `<output>/quarantine/<name>`.
 
         The inputs reach the sink a second time, past the stateful operators, so a late row is
-        stored exactly once and by the same batch that ignores it.
+        stored exactly once and by the same batch that ignores it. Their event times also pass a
+        stateful operator of their own, and those that it holds back are the late ones.
 
         Args:
             event_time: the inputs' column that carries the watermark. It isn't stored.
@@ -167,22 +168,18 @@ class StreamJob:
         tables = {name: LiveTable(spark, f"{self.output}/quarantine/{name}") for name in inputs}
         for name, rows in inputs.items():
             arrivals = rows.select(F.struct("*").alias(name))
-            stream = stream.unionByName(arrivals, allowMissingColumns=True)
+            # With the batch's time in the key, an event time of an earlier batch is no repeat.
+            times = rows.select(event_time, F.current_timestamp().alias("batch_time"))
+            for part in (arrivals, times.dropDuplicates().select(event_time)):
+                stream = stream.unionByName(part, allowMissingColumns=True)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            stored, is_late = materialize(batch), F.col(event_time) <= self._late_until(batch_id)
+            stored = materialize(batch)
+            in_time = materialize(stored.select(event_time).dropna())
             for name, table in tables.items():
-                late = stored.select(f"{name}.*").where(is_late).drop(event_time)
+                arrived = stored.select(f"{name}.*").dropna(subset=event_time)
+                late = lookup(arrived, in_time, event_time, "left_anti").drop(event_time)
                 table.apply(late.distinct(), batch_id)
             self.apply(stored.where(F.isnotnull("change")).select("change.*"), batch_id)
 
         return replace(self, stream=stream, apply=apply)
-
-    def _late_until(self, batch_id: int) -> Column:
-        """A batch ignores rows up to the watermark that the checkpoint has for the one before."""
-        if batch_id == 0:
-            return F.timestamp_millis(F.lit(0))
-        log = self.stream.sparkSession.read.text(f"{self.output}/checkpoint/offsets/{batch_id - 1}")
-        watermark = F.get_json_object("value", "$.batchWatermarkMs").cast("long")
-        (millis,) = log.select(watermark.alias("millis")).dropna().first()
-        return F.timestamp_millis(F.lit(millis))

@@ -7,6 +7,7 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from maltlens.plans.catalog.links import sound_links
 from maltlens.plans.crawl.sql import LATEST_PAGES
@@ -161,6 +162,27 @@ def test_events_beyond_the_horizon_are_quarantined_and_no_others(spark, feed):
         assert ids(late) == [2, 3]
 
 
+def test_late_events_are_found_without_reading_the_checkpoint(spark, feed, monkeypatch):
+    def crash(batch, batch_id):
+        batch.collect()
+        raise InterruptedError
+
+    monkeypatch.delattr(DataFrameReader, "text")
+    job = site.fold_search_attempts(feed.stream("search_queries"), feed.output, "1 day")
+    # Id, session and day. Event 2 has no session but sets the watermark; event 1 comes twice.
+    deliveries = [[(1, 1, 9.75), (2, None, 10)], [(1, 1, 9.75), (3, 3, 9), (4, 4, 9.5)]]
+    for number, events in enumerate(deliveries):
+        rows = [(n, session, awkward.at(day * 86_400), "q", None) for n, session, day in events]
+        feed.deliver("search_queries", number, rows)
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            replace(job, apply=crash).catch_up()
+        job.catch_up()
+
+    assert_same_rows(records(job.result().select("session_id", "keystrokes")), [(1, 1), (4, 1)])
+    late = LiveTable(spark, f"{feed.output}/quarantine/searches").read()
+    assert_same_rows(records(late.select("query_id")), [(3,)])
+
+
 def test_live_table_absorbs_pieces_and_ignores_a_repeated_batch(spark, tmp_path):
     table = LiveTable(spark, str(tmp_path), lambda rows: rows.groupBy().sum("n").toDF("n"))
     for batch_id in (0, 1, 2, 3, 4, 5, 6, 7, 7, 8):
