@@ -1,9 +1,14 @@
 """Cosine search by broadcast and by pairs of blocks, compared with sorting all cosines."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from maltlens.operators.block_pairs import score_between
 from maltlens.operators.blocks import to_lists
 from maltlens.operators.matrix import Matrix
 from maltlens.operators.neighbours import SearchLimits, nearest, nearest_others, pairs_above
@@ -82,3 +87,28 @@ def test_one_table_can_be_on_both_sides_of_the_blocks(spark):
     found = nearest(Matrix(candidates.rows.where("id < 9"), 6), candidates, 3, limits=BLOCKED)
     assert "hashpartitioning(task" not in plan_of(found)
     assert_same_rows(records(found), sorted_matches(vectors[:9], vectors, set()))
+
+
+def test_ties_go_to_the_lower_id_in_whatever_order_the_batches_come():
+    vectors, ids = clumps(1500), np.random.default_rng(2).permutation(1500)
+    rows = pa.table({"id": ids, "values": to_lists(vectors[ids]), "barred": to_lists(ids[:, None])})
+    found = best_matches(rows.to_batches(700), rows.to_batches(200), width=6, k=3)
+    expected = sorted_matches(vectors, vectors, {(n, n) for n in range(1500)})
+    assert_same_rows(pa.Table.from_batches(found).to_pylist(), expected)
+
+
+def test_a_task_holds_far_less_than_its_block(spark):
+    def vectors(count):
+        values = F.array_repeat(F.col("id") + 1.0, 500)
+        return spark.range(count).select("id", values.alias("values"))
+
+    def measured(queries, tile):
+        tracemalloc.start()
+        held = max(pa.total_allocated_bytes() for _ in best_matches(queries, tile, 500, 3))
+        held += tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        yield pa.record_batch({"held": [held]})
+
+    schema = StructType().add("held", "long")
+    (task,) = score_between(vectors(10), vectors(30_000), (1, 1), measured, schema).collect()
+    assert task.held < 30_000 * 500 * 8 / 2
