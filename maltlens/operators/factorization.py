@@ -7,7 +7,7 @@ broadcast, so the cost outside the executors doesn't grow with the number of row
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ _RELIABLE_SHARE = 1e-6
 
 _WIDEST_GRAM = 8_192
 _GRAM_PANEL_ROWS = 16
+# About the most doubles of the Gram matrix that a task sums at once (32 MB).
+_GRAM_STRIPE_CELLS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -64,14 +66,14 @@ def truncated_svd(
     """The `rank` leading components, each signed so that its largest loading is positive.
 
     The shorter side of the matrix is solved for. Up to `widest_gram`, its Gram matrix is summed
-    in a single pass; beyond it, the matrix is multiplied repeatedly and no Gram matrix is formed.
+    in a few passes; beyond it, the matrix is multiplied repeatedly and no Gram matrix is formed.
 
     Args:
         matrix: stored sparse rows with ids from 0 to `height`, exclusive.
         centred: subtract the column means, which gives principal components. Rows stay sparse.
         cutoff: drop components whose singular value isn't above this share of the largest.
         tolerance: largest relative residual of a component.
-        widest_gram: by default, as wide as the single pass is the cheaper way for this rank.
+        widest_gram: by default, as wide as summing it is the cheaper way for this rank.
         start: the `right` of a similar matrix, from which far fewer products lead to this one's.
     """
     rank = min(rank, height, matrix.width)
@@ -163,10 +165,26 @@ def _column_sums(matrix: Matrix) -> np.ndarray:
 def _gram(matrix: Matrix) -> np.ndarray:
     """A'A. It is symmetric, so tasks sum and send only panels of rows up to the diagonal.
 
+    Each pass sums one stripe of panels, so a task's memory doesn't grow with the width.
+    """
+    width = matrix.width
+    spans = pairwise([*range(0, width, _GRAM_PANEL_ROWS), width])
+    gram = np.empty((width, width))
+    for _, stripe in groupby(spans, lambda span: span[0] ** 2 // (2 * _GRAM_STRIPE_CELLS)):
+        for start, end, panel in _gram_panels(matrix, list(stripe)):
+            gram[start:end, :end] = panel
+            gram[:end, start:end] = panel.T
+    return gram
+
+
+def _gram_panels(
+    matrix: Matrix, spans: list[tuple[int, int]]
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each span, its start, its end and those rows of A'A up to the diagonal.
+
     The panels are narrow, so that most sparse rows have nothing in a given one and are skipped.
     """
     width = matrix.width
-    spans = list(pairwise([*range(0, width, _GRAM_PANEL_ROWS), width]))
     cuts = np.cumsum([(end - start) * end for start, end in spans])
 
     def panels(packed: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -174,16 +192,12 @@ def _gram(matrix: Matrix) -> np.ndarray:
             yield start, end, cells.reshape(end - start, end)
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for _, chunk in dense_chunks(batch, width):
+        for _, chunk in dense_chunks(batch, width, most_rows=256):
             for start, end, panel in panels(total):
                 involved = chunk[chunk[:, start:end].any(axis=1), :end]
                 panel += involved[:, start:].T @ involved
 
-    gram = np.empty((width, width))
-    for start, end, panel in panels(matrix.accumulate(add, int(cuts[-1]))):
-        gram[start:end, :end] = panel
-        gram[:end, start:end] = panel.T
-    return gram
+    return panels(matrix.accumulate(add, int(cuts[-1])))
 
 
 def _gram_times(matrix: Matrix, block: np.ndarray) -> np.ndarray:

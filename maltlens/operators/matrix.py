@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from maltlens.functions.vectors import constant
-from maltlens.operators.blocks import SparseBlock, single_batch, to_dense, to_lists
+from maltlens.operators.blocks import SparseBlock, single_batch, small_batches, to_dense, to_lists
 from maltlens.operators.sizing import parallelism
 
 # Partial sums travel in pieces of this many doubles, so that many reducers share the adding.
@@ -65,7 +65,7 @@ class Matrix:
         shared = self.rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(right))
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches, added_bytes=8 * shared.value.shape[1]):
                 product = SparseBlock.from_batch(batch).times(shared.value)
                 yield pa.record_batch({"id": batch["id"], "values": to_lists(product)})
 

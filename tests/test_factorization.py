@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from maltlens.operators import factorization
 from maltlens.operators.factorization import truncated_svd
 from maltlens.operators.lanczos import leading_eigenpairs
+from maltlens.operators.matrix import Matrix
 from tests.support.plain_model import right_factors, unit
 from tests.support.tables import sparse_matrix
 
@@ -49,6 +50,20 @@ def test_a_wide_gram_matrix_is_summed_across_reducers(spark):
     assert factors.sigma**2 == pytest.approx(np.linalg.eigvalsh(dense.T @ dense)[:-5:-1])
 
 
+def test_no_task_holds_a_whole_wide_gram_matrix(spark, monkeypatch):
+    random = np.random.default_rng(9)
+    dense = random.random((60, 4000)) * (random.random((60, 4000)) < 0.01)
+    sizes, accumulate = [], Matrix.accumulate
+
+    def recorded(matrix, add, size):
+        sizes.append(size)
+        return accumulate(matrix, add, size)
+
+    monkeypatch.setattr(Matrix, "accumulate", recorded)
+    assert np.allclose(factorization._gram(sparse_matrix(spark, dense)), dense.T @ dense)
+    assert 8 * max(sizes) < 35e6
+
+
 def test_components_beyond_the_rank_are_dropped(spark):
     copies = np.tile([[1.0, 2, 0, 0, 1, 0], [0, 1, 3, 0, 0, 1]], (5, 1))
     assert truncated_svd(sparse_matrix(spark, copies), 10, 5).rank == 2
