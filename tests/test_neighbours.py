@@ -1,6 +1,7 @@
 """Cosine search by broadcast and by pairs of blocks, compared with sorting all cosines."""
 
 import tracemalloc
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from maltlens.operators.block_pairs import score_between
 from maltlens.operators.blocks import to_lists
+from maltlens.operators.cell_index import CellIndex
 from maltlens.operators.matrix import Matrix
 from maltlens.operators.neighbours import SearchLimits, nearest, nearest_others, pairs_above
 from maltlens.operators.scoring import best_matches
@@ -112,3 +114,31 @@ def test_a_task_holds_far_less_than_its_block(spark):
     schema = StructType().add("held", "long")
     (task,) = score_between(vectors(10), vectors(30_000), (1, 1), measured, schema).collect()
     assert task.held < 30_000 * 500 * 8 / 2
+
+
+def test_cells_hold_across_the_chunks_of_wide_sparse_rows():
+    ids = np.arange(90)
+    own = to_lists(ids[:, None].astype(np.int32))
+    vectors = {"indices": own, "values": to_lists(np.ones((90, 1)))}
+    rows = pa.record_batch({"id": ids, "cells": own, "cell": own.flatten(), **vectors})
+    found = pa.Table.from_batches(best_matches(rows, rows, width=100_000, k=3)).to_pylist()
+    assert_same_rows(found, [(n, 1, n, 1.0) for n in range(90)])
+
+
+def test_a_query_travels_once_per_tile_and_meets_exactly_its_cells(spark):
+    vectors = np.random.default_rng(3).standard_normal((400, 6))
+    matrix = dense_matrix(spark, vectors)
+    index = CellIndex.build(matrix, cells=20, group_rows=8)
+    routed = index.route_to_closest(matrix.rows, probes=5, least_members=1)
+
+    def counted(queries, _):
+        yield pa.record_batch({"copies": [sum(map(len, queries))]})
+
+    copies = index.visit(routed, (2, 3), counted, StructType().add("copies", "long"))
+    assert sum(row.copies for row in copies.collect()) <= 3 * 400
+
+    schema = StructType.fromDDL("id long, rank int, neighbour_id long, cosine double")
+    found = index.visit(routed, (2, 3), partial(best_matches, width=6, k=400), schema)
+    homes = index.members.select("cell", F.col("id").alias("neighbour_id"))
+    expected = routed.select("id", F.explode("cells").alias("cell")).join(homes, "cell")
+    assert_same_rows(*(records(rows.select("id", "neighbour_id")) for rows in (found, expected)))
