@@ -17,6 +17,8 @@ _CHUNK_CELLS = 1 << 22
 _GATHER_CELLS = 1 << 16
 # From this share of filled cells on, multiplying a column densely is faster than listing it.
 _COMMON_SHARE = 1 / 24
+# Below this share of filled cells, gathering a dense matrix's rows is faster than a full product.
+_GATHER_SHARE = 1 / 64
 # About the most that a task works on at once. Spark's own batches are several times as large.
 BATCH_BYTES = 8 << 20
 
@@ -77,21 +79,28 @@ class Postings:
 
     def __init__(self, rows: SparseBlock, width: int):
         self._count = len(rows.lengths)
-        self._lists = lists = rows.transposed(width)
-        self._starts = np.cumsum(lists.lengths) - lists.lengths
+        lists = rows.transposed(width)
         self._is_common = lists.lengths > _COMMON_SHARE * self._count
         self._slots = np.cumsum(self._is_common) - 1
         columns = lists.row_numbers()
         common = self._is_common[columns]
         self._dense = np.zeros((self._is_common.sum(), self._count))
         self._dense[self._slots[columns[common]], lists.indices[common]] = lists.values[common]
+        lengths = np.where(self._is_common, 0, lists.lengths)
+        self._lists = SparseBlock(lengths, lists.indices[~common], lists.values[~common])
+        self._starts = np.cumsum(lengths) - lengths
 
     def dot(self, others: SparseBlock) -> np.ndarray:
         """The products of each of `others` with each of the listed rows."""
         rows, common = others.row_numbers(), self._is_common[others.indices]
-        dense = np.zeros((len(others.lengths), len(self._dense)))
-        dense[rows[common], self._slots[others.indices[common]]] = others.values[common]
-        products = dense @ self._dense
+        count, slots = len(others.lengths), self._slots[others.indices[common]]
+        if len(slots) < _GATHER_SHARE * count * len(self._dense):
+            lengths = np.bincount(rows[common], minlength=count)
+            products = SparseBlock(lengths, slots, others.values[common]).times(self._dense)
+        else:
+            dense = np.zeros((count, len(self._dense)))
+            dense[rows[common], slots] = others.values[common]
+            products = dense @ self._dense
 
         columns = others.indices[~common]
         sizes = self._lists.lengths[columns]

@@ -5,7 +5,7 @@ those rows at a time, each of a measured size, and carry their best class from o
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltlens.functions.numbers import RANKING_PLACES
-from maltlens.operators.blocks import Postings, SparseBlock, single_batch, sparse_chunks
+from maltlens.operators.blocks import (
+    Postings,
+    SparseBlock,
+    single_batch,
+    small_batches,
+    sparse_chunks,
+)
 from maltlens.operators.matrix import Matrix
 from maltlens.operators.ordered import in_blocks
 from maltlens.sources.scratch import Steps, materialize
 
 _BLOCK_CELLS = 1 << 20
 _CHUNK_CELLS = 1 << 22
+# Allowance for the temporary arrays that one feature of an example takes.
+_CELLS_PER_FEATURE = 64
+_KEPT_SMOOTHINGS = 8
 
 
 def count_features(examples: DataFrame, width: int) -> Matrix:
@@ -57,12 +66,18 @@ def _improve(
     counts = SparseBlock.from_batch(classes.value)
     totals = np.bincount(counts.row_numbers(), counts.values, len(counts.lengths))
     priors = np.log(classes.value["count"].to_numpy())
-    chunk_rows = max(1, _CHUNK_CELLS // max(len(priors), width))
-    for batch in batches:
+
+    @lru_cache(maxsize=_KEPT_SMOOTHINGS)
+    def smoothed(smoothing: float) -> tuple[np.ndarray, Postings]:
+        """Every feature costs what an unseen one does, and a seen one earns some of that back."""
+        gains = counts._replace(values=np.log1p(counts.values / smoothing))
+        return np.log(smoothing / (totals + smoothing * width)), Postings(gains, width)
+
+    for batch in small_batches(batches):
+        mean_features = 1 + len(batch["indices"].flatten()) // len(batch)
+        chunk_rows = max(1, _CHUNK_CELLS // max(len(priors), _CELLS_PER_FEATURE * mean_features))
         for smoothing in batch["smoothing"].unique().to_pylist():
-            # Every feature costs what an unseen one does, and a seen one earns some of that back.
-            unseen = np.log(smoothing / (totals + smoothing * width))
-            earned = Postings(counts._replace(values=np.log1p(counts.values / smoothing)), width)
+            unseen, earned = smoothed(smoothing)
             alike = batch.filter(pc.equal(batch["smoothing"], smoothing))
             for first, features in sparse_chunks(alike, chunk_rows):
                 scores = priors + np.outer(features.lengths, unseen) + earned.dot(features)

@@ -29,7 +29,7 @@ _MOST_ITERATIONS = 1_000
 
 def _examples(reviews: DataFrame, tokenizer: Tokenizer, target: Column) -> DataFrame:
     texts = reviews.select("review_id", held_out(), target.alias("target"), "text")
-    return materialize(tokenizer.term_lists(spread(texts)))
+    return tokenizer.term_lists(spread(texts))
 
 
 def _training(examples: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def predict_styles(reviews: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     indices = F.array_distinct(F.transform("terms", lambda term: F.pmod(F.hash(term), _FEATURES)))
     examples = _examples(reviews, tokenizer, F.col("beer_style"))
-    examples = examples.withColumn("indices", indices).drop("terms")
+    examples = materialize(examples.withColumn("indices", indices).drop("terms"))
     training = _training(examples)
     smoothed = examples.withColumn("smoothing", F.lit(_choose_smoothing(training)))
     predicted = classify(smoothed, count_features(training, _FEATURES))
@@ -67,7 +67,7 @@ def predict_styles(reviews: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 def predict_scores(reviews: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each review's `predicted_score` by ridge regression; null with nothing to train on."""
     names = ("score", "predicted_score")
-    examples = _examples(reviews, tokenizer, valid_score(F.col("ba_score")))
+    examples = materialize(_examples(reviews, tokenizer, valid_score(F.col("ba_score"))))
     count = _training(examples).count()
     if count == 0:
         return _report(examples, F.lit(None).cast("double"), *names)

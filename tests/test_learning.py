@@ -1,5 +1,6 @@
 """Learned models: accuracy on held-out reviews, and no influence from those reviews."""
 
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from maltlens.operators import naive_bayes, nonnegative
+from maltlens.operators.blocks import Postings, SparseBlock
 from maltlens.plans.learning import from_scores, from_text, queries, topics
 from maltlens.plans.learning.holdout import held_out
 from maltlens.plans.reviews.sql import decimal
@@ -73,6 +75,19 @@ def test_classes_in_several_blocks_give_the_same_predictions(spark):
     assert_same_rows(records(predicted.select("indices", "predicted")), expected)
 
 
+def test_short_examples_are_not_widened_to_all_features():
+    random = np.random.default_rng(1)
+    table, features = random.random((10, 20_000)), np.arange(1500).reshape(500, 3) * 13
+    classes = SparseBlock(np.full(10, 20_000), np.tile(np.arange(20_000), 10), table.ravel())
+    postings = Postings(classes, 20_000)
+    tracemalloc.start()
+    scores = postings.dot(SparseBlock(np.full(500, 3), features.ravel(), np.ones(1500)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(scores, table.T[features].sum(axis=1))
+    assert peak < 2e6
+
+
 def test_scores_are_learned_from_text(sample):
     assert error_against_the_mean(sample.run(queries.predict_score), "score") < 0.75
 
