@@ -100,6 +100,19 @@ def test_the_factors_of_a_similar_matrix_save_passes(spark, monkeypatch):
     assert passes[1] < passes[0]
 
 
+def test_a_large_matrix_is_factored_from_few_collected_columns(spark, monkeypatch):
+    squares, columns = 1 / np.sqrt(np.arange(1, 9001)), []
+
+    def counted(_, block):
+        columns.append(block.shape[1])
+        return squares[:, None] * block
+
+    monkeypatch.setattr(factorization, "_gram_times", counted)
+    factors = truncated_svd(Matrix(spark.range(0), 9000), 9000, 100)
+    assert factors.sigma**2 == pytest.approx(squares[:100], rel=1e-9)
+    assert sum(columns) < 800
+
+
 def test_the_textbook_example_of_latent_semantic_indexing(spark):
     # Five terms in six documents, from Manning, Raghavan and Schuetze (2008), example 18.4.
     terms = ("101000", "010000", "110000", "100110", "000101")
