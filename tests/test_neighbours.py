@@ -13,7 +13,13 @@ from maltlens.operators.block_pairs import score_between
 from maltlens.operators.blocks import to_lists
 from maltlens.operators.cell_index import CellIndex
 from maltlens.operators.matrix import Matrix
-from maltlens.operators.neighbours import SearchLimits, nearest, nearest_others, pairs_above
+from maltlens.operators.neighbours import (
+    SearchLimits,
+    nearest,
+    nearest_others,
+    nearest_to_sums,
+    pairs_above,
+)
 from maltlens.operators.scoring import best_matches
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.plain_model import unit
@@ -142,3 +148,24 @@ def test_a_query_travels_once_per_tile_and_meets_exactly_its_cells(spark):
     homes = index.members.select("cell", F.col("id").alias("neighbour_id"))
     expected = routed.select("id", F.explode("cells").alias("cell")).join(homes, "cell")
     assert_same_rows(*(records(rows.select("id", "neighbour_id")) for rows in (found, expected)))
+
+
+@pytest.mark.parametrize("scales", [None, np.arange(1.0, 7)], ids=["plain", "scaled"])
+@pytest.mark.parametrize(
+    "limits", [SearchLimits(), SearchLimits(0), BLOCKED], ids=["sent", "one_block", "blocks"]
+)
+def test_sums_are_stored_only_beyond_one_block(spark, limits, scales):
+    vectors, random = clumps(60), np.random.default_rng(4)
+    linked = random.random((20, 60)) < 0.1
+    parts = linked & (random.random((20, 60)) < 0.5)
+    parts[:2], linked[1, 10], parts[1, 10] = False, True, True
+    pairs = [(query, other) for query, other in np.argwhere(linked).tolist()]
+    rows = [(f"q{query}", other, bool(parts[query, other])) for query, other in pairs]
+    links = frame(spark, "id string, neighbour_id bigint, is_part boolean", rows)
+    found = nearest_to_sums(links, dense_matrix(spark, vectors), 3, scales, limits)
+    assert bool(found.inputFiles()) == (limits is BLOCKED)
+
+    compared = vectors if scales is None else vectors * scales
+    matches = sorted_matches(parts @ compared, compared, set(pairs))
+    expected = [(f"q{query}", *rest) for query, *rest in matches if (parts[query] @ vectors).any()]
+    assert_same_rows(records(found), expected)
