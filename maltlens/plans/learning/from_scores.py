@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from maltlens.functions import footers
 from maltlens.functions.keys import beer_key
 from maltlens.functions.numbers import clamp_score, plain_decimal, valid_score
-from maltlens.operators.joins import lookup
+from maltlens.operators.joins import salted_join
 from maltlens.operators.ranking import keep_last
 from maltlens.plans.learning.holdout import held_out
 from maltlens.sources.schemas import SUBSCORES
@@ -50,6 +50,18 @@ def subscore_weights(reviews: DataFrame) -> DataFrame:
     return reviews.sparkSession.createDataFrame(pa.table(report))
 
 
+def _join(ratings: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Never by broadcast: beers and people grow with the reviews, and every sweep joins anew."""
+    return salted_join(ratings, dimension, [key], "left", strategy="shuffle_hash")
+
+
+def _with_numbered_beers(ratings: DataFrame) -> DataFrame:
+    """Replace each `beer` by a number, which is far cheaper to shuffle than its four names."""
+    beers = ratings.select("beer").distinct().withColumn("number", F.monotonically_increasing_id())
+    numbered = _join(ratings, materialize(beers), "beer")
+    return materialize(numbered.drop("beer").withColumnRenamed("number", "beer"))
+
+
 def predict_personal_scores(reviews: DataFrame) -> DataFrame:
     """A `predicted_score` for the latest review of each handle and beer, without using the text.
 
@@ -60,14 +72,15 @@ def predict_personal_scores(reviews: DataFrame) -> DataFrame:
     handle = footers.reviewer(F.col("text")).alias("reviewer")
     scored = reviews.where(valid_score(F.col("ba_score")).isNotNull())
     signed = scored.select("review_id", handle, held_out(), "ba_score", beer_key())
-    ratings = materialize(keep_last(signed.dropna(), ["reviewer", "beer"], ["review_id"]))
+    latest = materialize(keep_last(signed.dropna(), ["reviewer", "beer"], ["review_id"]))
+    ratings = _with_numbered_beers(latest)
     training = ratings.where(~F.col("held_out"))
     mean = F.lit(training.agg(F.avg("ba_score")).first()[0]).cast("double")
 
     def predict(rows: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
         prediction = mean
         for factor, effect in effects.items():
-            rows = lookup(rows, effect, factor)
+            rows = _join(rows, effect.select(factor, f"{factor}_effect"), factor)
             prediction += F.zeroifnull(f"{factor}_effect")
         return rows.withColumn("prediction", prediction)
 
@@ -78,10 +91,14 @@ def predict_personal_scores(reviews: DataFrame) -> DataFrame:
     while gain > _TOLERANCE:
         for factor, prior in _PRIOR_SCORES.items():
             effects.pop(factor, None)
-            shrunk = (F.sum(residual) / (F.count("*") + prior)).alias(f"{factor}_effect")
-            fitted = predict(training, effects).groupBy(factor).agg(shrunk)
+            count, total = F.count("*"), F.sum(residual)
+            shrunk = total / (count + prior)
+            left_over = F.sum(residual**2) - 2 * shrunk * total + count * shrunk**2
+            sums = shrunk.alias(f"{factor}_effect"), count.alias("n"), left_over.alias("squares")
+            fitted = predict(training, effects).groupBy(factor).agg(*sums)
             effects[factor] = steps[factor].store(fitted)
-        reached = predict(training, effects).agg(F.sqrt(F.avg(residual**2))).first()[0] or 0.0
+        mean_square = effects[factor].agg(F.sum("squares") / F.sum("n")).first()[0] or 0.0
+        reached = math.sqrt(max(mean_square, 0.0))
         error, gain = reached, error - reached
 
     predicted = clamp_score(F.col("prediction")).alias("predicted_score")

@@ -18,7 +18,7 @@ from maltlens.settings import ModelSettings
 from maltlens.sources.schemas import SUBSCORES
 from maltlens.sources.tables import Tables
 from tests.support.awkward import FOOTER
-from tests.support.compare import assert_same_rows, values
+from tests.support.compare import assert_same_rows, plan_of, values
 from tests.support.plain_model import unit
 from tests.support.tables import frame, records
 
@@ -96,6 +96,16 @@ def test_scores_are_learned_from_beers_and_people(sample):
     assert error_against_the_mean(sample.run(queries.predict_reviewer_scores), "ba_score") < 0.7
 
 
+def test_effects_of_beers_and_people_are_not_broadcast(spark):
+    rows = [
+        {"review_id": n, "beer_name": f"beer{n % 4}", "ba_score": 1.0 + n % 4, "text": FOOTER}
+        for n in range(12)
+    ]
+    predicted = from_scores.predict_personal_scores(frame(spark, "beer_reviews", rows))
+    assert len(predicted.collect()) == 4
+    assert "Broadcast" not in plan_of(predicted)
+
+
 @pytest.mark.parametrize(
     "predict, target, forged",
     [
