@@ -20,6 +20,7 @@ from maltlens.plans.latent.model import LatentModel
 from maltlens.plans.recommend.similarity import latent_neighbours
 from maltlens.plans.reviews.beers import number_eligible, site_rating
 from maltlens.plans.text.corpus import Corpus, rank_terms, renumbering
+from maltlens.plans.text.documents import list_beers
 from maltlens.plans.text.tokens import Tokenizer
 from maltlens.settings import PRODUCTION, ModelSettings
 from maltlens.sources.schemas import BEER_KEY
@@ -27,7 +28,7 @@ from maltlens.sources.scratch import materialize
 from maltlens.sources.snapshots import SnapshotTable
 from maltlens.sources.stages import SavedStages, Stages
 from maltlens.streaming.live_table import LiveTable, StreamJob, adding_up
-from maltlens.streaming.reviews import term_count_changes, term_count_table
+from maltlens.streaming.reviews import numbered_term_counts, term_count_table, under_beer_keys
 
 _LAST_STAGE = "neighbours"
 # Besides the current model, those that readers may still be using.
@@ -56,8 +57,9 @@ class LiveModel:
             earlier = LatentModel.load(self._spark, stages.folder, _LAST_STAGE)
 
         beers = stages.table("beers", lambda: self._eligible_after(batch, batch_id))
-        touched = _touched(batch, beers, earlier.corpus.beers if earlier else beers.limit(0))
-        counts = self._recount(batch, batch_id, touched)
+        arrived = list_beers(batch)
+        touched = _touched(arrived, beers, earlier.corpus.beers if earlier else beers.limit(0))
+        counts = self._recount(batch, batch_id, arrived, touched)
         totals = self._term_totals.read().where(F.col("doc_count") > 0)
         size = self._settings.vocabulary_size
         vocabulary = stages.table("vocabulary", lambda: rank_terms(totals, beers.count(), size))
@@ -81,21 +83,29 @@ class LiveModel:
         stats = self._ratings.read().select("beer", "review_count", mean_rating)
         return number_eligible(stats, self._settings)
 
-    def _recount(self, batch: DataFrame, batch_id: int, touched: DataFrame) -> DataFrame:
-        """Add the batch to the counts and totals; returns all the counts of the touched beers."""
-        added = materialize(term_count_changes(batch, self._tokenizer))
-        self._term_counts.apply(added, batch_id, is_merged=True)
-        counts = materialize(self._term_counts.read(having=touched.select("beer")).drop("reviews"))
+    def _recount(
+        self, batch: DataFrame, batch_id: int, arrived: DataFrame, touched: DataFrame
+    ) -> DataFrame:
+        """Add the batch to the counts and totals; returns all counts of the touched model beers.
+
+        Counts are summed and compared under a beer's number, so its names are never sorted.
+        """
+        added = numbered_term_counts(batch, arrived, self._tokenizer)
+        self._term_counts.apply(under_beer_keys(added, arrived), batch_id, is_merged=True)
+        added = added.select("beer_id", "term", "n").toDF("number", "term", "added")
+        both = lookup(self._term_counts.unmerged(), touched, "beer", "inner").unionByName(
+            lookup(added, touched.drop("beer"), "number", "inner"), allowMissingColumns=True
+        )
+        sums = (F.sum(name).alias(name) for name in ("n", "added"))
+        counts = materialize(both.groupBy("number", "beer_id", "was_in", "term").agg(*sums))
 
         # A touched beer takes back what it gave to the totals, and gives what it has now.
-        added = added.select("beer", "term", F.col("n").alias("added"))
-        compared = lookup(counts, touched, "beer").join(added, ["beer", "term"], "left")
-        now = F.when(F.col("is_in"), F.col("n")).otherwise(0)
+        now = F.when(F.isnotnull("beer_id"), F.col("n")).otherwise(0)
         before = F.when(F.col("was_in"), F.col("n") - F.zeroifnull("added")).otherwise(0)
         documents = (now > 0).cast("long") - (before > 0).cast("long")
-        changes = compared.select("term", now - before, documents).where(now != before)
+        changes = counts.select("term", now - before, documents).where(now != before)
         self._term_totals.apply(changes.toDF("term", "total_count", "doc_count"), batch_id)
-        return counts
+        return counts.dropna(subset="beer_id").select("beer_id", "term", "n")
 
     def _count_rows(
         self,
@@ -118,12 +128,14 @@ class LiveModel:
             resting = rows.select("beer", staying)
             entering = vocabulary.join(earlier.corpus.vocabulary, "term", "left_anti")
             columns = self._term_counts.read(having=materialize(entering.select("term")))
-            counts = counts.unionByName(columns.drop("reviews").join(touched, "beer", "left_anti"))
+            untouched = beers.join(touched, "beer", "left_anti")
+            counts = counts.unionByName(columns.join(untouched, "beer").select(counts.columns))
 
         known = counts.join(F.broadcast(vocabulary), "term")
-        fetched = known.groupBy("beer").agg(F.collect_list(F.struct("term_id", "n")).alias("new"))
+        new_cells = F.collect_list(F.struct("term_id", "n")).alias("new")
+        fetched = known.groupBy("beer_id").agg(new_cells)
         cells = F.sort_array(F.concat(F.coalesce("resting", none), F.coalesce("new", none)))
-        joined = beers.join(resting, "beer", "left").join(fetched, "beer", "left")
+        joined = beers.join(resting, "beer", "left").join(fetched, "beer_id", "left")
         return joined.select("beer", "beer_id", cells.alias("cells"))
 
     def neighbours(self) -> DataFrame:
@@ -135,15 +147,14 @@ class LiveModel:
         return pairs.join(keys, "beer_id").select("beer.*", "rank", *neighbour, "cosine")
 
 
-def _touched(batch: DataFrame, beers: DataFrame, earlier_beers: DataFrame) -> DataFrame:
-    """Each `beer` of the batch that `is_in` the model or `was_in` it."""
+def _touched(arrived: DataFrame, beers: DataFrame, earlier_beers: DataFrame) -> DataFrame:
+    """Each `beer` and its `number` in the batch, if it has a model's `beer_id` or `was_in` one."""
     flagged = (
-        batch.select(beer_key())
-        .distinct()
-        .join(beers.select("beer", F.lit(True).alias("is_in")), "beer", "left")
+        arrived.select("beer", F.col("beer_id").alias("number"))
+        .join(beers.select("beer", "beer_id"), "beer", "left")
         .join(earlier_beers.select("beer", F.lit(True).alias("was_in")), "beer", "left")
     )
-    return materialize(flagged.where(F.col("is_in") | F.col("was_in")))
+    return materialize(flagged.where(F.isnotnull("beer_id") | F.col("was_in")))
 
 
 def _weigh(count_rows: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -89,6 +89,11 @@ def term_count_table(spark: SparkSession, output: str) -> LiveTable:
 def term_count_changes(reviews: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """What a batch of reviews adds to `term_count_table`."""
     beers = list_beers(reviews)
+    return under_beer_keys(numbered_term_counts(reviews, beers, tokenizer), beers)
+
+
+def numbered_term_counts(reviews: DataFrame, beers: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`term_count_changes`, stored, with the `beer_id` of `beers` in place of the beer's names."""
     lists = tokenizer.term_lists(gather_texts(reviews, beers))
     # Sorted, a review's repeats of a term are adjacent, and the first of them counts the review.
     ordered = lists.select("beer_id", F.sort_array("terms").alias("terms"))
@@ -97,8 +102,12 @@ def term_count_changes(reviews: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     counts = terms.groupBy("beer_id", "term").agg(
         F.count("*").alias("n"), F.count_if(is_first).alias("reviews")
     )
-    named = lookup(materialize(counts.dropna(subset="term")), beers, "beer_id")
-    return named.select("beer", "term", "n", "reviews")
+    return materialize(counts.dropna(subset="term"))
+
+
+def under_beer_keys(counts: DataFrame, beers: DataFrame) -> DataFrame:
+    """`numbered_term_counts` as rows of `term_count_table`."""
+    return lookup(counts, beers, "beer_id").select("beer", "term", "n", "reviews")
 
 
 def track_term_counts(reviews: DataFrame, tokenizer: Tokenizer, output: str) -> StreamJob:

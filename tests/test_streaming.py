@@ -266,6 +266,24 @@ def test_live_model_follows_beers_and_terms_as_they_come_and_go(spark, handmade,
     assert summing and all(plan.index("partial_sum") < plan.index("LeftSemi") for plan in summing)
 
 
+def test_live_term_totals_need_no_join_of_counts(feed, monkeypatch):
+    plans, apply = [], LiveTable.apply
+
+    def watched(table, changes, *args, **options):
+        if "doc_count" in changes.columns:
+            plans.append(plan_of(changes))
+            raise InterruptedError
+        apply(table, changes, *args, **options)
+
+    monkeypatch.setattr(LiveTable, "apply", watched)
+    tokenizer = Tokenizer.for_lemmas(feed.static)
+    job = update_latent_model(feed.stream("beer_reviews"), tokenizer, feed.output)
+    feed.deliver("beer_reviews", 0, awkward.BEER_REVIEWS)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        job.catch_up()
+    assert plans and "Join" not in plans[0]
+
+
 def test_live_model_agrees_with_a_refit_after_several_deliveries(spark, sample, tmp_path):
     feed, rows = Feed(spark, sample, tmp_path), sample.rows("beer_reviews")
     tokenizer = Tokenizer.for_lemmas(feed.static)
