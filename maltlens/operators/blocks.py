@@ -102,14 +102,24 @@ class Postings:
             dense[rows[common], slots] = others.values[common]
             products = dense @ self._dense
 
-        columns = others.indices[~common]
+        listed = rows[~common], others.indices[~common], others.values[~common]
+        # Long rows meet far more entries than there are products, so these are added in runs.
+        runs = np.cumsum(self._lists.lengths[listed[1]]) // _GATHER_CELLS
+        cuts = np.flatnonzero(np.diff(runs)) + 1
+        for run in zip(*(np.split(part, cuts) for part in listed)):
+            self._add_listed(products, *run)
+        return products
+
+    def _add_listed(
+        self, products: np.ndarray, rows: np.ndarray, columns: np.ndarray, values: np.ndarray
+    ) -> None:
+        """Add each value times its column's list to its row of `products`."""
         sizes = self._lists.lengths[columns]
         shifts = self._starts[columns] - (np.cumsum(sizes) - sizes)
         entries = shifts.repeat(sizes) + np.arange(sizes.sum())
-        cells = (rows[~common] * self._count).repeat(sizes) + self._lists.indices[entries]
-        terms = others.values[~common].repeat(sizes) * self._lists.values[entries]
+        cells = (rows * self._count).repeat(sizes) + self._lists.indices[entries]
+        terms = values.repeat(sizes) * self._lists.values[entries]
         np.add.at(products.reshape(-1), cells, terms)
-        return products
 
 
 def small_batches(rows: Rows, added_bytes: int = 0) -> Iterator[pa.RecordBatch]:

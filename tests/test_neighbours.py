@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from maltlens.operators.block_pairs import score_between
-from maltlens.operators.blocks import to_lists
+from maltlens.operators.blocks import Postings, SparseBlock, to_lists
 from maltlens.operators.cell_index import CellIndex
 from maltlens.operators.matrix import Matrix
 from maltlens.operators.neighbours import (
@@ -122,6 +122,24 @@ def test_a_task_holds_far_less_than_its_block(spark):
     assert task.held < 30_000 * 500 * 8 / 2
 
 
+def test_long_sparse_rows_are_multiplied_in_little_memory():
+    random = np.random.default_rng(5)
+
+    def vectors(count, share):
+        dense = random.random((count, 3000)) * (random.random((count, 3000)) < share)
+        lengths, columns = np.count_nonzero(dense, axis=1), dense.nonzero()[1]
+        return dense, SparseBlock(lengths, columns, dense[dense != 0])
+
+    (long, queries), (short, candidates) = vectors(256, 0.4), vectors(2048, 0.035)
+    postings = Postings(candidates, 3000)
+    tracemalloc.start()
+    products = postings.dot(queries)
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_allclose(products, long @ short.T, rtol=1e-12)
+    assert held < 32 << 20
+
+
 def test_cells_hold_across_the_chunks_of_wide_sparse_rows():
     ids = np.arange(90)
     own = to_lists(ids[:, None].astype(np.int32))
