@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from maltlens.functions.vectors import constant
 from maltlens.operators.blocks import SparseBlock, single_batch, small_batches, to_dense, to_lists
-from maltlens.operators.sizing import parallelism
+from maltlens.operators.sizing import map_small_batches, parallelism
 
 # Partial sums travel in pieces of this many doubles, so that many reducers share the adding.
 _PIECE_CELLS = 1 << 15
@@ -70,7 +70,7 @@ class Matrix:
                 yield pa.record_batch({"id": batch["id"], "values": to_lists(product)})
 
         schema = StructType([self.rows.schema["id"]]).add("values", ArrayType(DoubleType()))
-        return Matrix(self.rows.mapInArrow(multiply, schema), right.shape[1])
+        return Matrix(map_small_batches(self.rows, multiply, schema), right.shape[1])
 
     def scale_columns(self, factors: np.ndarray) -> "Matrix":
         """The leading columns of dense rows, one for each of the `factors`, times that factor."""

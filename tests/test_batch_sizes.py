@@ -1,5 +1,6 @@
 """However many matrix rows a task has, it receives only a few megabytes of them at a time."""
 
+import numpy as np
 import pytest
 from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
@@ -54,3 +55,9 @@ def test_a_limit_that_the_session_chose_is_kept(session):
     session.conf.set(key, "32m")
     nearest(ones(session, 2), ones(session, 2), 1).collect()
     assert session.conf.get(key) == "32m"
+
+
+def test_a_projection_receives_small_batches(session, received):
+    product = ones(session, 3000, sparse=True).times(np.ones((WIDTH, 2)))
+    np.testing.assert_array_equal(product.to_local(3000), np.full((3000, 2), WIDTH))
+    assert max(received.value) < BATCH_BYTES
