@@ -107,9 +107,9 @@ class Matrix:
         tasks = parallelism(self.rows.sparkSession)
         schema = "start bigint, piece binary"
         vectors = self.rows.select(self.vector_columns)
-        pieces = vectors.coalesce(tasks).mapInArrow(task_total, schema)
+        pieces = map_small_batches(vectors.coalesce(tasks), task_total, schema)
         if tasks * size > _DIRECT_CELLS:
-            pieces = pieces.repartition("start").mapInArrow(merge, schema)
+            pieces = map_small_batches(pieces.repartition("start"), merge, schema)
         total = np.zeros(size)
         for start, piece in _add_pieces(pieces.toArrow().to_batches()).items():
             total[start : start + len(piece)] = piece

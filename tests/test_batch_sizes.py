@@ -5,7 +5,7 @@ import pytest
 from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
-from maltlens.operators.blocks import BATCH_BYTES
+from maltlens.operators.blocks import BATCH_BYTES, to_dense
 from maltlens.operators.matrix import Matrix
 from maltlens.operators.neighbours import SearchLimits, nearest
 
@@ -61,3 +61,12 @@ def test_a_projection_receives_small_batches(session, received):
     product = ones(session, 3000, sparse=True).times(np.ones((WIDTH, 2)))
     np.testing.assert_array_equal(product.to_local(3000), np.full((3000, 2), WIDTH))
     assert max(received.value) < BATCH_BYTES
+
+
+def test_a_sum_over_all_rows_receives_small_batches(session, received):
+    def add(total, batch):
+        total += to_dense(batch, WIDTH).sum(axis=0)
+
+    sums = ones(session, 3000, sparse=True).accumulate(add, WIDTH)
+    np.testing.assert_array_equal(sums, np.full(WIDTH, 3000))
+    assert max(received.value) < BATCH_BYTES
